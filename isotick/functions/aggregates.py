@@ -1,0 +1,9 @@
+"""Expressions for use in ``agg``."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def rollup_grain(*names: str) -> Column:
+    """The name of a rollup row's level; ``names`` run from the finest level to the grand total."""
+    return F.get(F.lit(list(names)), F.bit_count(F.grouping_id()))
