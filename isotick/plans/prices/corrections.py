@@ -1,8 +1,8 @@
 """The risk that a newly delivered close is wrong, learnt from the corrections of the past.
 
 A quote is all rows for one id, exchange name and day. A close that is later corrected tends to
-sit far from the other prices of its row and from the id's last close, and some ids are corrected
-time and again. A logistic regression weighs these signs.
+sit far from the other prices of its row and from the id's last closes. Some ids are erratic, and
+in large deliveries rows are more easily mixed up. A logistic regression weighs these signs.
 """
 
 import math
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from isotick.functions.dates import timestamp_literal
 from isotick.functions.numbers import is_finite
+from isotick.operators.lookup import Lookup
 from isotick.plans.prices.feed import with_parsed_date
 from isotick.sources.archive import Archive
 from isotick.sources.workspace import materialize
@@ -23,6 +24,8 @@ CORRECTION_RATIO = 1.05
 MIN_EXAMPLES_PER_CLASS = 5
 
 SERIES = ["external_id", "id_type_id", "exchange_name"]
+SOURCE = ["exchange_name", "id_type_id"]
+SIGNS = ["off_row", "off_series", "erratic", "late"]
 
 
 def quote_histories(feed: DataFrame, cutoff: Column) -> DataFrame:
@@ -52,51 +55,54 @@ def quote_histories(feed: DataFrame, cutoff: Column) -> DataFrame:
 
 
 def with_warning_signs(quotes: DataFrame) -> DataFrame:
-    """Add ``signs`` from 0 to 1, drawn from the quote's first row and from rows before it."""
+    """Add the ``SIGNS``, each from 0 to 1, drawn from the quote's first row and earlier rows."""
     in_order = Window.partitionBy(*SERIES).orderBy("first.received_at", "price_date")
 
-    def remoteness(price: Column) -> Column:
-        """Near 0 for a price like the close, a half at the correction ratio; null without one."""
-        gap = F.log("first_close") - F.log(F.when(is_finite(price), price))
-        return 1 - 1 / (1 + (gap / math.log(CORRECTION_RATIO)) ** 2)
+    def remoteness(*prices: str) -> Column:
+        """0 if any of the prices equals the close or none exists, a half at the ratio's limit."""
+        gaps = [F.log("first_close") - F.log(F.when(is_finite(F.col(p)), F.col(p))) for p in prices]
+        nearest = F.coalesce(F.least(*map(F.abs, gaps)), F.lit(0.0))
+        return 1 - 1 / (1 + (nearest / math.log(CORRECTION_RATIO)) ** 2)
 
-    own_row = [remoteness(F.col(f"first.{kind}_price")) for kind in ("open", "bid", "offer")]
-    # The nearer of the last two closes counts, since the last one may itself have been wrong.
-    recent = [remoteness(F.col(name)) for name in ("last_close", "close_before")]
+    own_row = [f"first.{kind}_price" for kind in ("open", "bid", "offer")]
+    # Two earlier closes are consulted, since the last one may itself have been wrong.
+    earlier = {f"close_{back}": F.lag("first_close", back).over(in_order) for back in (1, 2)}
     habit = F.avg("off_series").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    signs = [F.col("off_row"), F.col("off_series"), habit]
+    is_late = F.col("first.received_at").cast("date") != F.col("price_date")
     return (
-        quotes.withColumns(
-            {
-                "last_close": F.lag("first_close", 1).over(in_order),
-                "close_before": F.lag("first_close", 2).over(in_order),
-            }
-        )
-        .withColumns({"off_row": F.least(*own_row), "off_series": F.least(*recent)})
-        .withColumn("signs", F.array(*(F.coalesce(sign, F.lit(0.0)) for sign in signs)))
-        .select(*quotes.columns, "signs")
+        quotes.withColumns(earlier)
+        .withColumns({"off_row": remoteness(*own_row), "off_series": remoteness(*earlier)})
+        .withColumns({"erratic": F.coalesce(habit, F.lit(0.0)), "late": is_late.cast("double")})
+        .drop(*earlier)
     )
 
 
+def with_source_size(quotes: DataFrame, training: DataFrame) -> DataFrame:
+    """Add the log of how many training quotes share the exchange name and the kind of id."""
+    sizes = training.groupBy(SOURCE).agg(F.log1p(F.count("*")).alias("source_size"))
+    sized = Lookup(materialize(sizes, "source-sizes"), SOURCE).join(quotes, "left")
+    return sized.fillna(0.0, "source_size")
+
+
 def fit_risk(training: DataFrame) -> Column:
-    """The risk as an expression over ``signs``; their plain mean if there are too few examples."""
-    label = F.col("corrected_by_cutoff")
-    signs = F.col("signs")
+    """The risk as an expression; with too few examples, how far the close is from other prices."""
+    label, features = F.col("corrected_by_cutoff"), [*SIGNS, "source_size"]
     if min(training.agg(F.count_if(label), F.count_if(~label)).first()) < MIN_EXAMPLES_PER_CLASS:
-        return F.aggregate(signs, F.lit(0.0), lambda total, sign: total + sign) / F.size(signs)
+        return (F.col("off_row") + F.col("off_series")) / 2
     labelled = training.select(
-        array_to_vector(signs).alias("features"), label.cast("double").alias("label")
+        array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label")
     )
     model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(labelled)
-    terms = (signs[i] * float(weight) for i, weight in enumerate(model.coefficients))
+    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
 def score_corrections(feed: DataFrame, scored_from: str = SCORED_FROM) -> DataFrame:
     """Train on what was known before ``scored_from`` and score the quotes that came after."""
     cutoff = timestamp_literal(scored_from)
-    quotes = materialize(with_warning_signs(quote_histories(feed, cutoff)), "quote-signs")
     is_new = F.col("first.received_at") >= cutoff
+    quotes = materialize(with_warning_signs(quote_histories(feed, cutoff)), "quote-signs")
+    quotes = with_source_size(quotes, quotes.where(~is_new))
     risk = fit_risk(quotes.where(~is_new))
     return quotes.where(is_new).select(
         *SERIES, "price_date", "first_close", "corrected", risk.alias("risk")

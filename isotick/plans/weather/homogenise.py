@@ -10,10 +10,10 @@ shift to show it, and two shifts within a year are seen as one.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from isotick.functions.numbers import clamp
+from isotick.functions.numbers import clamp, is_finite
 from isotick.operators.spatial import nearest_neighbours
 from isotick.plans.weather.geography import locate
-from isotick.plans.weather.series import station_days, station_months
+from isotick.plans.weather.series import day_order, station_days, station_months
 from isotick.plans.weather.stations import parse_stations
 from isotick.sources.archive import Archive
 from isotick.sources.workspace import materialize
@@ -21,8 +21,11 @@ from isotick.sources.workspace import materialize
 # Of the nearest stations with a long record, those that share the weather best act as witnesses.
 NEIGHBOURS = 12
 WITNESSES = 5
-MIN_WITNESSES = 3
 MIN_RECORD_MONTHS = 12
+MIN_CORRELATION = 0.7
+
+# Fewer witnesses than this cannot outvote a shift of their own.
+QUORUM = 3
 
 # A shift counts from this many degrees, standard errors and months of evidence.
 MIN_SHIFT = 1.5
@@ -78,16 +81,21 @@ def _beside_witnesses(own: DataFrame, changes: DataFrame, witnesses: DataFrame)
 
 
 def _choose_witnesses(changes: DataFrame, stations: DataFrame) -> DataFrame:
+    """Kinship is judged on the steps from month to month, of which a shift spoils only two."""
     records = changes.groupBy("station_name").count().where(F.col("count") >= MIN_RECORD_MONTHS)
     nearby = nearest_neighbours(locate(stations.join(records, "station_name", "semi")), NEIGHBOURS)
     nearby = nearby.select("name", "neighbour").toDF("station_name", "witness")
-    mismatch = F.avg(F.abs(F.col("change") - F.col("witness_change")))
-    best_first = Window.partitionBy("station_name").orderBy("mismatch", "witness")
+    steps = changes.withColumn("change", F.col("change") - F.lag("change").over(day_order()))
+    steps = steps.dropna()
+    spreads = F.stddev_pop("change") * F.stddev_pop("witness_change")
+    correlation = F.try_divide(F.covar_pop("change", "witness_change"), spreads)
+    best_first = Window.partitionBy("station_name").orderBy(F.desc("correlation"), "witness")
     return (
-        _beside_witnesses(changes, changes, nearby)
+        _beside_witnesses(steps, steps, nearby)
         .groupBy("station_name", "witness")
-        .agg(F.round(mismatch, 6).alias("mismatch"), F.count("*").alias("months"))
+        .agg(F.round(correlation, 6).alias("correlation"), F.count("*").alias("months"))
         .where(F.col("months") >= MIN_RECORD_MONTHS)
+        .where(F.col("correlation").between(MIN_CORRELATION, 1))
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= WITNESSES)
         .select("station_name", "witness")
@@ -100,17 +108,21 @@ def _unexplained(own: DataFrame, changes: DataFrame, witnesses: DataFrame) -> Da
         _beside_witnesses(own, changes, witnesses)
         .groupBy(own.columns)
         .agg(F.median("witness_change").alias("weather"), F.count("*").alias("witnesses"))
-        .where(F.col("witnesses") >= MIN_WITNESSES)
-        .select(*own.columns, (F.col("change") - F.col("weather")).alias("excess"))
+        .withColumn("excess", F.col("change") - F.col("weather"))
     )
 
 
 def _shift_months(record: DataFrame) -> DataFrame:
-    """The months that start a year of large and steady excess, the strongest within any year."""
+    """The months that start a year of large and steady excess, the strongest within any year.
+
+    Without a quorum of witnesses, the station is blamed only if it moved more than they did.
+    """
     by_month = Window.partitionBy("station_name").orderBy("month_no")
     year_ahead = by_month.rangeBetween(0, 11)
     strength = F.abs("shift") * F.sqrt("months")
     ranking = F.struct(strength.alias("strength"), "obs_date")
+    moved, witnesses_moved = (F.abs(F.avg(name).over(year_ahead)) for name in ("change", "weather"))
+    has_quorum = F.min("witnesses").over(year_ahead) >= QUORUM
     return (
         record.withColumn("month_no", F.year("obs_date") * 12 + F.month("obs_date"))
         .withColumns(
@@ -118,13 +130,14 @@ def _shift_months(record: DataFrame) -> DataFrame:
                 "shift": F.avg("excess").over(year_ahead),
                 "scatter": F.stddev_samp("excess").over(year_ahead),
                 "months": F.count("excess").over(year_ahead),
+                "to_blame": has_quorum | (moved > witnesses_moved),
             }
         )
         .withColumn("score", strength / F.greatest("scatter", F.lit(0.1)))
         .where((F.col("months") >= MIN_EVIDENCE_MONTHS) & (F.abs("shift") >= MIN_SHIFT))
-        .where(F.col("score") >= MIN_SCORE)
+        .where((F.col("score") >= MIN_SCORE) & is_finite(F.col("score")))
         .withColumn("best", F.max(ranking).over(by_month.rangeBetween(-11, 11)))
-        .where(F.col("obs_date") == F.col("best.obs_date"))
+        .where((F.col("obs_date") == F.col("best.obs_date")) & F.col("to_blame"))
         .select("station_name", F.col("obs_date").alias("shift_month"), "shift", "score")
     )
 
