@@ -9,15 +9,24 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from isotick.catalog import QUERIES
-from isotick.jobs import max_temperature, price_load, price_tables, weather_tables, weather_upserts
+from isotick.jobs import (
+    max_temperature,
+    merged_tables,
+    price_load,
+    price_tables,
+    weather_tables,
+    weather_upserts,
+)
 from isotick.session import session_builder
 from isotick.sources.formats import FILE_FORMATS, write_table
 from isotick.sources.storage import require_new
 from isotick.streaming import prices, readings, temperatures
+from isotick.streaming.runtime import StreamJob
 
 
 def query(
@@ -55,11 +64,43 @@ JOBS = (
     prices.stream_price_load,
     prices.stream_latest_prices,
     prices.stream_late_mappings,
+    merged_tables.export_table,
+    merged_tables.list_obsolete,
     query,
 )
 
 CHOICES = {"file_format": FILE_FORMATS, "output_format": FILE_FORMATS, "name": sorted(QUERIES)}
 
+HELP = {
+    "archive": "folder with each input table as <table>.parquet",
+    "camel_case": "the files name their columns in camel case",
+    "delivery": "Parquet table of line and received_at",
+    "disorder_days": "how far out of order files may land (default: %(default)s)",
+    "exchanges": "the exchange table",
+    "feed": "the vendor's price feed",
+    "feed_inbox": "folder in which feed files arrive",
+    "file_format": "one of %(choices)s",
+    "history": "price table to start a new table from",
+    "inbox": "folder in which files arrive",
+    "latest_only": "give a closed id back to its last holder only",
+    "mappings": "the table of id mappings",
+    "max_files": "most files to write, 0 for no limit (default: %(default)s)",
+    "name": "one of %(choices)s",
+    "observations": "observation files",
+    "one_line_rows": "no CSV value holds a line break, so large files can be split",
+    "output": "folder to write to",
+    "output_format": "one of %(choices)s",
+    "prices": "the long price table",
+    "quarantine": "folder of the merged table of refused rows",
+    "received_lines": "Parquet table of line and received_at",
+    "skip_missing": "ignore readings with the missing code 9999.9",
+    "stations": "the fixed-width station list",
+    "strict": "fail on the first bad line",
+    "table": "folder of the merged table",
+    "update_inbox": "folder in which mapping updates arrive",
+    "updates": "the table of mapping updates",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
@@ -79,33 +120,36 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
     command.set_defaults(job=job)
-    _session, *parameters = inspect.signature(job).parameters.values()
+    signature = inspect.signature(job)
+    _session, *parameters = signature.parameters.values()
     for parameter in parameters:
         name, default = parameter.name, parameter.default
-        option = "--" + name.replace("_", "-")
+        option, choices = "--" + name.replace("_", "-"), CHOICES.get(name)
         if parameter.kind is not parameter.KEYWORD_ONLY:
-            command.add_argument(name, choices=CHOICES.get(name), metavar=name.upper())
+            command.add_argument(name, choices=choices, metavar=name.upper(), help=HELP[name])
         elif default is False:
-            command.add_argument(option, action="store_true")
+            command.add_argument(option, action="store_true", help=HELP[name])
         else:
             command.add_argument(
-                option,
-                type=type(default),
-                default=default,
-                choices=CHOICES.get(name),
-                help="default: %(default)r",
+                option, type=type(default), default=default, choices=choices, help=HELP[name]
             )
+    if signature.return_annotation is StreamJob:
+        command.add_argument(
+            "--drain", action="store_true", help="stop once the files present at the start are done"
+        )
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 2 for wrong arguments and 1 for a failed job."""
     arguments = vars(build_parser().parse_args(argv))
-    job = arguments.pop("job")
+    job, drain = arguments.pop("job"), arguments.pop("drain", False)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("isotick").setLevel(logging.INFO)
     try:
-        job(session_builder(f"isotick {job.__name__}").getOrCreate(), **arguments)
-    except (FileExistsError, ValueError, PySparkException) as error:
+        outcome = job(session_builder(f"isotick {job.__name__}").getOrCreate(), **arguments)
+        if isinstance(outcome, StreamJob):
+            outcome.run(drain=drain)
+    except (OSError, ValueError, PySparkException, Py4JJavaError) as error:
         print(f"isotick: {error}", file=sys.stderr)
         return 1
     return 0

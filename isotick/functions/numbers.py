@@ -6,22 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_decimal(text: Column) -> Column:
-    """Digits with an optional sign, fraction and outer spaces; no exponent, NaN or infinity."""
-    return text.rlike(r"\A *[+-]?[0-9]+(\.[0-9]+)? *\z")
-
-
-def is_digits(text: Column, width: int) -> Column:
-    """Exactly ``width`` ASCII digits."""
-    return text.rlike(rf"\A[0-9]{{{width}}}\z")
-
-
 def parse_decimal(text: Column) -> Column:
-    return F.when(is_decimal(text), text.try_cast("double"))
+    """Digits with an optional sign, fraction and outer spaces; no exponent, NaN or infinity."""
+    return F.when(text.rlike(r"\A *[+-]?[0-9]+(\.[0-9]+)? *\z"), text.try_cast("double"))
 
 
 def parse_digits(text: Column, width: int) -> Column:
-    return F.when(is_digits(text, width), text.try_cast("int"))
+    """Exactly ``width`` ASCII digits, at most nine.
+
+    Behind a leading 1, a sign spoils the number and a space or a missing digit makes it too
+    small. That is several times cheaper to test than a regular expression.
+    """
+    number = F.concat(F.lit("1"), text).try_cast("int") - 10**width
+    return F.when(number.between(0, 10**width - 1), number)
 
 
 def is_finite(number: Column) -> Column:

@@ -1,6 +1,6 @@
 """Jobs around the vendor price feed: loading it, quarantining its rejects, changing its format."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,19 +27,26 @@ def load_feed(
     *,
     latest_only: bool = False,
     max_files: int = MAX_PRICE_FILES,
+    camel_case: bool = False,
+    one_line_rows: bool = False,
 ) -> DataFrame:
     """Load a wide vendor feed into the long price table, replacing earlier output.
 
-    Inputs and output share one format. With ``latest_only`` a closed id goes back only to its
-    last holder. A ``max_files`` of 0 lifts the limit, and with it a shuffle of the result.
+    Inputs and output share one format and one style of column names. With ``latest_only`` a closed
+    id goes back only to its last holder. A ``max_files`` of 0 lifts the limit; a large feed is then
+    loaded without any shuffle, as long as the mappings can be broadcast.
     """
     require_apart(spark, output, feed, mappings, exchanges)
-    mapping_rows = read_table(spark.read, mappings, schemas.MAPPINGS, file_format)
+    read = partial(
+        read_table, file_format=file_format, camel_case=camel_case, one_line_rows=one_line_rows
+    )
     prices = load_prices(
-        read_table(spark.read, feed, schemas.QUOTES, file_format),
-        read_table(spark.read, exchanges, schemas.EXCHANGES, file_format),
-        IdResolver(mapping_rows, latest_only=latest_only),
+        read(spark.read, feed, schemas.QUOTES),
+        read(spark.read, exchanges, schemas.EXCHANGES),
+        IdResolver(read(spark.read, mappings, schemas.MAPPINGS), latest_only=latest_only),
     )
+    if camel_case:
+        prices = prices.toDF(*schemas.column_names(schemas.in_camel_case(schemas.PRICES)))
     return write_table(prices, output, file_format, mode="overwrite", max_files=max_files)
 
 

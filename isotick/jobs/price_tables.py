@@ -7,22 +7,25 @@ from isotick.functions.dates import month_number
 from isotick.plans.identifiers.checks import compact
 from isotick.plans.identifiers.resolution import IdResolver
 from isotick.plans.identifiers.updates import (
+    MAPPING_KEY,
     apply_updates,
     as_untouched,
     has_null_key,
     merged_outcome,
 )
+from isotick.plans.prices.feed import match_exchanges, unpivot_newest
 from isotick.plans.prices.history import daily_closes, with_external_ids
-from isotick.plans.prices.load import PRICE_KEY, load_prices
+from isotick.plans.prices.load import LISTING_DAY
 from isotick.plans.prices.profile import roll_up_ids, summarise_ids
 from isotick.sources import schemas
 from isotick.sources.archive import Archive
 from isotick.sources.formats import read_table, write_table
 from isotick.sources.merge_table import MergeTable
-from isotick.sources.storage import require_apart, require_new
+from isotick.sources.storage import require_new
 from isotick.sources.workspace import scratch_path
 
 _MAINTENANCE_COLUMNS = "outcome string, received_at timestamp_ntz"
+_PRICE_KEY_BY_DATE = ["price_date", "sec_id", "exchange_id", "price_type"]
 
 
 def price_table(spark: SparkSession, path: str) -> MergeTable:
@@ -36,6 +39,11 @@ def mapping_table(spark: SparkSession, path: str) -> MergeTable:
     return MergeTable(spark, path, f"{schemas.MAPPINGS}, {_MAINTENANCE_COLUMNS}", F.lit(0))
 
 
+def refused_update_table(spark: SparkSession, path: str) -> MergeTable:
+    """The mapping updates that could not be applied, each once however often it was sent."""
+    return MergeTable(spark, path, schemas.MAPPING_UPDATES, F.year("received_at"))
+
+
 def upsert_prices(
     spark: SparkSession,
     file_format: str,
@@ -46,32 +54,35 @@ def upsert_prices(
     *,
     history: str = "",
 ) -> DataFrame:
-    """Load a feed and merge it into the stored price table, which a new one copies from history.
+    """Load a feed and merge it into the stored price table.
 
-    The price received last wins its key, and a tie goes to the highest price.
+    The price received last wins its key, and a tie goes to the highest price. A new table starts
+    as a copy of ``history``, with the highest price of each key.
     """
-
-    def current(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy(PRICE_KEY)
-            .agg(F.max(F.struct("received_at", "price")).alias("latest"), merged_outcome())
-            .select(*PRICE_KEY, "latest.price", "outcome", "latest.received_at")
-        )
-
     prices = price_table(spark, table)
     if history and not prices.partitions():
         old = read_table(spark.read, history, schemas.PRICES, file_format)
-        prices.merge(as_untouched(old), current)
-    loaded = load_prices(
+        highest = old.groupBy(_PRICE_KEY_BY_DATE).agg(F.max("price").alias("price"))
+        prices.append(as_untouched(highest))
+
+    quotes = match_exchanges(
         read_table(spark.read, feed, schemas.PRICE_FEED, file_format),
         read_table(spark.read, exchanges, schemas.EXCHANGES, file_format),
-        IdResolver(read_table(spark.read, mappings, schemas.MAPPINGS, file_format)),
-        "received_at",
     )
-    prices.merge(loaded.withColumn("outcome", F.lit("inserted")), current)
+    resolver = IdResolver(read_table(spark.read, mappings, schemas.MAPPINGS, file_format))
+    new = unpivot_newest(resolver.resolve(quotes), LISTING_DAY, ["received_at"])
+    prices.merge(new.withColumn("outcome", F.lit("inserted")), _PRICE_KEY_BY_DATE, _current_prices)
     return prices.read()
 
 
+def _current_prices(rows: DataFrame) -> DataFrame:
+    return (
+        rows.groupBy(_PRICE_KEY_BY_DATE)
+        .agg(F.max(F.struct("received_at", "price")).alias("latest"), merged_outcome())
+        .select(*_PRICE_KEY_BY_DATE, "latest.*", "outcome")
+    )
+
+
 def upsert_mappings(
     spark: SparkSession,
     file_format: str,
@@ -81,13 +92,15 @@ def upsert_mappings(
     *,
     mappings: str = "",
 ) -> DataFrame:
-    """Apply updates to the stored mapping table, which a new one copies from ``mappings``.
+    """Apply updates to the stored mapping table.
 
-    Updates with a null in their key are written to ``quarantine``, replacing earlier ones.
+    A new table starts as a copy of ``mappings``. Updates with a null in their key are merged into
+    the table ``quarantine`` instead.
     """
-    require_apart(spark, quarantine, *filter(None, (updates, table, mappings)))
     changes = read_table(spark.read, updates, schemas.MAPPING_UPDATES, file_format)
-    write_table(changes.where(has_null_key()), quarantine, file_format, mode="overwrite")
+    refused = changes.where(has_null_key()).distinct()
+    key = ["received_at", *MAPPING_KEY]
+    refused_update_table(spark, quarantine).merge(refused, key, lambda rows: rows.distinct())
 
     stored = mapping_table(spark, table)
     standing = stored.read()

@@ -33,27 +33,27 @@ def maxima_table(spark: SparkSession, path: str) -> MergeTable:
 
 def merge_readings(table: MergeTable, lines: DataFrame) -> None:
     """The line received last wins its station and day; a tie goes to the higher temperature."""
+    key = ["obs_date", "station_name"]
 
     def latest(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy("station_name", "obs_date")
-            .agg(F.max(F.struct("received_at", "temperature")).alias("last"))
-            .select("station_name", "obs_date", "last.temperature", "last.received_at")
-        )
+        last = F.max(F.struct("received_at", "temperature")).alias("last")
+        return rows.groupBy(key).agg(last).select(*key, "last.*")
 
-    table.merge(parse_readings(lines).where(F.col("obs_date").isNotNull()), latest)
+    dated = parse_readings(lines).where(F.col("obs_date").isNotNull())
+    table.merge(latest(dated), key, latest)
 
 
 def merge_maxima(table: MergeTable, lines: DataFrame, countries: DataFrame) -> None:
     """Raise the stored maxima by new lines alone; earlier deliveries are not needed."""
+
+    def highest(rows: DataFrame) -> DataFrame:
+        return first_peak(rows, COUNTRY_YEAR, "reached_at")
+
     readings = parse_readings(lines).withColumnsRenamed(
         {"temperature": "max_temp", "received_at": "reached_at"}
     )
     peaks = first_peak(readings, ["station_name", "obs_year"], "reached_at")
-    table.merge(
-        peaks.join(countries, "station_name"),
-        lambda rows: first_peak(rows, COUNTRY_YEAR, "reached_at"),
-    )
+    table.merge(highest(peaks.join(countries, "station_name")), COUNTRY_YEAR, highest)
 
 
 def upsert_observations(spark: SparkSession, delivery: str, table: str) -> DataFrame:

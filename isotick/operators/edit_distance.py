@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from isotick.session import shuffle_partitions
+
 CHUNKS = 12
 
 
@@ -22,9 +24,11 @@ def join_within_two_edits(left: DataFrame, right: DataFrame, keys: Sequence[str]
     as a right one, so the side with fewer distinct texts belongs on the left.
     """
     probes, targets = _distinct_texts(left, keys), _distinct_texts(right, keys)
+    filed = _signatures(targets, keys, growth=[0]).toDF("matched_id", "signature")
+    # Spark would judge the signatures by the size of their texts, and broadcast them.
     candidates = (
         _signatures(probes, keys, growth=[-1, 0, 1])
-        .join(_signatures(targets, keys, growth=[0]).toDF("matched_id", "signature"), "signature")
+        .join(filed.hint("merge"), "signature")
         .select("text_id", "matched_id")
         .distinct()
     )
@@ -62,7 +66,8 @@ def _signatures(texts: DataFrame, keys: Sequence[str], growth: list[int]) -> Dat
     tail = F.right(text, F.col("size") - edge(second + 1))
     signature = F.xxhash64(*keys, "size", first, second, head, middle, tail)
     return (
-        texts.withColumn("shift", F.explode(F.lit(growth)))
+        texts.repartition(shuffle_partitions(texts.sparkSession), "text_id")
+        .withColumn("shift", F.explode(F.lit(growth)))
         .withColumn("second_shift", F.explode(F.lit(growth)))
         .withColumn("size", F.length(text) - F.col("shift") - F.col("second_shift"))
         .withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(CHUNKS - 2))))

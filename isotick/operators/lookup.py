@@ -1,23 +1,27 @@
 """Equi-joins in which one key may hold a large share of the rows."""
 
-import re
 from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from isotick.session import shuffle_partitions
 from isotick.sources.workspace import materialize
 
+# The most bytes, measured without compression, that a lookup table may have to be broadcast.
+BROADCAST_SETTING = "spark.isotick.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 128 * 2**20
+
 HOT_KEY_SAMPLE_FRACTION = 0.01
 
 
 class Lookup:
     """A table of flat rows that much larger tables, the facts, are joined to by ``keys``.
 
-    The table is measured once. If it fits the session's broadcast threshold it is broadcast and
-    the facts are not shuffled at all. Otherwise each hot key of the facts is salted over as many
-    tasks as its share calls for, and only the rows of those keys are replicated.
+    The table is measured once. If it is within ``BROADCAST_SETTING`` it is broadcast and the facts
+    are not shuffled at all. Otherwise each hot key of the facts is salted over as many tasks as
+    its share calls for, and only the rows of those keys are replicated.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
@@ -100,7 +104,7 @@ def _find_hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
     large the facts are. It is written out so that both sides of a join see the same rows. The
     sample steers the salting only: a key that it misses is still joined in full.
     """
-    slots = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = 4 * shuffle_partitions(facts.sparkSession)
     sample = facts.select(keys).sample(HOT_KEY_SAMPLE_FRACTION, seed=0)
     counts = materialize(sample.groupBy(F.xxhash64(*keys).alias("_key_hash")).count(), "key-sample")
     total = counts.agg(F.sum("count")).scalar()
@@ -109,7 +113,7 @@ def _find_hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative if broadcasting is switched off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    """The limit in bytes; negative if the session has broadcast joins switched off."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return -1
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))

@@ -68,12 +68,12 @@ def merge_runs(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
 def count_layers(spans: DataFrame, keys: Sequence[str], layers: Sequence[str]) -> DataFrame:
     """Cut each key's time at every start and end, and count the spans over each piece.
 
-    Each span names one of ``layers`` in its column ``layer``. The pieces are spans that do not
-    overlap, with one count column per layer.
+    Each span names one of ``layers`` in its column ``layer`` and counts ``copies`` times. The
+    pieces are spans that do not overlap, with one count column per layer.
     """
     edges = F.array(
-        F.struct(F.col("start_date").alias("day"), F.lit(1).alias("step")),
-        F.struct(F.col("end_date").alias("day"), F.lit(-1).alias("step")),
+        F.struct(F.col("start_date").alias("day"), F.col("copies").alias("step")),
+        F.struct(F.col("end_date").alias("day"), (-F.col("copies")).alias("step")),
     )
     net_steps = [
         F.sum(F.when(F.col("layer") == layer, F.col("step")).otherwise(0)).alias(layer)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotick.functions.dates import parse_iso_date
+from isotick.operators.once import with_columns_once
 from isotick.sources.archive import Archive
 
 # An id is a text of one type in one country. A security holds a line of ids per type and country.
@@ -17,7 +18,7 @@ OPEN_END = "2299-12-31"
 def parse_mappings(mappings: DataFrame) -> DataFrame:
     """The mappings with both dates read; an unreadable one becomes null and matches nothing."""
     dates = {name: parse_iso_date(F.col(name)) for name in ("start_date", "end_date")}
-    return mappings.withColumns(dates)
+    return with_columns_once(mappings, dates)
 
 
 def usable_mappings(mappings: DataFrame) -> DataFrame:

@@ -10,97 +10,36 @@ None of this depends on the quotes. So the rules are worked out on the mapping t
 days with the same outcome, and the far larger feed needs a single point-in-time join.
 """
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotick.functions.dates import BEYOND_LAST_DAY, FIRST_DAY, date_literal
-from isotick.operators.lookup import Lookup
+from isotick.operators.lookup import Lookup, join_summary
 from isotick.operators.point_in_time import CrowdedKeys, SpanLookup
 from isotick.operators.spans import count_layers, join_covering, merge_runs
-from isotick.plans.identifiers.mappings import ID, OPEN_END, find_superseded, parse_mappings
+from isotick.plans.identifiers.mappings import ID, ID_LINE, OPEN_END, parse_mappings
+from isotick.sources.workspace import materialize
 
 SPAN = [*ID, "start_date", "end_date"]
 
 
-def id_phases(mappings: DataFrame, **more_layers: DataFrame) -> DataFrame:
-    """Cut all time, for each known id, into phases in which the id resolves the same way.
-
-    ``covering`` counts the securities given at once, ``retries`` the retries, and ``reopened``
-    the securities that those give. ``blocked`` says that a retry is due but the id is superseded.
-    Each of ``more_layers`` is a table of spans, which are counted into a column of that name.
-    """
-    start, end = F.col("start_date"), F.col("end_date")
-    named = F.col("sec_id").isNotNull()
-    forever = date_literal(BEYOND_LAST_DAY)
-
-    def span(layer: Column, since: Column, until: Column) -> Column:
-        return F.struct(since.alias("start_date"), until.alias("end_date"), layer.alias("layer"))
-
-    own_spans = F.array(
-        span(F.lit("known"), date_literal(FIRST_DAY), forever),
-        span(F.when(named, "covering").otherwise("blank"), start, end),
-        span(F.lit("expired"), F.when(named, _expired_from()), date_literal(OPEN_END)),
-    )
-    spans = parse_mappings(mappings.dropna(subset=ID)).select(*ID, F.inline(own_spans))
-    superseded = find_superseded(mappings).withColumns({"start_date": end, "end_date": forever})
-    for layer, rows in {"superseded": superseded, **more_layers}.items():
-        spans = spans.unionByName(rows.select(*SPAN, F.lit(layer).alias("layer")))
-
-    uncovered = F.col("covering") + F.col("blank") == 0
-    retries = F.col("blank") + uncovered.cast("int")
-    blocked = (retries > 0) & (F.col("superseded") > 0)
-    layers = ["covering", "blank", "expired", "superseded", *more_layers]
-    return count_layers(spans, ID, layers).select(
-        *SPAN,
-        "covering",
-        retries.alias("retries"),
-        blocked.alias("blocked"),
-        F.when(blocked, 0).otherwise(retries * F.col("expired")).alias("reopened"),
-        *more_layers,
-    )
-
-
-def id_phases_with_ambiguity(mappings: DataFrame) -> DataFrame:
-    """``id_phases`` with ``ambiguous``: whether two or more different securities are given."""
-    holding = [*ID, "sec_id"]
-    dated = parse_mappings(mappings).dropna()
-    # When an id is reopened, each mapping that has started gives its security, ended or not.
-    ever_held = dated.groupBy(holding).agg(
-        F.min("start_date").alias("start_date"), date_literal(BEYOND_LAST_DAY).alias("end_date")
-    )
-    phases = id_phases(mappings, holders=merge_runs(_covering(dated), holding), ever_held=ever_held)
-    securities = F.when(F.col("reopened") > 0, F.col("ever_held")).otherwise(F.col("holders"))
-    return phases.withColumn("ambiguous", securities > 1).drop("holders", "ever_held")
-
-
 def resolve_as_of(quotes: DataFrame, mappings: DataFrame) -> DataFrame:
     """Rule 1 alone: a row per covering mapping, or one with a null ``sec_id`` if there is none."""
     spans = parse_mappings(mappings).select(*SPAN, "sec_id")
     return SpanLookup(spans, ID).join(quotes, "price_date", "left")
 
 
-def resolve_unless_superseded(quotes: DataFrame, mappings: DataFrame) -> DataFrame:
-    """Rules 1 to 3: ``resolve_as_of`` without the unresolved rows whose retry would fail."""
-    waiting = (
-        id_phases(mappings)
-        .where(F.col("retries") > 0)
-        .select(*SPAN, F.when(F.col("blocked"), 0).otherwise(F.col("retries")).alias("copies"))
-    )
-    spans = _holders(mappings).unionByName(waiting, allowMissingColumns=True)
-    matched = SpanLookup(spans, ID).join(quotes, "price_date", "left")
-    return _repeat(matched.fillna(1, "copies"))
-
-
 class IdResolver:
-    """Applies all four rules. One resolver serves any number of batches of quotes.
+    """The rules applied to one mapping table, for any number of batches of quotes.
 
     With ``latest_only`` a reopened id goes back to the mappings that ended last, not to all.
     """
 
     def __init__(self, mappings: DataFrame, *, latest_only: bool = False):
-        self._mappings = mappings
+        self._mappings = materialize(_distinct_mappings(mappings), "mappings")
         self._latest_only = latest_only
-        self._crowded = CrowdedKeys.find(Lookup(mappings.select(ID).dropna(), ID))
         self._spans: SpanLookup | None = None
 
     def resolve(self, quotes: DataFrame) -> DataFrame:
@@ -109,18 +48,74 @@ class IdResolver:
             self._spans = SpanLookup(self.outcomes(quotes), ID)
         return _repeat(self._spans.join(quotes, "price_date"))
 
+    def first_pass(self, quotes: DataFrame) -> DataFrame:
+        """Rules 1 to 3: ``resolve_as_of`` without the unresolved rows whose retry would fail."""
+        copies = F.when(F.col("blocked"), 0).otherwise(F.col("retries")).alias("copies")
+        waiting = self.phases().where(F.col("retries") > 0).select(*SPAN, copies)
+        spans = self._holders().unionByName(waiting, allowMissingColumns=True)
+        matched = SpanLookup(spans, ID).join(quotes, "price_date", "left")
+        return _repeat(matched.fillna(1, "copies"))
+
+    def phases(self, **more_layers: DataFrame) -> DataFrame:
+        """Cut all time, for each known id, into phases in which the id resolves the same way.
+
+        ``covering`` counts the securities given at once, ``retries`` the retries, and ``reopened``
+        the securities that those give. ``blocked`` says that a retry is due but the id is
+        superseded. Each of ``more_layers`` is a table of spans to count into a column of its name.
+        """
+        start, end = F.col("start_date"), F.col("end_date")
+        named = F.col("sec_id").isNotNull()
+        forever = date_literal(BEYOND_LAST_DAY)
+
+        def span(layer: Column, since: Column, until: Column) -> Column:
+            return F.struct(since.alias("start_date"), until.alias("end_date"), layer.alias("layer"))
+
+        own_spans = F.array(
+            span(F.lit("known"), date_literal(FIRST_DAY), forever),
+            span(F.when(named, "covering").otherwise("blank"), start, end),
+            span(F.lit("expired"), F.when(named, _expired_from()), date_literal(OPEN_END)),
+            span(F.lit("superseded"), F.when(F.col("has_successor"), end), forever),
+        )
+        spans = self._mappings.select(*ID, F.inline(own_spans), "copies")
+        for layer, rows in more_layers.items():
+            labels = {"layer": F.lit(layer), "copies": F.lit(1)}
+            spans = spans.unionByName(rows.select(SPAN).withColumns(labels))
+
+        uncovered = F.col("covering") + F.col("blank") == 0
+        retries = F.col("blank") + uncovered.cast("int")
+        blocked = (retries > 0) & (F.col("superseded") > 0)
+        layers = ["covering", "blank", "expired", "superseded", *more_layers]
+        return count_layers(spans, ID, layers).select(
+            *SPAN,
+            "covering",
+            retries.alias("retries"),
+            blocked.alias("blocked"),
+            F.when(blocked, 0).otherwise(retries * F.col("expired")).alias("reopened"),
+            *more_layers,
+        )
+
+    def phases_with_ambiguity(self) -> DataFrame:
+        """``phases`` with ``ambiguous``: whether two or more different securities are given."""
+        holding = [*ID, "sec_id"]
+        # When an id is reopened, each mapping that has started gives its security, ended or not.
+        ever_held = self._complete.groupBy(holding).agg(
+            F.min("start_date").alias("start_date"), date_literal(BEYOND_LAST_DAY).alias("end_date")
+        )
+        phases = self.phases(holders=merge_runs(self._holders(), holding), ever_held=ever_held)
+        securities = F.when(F.col("reopened") > 0, F.col("ever_held")).otherwise(F.col("holders"))
+        return phases.withColumn("ambiguous", securities > 1).drop("holders", "ever_held")
+
     def outcomes(self, quotes: DataFrame) -> DataFrame:
         """Spans in which an id gives ``sec_id``, ``copies`` times, in the pass ``pass_no``.
 
         Each gap in an id's life is paired with its former holders. For an id with very many
         mappings that is done only on the days of ``quotes``, where the result needs the pairs.
         """
-        gaps = id_phases(self._mappings).where(F.col("reopened") > 0).select(*SPAN, "retries")
+        gaps = self.phases().where(F.col("reopened") > 0).select(*SPAN, "retries")
         if self._crowded:
             gaps = self._crowded.cut_to_days(gaps, quotes, "price_date")
         gaps = gaps.withColumnsRenamed({"start_date": "gap_start", "end_date": "gap_end"})
-        former = _former_holders(self._mappings, self._latest_only)
-        reopened = join_covering(gaps, former, ID, "gap_start").select(
+        reopened = join_covering(gaps, self._former_holders(), ID, "gap_start").select(
             *ID,
             F.col("gap_start").alias("start_date"),
             F.col("gap_end").alias("end_date"),
@@ -128,11 +123,55 @@ class IdResolver:
             (F.col("copies") * F.col("retries")).alias("copies"),
             F.lit(2).alias("pass_no"),
         )
-        return _holders(self._mappings).withColumn("pass_no", F.lit(1)).unionByName(reopened)
+        return self._holders().withColumn("pass_no", F.lit(1)).unionByName(reopened)
+
+    @cached_property
+    def _crowded(self) -> CrowdedKeys | None:
+        return CrowdedKeys.find(Lookup(self._mappings.select(ID), ID))
+
+    @cached_property
+    def _complete(self) -> DataFrame:
+        """The mappings that name a security and have both dates."""
+        return self._mappings.select(*SPAN, "sec_id", "copies").dropna()
+
+    def _holders(self) -> DataFrame:
+        return self._complete.where(F.col("start_date") < F.col("end_date"))
+
+    def _former_holders(self) -> DataFrame:
+        """The span in which each expired mapping would answer a retry."""
+        until = date_literal(OPEN_END)
+        expired = self._complete.withColumn("since", _expired_from()).where(F.col("since") < until)
+        if self._latest_only:
+            ending_later = (
+                Window.partitionBy(*ID)
+                .orderBy(F.desc("end_date"))
+                .rowsBetween(Window.unboundedPreceding, -1)
+            )
+            ousted = (
+                expired.groupBy(*ID, "end_date")
+                .agg(F.min("since").alias("first"))
+                .select(*ID, "end_date", F.min("first").over(ending_later).alias("ousted_on"))
+            )
+            expired = expired.join(ousted, [*ID, "end_date"])
+            until = F.coalesce("ousted_on", until)
+        return expired.select(
+            *ID, F.col("since").alias("start_date"), until.alias("end_date"), "sec_id", "copies"
+        )
 
 
-def _covering(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("start_date") < F.col("end_date"))
+def _distinct_mappings(mappings: DataFrame) -> DataFrame:
+    """Each parsed mapping of a full id once, with its ``copies`` and whether it ``has_successor``.
+
+    It has one if the last start in its security's line of ids is not before its end.
+    """
+    parsed = parse_mappings(mappings)
+    last_starts = parsed.groupBy(ID_LINE).agg(F.max("start_date").alias("last_start"))
+    counted = parsed.dropna(subset=ID).groupBy(*SPAN, "sec_id").agg(F.count("*").alias("copies"))
+    return (
+        join_summary(counted, last_starts, ID_LINE, "left")
+        .withColumn("has_successor", F.col("end_date") <= F.col("last_start"))
+        .drop("last_start")
+    )
 
 
 def _expired_from() -> Column:
@@ -141,36 +180,6 @@ def _expired_from() -> Column:
     return F.when(start <= end, end).when(start > end, start)
 
 
-def _counted(mappings: DataFrame) -> DataFrame:
-    """The distinct mappings that name a security, and how many ``copies`` there are of each."""
-    named = parse_mappings(mappings.dropna())
-    return named.groupBy(*SPAN, "sec_id").agg(F.count("*").alias("copies"))
-
-
-def _holders(mappings: DataFrame) -> DataFrame:
-    return _covering(_counted(mappings))
-
-
-def _former_holders(mappings: DataFrame, latest_only: bool) -> DataFrame:
-    """The span in which each expired mapping would answer a retry."""
-    expired = _counted(mappings).withColumn("expired_from", _expired_from())
-    expired = expired.where(F.col("expired_from") < date_literal(OPEN_END))
-    until = date_literal(OPEN_END)
-    if latest_only:
-        ends = expired.groupBy(*ID, "end_date").agg(F.min("expired_from").alias("first"))
-        ending_later = (
-            Window.partitionBy(*ID)
-            .orderBy(F.desc("end_date"))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        ousted = ends.select(*ID, "end_date", F.min("first").over(ending_later).alias("ousted_on"))
-        expired = expired.join(ousted, [*ID, "end_date"])
-        until = F.coalesce("ousted_on", until)
-    return expired.select(
-        *ID, F.col("expired_from").alias("start_date"), until.alias("end_date"), "sec_id", "copies"
-    )
-
-
 def _repeat(rows: DataFrame) -> DataFrame:
     """Each row ``copies`` times."""
     copies = F.array_repeat(F.lit(True), F.col("copies").cast("int"))

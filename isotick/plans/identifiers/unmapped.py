@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from isotick.operators.edit_distance import join_within_two_edits
 from isotick.operators.lookup import join_summary
 from isotick.plans.identifiers.mappings import ID, known_ids
-from isotick.plans.prices.feed import count_exchanges
+from isotick.plans.prices.feed import count_exchanges, with_parsed_date
 from isotick.sources.archive import Archive
 from isotick.sources.workspace import materialize
 
@@ -14,7 +14,7 @@ from isotick.sources.workspace import materialize
 def count_unmapped(feed: DataFrame, exchanges: DataFrame, mappings: DataFrame) -> DataFrame:
     """Each unmapped id with the number of its feed rows and the range of their dates."""
     quoted = (
-        _with_full_id(feed, exchanges)
+        _with_full_id(with_parsed_date(feed), exchanges)
         .groupBy(ID)
         .agg(
             F.count("*").alias("feed_rows"),

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from isotick.operators.point_in_time import SpanLookup
 from isotick.plans.identifiers.mappings import ID
-from isotick.plans.identifiers.resolution import id_phases, id_phases_with_ambiguity
-from isotick.plans.prices.feed import count_exchanges, kept_prices
+from isotick.plans.identifiers.resolution import IdResolver
+from isotick.plans.prices.feed import count_exchanges, kept_prices, with_parsed_date
 from isotick.sources.archive import Archive
 
 
@@ -20,8 +20,9 @@ def find_rejects(feed: DataFrame, exchanges: DataFrame, mappings: DataFrame) ->
         .when(F.col("blocked"), "superseded")
         .otherwise("not_covered")
     )
+    phases = IdResolver(mappings).phases()
     return (
-        _trace(feed.withColumn("date_text", F.col("price_date")), exchanges, id_phases(mappings))
+        _trace(feed.withColumn("date_text", F.col("price_date")), exchanges, phases)
         .where(F.col("output_rows") == 0)
         .withColumns({"reason": reason, "price_date": F.col("date_text")})
         .select(*feed.columns, "reason")
@@ -31,13 +32,13 @@ def find_rejects(feed: DataFrame, exchanges: DataFrame, mappings: DataFrame) ->
 def audit_load(feed: DataFrame, exchanges: DataFrame, mappings: DataFrame) -> DataFrame:
     """Rows in and rows out, per day of arrival and exchange name as the vendor wrote it."""
     return (
-        _trace(feed, exchanges, id_phases_with_ambiguity(mappings))
+        _trace(feed, exchanges, IdResolver(mappings).phases_with_ambiguity())
         .groupBy(F.col("received_at").cast("date").alias("received_date"), "exchange_name")
         .agg(
             F.count("*").alias("feed_rows"),
             F.count_if(F.col("output_rows") == 0).alias("rejected_rows"),
-            F.count_if(F.col("exchanges") * F.col("reopened") > 0).alias("reopened_rows"),
-            F.count_if(F.col("exchanges").isNotNull() & F.col("ambiguous")).alias("ambiguous_rows"),
+            F.count_if(F.col("reopened") > 0).alias("reopened_rows"),
+            F.count_if("ambiguous").alias("ambiguous_rows"),
             F.sum("output_rows").alias("output_rows"),
         )
     )
@@ -45,10 +46,13 @@ def audit_load(feed: DataFrame, exchanges: DataFrame, mappings: DataFrame) -> Da
 
 def _trace(feed: DataFrame, exchanges: DataFrame, phases: DataFrame) -> DataFrame:
     """Each feed row once, with the phase of its id, and the ``securities`` and rows it gives."""
-    traced = SpanLookup(phases, ID).join(count_exchanges(feed, exchanges), "price_date", "left")
+    quoted = count_exchanges(with_parsed_date(feed), exchanges)
     output_rows = F.col("exchanges") * F.col("securities") * kept_prices()
-    return traced.withColumn("securities", F.col("covering") + F.col("reopened")).withColumn(
-        "output_rows", F.coalesce(output_rows, F.lit(0))
+    return (
+        SpanLookup(phases, ID)
+        .join(quoted, "price_date", "left")
+        .withColumn("securities", F.col("covering") + F.col("reopened"))
+        .withColumn("output_rows", F.coalesce(output_rows, F.lit(0)))
     )
 
 

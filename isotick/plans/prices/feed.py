@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotick.functions.dates import parse_loose_date
+from isotick.operators.once import with_columns_once
 from isotick.sources.archive import Archive
 
 # The kinds of price, each in a column <kind>_price. Vendors write -1 for "no price", so a price
@@ -20,26 +21,21 @@ QUOTE_COLUMNS = [
     "price_date",
     *PRICE_COLUMNS,
 ]
-EXCHANGE_NAME = ["country", "exchange_code"]
 
 
 def with_parsed_date(feed: DataFrame) -> DataFrame:
-    return feed.withColumn("price_date", parse_loose_date(F.col("price_date")))
+    return with_columns_once(feed, {"price_date": parse_loose_date(F.col("price_date"))})
 
 
 def match_exchanges(feed: DataFrame, exchanges: DataFrame) -> DataFrame:
     """The quotes: a row per feed row and exchange of its name, with the date read."""
-    return _split_name(with_parsed_date(feed)).join(exchanges, EXCHANGE_NAME).drop("exchange_code")
+    return _join_by_name(with_parsed_date(feed), exchanges, "inner")
 
 
 def count_exchanges(feed: DataFrame, exchanges: DataFrame) -> DataFrame:
-    """Each feed row once, with its date read, its country and how many ``exchanges`` match.
-
-    ``exchanges`` is null if none does.
-    """
-    names = exchanges.groupBy(EXCHANGE_NAME).agg(F.count("*").alias("exchanges"))
-    matched = _split_name(with_parsed_date(feed)).join(names, EXCHANGE_NAME, "left")
-    return matched.drop("exchange_code")
+    """Each feed row once, with its ``country`` and how many ``exchanges`` match, or two nulls."""
+    names = exchanges.groupBy("country", "exchange_code").agg(F.count("*").alias("exchanges"))
+    return _join_by_name(feed, names, "left")
 
 
 def unpivot_prices(quotes: DataFrame, keep: list[str]) -> DataFrame:
@@ -48,14 +44,35 @@ def unpivot_prices(quotes: DataFrame, keep: list[str]) -> DataFrame:
     return quotes.unpivot(keep, prices, "price_type", "price").where(F.col("price") > PRICE_FLOOR)
 
 
+def unpivot_newest(quotes: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Of the rows of ``unpivot_prices``, the last by ``order`` and price for each key and type.
+
+    The quotes are grouped while they are still wide, so a quarter as many rows are shuffled.
+    """
+
+    def newest(kind: str) -> Column:
+        price = F.col(f"{kind}_price")
+        return F.max(F.when(price > PRICE_FLOOR, F.struct(*order, price.alias("price"))))
+
+    return (
+        quotes.groupBy(keys)
+        .agg(*(newest(kind).alias(kind) for kind in PRICE_TYPES))
+        .unpivot(keys, list(PRICE_TYPES), "price_type", "newest")
+        .where(F.col("newest").isNotNull())
+        .select(*keys, "price_type", "newest.*")
+    )
+
+
 def kept_prices() -> Column:
     """How many rows ``unpivot_prices`` makes of a row."""
     return sum(F.when(F.col(name) > PRICE_FLOOR, 1).otherwise(0) for name in PRICE_COLUMNS)
 
 
-def _split_name(feed: DataFrame) -> DataFrame:
-    pieces = F.split("exchange_name", ":")
-    return feed.withColumns({"country": F.get(pieces, 0), "exchange_code": F.get(pieces, 1)})
+def _join_by_name(feed: DataFrame, exchanges: DataFrame, how: str) -> DataFrame:
+    """A name is ``country:code``; whatever follows a second colon is ignored."""
+    listed_as = F.concat("country", F.lit(":"), "exchange_code")
+    same_name = F.substring_index("exchange_name", ":", 2) == listed_as
+    return feed.join(exchanges, same_name, how).drop("exchange_code")
 
 
 def archived_quotes(archive: Archive) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from isotick.functions.numbers import is_finite
+from isotick.operators.daily import daily_maxima
 from isotick.operators.point_in_time import SpanLookup
 from isotick.operators.spans import merge_runs
 from isotick.plans.identifiers.mappings import ID, usable_mappings
@@ -36,9 +37,9 @@ def highest(price_type: str) -> Column:
 
 
 def daily_closes(prices: DataFrame) -> DataFrame:
-    """The highest real ``close_price`` of each listing and day."""
-    days = real_prices(prices, "close").groupBy(LISTING_DAY)
-    return days.agg(F.max("price").alias("close_price"))
+    """The highest real ``close_price`` of each listing and day, partitioned by listing."""
+    closes = real_prices(prices, "close").withColumnRenamed("price", "close_price")
+    return daily_maxima(closes, LISTING, "price_date", ["close_price"])
 
 
 def widen(prices: DataFrame, securities: DataFrame, exchanges: DataFrame) -> DataFrame:

@@ -7,13 +7,7 @@ from isotick.functions.dates import parse_iso_date
 from isotick.operators.lookup import join_summary
 from isotick.operators.point_in_time import SpanLookup
 from isotick.plans.identifiers.mappings import ID, OPEN_END
-from isotick.plans.identifiers.resolution import (
-    SPAN,
-    IdResolver,
-    id_phases,
-    resolve_as_of,
-    resolve_unless_superseded,
-)
+from isotick.plans.identifiers.resolution import SPAN, IdResolver, resolve_as_of
 from isotick.plans.identifiers.updates import apply_updates, as_untouched
 from isotick.plans.prices.feed import archived_quotes, match_exchanges, unpivot_prices
 from isotick.sources.archive import Archive
@@ -23,20 +17,17 @@ LISTING_DAY = ["sec_id", "exchange_id", "price_date"]
 PRICE_KEY = [*LISTING_DAY, "price_type"]
 
 
-def load_prices(
-    feed: DataFrame, exchanges: DataFrame, resolver: IdResolver, *carry: str
-) -> DataFrame:
-    """The long price rows of a feed, with the feed columns named in ``carry``.
+def load_prices(feed: DataFrame, exchanges: DataFrame, resolver: IdResolver) -> DataFrame:
+    """The long price rows of a feed.
 
     Rows without an exchange, a security or a price drop out; ``find_rejects`` tells which and why.
     """
-    resolved = resolver.resolve(match_exchanges(feed, exchanges))
-    return unpivot_prices(resolved, [*LISTING_DAY, *carry])
+    return unpivot_prices(resolver.resolve(match_exchanges(feed, exchanges)), LISTING_DAY)
 
 
 def reopen_mappings(mappings: DataFrame, quotes: DataFrame) -> DataFrame:
     """The mappings, with an open end on those that ended before a quote that is left waiting."""
-    waiting = id_phases(mappings).where((F.col("retries") > 0) & ~F.col("blocked"))
+    waiting = IdResolver(mappings).phases().where((F.col("retries") > 0) & ~F.col("blocked"))
     last_waiting = (
         SpanLookup(waiting.select(SPAN), ID)
         .join(quotes, "price_date")
@@ -86,7 +77,7 @@ def price_resolve_as_of(spark: SparkSession, archive_dir: str) -> DataFrame:
 def price_drop_superseded(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The quotes after the first pass, less the unresolved ones whose id was superseded."""
     archive = Archive(spark, archive_dir)
-    return resolve_unless_superseded(archived_quotes(archive), archive["sec_id_external"])
+    return IdResolver(archive["sec_id_external"]).first_pass(archived_quotes(archive))
 
 
 def price_second_pass(spark: SparkSession, archive_dir: str) -> DataFrame:

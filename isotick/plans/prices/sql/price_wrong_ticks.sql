@@ -1,0 +1,12 @@
+-- Closes over three times, or under a third of, the closes on both sides.
+-- uses: daily_closes
+SELECT
+    *,
+    lag(close_price) OVER in_order AS previous_close,
+    lead(close_price) OVER in_order AS next_close
+FROM daily_closes
+WINDOW in_order AS (PARTITION BY sec_id, exchange_id ORDER BY price_date)
+QUALIFY previous_close IS NOT NULL AND next_close IS NOT NULL AND (
+    close_price > 3 * greatest(previous_close, next_close)
+    OR 3 * close_price < least(previous_close, next_close)
+)

@@ -1,0 +1,23 @@
+-- Jumps by about a whole factor between two steady closes and two more.
+-- uses: sound_closes
+SELECT
+    sec_id,
+    exchange_id,
+    price_date,
+    close_price,
+    whole ** sign(eve - close_price) AS split_ratio
+FROM (
+    SELECT
+        *,
+        lag(close_price, 2) OVER in_order AS before_eve,
+        lag(close_price) OVER in_order AS eve,
+        lead(close_price) OVER in_order AS morrow,
+        greatest(eve, close_price) / least(eve, close_price) AS jump,
+        round_even(jump, 0) AS whole
+    FROM sound_closes
+    WINDOW in_order AS (PARTITION BY sec_id, exchange_id ORDER BY price_date)
+)
+WHERE whole BETWEEN 2 AND 100
+    AND abs(jump / whole - 1) <= 0.15
+    AND abs(before_eve / eve - 1) <= 0.15
+    AND abs(morrow / close_price - 1) <= 0.15

@@ -1,0 +1,3 @@
+-- The closes that are not wrong ticks.
+-- uses: daily_closes, price_wrong_ticks
+SELECT * FROM daily_closes ANTI JOIN price_wrong_ticks USING (sec_id, exchange_id, price_date)

@@ -1,0 +1,8 @@
+-- Each sound close divided by the ratios of its listing's later splits.
+-- uses: sound_closes, share_splits
+SELECT closes.*, closes.close_price / coalesce(product(split_ratio), 1) AS adjusted_close
+FROM sound_closes AS closes LEFT JOIN share_splits AS later
+    ON later.sec_id = closes.sec_id
+    AND later.exchange_id = closes.exchange_id
+    AND later.price_date > closes.price_date
+GROUP BY closes.sec_id, closes.exchange_id, closes.price_date, closes.close_price

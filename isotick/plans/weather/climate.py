@@ -72,16 +72,13 @@ def fit_trends(anomalies: DataFrame, min_months: int = 24) -> DataFrame:
 
 def find_heat_waves(days: DataFrame, min_days: int = 3) -> DataFrame:
     """Runs of calendar days above the station's own 90th percentile."""
-    station = Window.partitionBy("station_name")
-    ranked = days.withColumns(
-        {
-            "position": F.row_number().over(station.orderBy("temperature")),
-            "days": F.count("*").over(station),
-        }
-    )
-    top_tenth = F.when(F.col("position") * 10 >= F.col("days") * 9, F.col("temperature"))
+    by_warmth = Window.partitionBy("station_name").orderBy("temperature")
+    station = by_warmth.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_top_tenth = F.row_number().over(by_warmth) * 10 >= F.count("*").over(station) * 9
     return (
-        ranked.withColumn("threshold", F.min(top_tenth).over(station))
+        days.withColumn("in_top_tenth", in_top_tenth)
+        .where("in_top_tenth")
+        .withColumn("threshold", F.min("temperature").over(station))
         .where(F.col("temperature") > F.col("threshold"))
         .withColumn("run", F.unix_date("obs_date") - F.row_number().over(day_order()))
         .groupBy("station_name", "run")
@@ -102,22 +99,27 @@ def fit_country_index(months: DataFrame, countries: DataFrame, iterations: int =
 
     Offsets and index are fitted in turn, starting from an index of 0. A plain average would jump
     whenever a warm or a cold station opens or closes; the index does not.
+
+    The means are partitioned by station once. While the index is small enough for Spark to
+    broadcast, an iteration shuffles only partial sums per country and month.
     """
-    country_month = ["country", "month_start"]
-    means = materialize(months.join(countries, "station_name").drop("day_count"), "monthly-means")
+    station, country_month = ["station_name", "country"], ["country", "month_start"]
     mean = F.col("mean_temp")
-    offset = F.avg(mean - F.col("temp_index")).over(Window.partitionBy("station_name", "country"))
+    offset = F.avg(mean - F.col("temp_index")).over(Window.partitionBy(station))
 
     def refit(indexed_means: DataFrame) -> DataFrame:
-        return (
+        index = (
             indexed_means.withColumn("departure", mean - offset)
             .groupBy(country_month)
             .agg(F.count("*").alias("stations"), F.avg("departure").alias("temp_index"))
         )
+        return materialize(index, "country-index")
 
-    index = refit(means.withColumn("temp_index", F.lit(0.0)))
-    for _ in range(iterations - 1):
-        index = refit(means.join(materialize(index, "country-index"), country_month))
+    listed = months.drop("day_count").join(countries, "station_name")
+    with cached(listed.repartition(*station).sortWithinPartitions(station)) as means:
+        index = refit(means.withColumn("temp_index", F.lit(0.0)))
+        for _ in range(iterations - 1):
+            index = refit(means.join(index, country_month))
     return index
 
 

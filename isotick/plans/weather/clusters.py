@@ -44,10 +44,8 @@ def _assign(profiles: DataFrame, clusters: int, attempts: int) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("cluster_no", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    models = [
-        KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_no").fit(vectors)
-        for seed in range(attempts)
-    ]
+    k_means = KMeans(k=clusters, initSteps=4, maxIter=100, predictionCol="cluster_no")
+    models = [k_means.setSeed(seed).fit(vectors) for seed in range(attempts)]
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(vectors).drop("features")
 

@@ -7,7 +7,8 @@ is then small, and a station with a third of all readings weighs no more than an
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from isotick.plans.weather.series import valid_readings
+from isotick.plans.weather.quality import mark_spikes
+from isotick.plans.weather.series import station_days, valid_readings
 from isotick.plans.weather.stations import station_countries
 from isotick.sources.archive import Archive
 
@@ -83,6 +84,29 @@ def compare_years(maxima: DataFrame) -> DataFrame:
     )
 
 
+def screen_maxima(days: DataFrame, countries: DataFrame) -> DataFrame:
+    """The yearly country maxima without and with spikes, and how many days were spikes."""
+    return (
+        mark_spikes(days)
+        .groupBy("station_name", F.year("obs_date").alias("obs_year"), "is_spike")
+        .agg(F.max("temperature").alias("peak"), F.count("*").alias("days"))
+        .join(countries, "station_name")
+        .groupBy(COUNTRY_YEAR)
+        .agg(
+            F.max(F.when(~F.col("is_spike"), F.col("peak"))).alias("max_temp"),
+            F.max("peak").alias("unscreened_max"),
+            F.sum(F.when(F.col("is_spike"), F.col("days")).otherwise(0)).alias("spike_days"),
+        )
+    )
+
+
+def max_temperature_screened(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The yearly country maxima once missing codes, NaN and one-day spikes are set aside."""
+    archive = Archive(spark, archive_dir)
+    days = station_days(archive["observations"])
+    return screen_maxima(days, station_countries(archive["station_lines"]))
+
+
 def max_temperature_record_holders(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The three hottest stations of each year and country, with the day of their peak."""
     archive = Archive(spark, archive_dir)

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotick.functions.dates import parse_compact_date
+from isotick.functions.dates import calendar_date
 from isotick.functions.fixed_width import Field
-from isotick.functions.numbers import is_decimal, is_digits, parse_digits
+from isotick.functions.numbers import parse_decimal, parse_digits
+from isotick.operators.once import with_columns_once
 
 # The layout of an observation line, the start of a header line, and the code for "not measured".
 STATION_KEY = Field(1, 12)
-DATE = Field(15, 22)
 YEAR = Field(15, 18)
 MONTH = Field(19, 20)
 DAY = Field(21, 22)
@@ -17,35 +17,44 @@ TEMPERATURE = Field(25, 30)
 HEADER_MARK = "STN---"
 MISSING_TEMPERATURE = 9999.9
 
+# A line is late if it is received more than this many days after its date.
+MAX_DELAY_DAYS = 14
+
 
 def check_lines(
     lines: DataFrame, *, strict: bool = False, header_anywhere: bool = False
 ) -> DataFrame:
     """Drop the headers and add each line's fields and ``reason``, which is null for a good line.
 
-    The fields of a bad line mean nothing. With ``strict`` the first bad line fails the job. With
+    A field that cannot be read is null. With ``strict`` the first bad line fails the job. With
     ``header_anywhere`` a line is a header wherever in it the header mark stands.
     """
     line = F.col("line")
     is_header = line.contains(HEADER_MARK) if header_anywhere else line.startswith(HEADER_MARK)
+    numbers = {
+        "obs_year": parse_digits(YEAR.text, YEAR.width),
+        "obs_month": parse_digits(MONTH.text, MONTH.width),
+        "obs_day": parse_digits(DAY.text, DAY.width),
+        "temperature": parse_decimal(TEMPERATURE.text),
+    }
     reason = (
         F.when(TEMPERATURE.is_cut, "short")
-        .when(~is_digits(YEAR.text, YEAR.width), "bad_year")
-        .when(~is_decimal(TEMPERATURE.text), "bad_temperature")
+        .when(F.isnull("obs_year"), "bad_year")
+        .when(F.isnull("temperature"), "bad_temperature")
     )
-    return lines.where(~is_header).withColumns(
+    return with_columns_once(lines.where(~is_header), numbers).withColumns(
         {
             "station_name": STATION_KEY.text,
-            "obs_year": YEAR.text.try_cast("int"),
-            "obs_month": parse_digits(MONTH.text, MONTH.width),
-            "obs_day": parse_digits(DAY.text, DAY.width),
-            "obs_date": parse_compact_date(DATE.text),
-            "temperature": TEMPERATURE.text.try_cast("double"),
+            "obs_date": reading_date(),
             "reason": _fail_on(reason) if strict else reason,
         }
     )
 
 
+def reading_date() -> Column:
+    return calendar_date(F.col("obs_year"), F.col("obs_month"), F.col("obs_day"))
+
+
 def good_lines(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNull()).drop("reason")
 
@@ -63,6 +72,10 @@ def is_measured() -> Column:
     return F.col("temperature") != MISSING_TEMPERATURE
 
 
+def delay_days() -> Column:
+    return F.datediff(F.col("received_at").cast("date"), "obs_date")
+
+
 def _fail_on(reason: Column) -> Column:
     message = F.format_string("bad observation line (%s): %s", reason, "line")
     return F.when(reason.isNotNull(), F.raise_error(message).cast("string"))

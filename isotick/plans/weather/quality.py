@@ -3,39 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotick.operators.daily import daily_maxima
 from isotick.plans.weather.observation_lines import is_measured, parse_readings
-from isotick.plans.weather.series import (
-    day_order,
-    has_temperature,
-    reading_date,
-    station_days,
-    valid_readings,
-)
+from isotick.plans.weather.series import day_order, station_days, valid_readings
 from isotick.plans.weather.stations import parse_stations
 from isotick.sources.archive import Archive
 
 
 def measure_coverage(observations: DataFrame, stations: DataFrame) -> DataFrame:
     """What the list and the readings each know of every station that either of them names."""
-    valid_date = F.when(has_temperature(), reading_date()).alias("obs_date")
-    previous_date = F.coalesce(F.lag("obs_date").over(day_order()), F.date_sub("obs_date", 1))
-    reported = (
-        observations.where(F.col("station_name").isNotNull())
-        .groupBy("station_name", valid_date)
-        .count()
-        .withColumn("gap", F.datediff("obs_date", previous_date) - 1)
+
+    def count_rows(rows: DataFrame, name: str) -> DataFrame:
+        named = rows.where(F.col("station_name").isNotNull())
+        return named.groupBy("station_name").agg(F.count("*").alias(name))
+
+    step = F.datediff("obs_date", F.lag("obs_date").over(day_order()))
+    series = (
+        station_days(observations)
+        .withColumn("gap", F.coalesce(step - 1, F.lit(0)))
         .groupBy("station_name")
         .agg(
-            F.sum("count").alias("observation_rows"),
-            F.count("obs_date").alias("valid_days"),
+            F.count("*").alias("valid_days"),
             F.min("obs_date").alias("first_day"),
             F.max("obs_date").alias("last_day"),
             F.max("gap").alias("longest_gap"),
         )
     )
-    listed = stations.groupBy("station_name").agg(F.count("*").alias("list_lines"))
-    counts = ["list_lines", "observation_rows", "valid_days"]
-    return listed.join(reported, "station_name", "full").fillna(0, counts)
+    return (
+        count_rows(stations, "list_lines")
+        .join(
+            count_rows(observations, "observation_rows").join(series, "station_name", "left"),
+            "station_name",
+            "full",
+        )
+        .fillna(0, ["list_lines", "observation_rows", "valid_days"])
+    )
 
 
 def compare_feeds(lines: DataFrame, observations: DataFrame) -> DataFrame:
@@ -51,8 +53,7 @@ def compare_feeds(lines: DataFrame, observations: DataFrame) -> DataFrame:
     )
     text, table = F.col("text"), F.col("table")
     return (
-        stacked.groupBy(day)
-        .agg(F.max(text).alias("text"), F.max(table).alias("table"))
+        daily_maxima(stacked, ["station_name"], "obs_date", ["text", "table"])
         .groupBy("station_name", F.year("obs_date").alias("obs_year"))
         .agg(
             F.count_if(text == table).alias("equal_days"),
@@ -63,19 +64,22 @@ def compare_feeds(lines: DataFrame, observations: DataFrame) -> DataFrame:
     )
 
 
-def find_spikes(days: DataFrame, min_jump: float = 20.0) -> DataFrame:
-    """Days more than ``min_jump`` above, or below, both the day before and the day after."""
+def mark_spikes(days: DataFrame, min_jump: float = 20.0) -> DataFrame:
+    """Add ``is_spike``: over ``min_jump`` above, or below, both the day before and the day after."""
     order = day_order()
+    reach = F.datediff(F.lead("obs_date").over(order), F.lag("obs_date").over(order))
     flanked = days.withColumns(
         {
             "previous_temp": F.lag("temperature").over(order),
             "next_temp": F.lead("temperature").over(order),
-            "reach": F.datediff(F.lead("obs_date").over(order), F.lag("obs_date").over(order)),
+            "has_both": F.equal_null(reach, F.lit(2)),
         }
-    ).where(F.col("reach") == 2)
-    jumps = [F.round(F.col("temperature") - F.col(n), 1) for n in ("previous_temp", "next_temp")]
-    is_spike = (F.least(*jumps) > min_jump) | (F.greatest(*jumps) < -min_jump)
-    return flanked.where(is_spike).drop("reach")
+    )
+    value, sides = F.col("temperature"), ("previous_temp", "next_temp")
+    jump = F.greatest(value - F.greatest(*sides), F.least(*sides) - value)
+    # Decimal rounding is slow, so it is spent only on the few days that come close.
+    is_spike = F.col("has_both") & (jump > min_jump - 1) & (F.round(jump, 1) > min_jump)
+    return flanked.withColumn("is_spike", is_spike).drop("has_both")
 
 
 def fill_gaps(days: DataFrame, max_gap: int = 7) -> DataFrame:
@@ -112,7 +116,8 @@ def observation_feed_compare(spark: SparkSession, archive_dir: str) -> DataFrame
 
 def temperature_spikes(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Single days that leap over 20 degrees away from the days on either side."""
-    return find_spikes(station_days(Archive(spark, archive_dir)["observations"]))
+    marked = mark_spikes(station_days(Archive(spark, archive_dir)["observations"]))
+    return marked.where("is_spike").drop("is_spike")
 
 
 def temperature_gap_fill(spark: SparkSession, archive_dir: str) -> DataFrame:

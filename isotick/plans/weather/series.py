@@ -1,40 +1,28 @@
-"""From raw readings to one value per station and day or month.
+"""From raw readings to one value per station and day or month."""
 
-These aggregates combine within each task before they shuffle, so a station that floods the feed
-shrinks to one row per day. Windows over a station's series are then bounded by the calendar.
-"""
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from isotick.functions.dates import calendar_date
 from isotick.functions.numbers import is_finite
-from isotick.plans.weather.observation_lines import is_measured
+from isotick.operators.daily import daily_maxima
+from isotick.plans.weather.observation_lines import is_measured, reading_date
 
 MIN_DAYS_PER_MONTH = 20
 
 
-def reading_date() -> Column:
-    return calendar_date(F.col("obs_year"), F.col("obs_month"), F.col("obs_day"))
-
-
-def has_temperature() -> Column:
-    return is_finite(F.col("temperature")) & is_measured()
-
-
 def valid_readings(observations: DataFrame) -> DataFrame:
     """The rows with a station, a real date (added as ``obs_date``) and a measured temperature."""
+    has_temperature = is_finite(F.col("temperature")) & is_measured()
     return (
-        observations.where(F.col("station_name").isNotNull() & has_temperature())
+        observations.where(F.col("station_name").isNotNull() & has_temperature)
         .withColumn("obs_date", reading_date())
         .where(F.col("obs_date").isNotNull())
     )
 
 
 def station_days(observations: DataFrame) -> DataFrame:
-    """The highest valid ``temperature`` of each station and day."""
-    days = valid_readings(observations).groupBy("station_name", "obs_date")
-    return days.agg(F.max("temperature").alias("temperature"))
+    """The highest valid ``temperature`` of each station and day, partitioned by station."""
+    return daily_maxima(valid_readings(observations), ["station_name"], "obs_date", ["temperature"])
 
 
 def station_months(days: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The Spark session used by the command line."""
+"""Building a Spark session, and asking one how wide it runs."""
 
 from pyspark.sql import SparkSession
 
@@ -16,3 +16,12 @@ TUNING = {
 def session_builder(app_name: str = "isotick") -> SparkSession.Builder:
     """A tuned session builder. Master, memory and parallelism are left to ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map=TUNING)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def parallel_tasks(spark: SparkSession) -> int:
+    """How many tasks the session can run at once, or is set up to if executors are yet to come."""
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))

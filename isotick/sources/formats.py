@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from isotick.session import parallel_tasks
+from isotick.sources.schemas import column_names, in_camel_case
+
 FILE_FORMATS = ("csv", "json", "parquet", "orc")
 
 # CSV without a header in which every value survives: quotes are doubled, spaces and line breaks
@@ -14,7 +17,6 @@ FILE_FORMATS = ("csv", "json", "parquet", "orc")
 _CSV_DIALECT = {
     "escape": '"',
     "lineSep": "\n",
-    "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -30,14 +32,27 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_table(
-    reader: DataFrameReader | DataStreamReader, path: str, schema: str, file_format: str = "parquet"
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    schema: str,
+    file_format: str = "parquet",
+    *,
+    camel_case: bool = False,
+    one_line_rows: bool = False,
 ) -> DataFrame:
-    """Files with a declared schema, through ``spark.read`` or ``spark.readStream``."""
+    """Files with a declared schema, through ``spark.read`` or ``spark.readStream``.
+
+    ``camel_case`` says how the files name their columns. ``one_line_rows`` promises that no value
+    in a CSV file holds a line break, which lets many tasks share one large file.
+    """
     _require_known(file_format)
-    reader = reader.schema(schema).format(file_format)
-    if file_format != "csv":
-        return reader.load(path)
-    return _accept_crlf(reader.options(**_CSV_DIALECT, nullValue=_UNUSED_NULL_MARKER).load(path))
+    reader = reader.schema(in_camel_case(schema) if camel_case else schema).format(file_format)
+    if file_format == "csv":
+        options = {**_CSV_DIALECT, "nullValue": _UNUSED_NULL_MARKER, "multiLine": not one_line_rows}
+        rows = _accept_crlf(reader.options(**options).load(path))
+    else:
+        rows = reader.load(path)
+    return rows.toDF(*column_names(schema)) if camel_case else rows
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -55,12 +70,13 @@ def write_table(
 ) -> DataFrame:
     """Write ``rows`` to a folder and return the stored table.
 
-    ``max_files`` limits the number of files. The rows are rebalanced first, so that the limit
-    narrows the writing alone and not the work that leads up to it.
+    ``max_files`` limits the number of files. If the session can run more tasks than that, the rows
+    are shuffled first, so that the limit narrows the writing alone and not the work before it.
     """
     _require_known(file_format)
     if max_files:
-        rows = rows.hint("rebalance").coalesce(max_files)
+        narrows = max_files < parallel_tasks(rows.sparkSession)
+        rows = (rows.hint("rebalance") if narrows else rows).coalesce(max_files)
     options = _CSV_DIALECT if file_format == "csv" else {}
     rows.write.save(path, file_format, mode, list(partition_by) or None, **options)
     schema = ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)

@@ -1,14 +1,14 @@
-"""A Parquet table that takes upserts without ever overwriting a file.
+"""Upserts into plain Parquet folders, without ever overwriting a file.
 
-A merge writes the partitions it touches to a new folder and then publishes a numbered commit
-note that says in which folders each partition now lies. Readers follow the last note, so a merge
-that stops halfway is never seen and loses nothing. One writer at a time is assumed.
+A merge writes the partitions it touches to a new folder and then publishes a numbered note that
+says in which folders each partition now lies. Readers follow the last note, so a merge that stops
+halfway is never seen and loses nothing. One writer at a time is assumed.
 """
 
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,17 +23,27 @@ MAX_FOLDERS_PER_PARTITION = 32
 
 @dataclass(frozen=True)
 class Commit:
+    """One version of a table: the folders of each partition, and the last stream batch in it."""
+
     number: int = 0
     batch_id: int = -1
+    schema: str = ""
     folders: dict[str, list[str]] = field(default_factory=dict)
 
+    def paths(self, table: str, partitions: Collection[int] | None = None) -> list[str]:
+        return [
+            f"{table}/{folder}/part={part}"
+            for part, folders in self.folders.items()
+            if partitions is None or int(part) in partitions
+            for folder in folders
+        ]
+
 
 @dataclass(frozen=True, eq=False)
 class MergeTable:
     """The table at ``path``.
 
     ``partition`` maps a row to a non-null whole number of few possible values, such as its month.
-    Rows that a merge combines with each other must have the same one.
     """
 
     spark: SparkSession
@@ -43,77 +53,105 @@ class MergeTable:
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows, of the whole table or of some partitions."""
-        paths = [
-            f"{self.path}/{folder}/part={part}"
-            for part, folders in self._last_commit().folders.items()
-            if partitions is None or int(part) in partitions
-            for folder in folders
-        ]
-        if not paths:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return _read(self.spark, self._last().paths(self.path, partitions), self.schema)
 
     def partitions(self) -> list[int]:
-        return sorted(map(int, self._last_commit().folders))
+        return sorted(map(int, self._last().folders))
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         return rows.agg(F.collect_set(self.partition)).first()[0]
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch was committed already, so that a replay can be skipped."""
-        return batch_id <= self._last_commit().batch_id
+        return batch_id <= self._last().batch_id
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(
+        self, rows: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
         """Replace each partition that ``rows`` touch by ``combine`` of its old and new rows.
 
-        ``combine`` must accept its own output: it first runs on the new rows alone, which shrinks
-        hot keys before they meet the table. Other partitions are neither read nor written.
+        ``rows`` must be combined among themselves already, so that no key is hot any more.
+        ``combine`` groups by ``key``, whose first column must decide the partition. One shuffle
+        by ranges of the key then serves both the grouping and the layout of the files. Other
+        partitions are neither read nor written.
         """
         if not self.partitions():
-            self.append(combine(rows))
+            self.append(rows)
             return
-        with cached(combine(rows)) as incoming:
+        with cached(rows) as incoming:
             if touched := self.partitions_of(incoming):
-                self.replace(touched, combine(self.read(touched).unionByName(incoming)))
+                both = self.read(touched).unionByName(incoming)
+                self._commit(touched, combine(both.repartitionByRange(*key)))
 
-    def append(self, rows: DataFrame, batch_id: int = -1) -> None:
+    def append(self, rows: DataFrame) -> None:
         """Add rows. Partitions that many appends have scattered are gathered again on the way."""
         scattered = [
             int(part)
-            for part, folders in self._last_commit().folders.items()
+            for part, folders in self._last().folders.items()
             if len(folders) >= MAX_FOLDERS_PER_PARTITION
         ]
-        if scattered:
-            rows = rows.unionByName(self.read(scattered))
-        self.replace(scattered, rows, batch_id)
+        self.replace(scattered, rows.unionByName(self.read(scattered)) if scattered else rows)
 
     def replace(self, partitions: Collection[int], rows: DataFrame, batch_id: int = -1) -> None:
         """Empty ``partitions`` and add ``rows``, in one step."""
-        last = self._last_commit()
+        gathered = rows.withColumn("part", self.partition).hint("rebalance", "part")
+        self._commit(partitions, gathered, batch_id)
+
+    def _commit(self, emptied: Collection[int], rows: DataFrame, batch_id: int = -1) -> None:
+        last = self._last()
         folder = f"data-{last.number + 1:08d}-{uuid.uuid4().hex[:8]}"
-        parted = rows.withColumn("part", self.partition).hint("rebalance", "part")
+        parted = rows.withColumn("part", self.partition)
         parted.write.partitionBy("part").parquet(f"{self.path}/{folder}")
 
-        folders = {part: at for part, at in last.folders.items() if int(part) not in partitions}
-        for name in storage.list_names(self.spark, f"{self.path}/{folder}"):
-            if name.startswith("part="):
-                folders.setdefault(name.removeprefix("part="), []).append(folder)
-        commit = Commit(last.number + 1, max(batch_id, last.batch_id), folders)
-        storage.publish_note(self.spark, self._note(commit.number), json.dumps(asdict(commit)))
-
-    def _note(self, number: int) -> str:
-        return f"{self.path}/_commits/{number:08d}.json"
-
-    def _last_commit(self) -> Commit:
-        """Found by bisection, because a long-running stream leaves too many notes to list."""
-
-        def is_missing(number: int) -> bool:
-            return not storage.exists(self.spark, self._note(number))
-
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        count = bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
-        if count == 0:
-            return Commit()
-        return Commit(**json.loads(storage.read_note(self.spark, self._note(count))))
+        folders = {part: at for part, at in last.folders.items() if int(part) not in emptied}
+        for name in storage.list_names(self.spark, f"{self.path}/{folder}", "part="):
+            folders.setdefault(name.removeprefix("part="), []).append(folder)
+        commit = Commit(last.number + 1, max(batch_id, last.batch_id), self.schema, folders)
+        note = _note_path(self.path, commit.number)
+        storage.publish_note(self.spark, note, json.dumps(asdict(commit)))
+
+    def _last(self) -> Commit:
+        return _last_commit(self.spark, self.path)
+
+
+def read_merged(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any merged table, for those who only read it."""
+    commit = _last_commit(spark, path)
+    if not commit.number:
+        raise FileNotFoundError(f"there is no merged table at {path}")
+    return _read(spark, commit.paths(path), commit.schema)
+
+
+def obsolete_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders that the current version no longer uses. A running merge's are not among them."""
+    commit = _last_commit(spark, path)
+    written = (
+        f"{path}/{folder}/{part}"
+        for folder in storage.list_names(spark, path, "data-")
+        if int(folder.split("-")[1]) <= commit.number
+        for part in storage.list_names(spark, f"{path}/{folder}", "part=")
+    )
+    return sorted(set(written).difference(commit.paths(path)))
+
+
+def _read(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
+
+
+def _note_path(table: str, number: int) -> str:
+    return f"{table}/_commits/{number:08d}.json"
+
+
+def _last_commit(spark: SparkSession, table: str) -> Commit:
+    """Found by bisection, because a long-running stream leaves too many notes to list."""
+
+    def is_missing(number: int) -> bool:
+        return not storage.exists(spark, _note_path(table, number))
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    count = bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
+    if count == 0:
+        return Commit()
+    return Commit(**json.loads(storage.read_note(spark, _note_path(table, count))))

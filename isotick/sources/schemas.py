@@ -20,6 +20,20 @@ SECURITIES = "sec_id bigint, sec_name string, country string"
 EXCHANGES = "exchange_id bigint, exchange_code string, country string"
 PRICES = "sec_id bigint, exchange_id bigint, price_date date, price_type string, price double"
 
+# What the columns of these tables are called in files that are written in camel case.
+CAMEL_CASE_NAMES = {
+    OBSERVATIONS: "stationName year month day temperature",
+    QUOTES: "secIdExternal externalIdTypeId exchangeName date name open close bid offer",
+    MAPPINGS: "secId externalId externalIdTypeId country startDate endDate",
+    EXCHANGES: "id name country",
+    PRICES: "secId exchangeId date priceType price",
+}
+
+
+def in_camel_case(schema: str) -> str:
+    columns = zip(CAMEL_CASE_NAMES[schema].split(), schema.split(", "), strict=True)
+    return ", ".join(f"{name} {column.split()[1]}" for name, column in columns)
+
 
 def column_names(schema: str) -> list[str]:
     return [column.split()[0] for column in schema.split(", ")]

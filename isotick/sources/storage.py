@@ -17,9 +17,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
+def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     file_system, location = _locate(spark, folder)
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+    names = (entry.getPath().getName() for entry in file_system.listStatus(location))
+    return [name for name in names if name.startswith(prefix)]
 
 
 def require_new(spark: SparkSession, output: str) -> None:

@@ -10,21 +10,14 @@ from isotick.operators.lookup import Lookup
 from isotick.operators.spans import covers
 from isotick.plans.identifiers.mappings import ID, known_ids, usable_mappings
 from isotick.plans.identifiers.resolution import IdResolver
-from isotick.plans.prices.feed import match_exchanges
-from isotick.plans.prices.load import load_prices
+from isotick.plans.prices.feed import match_exchanges, unpivot_newest, unpivot_prices
+from isotick.plans.prices.load import LISTING_DAY
 from isotick.sources import schemas
 from isotick.sources.archive import Archive
 from isotick.sources.formats import read_table
 from isotick.sources.merge_table import MergeTable
 from isotick.sources.workspace import materialize
-from isotick.streaming.runtime import (
-    backfill,
-    event_time,
-    read_batches,
-    refuse_dropped_rows,
-    run_streams,
-    write_batch,
-)
+from isotick.streaming.runtime import StreamJob, backfill, event_time, read_batches, write_batch
 
 MAX_WAIT = timedelta(hours=168)
 
@@ -40,18 +33,17 @@ def stream_price_load(
     exchanges: str,
     output: str,
     *,
-    drain: bool = False,
     file_format: str = "parquet",
-) -> DataFrame:
+) -> StreamJob:
     """Load arriving feed files, adding each batch's prices as ``output/prices/batch=N``."""
-    load, folder = _loader(spark, mappings, exchanges, file_format), f"{output}/prices"
+    resolve, folder = _feed_resolver(spark, mappings, exchanges, file_format), f"{output}/prices"
 
     def add_batch(feed: DataFrame, batch_id: int) -> None:
-        write_batch(load(feed), batch_id, folder)
+        write_batch(unpivot_prices(resolve(feed), LISTING_DAY), batch_id, folder)
 
     feed = read_table(spark.readStream, inbox, schemas.QUOTES, file_format)
-    run_streams({"prices": feed.writeStream.foreachBatch(add_batch)}, output, drain)
-    return read_batches(spark, folder, schemas.PRICES)
+    writers = {"prices": feed.writeStream.foreachBatch(add_batch)}
+    return StreamJob(output, writers, lambda: read_batches(spark, folder, schemas.PRICES))
 
 
 def latest_price_table(spark: SparkSession, output: str) -> MergeTable:
@@ -63,16 +55,6 @@ def latest_price_table(spark: SparkSession, output: str) -> MergeTable:
     return MergeTable(spark, f"{output}/latest", schema, F.col("exchange_id"))
 
 
-def newest_prices(prices: DataFrame) -> DataFrame:
-    """Per listing and type, the price of the latest date, then the latest arrival, then highest."""
-    key = ["sec_id", "exchange_id", "price_type"]
-    return (
-        prices.groupBy(key)
-        .agg(F.max(F.struct("price_date", "received_at", "price")).alias("newest"))
-        .select(*key, "newest.price_date", "newest.price", "newest.received_at")
-    )
-
-
 def stream_latest_prices(
     spark: SparkSession,
     inbox: str,
@@ -80,19 +62,27 @@ def stream_latest_prices(
     exchanges: str,
     output: str,
     *,
-    drain: bool = False,
     file_format: str = "parquet",
-) -> DataFrame:
-    """Keep the newest price per security, exchange and type current from arriving feed files."""
-    load = _loader(spark, mappings, exchanges, file_format)
+) -> StreamJob:
+    """Keep the newest price per security, exchange and type current from arriving feed files.
+
+    The newest is that of the latest date, then of the latest arrival, then the highest. So a
+    correction replaces the price of its own date, and a late quote for an older date nothing.
+    """
+    resolve = _feed_resolver(spark, mappings, exchanges, file_format)
     table = latest_price_table(spark, output)
+    listing, order = ["exchange_id", "sec_id"], ["price_date", "received_at"]
+    key = [*listing, "price_type"]
+
+    def newest(prices: DataFrame) -> DataFrame:
+        last = F.max(F.struct(*order, "price")).alias("last")
+        return prices.groupBy(key).agg(last).select(*key, "last.*")
 
     def add_batch(feed: DataFrame, _: int) -> None:
-        table.merge(load(feed, "received_at"), newest_prices)
+        table.merge(unpivot_newest(resolve(feed), listing, order), key, newest)
 
     feed = read_table(spark.readStream, inbox, schemas.PRICE_FEED, file_format)
-    run_streams({"latest": feed.writeStream.foreachBatch(add_batch)}, output, drain)
-    return table.read()
+    return StreamJob(output, {"latest": feed.writeStream.foreachBatch(add_batch)}, table.read)
 
 
 def stream_late_mappings(
@@ -103,10 +93,9 @@ def stream_late_mappings(
     exchanges: str,
     output: str,
     *,
-    drain: bool = False,
     file_format: str = "parquet",
     disorder_days: int = 1,
-) -> DataFrame:
+) -> StreamJob:
     """Rescue quotes of unknown ids whose mapping arrives within a week, into ``output/rescued``.
 
     A quote waits in the state of a stream-stream join until both streams are a week past it.
@@ -125,9 +114,8 @@ def stream_late_mappings(
     rescued = _await_mappings(waiting, usable_mappings(updates), f"{disorder_days} days")
 
     folder = f"{output}/rescued"
-    writer = rescued.writeStream.format("parquet").option("path", folder)
-    run_streams({"rescued": writer}, output, drain, refuse_dropped_rows)
-    return spark.read.schema(rescued.schema).parquet(folder)
+    writers = {"rescued": rescued.writeStream.format("parquet").option("path", folder)}
+    return StreamJob(output, writers, lambda: spark.read.schema(rescued.schema).parquet(folder))
 
 
 def _await_mappings(waiting: DataFrame, updates: DataFrame, disorder: str) -> DataFrame:
@@ -173,13 +161,13 @@ def _await_mappings(waiting: DataFrame, updates: DataFrame, disorder: str) -> Da
     )
 
 
-def _loader(
+def _feed_resolver(
     spark: SparkSession, mappings: str, exchanges: str, file_format: str
-) -> Callable[..., DataFrame]:
-    """``load_prices`` bound to the static tables, whose preparation all batches then share."""
+) -> Callable[[DataFrame], DataFrame]:
+    """Gives feed rows their exchange and security. All batches share its work on the mappings."""
     resolver = IdResolver(read_table(spark.read, mappings, schemas.MAPPINGS, file_format))
     exchange_rows = read_table(spark.read, exchanges, schemas.EXCHANGES, file_format)
-    return lambda feed, *carry: load_prices(feed, exchange_rows, resolver, *carry)
+    return lambda feed: resolver.resolve(match_exchanges(feed, exchange_rows))
 
 
 def _static_paths(archive: Archive) -> tuple[str, str]:

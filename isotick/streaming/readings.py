@@ -21,7 +21,7 @@ from isotick.sources.archive import Archive
 from isotick.sources.formats import read_table
 from isotick.sources.merge_table import MergeTable
 from isotick.sources.workspace import cached
-from isotick.streaming.runtime import backfill, run_streams, write_batch
+from isotick.streaming.runtime import StreamJob, backfill, write_batch
 
 READING = ["station_name", "obs_date", "temperature"]
 
@@ -33,9 +33,7 @@ def ingest_table(spark: SparkSession, output: str) -> MergeTable:
     return MergeTable(spark, f"{output}/readings", schema, month_number(F.col("obs_date")))
 
 
-def stream_ingest(
-    spark: SparkSession, inbox: str, output: str, *, drain: bool = False
-) -> DataFrame:
+def stream_ingest(spark: SparkSession, inbox: str, output: str) -> StreamJob:
     """Append the readings of received lines to a table, each only once however often it is sent.
 
     A batch is checked against the stored months that it names. Lines that cannot be used go to
@@ -49,12 +47,12 @@ def stream_ingest(
         unused = bad_lines(checked).select(*lines.columns, "reason")
         write_batch(unused, batch_id, f"{output}/quarantine")
         with cached(good_lines(checked).select(READING).distinct()) as readings:
-            stored = table.read(table.partitions_of(readings))
-            table.append(readings.join(stored, READING, "anti"))
+            # Asked this way, a small batch is broadcast and the stored months are only scanned.
+            resent = table.read(table.partitions_of(readings)).join(readings, READING, "semi")
+            table.append(readings.join(resent, READING, "anti"))
 
     lines = read_table(spark.readStream, inbox, schemas.OBSERVATION_LINES)
-    run_streams({"readings": lines.writeStream.foreachBatch(add_batch)}, output, drain)
-    return table.read()
+    return StreamJob(output, {"readings": lines.writeStream.foreachBatch(add_batch)}, table.read)
 
 
 def spell_table(spark: SparkSession, output: str) -> MergeTable:
@@ -97,9 +95,7 @@ def join_spells(pieces: DataFrame) -> DataFrame:
     )
 
 
-def stream_uptime(
-    spark: SparkSession, inbox: str, output: str, *, drain: bool = False
-) -> DataFrame:
+def stream_uptime(spark: SparkSession, inbox: str, output: str) -> StreamJob:
     """Keep each station's spells of steady delivery current, the open ones included."""
     table = spell_table(spark, output)
 
@@ -114,8 +110,7 @@ def stream_uptime(
                 table.replace(within_reach, spells, batch_id)
 
     lines = read_table(spark.readStream, inbox, schemas.OBSERVATION_LINES)
-    run_streams({"spells": lines.writeStream.foreachBatch(add_batch)}, output, drain)
-    return table.read()
+    return StreamJob(output, {"spells": lines.writeStream.foreachBatch(add_batch)}, table.read)
 
 
 def observation_ingest_stream(spark: SparkSession, archive_dir: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """Starting, awaiting and backfilling streams.
 
 A streaming job watches an inbox folder and keeps both its tables and its checkpoints under one
-output folder, so that they cannot get out of step. With ``drain`` it stops once the files present
-at its start are done; otherwise it runs until it is stopped.
+output folder, so that they cannot get out of step.
 """
 
-from collections.abc import Callable
-from typing import TypeVar
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,74 +21,57 @@ from isotick.sources.workspace import scratch_path
 
 POLL_SECONDS = 5
 
-Result = TypeVar("Result")
-
-
-def event_time(moment: Column) -> Column:
-    """A date or zoneless timestamp on the clock that watermarks and windows run on.
-
-    The clock's zero is Monday 0001-01-01. So it is the same in every time zone, its weeks start
-    on Mondays, and no real date lies before a new stream's first watermark.
-    """
-    return F.timestamp_seconds(elapsed_seconds(moment))
-
-
-def event_date(clock: Column) -> Column:
-    """The date of a reading of the ``event_time`` clock."""
-    days = F.floor(F.unix_seconds(clock) / 86_400).cast("int")
-    return F.date_add(date_literal(FIRST_DAY), days)
-
 
 def refuse_dropped_rows(progress: StreamingQueryProgress) -> None:
     """Fail, rather than go on with a table that silently lacks rows which came out of order."""
     if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-        raise RuntimeError(
+        raise ValueError(
             f"batch {progress.batchId} held rows too far out of order to be counted; "
             "rebuild the output with a higher disorder_days"
         )
 
 
-def run_streams(
-    writers: dict[str, DataStreamWriter],
-    output: str,
-    drain: bool,
-    on_progress: Callable[[StreamingQueryProgress], None] | None = None,
-) -> None:
-    """Run named queries side by side until all have ended; if one fails, the others are stopped."""
-    running: list[StreamingQuery] = []
-    last_reported: dict[str, int] = {}
-    try:
-        for name, writer in writers.items():
-            writer = writer.option("checkpointLocation", f"{output}/checkpoints/{name}")
-            running.append((writer.trigger(availableNow=True) if drain else writer).start())
-        while running:
-            for query in list(running):
-                if query.awaitTermination(POLL_SECONDS):
-                    running.remove(query)
-                for progress in query.recentProgress if on_progress else []:
-                    if progress.numInputRows and progress.batchId > last_reported.get(query.id, -1):
-                        last_reported[query.id] = progress.batchId
-                        on_progress(progress)
-    finally:
-        for query in running:
-            query.stop()
+@dataclass(frozen=True)
+class StreamJob:
+    """Named streaming queries that fill ``output``. Every run resumes where the last one stopped.
 
+    ``result`` reads what they have stored so far. ``on_progress`` hears of each batch with input.
+    """
 
-def write_batch(rows: DataFrame, batch_id: int, folder: str) -> None:
-    """Write a batch to a folder of its own, which a replay of the batch fills again."""
-    rows.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+    output: str
+    writers: dict[str, DataStreamWriter]
+    result: Callable[[], DataFrame]
+    on_progress: Callable[[StreamingQueryProgress], None] = refuse_dropped_rows
+
+    def run(self, *, drain: bool = False) -> None:
+        """Run until stopped or, with ``drain``, until the files present at the start are done."""
+        last_reported: dict[str, int] = {}
+        with self.started(drain=drain) as running:
+            while running:
+                query = running.pop(0)
+                if not query.awaitTermination(POLL_SECONDS):
+                    running.append(query)
+                for progress in query.recentProgress:
+                    if progress.numInputRows and progress.batchId > last_reported.get(query.id, -1):
+                        last_reported[query.id] = progress.batchId
+                        self.on_progress(progress)
 
-
-def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The rows of all batches written so far."""
-    if not storage.exists(spark, folder):
-        return empty_table(spark, schema)
-    return spark.read.schema(schema).parquet(folder).select(schemas.column_names(schema))
+    @contextmanager
+    def started(self, *, drain: bool = False) -> Iterator[list[StreamingQuery]]:
+        """The queries, running side by side. Leaving the block stops them all."""
+        trigger = {"availableNow": True} if drain else {"processingTime": "1 second"}
+        with ExitStack() as cleanup:
+            queries = []
+            for name, writer in self.writers.items():
+                checkpoint = f"{self.output}/checkpoints/{name}"
+                queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+                cleanup.callback(queries[-1].stop)
+            yield queries
 
 
 def backfill(
-    job: Callable[..., Result], feeds: list[DataFrame], *static: str, as_text: bool = False
-) -> Result:
+    define: Callable[..., StreamJob], feeds: list[DataFrame], *static: str, as_text: bool = False
+) -> DataFrame:
     """Pass archived feeds through a streaming job and return what it ends up with.
 
     Deliveries land in the inboxes in order of arrival. The job drains each one, stops, and
@@ -96,12 +79,40 @@ def backfill(
     """
     spark = feeds[0].sparkSession
     inboxes = [scratch_path(spark, "inbox") for _ in feeds]
-    output = scratch_path(spark, "stream")
+    job = None
     for period in delivery_periods(*feeds):
         for feed, inbox in zip(feeds, inboxes):
             if as_text:
                 feed.where(period).select("line").write.mode("append").text(inbox)
             else:
                 feed.where(period).write.mode("append").parquet(inbox)
-        result = job(spark, *inboxes, *static, output, drain=True)
-    return result
+        job = job or define(spark, *inboxes, *static, scratch_path(spark, "stream"))
+        job.run(drain=True)
+    return job.result()
+
+
+def write_batch(rows: DataFrame, batch_id: int, folder: str) -> None:
+    """Write a batch to a folder of its own, which a replay of the batch fills again."""
+    rows.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+
+
+def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows of all batches written so far."""
+    if not storage.exists(spark, folder):
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(folder).select(schemas.column_names(schema))
+
+
+def event_time(moment: Column) -> Column:
+    """A date or zoneless timestamp on the clock that watermarks and windows run on.
+
+    The clock's zero is Monday 0001-01-01. So it is the same in every time zone, its weeks start
+    on Mondays, and no real date lies before a new stream's first watermark.
+    """
+    return F.timestamp_seconds(elapsed_seconds(moment))
+
+
+def event_date(clock: Column) -> Column:
+    """The date of a reading of the ``event_time`` clock."""
+    days = F.floor(F.unix_seconds(clock) / 86_400).cast("int")
+    return F.date_add(date_literal(FIRST_DAY), days)

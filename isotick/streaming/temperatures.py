@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from isotick.jobs.outcome import TextOutcome, report_bad_lines
+from isotick.jobs.outcome import report_bad_lines
 from isotick.operators.lookup import Lookup
 from isotick.plans.weather.maxima import COUNTRY_YEAR
 from isotick.plans.weather.observation_lines import (
+    MAX_DELAY_DAYS,
     check_lines,
+    delay_days,
     good_lines,
     is_measured,
     parse_readings,
@@ -22,31 +24,23 @@ from isotick.sources.formats import read_lines, read_table
 from isotick.sources.merge_table import MergeTable
 from isotick.sources.workspace import materialize
 from isotick.streaming.runtime import (
+    StreamJob,
     backfill,
     event_date,
     event_time,
     read_batches,
-    refuse_dropped_rows,
-    run_streams,
     write_batch,
 )
 
-MAX_DELAY_DAYS = 14
-
 
 def stream_maxima(
-    spark: SparkSession,
-    inbox: str,
-    stations: str,
-    output: str,
-    *,
-    drain: bool = False,
-    strict: bool = False,
-) -> TextOutcome:
+    spark: SparkSession, inbox: str, stations: str, output: str, *, strict: bool = False
+) -> StreamJob:
     """Keep the yearly country maxima of arriving text files current.
 
-    Each batch writes the maxima of the groups it touched to ``output/maxima/batch=N``. The state
-    is one number per year and country and never expires, so no line is too late.
+    Each batch writes the maxima of the groups it touched to ``output/maxima/batch=N`` and logs its
+    number of bad lines. The state is one number per year and country and never expires, so no line
+    is too late.
     """
     lines = spark.readStream.text(inbox).toDF("line")
     checked = check_lines(lines, strict=strict).select(
@@ -59,21 +53,19 @@ def stream_maxima(
         .groupBy(COUNTRY_YEAR)
         .agg(F.max("temperature").alias("max_temp"))
     )
-    bad_count = 0
+    folder = f"{output}/maxima"
 
-    def count_bad_lines(progress: StreamingQueryProgress) -> None:
-        nonlocal bad_count
-        in_batch = progress.observedMetrics["lines"]["bad"]
-        report_bad_lines(in_batch, f"batch {progress.batchId} of {inbox}")
-        bad_count += in_batch
+    def current_maxima() -> DataFrame:
+        emitted = read_batches(spark, folder, "obs_year int, country string, max_temp double")
+        return emitted.groupBy(COUNTRY_YEAR).agg(F.max("max_temp").alias("max_temp"))
 
-    folder = f"{output}/maxima"
-    writer = maxima.writeStream.outputMode("update")
-    writer = writer.foreachBatch(partial(write_batch, folder=folder))
-    run_streams({"maxima": writer}, output, drain, count_bad_lines)
-    emitted = read_batches(spark, folder, "obs_year int, country string, max_temp double")
-    current = emitted.groupBy(COUNTRY_YEAR).agg(F.max("max_temp").alias("max_temp"))
-    return TextOutcome(current, bad_count)
+    def report(progress: StreamingQueryProgress) -> None:
+        bad_count = progress.observedMetrics["lines"]["bad"]
+        report_bad_lines(bad_count, f"batch {progress.batchId} of {inbox}")
+
+    updates = maxima.writeStream.outputMode("update")
+    writer = updates.foreachBatch(partial(write_batch, folder=folder))
+    return StreamJob(output, {"maxima": writer}, current_maxima, report)
 
 
 def weekly_table(spark: SparkSession, output: str) -> MergeTable:
@@ -82,21 +74,15 @@ def weekly_table(spark: SparkSession, output: str) -> MergeTable:
 
 
 def stream_weekly_maxima(
-    spark: SparkSession,
-    inbox: str,
-    stations: str,
-    output: str,
-    *,
-    drain: bool = False,
-    disorder_days: int = 7,
-) -> DataFrame:
+    spark: SparkSession, inbox: str, stations: str, output: str, *, disorder_days: int = 7
+) -> StreamJob:
     """Keep weekly maxima per country current from received lines, by the readings' own dates.
 
     Lines received before their date or over 14 days after it go to ``output/untimely`` instead.
     That bounds the state: a week is dropped from it once no timely line can come any more, where
     files may land up to ``disorder_days`` out of the order in which they were received.
     """
-    delay = F.datediff(F.col("received_at").cast("date"), "obs_date")
+    delay = delay_days()
     timely = delay.between(0, MAX_DELAY_DAYS)
     readings, typical = (
         parse_readings(read_table(reader, inbox, schemas.OBSERVATION_LINES))
@@ -112,20 +98,19 @@ def stream_weekly_maxima(
         .withColumn("week_start", event_date(F.col("window.start")))
     )
     untimely = readings.where(~timely).select("line", "received_at", delay.alias("delay_days"))
-    table = weekly_table(spark, output)
+    table, key = weekly_table(spark, output), ["week_start", "country"]
 
     def newest(rows: DataFrame) -> DataFrame:
         """A week's figures only ever grow, so the highest are the newest."""
         figures = [F.max(name).alias(name) for name in ("readings", "max_temp")]
-        return rows.groupBy("week_start", "country").agg(*figures)
+        return rows.groupBy(key).agg(*figures)
 
-    updates = weeks.writeStream.outputMode("update")
+    updates = weeks.drop("window").writeStream.outputMode("update")
     writers = {
-        "weeks": updates.foreachBatch(lambda rows, _: table.merge(rows, newest)),
+        "weeks": updates.foreachBatch(lambda rows, _: table.merge(rows, key, newest)),
         "untimely": untimely.writeStream.format("parquet").option("path", f"{output}/untimely"),
     }
-    run_streams(writers, output, drain, refuse_dropped_rows)
-    return table.read()
+    return StreamJob(output, writers, table.read)
 
 
 def alert_table(spark: SparkSession, output: str) -> MergeTable:
@@ -151,9 +136,7 @@ def find_records(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def stream_record_alerts(
-    spark: SparkSession, inbox: str, stations: str, output: str, *, drain: bool = False
-) -> DataFrame:
+def stream_record_alerts(spark: SparkSession, inbox: str, stations: str, output: str) -> StreamJob:
     """Store an alert whenever received lines beat a country's highest temperature of the year.
 
     The stored alerts are the only state: they are the records so far.
@@ -164,11 +147,10 @@ def stream_record_alerts(
         readings = parse_readings(lines).where(is_measured())
         arrivals = readings.withColumnRenamed("temperature", "max_temp")
         firsts = _first_arrivals(arrivals, ["station_name", "obs_year"])
-        table.merge(countries.join(firsts), find_records)
+        table.merge(find_records(countries.join(firsts)), COUNTRY_YEAR, find_records)
 
     lines = read_table(spark.readStream, inbox, schemas.OBSERVATION_LINES)
-    run_streams({"alerts": lines.writeStream.foreachBatch(add_batch)}, output, drain)
-    return table.read()
+    return StreamJob(output, {"alerts": lines.writeStream.foreachBatch(add_batch)}, table.read)
 
 
 def _first_arrivals(arrivals: DataFrame, keys: list[str]) -> DataFrame:
@@ -185,7 +167,7 @@ def max_temperature_stream(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The yearly country maxima once the whole text feed has streamed in."""
     archive = Archive(spark, archive_dir)
     stations = archive.restore_text("station_lines")
-    return backfill(stream_maxima, [archive["observation_lines"]], stations, as_text=True).rows
+    return backfill(stream_maxima, [archive["observation_lines"]], stations, as_text=True)
 
 
 def weekly_temperature_stream(spark: SparkSession, archive_dir: str) -> DataFrame:

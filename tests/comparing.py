@@ -37,13 +37,15 @@ def stated_rows(name: str, archive_dir: str) -> list[tuple]:
         return database.sql(statement(name)).fetchall()
 
 
-def assert_as_stated(actual: DataFrame, name: str, archive_dir: str) -> None:
-    """The columns, their types and the rows are those of the SQL statement ``name``."""
+def assert_as_stated(actual: DataFrame, name: str, archive_dir: str) -> int:
+    """Columns, types and rows are those of the SQL statement ``name``. Returns the row count."""
     with open_database(archive_dir) as database:
         described = database.execute(f"DESCRIBE {statement(name)}").fetchall()
     types = [(column, data_type.lower()) for column, data_type, *_ in described]
     assert actual.dtypes == [(column, SPARK_TYPE_NAMES.get(kind, kind)) for column, kind in types]
-    assert_same_rows(actual, stated_rows(name, archive_dir))
+    expected = stated_rows(name, archive_dir)
+    assert_same_rows(actual, expected)
+    return len(expected)
 
 
 def _same(one, other) -> bool:
