@@ -8,7 +8,7 @@ from isotick.operators.lookup import Lookup
 from isotick.plans.weather.series import day_order, station_days, station_months, valid_readings
 from isotick.plans.weather.stations import station_countries
 from isotick.sources.archive import Archive
-from isotick.sources.workspace import materialize
+from isotick.sources.workspace import cached, materialize
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
