@@ -54,9 +54,3 @@ def parse_loose_date(text: Column) -> Column:
 def month_number(day: Column) -> Column:
     """The month of a date as the number ``yyyyMM``."""
     return F.year(day) * 100 + F.month(day)
-
-
-def elapsed_seconds(moment: Column) -> Column:
-    """Exact seconds from ``FIRST_DAY`` to a date or a timestamp without zone."""
-    elapsed = moment.cast("timestamp_ntz") - timestamp_literal(FIRST_DAY)
-    return elapsed.cast("decimal(18, 6)")

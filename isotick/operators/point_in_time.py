@@ -18,17 +18,12 @@ CROWDED_SPANS = 64
 
 
 class CrowdedKeys:
-    """The keys under which a table has more than ``CROWDED_SPANS`` rows."""
+    """The keys that have a ``count`` of more than ``CROWDED_SPANS`` spans."""
 
-    def __init__(self, table: Lookup):
-        self._keys = table.keys
-        counts = table.rows.groupBy(self._keys).agg(F.count("*").alias("_crowd"))
-        crowded = counts.where(F.col("_crowd") > CROWDED_SPANS)
-        self._lookup = Lookup(materialize(crowded, "crowded-keys"), self._keys)
-
-    @classmethod
-    def find(cls, table: Lookup) -> "CrowdedKeys | None":
-        return cls(table) if table.largest_group > CROWDED_SPANS else None
+    def __init__(self, counts: DataFrame, keys: Sequence[str]):
+        self._keys = list(keys)
+        crowded = counts.where(F.col("count") > CROWDED_SPANS).withColumnRenamed("count", "_crowd")
+        self._lookup = Lookup(materialize(crowded, "crowded-keys"), keys)
 
     def cut_to_days(self, spans: DataFrame, facts: DataFrame, day: str) -> DataFrame:
         """Replace the spans of crowded keys by one-day spans on the days of the facts."""
@@ -52,7 +47,9 @@ class SpanLookup:
     def __init__(self, spans: DataFrame, keys: Sequence[str]):
         usable = spans.dropna(subset=keys).where(F.col("start_date") < F.col("end_date"))
         self._spans = Lookup(materialize(usable, "spans"), keys)
-        self._crowded = CrowdedKeys.find(self._spans)
+        self._crowded: CrowdedKeys | None = None
+        if self._spans.largest_group > CROWDED_SPANS:
+            self._crowded = CrowdedKeys(self._spans.rows.groupBy(*keys).count(), keys)
 
     def join(self, facts: DataFrame, day: str, how: str = "inner") -> DataFrame:
         """One row per fact and covering span; a ``left`` join keeps uncovered facts once."""

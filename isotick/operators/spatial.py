@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from isotick.functions.sphere import AXES, EARTH_RADIUS_M, distance_m, vector_length
 from isotick.operators.graph import connected_groups
 from isotick.operators.lookup import Lookup, join_summary
+from isotick.session import shuffle_partitions
 from isotick.sources.workspace import materialize
 
 # Cube sides in metres, from 16 m up to more than the Earth's diameter.
@@ -34,7 +35,9 @@ def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
 
     searches = eligible.where("place = 1").select("position", "reach", "side")
     sides_in_use = searches.agg(F.collect_set("side")).first()[0] or CUBE_SIDES[:1]
-    candidates = eligible.select(
+    # The search costs far more than the points' size on disk suggests, so it gets every task.
+    spread = eligible.repartition(shuffle_partitions(points.sparkSession), "name")
+    candidates = spread.select(
         F.col("name").alias("neighbour"),
         F.col("position").alias("there"),
         F.explode(F.lit(sides_in_use)).alias("side"),

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotick.functions.dates import BEYOND_LAST_DAY, FIRST_DAY, date_literal
-from isotick.operators.lookup import Lookup, join_summary
-from isotick.operators.point_in_time import CrowdedKeys, SpanLookup
+from isotick.operators.lookup import join_summary
+from isotick.operators.point_in_time import CROWDED_SPANS, CrowdedKeys, SpanLookup
 from isotick.operators.spans import count_layers, join_covering, merge_runs
 from isotick.plans.identifiers.mappings import ID, ID_LINE, OPEN_END, parse_mappings
 from isotick.sources.workspace import materialize
@@ -39,6 +39,8 @@ class IdResolver:
 
     def __init__(self, mappings: DataFrame, *, latest_only: bool = False):
         self._mappings = materialize(_distinct_mappings(mappings), "mappings")
+        self._complete = self._mappings.select(*SPAN, "sec_id", "copies").dropna()
+        self._holders = self._complete.where(F.col("start_date") < F.col("end_date"))
         self._latest_only = latest_only
         self._spans: SpanLookup | None = None
 
@@ -49,59 +51,35 @@ class IdResolver:
         return _repeat(self._spans.join(quotes, "price_date"))
 
     def first_pass(self, quotes: DataFrame) -> DataFrame:
-        """Rules 1 to 3: ``resolve_as_of`` without the unresolved rows whose retry would fail."""
-        copies = F.when(F.col("blocked"), 0).otherwise(F.col("retries")).alias("copies")
-        waiting = self.phases().where(F.col("retries") > 0).select(*SPAN, copies)
-        spans = self._holders().unionByName(waiting, allowMissingColumns=True)
+        """Rules 1 to 3: ``resolve_as_of`` without the unresolved rows whose retry would fail.
+
+        A quote that meets no span waits once, so only the phases that differ from that are joined.
+        """
+        copies = F.when(F.col("blocked"), 0).otherwise(F.col("retries"))
+        differs = (F.col("retries") > 0) & ((copies != 1) | (F.col("covering") > 0))
+        waiting = self.phases().where(differs).select(*SPAN, copies.alias("copies"))
+        spans = self._holders.unionByName(waiting, allowMissingColumns=True)
         matched = SpanLookup(spans, ID).join(quotes, "price_date", "left")
         return _repeat(matched.fillna(1, "copies"))
 
-    def phases(self, **more_layers: DataFrame) -> DataFrame:
+    def phases(self) -> DataFrame:
         """Cut all time, for each known id, into phases in which the id resolves the same way.
 
         ``covering`` counts the securities given at once, ``retries`` the retries, and ``reopened``
         the securities that those give. ``blocked`` says that a retry is due but the id is
-        superseded. Each of ``more_layers`` is a table of spans to count into a column of its name.
+        superseded.
         """
-        start, end = F.col("start_date"), F.col("end_date")
-        named = F.col("sec_id").isNotNull()
-        forever = date_literal(BEYOND_LAST_DAY)
-
-        def span(layer: Column, since: Column, until: Column) -> Column:
-            return F.struct(since.alias("start_date"), until.alias("end_date"), layer.alias("layer"))
-
-        own_spans = F.array(
-            span(F.lit("known"), date_literal(FIRST_DAY), forever),
-            span(F.when(named, "covering").otherwise("blank"), start, end),
-            span(F.lit("expired"), F.when(named, _expired_from()), date_literal(OPEN_END)),
-            span(F.lit("superseded"), F.when(F.col("has_successor"), end), forever),
-        )
-        spans = self._mappings.select(*ID, F.inline(own_spans), "copies")
-        for layer, rows in more_layers.items():
-            labels = {"layer": F.lit(layer), "copies": F.lit(1)}
-            spans = spans.unionByName(rows.select(SPAN).withColumns(labels))
-
-        uncovered = F.col("covering") + F.col("blank") == 0
-        retries = F.col("blank") + uncovered.cast("int")
-        blocked = (retries > 0) & (F.col("superseded") > 0)
-        layers = ["covering", "blank", "expired", "superseded", *more_layers]
-        return count_layers(spans, ID, layers).select(
-            *SPAN,
-            "covering",
-            retries.alias("retries"),
-            blocked.alias("blocked"),
-            F.when(blocked, 0).otherwise(retries * F.col("expired")).alias("reopened"),
-            *more_layers,
-        )
+        return _phases(self._mappings)
 
     def phases_with_ambiguity(self) -> DataFrame:
         """``phases`` with ``ambiguous``: whether two or more different securities are given."""
         holding = [*ID, "sec_id"]
+        holders = merge_runs(self._holders, holding)
         # When an id is reopened, each mapping that has started gives its security, ended or not.
         ever_held = self._complete.groupBy(holding).agg(
             F.min("start_date").alias("start_date"), date_literal(BEYOND_LAST_DAY).alias("end_date")
         )
-        phases = self.phases(holders=merge_runs(self._holders(), holding), ever_held=ever_held)
+        phases = _phases(self._mappings, holders=holders, ever_held=ever_held)
         securities = F.when(F.col("reopened") > 0, F.col("ever_held")).otherwise(F.col("holders"))
         return phases.withColumn("ambiguous", securities > 1).drop("holders", "ever_held")
 
@@ -111,7 +89,8 @@ class IdResolver:
         Each gap in an id's life is paired with its former holders. For an id with very many
         mappings that is done only on the days of ``quotes``, where the result needs the pairs.
         """
-        gaps = self.phases().where(F.col("reopened") > 0).select(*SPAN, "retries")
+        phases = _phases(self._mappings.join(self._lapsed_ids, ID, "semi"))
+        gaps = phases.where(F.col("reopened") > 0).select(*SPAN, "retries")
         if self._crowded:
             gaps = self._crowded.cut_to_days(gaps, quotes, "price_date")
         gaps = gaps.withColumnsRenamed({"start_date": "gap_start", "end_date": "gap_end"})
@@ -123,24 +102,25 @@ class IdResolver:
             (F.col("copies") * F.col("retries")).alias("copies"),
             F.lit(2).alias("pass_no"),
         )
-        return self._holders().withColumn("pass_no", F.lit(1)).unionByName(reopened)
+        return self._holders.withColumn("pass_no", F.lit(1)).unionByName(reopened)
 
     @cached_property
-    def _crowded(self) -> CrowdedKeys | None:
-        return CrowdedKeys.find(Lookup(self._mappings.select(ID), ID))
+    def _lapsed_ids(self) -> DataFrame:
+        """The few ids that can be reopened at all, each with the ``count`` of its mappings."""
+        ids = self._mappings.groupBy(ID).agg(
+            F.count("*").alias("count"), F.bool_or(_has_lapsed()).alias("lapsed")
+        )
+        return materialize(ids.where("lapsed").drop("lapsed"), "lapsed-ids")
 
     @cached_property
-    def _complete(self) -> DataFrame:
-        """The mappings that name a security and have both dates."""
-        return self._mappings.select(*SPAN, "sec_id", "copies").dropna()
-
-    def _holders(self) -> DataFrame:
-        return self._complete.where(F.col("start_date") < F.col("end_date"))
+    def _crowded(self) -> CrowdedKeys | None:
+        crowded = self._lapsed_ids.where(F.col("count") > CROWDED_SPANS)
+        return None if crowded.isEmpty() else CrowdedKeys(crowded, ID)
 
     def _former_holders(self) -> DataFrame:
-        """The span in which each expired mapping would answer a retry."""
+        """The span in which each lapsed mapping would answer a retry."""
         until = date_literal(OPEN_END)
-        expired = self._complete.withColumn("since", _expired_from()).where(F.col("since") < until)
+        lapsed = self._mappings.where(_has_lapsed()).withColumn("since", _expired_from())
         if self._latest_only:
             ending_later = (
                 Window.partitionBy(*ID)
@@ -148,13 +128,13 @@ class IdResolver:
                 .rowsBetween(Window.unboundedPreceding, -1)
             )
             ousted = (
-                expired.groupBy(*ID, "end_date")
+                lapsed.groupBy(*ID, "end_date")
                 .agg(F.min("since").alias("first"))
                 .select(*ID, "end_date", F.min("first").over(ending_later).alias("ousted_on"))
             )
-            expired = expired.join(ousted, [*ID, "end_date"])
+            lapsed = lapsed.join(ousted, [*ID, "end_date"])
             until = F.coalesce("ousted_on", until)
-        return expired.select(
+        return lapsed.select(
             *ID, F.col("since").alias("start_date"), until.alias("end_date"), "sec_id", "copies"
         )
 
@@ -167,19 +147,60 @@ def _distinct_mappings(mappings: DataFrame) -> DataFrame:
     parsed = parse_mappings(mappings)
     last_starts = parsed.groupBy(ID_LINE).agg(F.max("start_date").alias("last_start"))
     counted = parsed.dropna(subset=ID).groupBy(*SPAN, "sec_id").agg(F.count("*").alias("copies"))
+    has_successor = F.coalesce(F.col("end_date") <= F.col("last_start"), F.lit(False))
     return (
         join_summary(counted, last_starts, ID_LINE, "left")
-        .withColumn("has_successor", F.col("end_date") <= F.col("last_start"))
+        .withColumn("has_successor", has_successor)
         .drop("last_start")
     )
 
 
+def _phases(mappings: DataFrame, **more_layers: DataFrame) -> DataFrame:
+    """Each of ``more_layers`` is a table of spans to count into a further column of its name."""
+    start, end = F.col("start_date"), F.col("end_date")
+    named = F.col("sec_id").isNotNull()
+    forever = date_literal(BEYOND_LAST_DAY)
+
+    def span(name: Column, since: Column, until: Column) -> Column:
+        return F.struct(since.alias("start_date"), until.alias("end_date"), name.alias("layer"))
+
+    own_spans = F.array(
+        span(F.lit("known"), date_literal(FIRST_DAY), forever),
+        span(F.when(named, "covering").otherwise("blank"), start, end),
+        span(F.lit("expired"), F.when(named, _expired_from()), date_literal(OPEN_END)),
+        span(F.lit("superseded"), F.when(F.col("has_successor"), end), forever),
+    )
+    spans = mappings.select(*ID, F.inline(own_spans), "copies")
+    for layer, rows in more_layers.items():
+        labels = {"layer": F.lit(layer), "copies": F.lit(1)}
+        spans = spans.unionByName(rows.select(SPAN).withColumns(labels))
+
+    uncovered = F.col("covering") + F.col("blank") == 0
+    retries = F.col("blank") + uncovered.cast("int")
+    blocked = (retries > 0) & (F.col("superseded") > 0)
+    layers = ["covering", "blank", "expired", "superseded", *more_layers]
+    return count_layers(spans, ID, layers).select(
+        *SPAN,
+        "covering",
+        retries.alias("retries"),
+        blocked.alias("blocked"),
+        F.when(blocked, 0).otherwise(retries * F.col("expired")).alias("reopened"),
+        *more_layers,
+    )
+
+
 def _expired_from() -> Column:
     """The first day by which a mapping has both started and ended; null without both dates."""
     start, end = F.col("start_date"), F.col("end_date")
     return F.when(start <= end, end).when(start > end, start)
 
 
+def _has_lapsed() -> Column:
+    """Whether a security's mapping has ended without a successor."""
+    has_ended = _expired_from() < date_literal(OPEN_END)
+    return F.col("sec_id").isNotNull() & has_ended & ~F.col("has_successor")
+
+
 def _repeat(rows: DataFrame) -> DataFrame:
     """Each row ``copies`` times."""
     copies = F.array_repeat(F.lit(True), F.col("copies").cast("int"))

@@ -6,82 +6,80 @@ linear model learns how strongly, so it needs no history of its own for a new st
 
 import logging
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from isotick.functions.dates import date_literal
 from isotick.functions.numbers import clamp
-from isotick.plans.weather.series import station_days
+from isotick.operators.regression import fit_linear
+from isotick.plans.weather.series import day_order, station_days
 from isotick.sources.archive import Archive
 from isotick.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-HELD_OUT_FROM = "2023-01-01"
-LOOKBACK_DAYS = (2, 7, 21)
+FIRST_HELD_OUT_YEAR = 2023
 
-# In degrees: weather rarely strays further than the first from a week's mean, and nothing that
-# strays further than the second may sway the fit.
+# The values this many places back stand for the season's level, unless they are older than this.
+LEVEL_LAGS = (3, 5, 7, 10, 14)
+MAX_LOOKBACK_DAYS = 40
+
+# In degrees: weather rarely strays further than the first from the season's level, and nothing
+# that strays further than the second may sway the fit.
 ORDINARY_SWING = 15.0
 WILDEST_SWING = 150.0
 
-MIN_TRAINING_DAYS = 200
+# The weights before any training. They count for about as much as fifty days of it.
+RULE_OF_THUMB = {"to_day_before": 0.0, "to_level": 0.2, "spike": 0.5}
+FIRMNESS = 1000.0
 
 
 def forecast_examples(days: DataFrame) -> DataFrame:
-    """Each day whose eve has a value, with ``features`` drawn from earlier days only.
+    """Each day whose eve has a value, with its ``change`` and features from earlier days only.
 
-    They are the distances from the eve to some trailing means, and the part of the distance to
-    the week's mean that is too large for weather and so marks the eve as a spike.
+    They are the distances from the eve ``to_day_before`` and ``to_level``, and the part of the
+    latter that is too large for weather and so marks the eve as a ``spike``.
     """
-    by_day = Window.partitionBy("station_name").orderBy("day_no")
 
-    def trailing_mean(length: int) -> Column:
-        return F.avg("temperature").over(by_day.rangeBetween(-length, -1))
+    def value(places: int) -> Column:
+        return F.lag("temperature", places).over(day_order())
+
+    def age(places: int) -> Column:
+        return F.datediff("obs_date", F.lag("obs_date", places).over(day_order()))
+
+    def swing_to(name: str) -> Column:
+        swing = F.coalesce(F.col(name) - F.col("previous_temp"), F.lit(0.0))
+        return clamp(swing, -WILDEST_SWING, WILDEST_SWING)
 
-    pulls = {
-        f"pull_{length}": _tame(trailing_mean(length) - trailing_mean(1))
-        for length in LOOKBACK_DAYS
-    }
-    spike = F.col("pull_7") - clamp(F.col("pull_7"), -ORDINARY_SWING, ORDINARY_SWING)
+    level = sum(map(value, LEVEL_LAGS)) / len(LEVEL_LAGS)
+    to_level = F.col("to_level")
     return (
-        days.withColumn("day_no", F.unix_date("obs_date"))
-        .withColumns({"previous_temp": trailing_mean(1), **pulls})
-        .where(F.col("previous_temp").isNotNull())
-        .select(
+        days.select(
             "station_name",
             "obs_date",
             F.col("temperature").alias("actual_temp"),
-            "previous_temp",
-            F.array(*pulls, spike).alias("features"),
+            F.when(age(1) == 1, value(1)).alias("previous_temp"),
+            value(2).alias("day_before"),
+            F.when(age(max(LEVEL_LAGS)) <= MAX_LOOKBACK_DAYS, level).alias("level"),
         )
+        .where(F.col("previous_temp").isNotNull())
+        .withColumns({"to_day_before": swing_to("day_before"), "to_level": swing_to("level")})
+        .withColumn("spike", to_level - clamp(to_level, -ORDINARY_SWING, ORDINARY_SWING))
+        .withColumn("change", swing_to("actual_temp"))
     )
 
 
-def fit_change(training: DataFrame) -> Column:
-    """The expected change on the eve, as an expression over ``features``.
-
-    With too little to learn from, the rule of thumb is a third of the way to the week's mean.
-    """
-    if training.limit(MIN_TRAINING_DAYS).count() < MIN_TRAINING_DAYS:
-        return F.col("features")[LOOKBACK_DAYS.index(7)] / 3
-    labelled = training.select(
-        array_to_vector(F.col("features")).alias("features"),
-        _tame(F.col("actual_temp") - F.col("previous_temp")).alias("label"),
+def forecast(observations: DataFrame, first_year: int = FIRST_HELD_OUT_YEAR) -> DataFrame:
+    """Train on the years before ``first_year`` and predict the days from then on."""
+    year, month = F.col("obs_year"), F.col("obs_month")
+    training = forecast_examples(station_days(observations.where(year < first_year)))
+    change = fit_linear(training, "change", RULE_OF_THUMB, FIRMNESS)
+    lead_in = (year == first_year - 1) & (month >= 11)
+    return (
+        forecast_examples(station_days(observations.where(lead_in | (year >= first_year))))
+        .where(F.year("obs_date") >= first_year)
+        .withColumn("predicted_temp", F.col("previous_temp") + change)
+        .select("station_name", "obs_date", "actual_temp", "previous_temp", "predicted_temp")
     )
-    model = LinearRegression(solver="normal", regParam=1e-3).fit(labelled)
-    terms = (F.col("features")[i] * float(weight) for i, weight in enumerate(model.coefficients))
-    return sum(terms, F.lit(model.intercept))
-
-
-def forecast(days: DataFrame, held_out_from: str = HELD_OUT_FROM) -> DataFrame:
-    """Train on the days before ``held_out_from`` and predict those from then on."""
-    examples = materialize(forecast_examples(days), "forecast-examples")
-    held_out = F.col("obs_date") >= date_literal(held_out_from)
-    predicted = F.col("previous_temp") + fit_change(examples.where(~held_out))
-    return examples.where(held_out).withColumn("predicted_temp", predicted).drop("features")
 
 
 def forecast_errors(predictions: DataFrame) -> Row:
@@ -95,13 +93,9 @@ def forecast_errors(predictions: DataFrame) -> Row:
     ).first()
 
 
-def _tame(swing: Column) -> Column:
-    return F.greatest(F.least(swing, F.lit(WILDEST_SWING)), F.lit(-WILDEST_SWING))
-
-
 def temperature_forecast(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Next-day predictions from 2023 on by a model trained on earlier years; logs their error."""
-    predictions = forecast(station_days(Archive(spark, archive_dir)["observations"]))
+    predictions = materialize(forecast(Archive(spark, archive_dir)["observations"]), "forecast")
     errors = forecast_errors(predictions)
     log.info("held-out RMSE: model %s, repeating the day before %s", errors.model, errors.repeating)
     return predictions

@@ -10,7 +10,9 @@ shift to show it, and two shifts within a year are seen as one.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from isotick.functions.dates import FIRST_DAY, date_literal
 from isotick.functions.numbers import clamp, is_finite
+from isotick.operators.point_in_time import SpanLookup
 from isotick.operators.spatial import nearest_neighbours
 from isotick.plans.weather.geography import locate
 from isotick.plans.weather.series import day_order, station_days, station_months
@@ -56,14 +58,19 @@ def adjust_days(days: DataFrame, shifts: DataFrame) -> DataFrame:
 
     A day's ``adjustment`` is the sum of the shifts after it, so new readings never need one.
     """
-    eves = shifts.select("station_name", F.date_sub("shift_date", 1).alias("obs_date"), "shift")
-    from_then_on = Window.partitionBy("station_name").orderBy(F.desc("obs_date"))
+    latest_first = Window.partitionBy("station_name").orderBy(F.desc("shift_date"))
+    earlier_shift = F.lead("shift_date").over(latest_first)
+    eras = shifts.select(
+        "station_name",
+        F.coalesce(earlier_shift, date_literal(FIRST_DAY)).alias("start_date"),
+        F.col("shift_date").alias("end_date"),
+        F.sum("shift").over(latest_first).alias("adjustment"),
+    )
     return (
-        days.unionByName(eves, allowMissingColumns=True)
-        .withColumn("adjustment", F.coalesce(F.sum("shift").over(from_then_on), F.lit(0.0)))
-        .where(F.col("shift").isNull())
+        SpanLookup(eras, ["station_name"])
+        .join(days, "obs_date", "left")
+        .fillna(0.0, "adjustment")
         .withColumn("adjusted_temp", F.col("temperature") + F.col("adjustment"))
-        .drop("shift")
     )
 
 

@@ -65,7 +65,7 @@ def compare_feeds(lines: DataFrame, observations: DataFrame) -> DataFrame:
 
 
 def mark_spikes(days: DataFrame, min_jump: float = 20.0) -> DataFrame:
-    """Add ``is_spike``: over ``min_jump`` above, or below, both the day before and the day after."""
+    """Add ``is_spike``: over ``min_jump`` above, or below, the days on both sides."""
     order = day_order()
     reach = F.datediff(F.lead("obs_date").over(order), F.lag("obs_date").over(order))
     flanked = days.withColumns(

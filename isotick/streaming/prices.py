@@ -111,15 +111,17 @@ def stream_late_mappings(
     known = known_ids(read_table(spark.read, mappings, schemas.MAPPINGS, file_format))
     waiting = Lookup(materialize(known, "known-ids"), ID).join(quotes, "anti", typical=typical)
     updates = read_table(spark.readStream, update_inbox, schemas.MAPPING_UPDATES, file_format)
-    rescued = _await_mappings(waiting, usable_mappings(updates), f"{disorder_days} days")
+    rescued = _await_mappings(waiting, usable_mappings(updates), disorder_days)
 
     folder = f"{output}/rescued"
     writers = {"rescued": rescued.writeStream.format("parquet").option("path", folder)}
     return StreamJob(output, writers, lambda: spark.read.schema(rescued.schema).parquet(folder))
 
 
-def _await_mappings(waiting: DataFrame, updates: DataFrame, disorder: str) -> DataFrame:
+def _await_mappings(waiting: DataFrame, updates: DataFrame, disorder_days: int) -> DataFrame:
     """The stream-stream join. Quotes are salted and the far fewer updates copied to every salt."""
+    # Spark drops the rows that lie on the watermark itself, which is a whole day of this clock.
+    disorder = f"{disorder_days + 1} days"
     salt = F.pmod(F.hash("received_at", F.spark_partition_id()), WAITING_SALTS)
     quotes = waiting.select(
         *ID,

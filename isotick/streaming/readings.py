@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from isotick.functions.dates import elapsed_seconds, month_number
+from isotick.functions.dates import month_number
 from isotick.plans.weather.observation_lines import (
     bad_lines,
     check_lines,
@@ -66,7 +66,7 @@ def spell_table(spark: SparkSession, output: str) -> MergeTable:
 
 def spell_pieces(readings: DataFrame) -> DataFrame:
     """One short spell per station and slot of ``MAX_SILENCE``, within which none can break."""
-    slot = F.floor(elapsed_seconds(F.col("received_at")) / int(MAX_SILENCE.total_seconds()))
+    slot = F.floor(F.unix_date(F.col("received_at").cast("date")) / MAX_SILENCE.days)
     return (
         readings.groupBy("station_name", slot.alias("slot"))
         .agg(

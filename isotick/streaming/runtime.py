@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from isotick.functions.dates import FIRST_DAY, date_literal, elapsed_seconds
+from isotick.functions.dates import FIRST_DAY, date_literal
 from isotick.sources import schemas, storage
 from isotick.sources.deliveries import delivery_periods
 from isotick.sources.formats import empty_table
 from isotick.sources.workspace import scratch_path
 
 POLL_SECONDS = 5
+DAY_SECONDS = 86_400
 
 
 def refuse_dropped_rows(progress: StreamingQueryProgress) -> None:
@@ -104,15 +105,19 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 
 def event_time(moment: Column) -> Column:
-    """A date or zoneless timestamp on the clock that watermarks and windows run on.
+    """The day of a date or zoneless timestamp, on the clock that watermarks and windows run on.
 
-    The clock's zero is Monday 0001-01-01. So it is the same in every time zone, its weeks start
-    on Mondays, and no real date lies before a new stream's first watermark.
+    The clock's zero is the Monday before 0001-01-01. So it is the same in every time zone, its
+    weeks start on Mondays, and every real date lies after a new stream's first watermark.
     """
-    return F.timestamp_seconds(elapsed_seconds(moment))
+    days = F.datediff(moment.cast("date"), _clock_zero()).cast("bigint")
+    return F.timestamp_seconds(days * DAY_SECONDS)
 
 
 def event_date(clock: Column) -> Column:
     """The date of a reading of the ``event_time`` clock."""
-    days = F.floor(F.unix_seconds(clock) / 86_400).cast("int")
-    return F.date_add(date_literal(FIRST_DAY), days)
+    return F.date_add(_clock_zero(), F.floor(F.unix_seconds(clock) / DAY_SECONDS).cast("int"))
+
+
+def _clock_zero() -> Column:
+    return F.date_sub(date_literal(FIRST_DAY), 7)

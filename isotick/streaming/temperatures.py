@@ -130,7 +130,8 @@ def find_records(arrivals: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*COUNTRY_YEAR).orderBy("received_at", F.desc("max_temp"))
     previous_max = F.max("max_temp").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        _first_arrivals(arrivals, COUNTRY_YEAR)
+        arrivals.groupBy(*COUNTRY_YEAR, "max_temp")
+        .agg(F.min("received_at").alias("received_at"))
         .withColumn("previous_max", previous_max)
         .where("previous_max IS NULL OR previous_max < max_temp")
     )
@@ -146,17 +147,12 @@ def stream_record_alerts(spark: SparkSession, inbox: str, stations: str, output:
     def add_batch(lines: DataFrame, _: int) -> None:
         readings = parse_readings(lines).where(is_measured())
         arrivals = readings.withColumnRenamed("temperature", "max_temp")
-        firsts = _first_arrivals(arrivals, ["station_name", "obs_year"])
-        table.merge(find_records(countries.join(firsts)), COUNTRY_YEAR, find_records)
+        table.merge(find_records(countries.join(arrivals)), COUNTRY_YEAR, find_records)
 
     lines = read_table(spark.readStream, inbox, schemas.OBSERVATION_LINES)
     return StreamJob(output, {"alerts": lines.writeStream.foreachBatch(add_batch)}, table.read)
 
 
-def _first_arrivals(arrivals: DataFrame, keys: list[str]) -> DataFrame:
-    return arrivals.groupBy(*keys, "max_temp").agg(F.min("received_at").alias("received_at"))
-
-
 def _countries(spark: SparkSession, stations: str) -> Lookup:
     """The station list, parsed once for all batches."""
     countries = station_countries(read_lines(spark, stations))

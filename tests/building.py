@@ -19,6 +19,7 @@ ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     "array<bigint>": pa.list_(pa.int64()),
+    "array<double>": pa.list_(pa.float64()),
 }
 
 HEADER = "STN--- WBAN   YEARMODA    TEMP"
@@ -71,6 +72,12 @@ def data_files(folder: Path) -> list[Path]:
     return sorted(folder.rglob("part-*"))
 
 
+def written_lines(folder: Path) -> list[str]:
+    """The lines of an output that must consist of one file."""
+    (file,) = data_files(folder)
+    return file.read_text(encoding="utf-8").splitlines()
+
+
 def station_key(number: int) -> str:
     return f"{number:06d} 99999"
 

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -37,6 +39,20 @@ def stated_rows(name: str, archive_dir: str) -> list[tuple]:
         return database.sql(statement(name)).fetchall()
 
 
+def selected_rows(query: str, archive_dir: str, *uses: str) -> list[tuple]:
+    """The rows of a query over the archive's tables and the statements named in ``uses``."""
+    with open_database(archive_dir) as database:
+        for name in uses:
+            database.execute(f"CREATE TABLE {name} AS {statement(name)}")
+        return database.sql(query).fetchall()
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_as_stated(actual: DataFrame, name: str, archive_dir: str) -> int:
     """Columns, types and rows are those of the SQL statement ``name``. Returns the row count."""
     with open_database(archive_dir) as database:
