@@ -21,6 +21,10 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Readers drop a byte order mark at the start of a file. Calling it the comment mark makes the
+# writer put quotes around a row's first value if that starts with one.
+_CSV_WRITING = {**_CSV_DIALECT, "comment": "\N{BYTE ORDER MARK}"}
+
 # Spark reads any text equal to its null marker as null, and the marker defaults to empty text.
 # With a marker that no file holds, only a field with nothing in it is null.
 _UNUSED_NULL_MARKER = uuid.uuid4().hex
@@ -77,7 +81,7 @@ def write_table(
     if max_files:
         narrows = max_files < parallel_tasks(rows.sparkSession)
         rows = (rows.hint("rebalance") if narrows else rows).coalesce(max_files)
-    options = _CSV_DIALECT if file_format == "csv" else {}
+    options = _CSV_WRITING if file_format == "csv" else {}
     rows.write.save(path, file_format, mode, list(partition_by) or None, **options)
     schema = ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
     return read_table(rows.sparkSession.read, path, schema, file_format).select(rows.columns)

@@ -39,6 +39,13 @@ def stated_rows(name: str, archive_dir: str) -> list[tuple]:
         return database.sql(statement(name)).fetchall()
 
 
+def stated_columns(name: str, archive_dir: str) -> list[tuple[str, str]]:
+    with open_database(archive_dir) as database:
+        described = database.execute(f"DESCRIBE {statement(name)}").fetchall()
+    types = [(column, data_type.lower()) for column, data_type, *_ in described]
+    return [(column, SPARK_TYPE_NAMES.get(kind, kind)) for column, kind in types]
+
+
 def selected_rows(query: str, archive_dir: str, *uses: str) -> list[tuple]:
     """The rows of a query over the archive's tables and the statements named in ``uses``."""
     with open_database(archive_dir) as database:
@@ -55,10 +62,7 @@ def plan_of(rows: DataFrame) -> str:
 
 def assert_as_stated(actual: DataFrame, name: str, archive_dir: str) -> int:
     """Columns, types and rows are those of the SQL statement ``name``. Returns the row count."""
-    with open_database(archive_dir) as database:
-        described = database.execute(f"DESCRIBE {statement(name)}").fetchall()
-    types = [(column, data_type.lower()) for column, data_type, *_ in described]
-    assert actual.dtypes == [(column, SPARK_TYPE_NAMES.get(kind, kind)) for column, kind in types]
+    assert actual.dtypes == stated_columns(name, archive_dir)
     expected = stated_rows(name, archive_dir)
     assert_same_rows(actual, expected)
     return len(expected)

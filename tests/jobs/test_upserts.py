@@ -67,12 +67,10 @@ def test_mapping_updates_apply_once_and_null_keys_are_quarantined(spark, tmp_pat
         "newer": [(*changed, "2024-01-01", LATER), (*new, OPEN, LATER), refused],
         "older": [(*changed, "2025-01-01", NOON)],
     }
-    paths = [deliver(tmp_path / key, rows, schemas.MAPPING_UPDATES) for key, rows in batches.items()]
+    paths = [deliver(tmp_path / name, batches[name], schemas.MAPPING_UPDATES) for name in batches]
     folders = f"{tmp_path}/table", f"{tmp_path}/quarantine"
     for updates in [*paths, paths[0]]:
         table = upsert_mappings(spark, "parquet", updates, *folders, mappings=mappings)
-    assert_same_rows(
-        table.drop("received_at"),
-        [(*changed, "2024-01-01", "updated"), (*new, OPEN, "inserted"), *[(*kept, OPEN, "kept")] * 2],
-    )
+    applied = [(*changed, "2024-01-01", "updated"), (*new, OPEN, "inserted")]
+    assert_same_rows(table.drop("received_at"), applied + [(*kept, OPEN, "kept")] * 2)
     assert_same_rows(read_merged(spark, folders[1]), [refused])

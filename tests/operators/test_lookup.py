@@ -24,7 +24,8 @@ def names(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 @pytest.mark.usefixtures("without_broadcasts")
 def test_a_salted_join_equals_a_plain_one(facts, names, how):
-    assert_same_rows(Lookup(names, ["key"]).join(facts, how), facts.join(names, "key", how).collect())
+    salted = Lookup(names, ["key"]).join(facts, how)
+    assert_same_rows(salted, facts.join(names, "key", how).collect())
 
 
 def test_a_small_table_is_joined_without_a_shuffle(facts, names):

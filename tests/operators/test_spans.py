@@ -67,7 +67,8 @@ def test_a_point_in_time_join_with_a_crowded_key(spark, configure, points, spans
 def test_touching_nested_and_repeated_spans_merge(spark):
     ends = [(0, 10), (0, 10), (2, 3), (5, 6), (10, 12), (13, 14)]
     rows = frame(spark, [("a", 0, day(start), day(end)) for start, end in ends], SPANS)
-    assert_same_rows(merge_runs(rows, ["key"]), [("a", day(0), day(12), 5), ("a", day(13), day(14), 1)])
+    runs = [("a", day(0), day(12), 5), ("a", day(13), day(14), 1)]
+    assert_same_rows(merge_runs(rows, ["key"]), runs)
 
 
 def test_layers_are_counted_on_every_day(spark):

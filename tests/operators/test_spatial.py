@@ -17,16 +17,18 @@ def places() -> dict[str, tuple[float, float]]:
     scattered = [(uniform(-90, 90), uniform(-180, 180)) for _ in range(60)]
     town = [(uniform(48, 48.09), uniform(11, 11.13)) for _ in range(120)]
     heap = [(-33.5, 151.25)] * 100
-    polar = [(90.0, 0.0), (90.0, 77.0), *((uniform(89.97, 90), uniform(-180, 180)) for _ in town[:20])]
+    pole = [(90.0, 0.0), (90.0, 77.0)]
+    polar = [(uniform(89.97, 90), uniform(-180, 180)) for _ in range(20)]
     dateline = [(uniform(5, 5.02), side * uniform(179.98, 180)) for side in [1, -1] * 8]
-    spots = scattered + town + heap + polar + dateline
+    spots = scattered + town + heap + pole + polar + dateline
     return {f"point {number}": spot for number, spot in enumerate(spots)}
 
 
 def as_points(spark, places):
     rows = [(name, *spot) for name, spot in places.items()]
     located = frame(spark, rows, "name string, latitude double, longitude double")
-    return located.select("name", position_at(located.latitude, located.longitude).alias("position"))
+    position = position_at(located.latitude, located.longitude)
+    return located.select("name", position.alias("position"))
 
 
 def nearest_of_all(places, count: int) -> list[tuple]:

@@ -49,8 +49,8 @@ def test_the_forecast_beats_repeating_the_day_before(spark, medium_archive, capl
 @pytest.mark.parametrize("first_year", [2018, 1], ids=["trained", "nothing to train on"])
 def test_odd_readings_get_a_finite_forecast(spark, odd_archive, first_year):
     rows = forecast(Archive(spark, odd_archive)["observations"], first_year).collect()
-    days = selected_rows(DAYS_WITH_AN_EVE.format(first_year=first_year), odd_archive, "station_days")
-    assert_same_rows((row[:-1] for row in rows), days)
+    days = DAYS_WITH_AN_EVE.format(first_year=first_year)
+    assert_same_rows((row[:-1] for row in rows), selected_rows(days, odd_archive, "station_days"))
     assert all(math.isfinite(row.predicted_temp) for row in rows)
 
 

@@ -31,7 +31,8 @@ def test_the_feed_is_read_once_and_never_shuffled(spark, small_archive):
 
 
 @pytest.mark.parametrize(
-    "query", [heat_waves, station_trends, temperature_gap_fill, stale_prices, returns_and_volatility]
+    "query",
+    [heat_waves, station_trends, temperature_gap_fill, stale_prices, returns_and_volatility],
 )
 def test_windows_reuse_the_partitioning_of_the_daily_series(spark, small_archive, query):
     assert shuffles(plan_of(query(spark, small_archive))) == 2

@@ -86,7 +86,9 @@ def test_an_id_with_hundreds_of_holders_and_gaps(spark, tmp_path, query):
         start = 4 * sec_id
         mappings.append((sec_id, "BUSY", 1, "US", day(start), day(start + random.randrange(7))))
     feed = [quote(random.choice(["BUSY", "CALM"]), day(random.randrange(900))) for _ in range(300)]
-    archive = write_archive(tmp_path, exchanges=EXCHANGES, sec_id_external=mappings, price_feed=feed)
+    archive = write_archive(
+        tmp_path, exchanges=EXCHANGES, sec_id_external=mappings, price_feed=feed
+    )
     assert assert_as_stated(query(spark, archive), query.__name__, archive) > 200
 
 

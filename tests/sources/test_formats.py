@@ -13,7 +13,7 @@ NUMBERS = [0.1 + 0.2, -1e308, 5e-324, math.nan, math.inf, -math.inf, None]
 
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_every_value_survives_a_round_trip(spark, tmp_path, file_format):
-    texts = ["﻿marked", *AWKWARD_NAMES, "", "007", "#1", "null", "\\N", "é😀", "x" * 30_000]
+    texts = ["\ufeffmarked", *AWKWARD_NAMES, "", "007", "#1", "null", "\\N", "é😀", "x" * 30_000]
     rows = [(text, text, number) for text in texts for number in NUMBERS]
     table = frame(spark, rows, "first string, second string, number double")
     assert_same_rows(write_table(table, f"{tmp_path}/table", file_format), rows)
