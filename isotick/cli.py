@@ -73,6 +73,7 @@ CHOICES = {"file_format": FILE_FORMATS, "output_format": FILE_FORMATS, "name": s
 
 HELP = {
     "archive": "folder with each input table as <table>.parquet",
+    "backslash_quotes": "quotes in CSV values follow a backslash, as Spark writes them by default",
     "camel_case": "the files name their columns in camel case",
     "delivery": "Parquet table of line and received_at",
     "disorder_days": "how far out of order files may land (default: %(default)s)",

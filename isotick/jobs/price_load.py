@@ -29,6 +29,7 @@ def load_feed(
     max_files: int = MAX_PRICE_FILES,
     camel_case: bool = False,
     one_line_rows: bool = False,
+    backslash_quotes: bool = False,
 ) -> DataFrame:
     """Load a wide vendor feed into the long price table, replacing earlier output.
 
@@ -38,12 +39,17 @@ def load_feed(
     """
     require_apart(spark, output, feed, mappings, exchanges)
     read = partial(
-        read_table, file_format=file_format, camel_case=camel_case, one_line_rows=one_line_rows
+        read_table,
+        spark.read,
+        file_format=file_format,
+        camel_case=camel_case,
+        one_line_rows=one_line_rows,
+        backslash_quotes=backslash_quotes,
     )
     prices = load_prices(
-        read(spark.read, feed, schemas.QUOTES),
-        read(spark.read, exchanges, schemas.EXCHANGES),
-        IdResolver(read(spark.read, mappings, schemas.MAPPINGS), latest_only=latest_only),
+        read(feed, schemas.QUOTES),
+        read(exchanges, schemas.EXCHANGES),
+        IdResolver(read(mappings, schemas.MAPPINGS), latest_only=latest_only),
     )
     if camel_case:
         prices = prices.toDF(*schemas.column_names(schemas.in_camel_case(schemas.PRICES)))

@@ -8,6 +8,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Above 2,000 partitions Spark averages block sizes, which would hide hot keys from it.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Iterations and stream batches reuse more compiled classes than the 100 kept by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -43,16 +43,20 @@ def read_table(
     *,
     camel_case: bool = False,
     one_line_rows: bool = False,
+    backslash_quotes: bool = False,
 ) -> DataFrame:
     """Files with a declared schema, through ``spark.read`` or ``spark.readStream``.
 
     ``camel_case`` says how the files name their columns. ``one_line_rows`` promises that no value
-    in a CSV file holds a line break, which lets many tasks share one large file.
+    in a CSV file holds a line break, which lets many tasks share one large file. With
+    ``backslash_quotes`` a quote in a CSV value follows a backslash instead of being doubled.
     """
     _require_known(file_format)
     reader = reader.schema(in_camel_case(schema) if camel_case else schema).format(file_format)
     if file_format == "csv":
         options = {**_CSV_DIALECT, "nullValue": _UNUSED_NULL_MARKER, "multiLine": not one_line_rows}
+        if backslash_quotes:
+            options["escape"] = "\\"
         rows = _accept_crlf(reader.options(**options).load(path))
     else:
         rows = reader.load(path)

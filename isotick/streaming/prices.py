@@ -17,7 +17,14 @@ from isotick.sources.archive import Archive
 from isotick.sources.formats import read_table
 from isotick.sources.merge_table import MergeTable
 from isotick.sources.workspace import materialize
-from isotick.streaming.runtime import StreamJob, backfill, event_time, read_batches, write_batch
+from isotick.streaming.runtime import (
+    StreamJob,
+    backfill,
+    event_time,
+    in_batches,
+    read_batches,
+    write_batch,
+)
 
 MAX_WAIT = timedelta(hours=168)
 
@@ -41,7 +48,7 @@ def stream_price_load(
     def add_batch(feed: DataFrame, batch_id: int) -> None:
         write_batch(unpivot_prices(resolve(feed), LISTING_DAY), batch_id, folder)
 
-    feed = read_table(spark.readStream, inbox, schemas.QUOTES, file_format)
+    feed = read_table(in_batches(spark), inbox, schemas.QUOTES, file_format)
     writers = {"prices": feed.writeStream.foreachBatch(add_batch)}
     return StreamJob(output, writers, lambda: read_batches(spark, folder, schemas.PRICES))
 
@@ -81,7 +88,7 @@ def stream_latest_prices(
     def add_batch(feed: DataFrame, _: int) -> None:
         table.merge(unpivot_newest(resolve(feed), listing, order), key, newest)
 
-    feed = read_table(spark.readStream, inbox, schemas.PRICE_FEED, file_format)
+    feed = read_table(in_batches(spark), inbox, schemas.PRICE_FEED, file_format)
     return StreamJob(output, {"latest": feed.writeStream.foreachBatch(add_batch)}, table.read)
 
 

@@ -21,7 +21,7 @@ from isotick.sources.archive import Archive
 from isotick.sources.formats import read_table
 from isotick.sources.merge_table import MergeTable
 from isotick.sources.workspace import cached
-from isotick.streaming.runtime import StreamJob, backfill, write_batch
+from isotick.streaming.runtime import StreamJob, backfill, in_batches, write_batch
 
 READING = ["station_name", "obs_date", "temperature"]
 
@@ -51,7 +51,7 @@ def stream_ingest(spark: SparkSession, inbox: str, output: str) -> StreamJob:
             resent = table.read(table.partitions_of(readings)).join(readings, READING, "semi")
             table.append(readings.join(resent, READING, "anti"))
 
-    lines = read_table(spark.readStream, inbox, schemas.OBSERVATION_LINES)
+    lines = read_table(in_batches(spark), inbox, schemas.OBSERVATION_LINES)
     return StreamJob(output, {"readings": lines.writeStream.foreachBatch(add_batch)}, table.read)
 
 
@@ -109,7 +109,7 @@ def stream_uptime(spark: SparkSession, inbox: str, output: str) -> StreamJob:
                 spells = join_spells(table.read(within_reach).unionByName(pieces))
                 table.replace(within_reach, spells, batch_id)
 
-    lines = read_table(spark.readStream, inbox, schemas.OBSERVATION_LINES)
+    lines = read_table(in_batches(spark), inbox, schemas.OBSERVATION_LINES)
     return StreamJob(output, {"spells": lines.writeStream.foreachBatch(add_batch)}, table.read)
 
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from isotick.functions.dates import FIRST_DAY, date_literal
@@ -22,6 +22,19 @@ from isotick.sources.workspace import scratch_path
 POLL_SECONDS = 5
 DAY_SECONDS = 86_400
 
+# About the most bytes of waiting files that one batch takes; the rest follow in later batches.
+BATCH_SETTING = "spark.isotick.batchBytes"
+DEFAULT_BATCH_BYTES = 256 * 2**30
+
+
+def in_batches(spark: SparkSession) -> DataStreamReader:
+    """A reader that works off a backlog in bounded batches, so that a failure repeats only one.
+
+    It may cut a delivery anywhere, so it suits only jobs to which the order of rows is nothing.
+    """
+    limit = spark.conf.get(BATCH_SETTING, str(DEFAULT_BATCH_BYTES))
+    return spark.readStream.option("maxBytesPerTrigger", limit)
+
 
 def refuse_dropped_rows(progress: StreamingQueryProgress) -> None:
     """Fail, rather than go on with a table that silently lacks rows which came out of order."""

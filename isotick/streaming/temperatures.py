@@ -28,6 +28,7 @@ from isotick.streaming.runtime import (
     backfill,
     event_date,
     event_time,
+    in_batches,
     read_batches,
     write_batch,
 )
@@ -42,7 +43,7 @@ def stream_maxima(
     number of bad lines. The state is one number per year and country and never expires, so no line
     is too late.
     """
-    lines = spark.readStream.text(inbox).toDF("line")
+    lines = in_batches(spark).text(inbox).toDF("line")
     checked = check_lines(lines, strict=strict).select(
         "station_name", "obs_year", "temperature", "reason"
     )
@@ -149,7 +150,7 @@ def stream_record_alerts(spark: SparkSession, inbox: str, stations: str, output:
         arrivals = readings.withColumnRenamed("temperature", "max_temp")
         table.merge(find_records(countries.join(arrivals)), COUNTRY_YEAR, find_records)
 
-    lines = read_table(spark.readStream, inbox, schemas.OBSERVATION_LINES)
+    lines = read_table(in_batches(spark), inbox, schemas.OBSERVATION_LINES)
     return StreamJob(output, {"alerts": lines.writeStream.foreachBatch(add_batch)}, table.read)
 
 

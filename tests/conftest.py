@@ -21,7 +21,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.driver.memory": "4g",
-        # Many tiny queries finish sooner without the optimising compiler.
+        # Many tiny queries finish sooner without long plan texts and the optimising compiler.
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "20",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = session_builder("isotick tests").config(map=settings).getOrCreate()

@@ -25,6 +25,13 @@ def test_csv_files_may_have_windows_line_ends(spark, tmp_path):
     assert_same_rows(read_table(spark.read, folder, schemas.EXCHANGES, "csv"), expected)
 
 
+def test_csv_files_may_put_a_backslash_before_quotes(spark, tmp_path):
+    rows = [(1, 'the "big", old one', "US")]
+    frame(spark, rows, schemas.EXCHANGES).write.csv(folder := f"{tmp_path}/table")
+    table = read_table(spark.read, folder, schemas.EXCHANGES, "csv", backslash_quotes=True)
+    assert_same_rows(table, rows)
+
+
 def test_a_csv_file_of_one_line_rows_is_shared_by_tasks(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "2000")
     folder = deliver_text(tmp_path, (f"{number},N,US" for number in range(1000)))

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from isotick.sources import schemas
 from isotick.streaming.prices import stream_late_mappings
 from isotick.streaming.readings import stream_ingest, stream_uptime
+from isotick.streaming.runtime import BATCH_SETTING
 from isotick.streaming.temperatures import stream_maxima, stream_weekly_maxima
 from tests.building import (
     HEADER,
@@ -56,6 +57,16 @@ def test_each_batch_emits_the_maxima_that_it_touched(spark, inbox, stations, out
     )
 
 
+def test_a_backlog_is_drained_in_bounded_batches(spark, configure, inbox, stations, output):
+    configure(BATCH_SETTING, "40")
+    for year in (2020, 2021):
+        deliver_text(inbox, [observation_line(HOME, f"{year}0101", 5)])
+    job = stream_maxima(spark, str(inbox), stations, output)
+    job.run(drain=True)
+    assert_same_rows(job.result(), [(2020, "US", 5.0), (2021, "US", 5.0)])
+    assert_same_rows(spark.read.parquet(f"{output}/maxima").select("batch"), [(0,), (1,)])
+
+
 def test_bad_lines_are_reported_or_fail_a_strict_stream(spark, inbox, stations, output, caplog):
     deliver_text(inbox, [HEADER, "cut", observation_line("unlisted", "20200101", "x")])
     stream_maxima(spark, str(inbox), stations, f"{output}/lenient").run(drain=True)

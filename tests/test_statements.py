@@ -1,5 +1,8 @@
 """Every query that has an SQL statement returns what the statement says."""
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from isotick.catalog import QUERIES
@@ -9,14 +12,46 @@ from tests.comparing import assert_as_stated
 STATED = [name for name in QUERIES if has_statement(name)]
 
 
+def side_by_side(request, work: Callable[[str], object]) -> dict[str, Future]:
+    """Do ``work`` for the query of each selected test that asks for the calling fixture.
+
+    On small tables a query mostly waits for Spark's scheduler, so several run at a time.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(work, name) for name in names}
+
+
+def compare_all(request, spark, archive: str) -> dict[str, Future]:
+    return side_by_side(
+        request, lambda name: assert_as_stated(QUERIES[name](spark, archive), name, archive)
+    )
+
+
+@pytest.fixture(scope="module")
+def compared_on_samples(request, spark, small_archive):
+    return compare_all(request, spark, small_archive)
+
+
+@pytest.fixture(scope="module")
+def compared_on_odd_rows(request, spark, odd_archive):
+    return compare_all(request, spark, odd_archive)
+
+
+@pytest.fixture(scope="module")
+def run_on_empty_tables(request, spark, empty_archive):
+    return side_by_side(request, lambda name: QUERIES[name](spark, empty_archive).collect())
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, small_archive, name):
-    assert_as_stated(QUERIES[name](spark, small_archive), name, small_archive)
+def test_on_the_sample_tables(compared_on_samples, name):
+    compared_on_samples[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows(spark, odd_archive, name):
-    row_count = assert_as_stated(QUERIES[name](spark, odd_archive), name, odd_archive)
+def test_on_odd_rows(compared_on_odd_rows, name):
+    row_count = compared_on_odd_rows[name].result()
     assert row_count > 0, "the odd rows give this query nothing to do"
 
 
@@ -37,5 +72,5 @@ def test_when_no_table_can_be_broadcast(spark, odd_archive, name):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result(spark, empty_archive, name):
-    assert QUERIES[name](spark, empty_archive).collect() == []
+def test_empty_tables_give_an_empty_result(run_on_empty_tables, name):
+    assert run_on_empty_tables[name].result() == []
