@@ -21,14 +21,17 @@ def timestamp_literal(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def calendar_date(year: Column, month: Column, day: Column) -> Column:
-    """The real date with these parts. The day is checked first, since ``make_date`` raises."""
+def is_real_date(year: Column, month: Column, day: Column) -> Column:
     leap = (year % 4 == 0) & ((year % 100 != 0) | (year % 400 == 0))
     month_length = (
         F.when(month == 2, 28 + leap.cast("int")).when(month.isin(4, 6, 9, 11), 30).otherwise(31)
     )
-    real = year.between(1, 9999) & month.between(1, 12) & day.between(1, month_length)
-    return F.make_date(year, month, F.when(real, day))
+    return year.between(1, 9999) & month.between(1, 12) & day.between(1, month_length)
+
+
+def calendar_date(year: Column, month: Column, day: Column) -> Column:
+    """The real date with these parts. They are checked first, since ``make_date`` raises."""
+    return F.make_date(year, month, F.when(is_real_date(year, month, day), day))
 
 
 def parse_compact_date(text: Column) -> Column:

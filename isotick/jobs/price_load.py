@@ -11,7 +11,7 @@ from isotick.plans.prices.load import load_prices
 from isotick.sources import schemas
 from isotick.sources.archive import Archive
 from isotick.sources.formats import FILE_FORMATS, read_table, write_table
-from isotick.sources.storage import require_apart, require_new
+from isotick.sources.storage import require_new, require_replaceable
 from isotick.sources.workspace import scratch_path
 
 MAX_PRICE_FILES = 50
@@ -37,7 +37,7 @@ def load_feed(
     id goes back only to its last holder. A ``max_files`` of 0 lifts the limit; a large feed is then
     loaded without any shuffle, as long as the mappings can be broadcast.
     """
-    require_apart(spark, output, feed, mappings, exchanges)
+    require_replaceable(spark, output, feed, mappings, exchanges)
     read = partial(
         read_table,
         spark.read,
@@ -79,7 +79,7 @@ def convert_feed(
     max_files: int = 0,
 ) -> DataFrame:
     """Copy a feed into another format with every value intact, replacing earlier output."""
-    require_apart(spark, output, feed)
+    require_replaceable(spark, output, feed)
     quotes = read_table(spark.read, feed, schemas.QUOTES, file_format)
     return write_table(quotes, output, output_format, mode="overwrite", max_files=max_files)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from isotick.functions.dates import month_number
 from isotick.plans.weather.maxima import COUNTRY_YEAR, first_peak
-from isotick.plans.weather.observation_lines import parse_readings
+from isotick.plans.weather.observation_lines import dated_readings, parse_readings
 from isotick.plans.weather.stations import station_countries
 from isotick.sources import schemas
 from isotick.sources.archive import Archive
@@ -39,8 +39,7 @@ def merge_readings(table: MergeTable, lines: DataFrame) -> None:
         last = F.max(F.struct("received_at", "temperature")).alias("last")
         return rows.groupBy(key).agg(last).select(*key, "last.*")
 
-    dated = parse_readings(lines).where(F.col("obs_date").isNotNull())
-    table.merge(latest(dated), key, latest)
+    table.merge(latest(dated_readings(lines)), key, latest)
 
 
 def merge_maxima(table: MergeTable, lines: DataFrame, countries: DataFrame) -> None:

@@ -20,12 +20,12 @@ def connected_groups(members: DataFrame, links: DataFrame) -> DataFrame:
     ``members`` has one row per ``member``, with the ``node`` it sits on. ``links`` joins nodes
     ``a`` and ``b``. A group is all members whose nodes are connected by any number of links.
     """
-    placed = materialize(_move(members, "node", _contract(links)), "placed-members")
+    placed = materialize(_move(members, "node", _collapse(links)), "placed-members")
     groups = placed.groupBy("node").agg(F.min("member").alias("group"), F.count("*").alias("size"))
     return join_summary(placed, groups, ["node"]).select("member", "group", "size")
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _collapse(links: DataFrame) -> DataFrame:
     """Moves from ``source`` to ``target`` that bring all nodes of a component onto one of them.
 
     In each pass every node moves to the first of itself and its neighbours in a fresh random

@@ -1,17 +1,18 @@
 """Equi-joins in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotick.session import shuffle_partitions
 from isotick.sources.workspace import materialize
 
-# The most bytes, measured without compression, that a lookup table may have to be broadcast.
+# The most bytes, measured without compression, that a lookup table may have to be broadcast. The
+# lower default holds in a session that has Spark's automatic broadcasts switched off.
 BROADCAST_SETTING = "spark.isotick.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
+CAUTIOUS_BROADCAST_BYTES = 64 * 2**10
 
 HOT_KEY_SAMPLE_FRACTION = 0.01
 
@@ -19,19 +20,18 @@ HOT_KEY_SAMPLE_FRACTION = 0.01
 class Lookup:
     """A table of flat rows that much larger tables, the facts, are joined to by ``keys``.
 
-    The table is measured once. If it is within ``BROADCAST_SETTING`` it is broadcast and the facts
-    are not shuffled at all. Otherwise each hot key of the facts is salted over as many tasks as
-    its share calls for, and only the rows of those keys are replicated.
+    The table is measured once, unless the caller has summed its ``row_bytes`` already. If it is
+    within ``BROADCAST_SETTING`` it is broadcast and the facts are not shuffled at all. Otherwise
+    each hot key of the facts is salted over as many tasks as its share calls for, and only the
+    rows of those keys are replicated.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], total_bytes: int | None = None):
         self.rows = rows
         self.keys = list(keys)
-
-    @property
-    def largest_group(self) -> int:
-        """The most rows under one key."""
-        return self._size.largest_group or 0
+        if total_bytes is None:
+            total_bytes = rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
+        self._is_small = total_bytes <= _broadcast_limit(rows.sparkSession)
 
     def join(
         self,
@@ -46,7 +46,7 @@ class Lookup:
         ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. A stream cannot be sampled for hot
         keys, so it comes with ``typical``, a batch of rows like its own.
         """
-        if (self._size.total_bytes or 0) <= _broadcast_limit(self.rows.sparkSession):
+        if self._is_small:
             return _join(facts, F.broadcast(self.rows), self.keys, how, condition)
 
         hot_keys = _find_hot_keys(facts if typical is None else typical, self.keys)
@@ -56,17 +56,6 @@ class Lookup:
         copies = self._salt(self.rows, hot_keys, F.explode(F.expr("sequence(0, _salts - 1)")))
         return _join(salted, copies, [*self.keys, "_salt"], how, condition).drop("_salt")
 
-    @cached_property
-    def _size(self) -> Row:
-        texts = [name for name, data_type in self.rows.dtypes if data_type == "string"]
-        row_bytes = 8 * (len(self.rows.columns) + 1) + F.octet_length(F.concat_ws("", *texts))
-        groups = self.rows.groupBy(self.keys).agg(
-            F.count("*").alias("_rows"), F.sum(row_bytes).alias("_bytes")
-        )
-        return groups.agg(
-            F.max("_rows").alias("largest_group"), F.sum("_bytes").alias("total_bytes")
-        ).first()
-
     def _salt(self, rows: DataFrame, hot_keys: DataFrame, salt: Column) -> DataFrame:
         return (
             rows.withColumn("_key_hash", F.xxhash64(*self.keys))
@@ -76,6 +65,12 @@ class Lookup:
         )
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """The size of a flat row in memory: a word per column, one for the nulls, and its texts."""
+    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
+    return 8 * (len(rows.columns) + 1) + F.octet_length(F.concat_ws("", *texts))
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -113,7 +108,6 @@ def _find_hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
-    """The limit in bytes; negative if the session has broadcast joins switched off."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return -1
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    is_cautious = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    default = CAUTIOUS_BROADCAST_BYTES if is_cautious else DEFAULT_BROADCAST_BYTES
+    return int(spark.conf.get(BROADCAST_SETTING, str(default)))

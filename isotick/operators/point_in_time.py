@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotick.operators.lookup import Lookup
+from isotick.operators.lookup import Lookup, row_bytes
 from isotick.operators.spans import covers, join_covering
 from isotick.sources.workspace import materialize
 
@@ -22,7 +22,8 @@ class CrowdedKeys:
 
     def __init__(self, counts: DataFrame, keys: Sequence[str]):
         self._keys = list(keys)
-        crowded = counts.where(F.col("count") > CROWDED_SPANS).withColumnRenamed("count", "_crowd")
+        count = F.col("count")
+        crowded = counts.where(count > CROWDED_SPANS).select(*keys, count.alias("_crowd"))
         self._lookup = Lookup(materialize(crowded, "crowded-keys"), keys)
 
     def cut_to_days(self, spans: DataFrame, facts: DataFrame, day: str) -> DataFrame:
@@ -46,10 +47,13 @@ class SpanLookup:
 
     def __init__(self, spans: DataFrame, keys: Sequence[str]):
         usable = spans.dropna(subset=keys).where(F.col("start_date") < F.col("end_date"))
-        self._spans = Lookup(materialize(usable, "spans"), keys)
-        self._crowded: CrowdedKeys | None = None
-        if self._spans.largest_group > CROWDED_SPANS:
-            self._crowded = CrowdedKeys(self._spans.rows.groupBy(*keys).count(), keys)
+        stored = materialize(usable, "spans")
+        groups = stored.groupBy(*keys).agg(
+            F.count("*").alias("count"), F.sum(row_bytes(stored)).alias("bytes")
+        )
+        most_spans, total_bytes = groups.agg(F.max("count"), F.sum("bytes")).fillna(0).first()
+        self._spans = Lookup(stored, keys, total_bytes)
+        self._crowded = CrowdedKeys(groups, keys) if most_spans > CROWDED_SPANS else None
 
     def join(self, facts: DataFrame, day: str, how: str = "inner") -> DataFrame:
         """One row per fact and covering span; a ``left`` join keeps uncovered facts once."""

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotick.functions.dates import parse_loose_date
+from isotick.operators.lookup import Lookup
 from isotick.operators.once import with_columns_once
 from isotick.sources.archive import Archive
 
@@ -27,9 +28,14 @@ def with_parsed_date(feed: DataFrame) -> DataFrame:
     return with_columns_once(feed, {"price_date": parse_loose_date(F.col("price_date"))})
 
 
-def match_exchanges(feed: DataFrame, exchanges: DataFrame) -> DataFrame:
-    """The quotes: a row per feed row and exchange of its name, with the date read."""
-    return _join_by_name(with_parsed_date(feed), exchanges, "inner")
+def match_exchanges(
+    feed: DataFrame, exchanges: DataFrame, *, typical: DataFrame | None = None
+) -> DataFrame:
+    """The quotes: a row per feed row and exchange of its name, with the date read.
+
+    A feed that is a stream comes with ``typical``, a batch of rows like its own.
+    """
+    return _join_by_name(with_parsed_date(feed), exchanges, "inner", typical)
 
 
 def count_exchanges(feed: DataFrame, exchanges: DataFrame) -> DataFrame:
@@ -68,11 +74,20 @@ def kept_prices() -> Column:
     return sum(F.when(F.col(name) > PRICE_FLOOR, 1).otherwise(0) for name in PRICE_COLUMNS)
 
 
-def _join_by_name(feed: DataFrame, exchanges: DataFrame, how: str) -> DataFrame:
+def _join_by_name(
+    feed: DataFrame, exchanges: DataFrame, how: str, typical: DataFrame | None = None
+) -> DataFrame:
     """A name is ``country:code``; whatever follows a second colon is ignored."""
-    listed_as = F.concat("country", F.lit(":"), "exchange_code")
-    same_name = F.substring_index("exchange_name", ":", 2) == listed_as
-    return feed.join(exchanges, same_name, how).drop("exchange_code")
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("listed_as", F.substring_index("exchange_name", ":", 2))
+
+    listed = exchanges.withColumn("listed_as", F.concat("country", F.lit(":"), "exchange_code"))
+    return (
+        Lookup(listed.drop("exchange_code"), ["listed_as"])
+        .join(keyed(feed), how, typical=None if typical is None else keyed(typical))
+        .drop("listed_as")
+    )
 
 
 def archived_quotes(archive: Archive) -> DataFrame:

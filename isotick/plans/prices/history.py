@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from isotick.functions.numbers import is_finite
 from isotick.operators.daily import daily_maxima
+from isotick.operators.lookup import Lookup
 from isotick.operators.point_in_time import SpanLookup
 from isotick.operators.spans import merge_runs
 from isotick.plans.identifiers.mappings import ID, usable_mappings
@@ -44,11 +45,10 @@ def daily_closes(prices: DataFrame) -> DataFrame:
 
 def widen(prices: DataFrame, securities: DataFrame, exchanges: DataFrame) -> DataFrame:
     """One row per listing and day, with a column per price type and both names."""
+    quotes = prices.groupBy(LISTING_DAY).agg(*map(highest, PRICE_TYPES))
     return (
-        prices.groupBy(LISTING_DAY)
-        .agg(*map(highest, PRICE_TYPES))
+        _with_exchange(quotes, exchanges, "exchange_code")
         .join(securities.select("sec_id", "sec_name"), "sec_id", "left")
-        .join(exchanges.select("exchange_id", "exchange_code"), "exchange_id", "left")
         .select(*LISTING_DAY, "sec_name", "exchange_code", *PRICE_COLUMNS)
     )
 
@@ -121,14 +121,17 @@ def with_external_ids(closes: DataFrame, exchanges: DataFrame, mappings: DataFra
     covers a day at most once and the far larger result needs no removal of duplicates.
     """
     held = merge_runs(usable_mappings(mappings), ["sec_id", *ID])
-    located = closes.join(exchanges.select("exchange_id", "country"), "exchange_id", "left")
     return (
         SpanLookup(held.drop("source_rows"), ["sec_id", "country"])
-        .join(located, "price_date", "left")
+        .join(_with_exchange(closes, exchanges, "country"), "price_date", "left")
         .select(*LISTING_DAY, "id_type_id", "external_id", "close_price")
     )
 
 
+def _with_exchange(rows: DataFrame, exchanges: DataFrame, column: str) -> DataFrame:
+    return Lookup(exchanges.select("exchange_id", column), ["exchange_id"]).join(rows, "left")
+
+
 def sec_price_wide(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The price table as quote rows, with the names of security and exchange."""
     archive = Archive(spark, archive_dir)

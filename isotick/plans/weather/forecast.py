@@ -73,6 +73,7 @@ def forecast(observations: DataFrame, first_year: int = FIRST_HELD_OUT_YEAR) ->
     year, month = F.col("obs_year"), F.col("obs_month")
     training = forecast_examples(station_days(observations.where(year < first_year)))
     change = fit_linear(training, "change", RULE_OF_THUMB, FIRMNESS)
+    # The first days of January look back into the two months before.
     lead_in = (year == first_year - 1) & (month >= 11)
     return (
         forecast_examples(station_days(observations.where(lead_in | (year >= first_year))))

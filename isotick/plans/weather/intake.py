@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from isotick.plans.weather.observation_lines import MAX_DELAY_DAYS, delay_days, parse_readings
+from isotick.plans.weather.observation_lines import MAX_DELAY_DAYS, dated_readings, delay_days
 from isotick.plans.weather.stations import parse_stations, station_countries
 from isotick.sources.archive import Archive
 
@@ -22,8 +22,7 @@ def measure_delays(readings: DataFrame, countries: DataFrame) -> DataFrame:
         return F.min(F.when(F.col("so_far") * 100 >= F.col("total") * percent, delay))
 
     return (
-        readings.where(F.col("obs_date").isNotNull())
-        .groupBy("station_name", month_start, delay_days().alias("delay"))
+        readings.groupBy("station_name", month_start, delay_days().alias("delay"))
         .count()
         .join(countries, "station_name")
         .groupBy("country", "month_start", delay)
@@ -65,7 +64,7 @@ def propose_key_repairs(observations: DataFrame, stations: DataFrame) -> DataFra
 def delivery_delays(spark: SparkSession, archive_dir: str) -> DataFrame:
     """How late the text feed arrives per country and month, and how much misses the weekly cut."""
     archive = Archive(spark, archive_dir)
-    readings = parse_readings(archive["observation_lines"])
+    readings = dated_readings(archive["observation_lines"])
     return measure_delays(readings, station_countries(archive["station_lines"]))
 
 

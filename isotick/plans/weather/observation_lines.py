@@ -31,10 +31,8 @@ def check_lines(
     """
     line = F.col("line")
     is_header = line.contains(HEADER_MARK) if header_anywhere else line.startswith(HEADER_MARK)
-    numbers = {
+    required = {
         "obs_year": parse_digits(YEAR.text, YEAR.width),
-        "obs_month": parse_digits(MONTH.text, MONTH.width),
-        "obs_day": parse_digits(DAY.text, DAY.width),
         "temperature": parse_decimal(TEMPERATURE.text),
     }
     reason = (
@@ -42,17 +40,23 @@ def check_lines(
         .when(F.isnull("obs_year"), "bad_year")
         .when(F.isnull("temperature"), "bad_temperature")
     )
-    return with_columns_once(lines.where(~is_header), numbers).withColumns(
+    return with_columns_once(lines.where(~is_header), required).withColumns(
         {
             "station_name": STATION_KEY.text,
-            "obs_date": reading_date(),
+            "obs_month": parse_digits(MONTH.text, MONTH.width),
+            "obs_day": parse_digits(DAY.text, DAY.width),
             "reason": _fail_on(reason) if strict else reason,
         }
     )
 
 
-def reading_date() -> Column:
-    return calendar_date(F.col("obs_year"), F.col("obs_month"), F.col("obs_day"))
+def date_parts() -> list[Column]:
+    return [F.col(name) for name in ("obs_year", "obs_month", "obs_day")]
+
+
+def with_reading_date(checked: DataFrame) -> DataFrame:
+    """Add ``obs_date``, which is null unless the line's year, month and day are a real date."""
+    return with_columns_once(checked, {"obs_date": calendar_date(*date_parts())})
 
 
 def good_lines(checked: DataFrame) -> DataFrame:
@@ -64,10 +68,15 @@ def bad_lines(checked: DataFrame) -> DataFrame:
 
 
 def parse_readings(lines: DataFrame) -> DataFrame:
-    """The good lines with their fields. ``obs_date`` is null unless it is a real date."""
+    """The good lines with their fields."""
     return good_lines(check_lines(lines))
 
 
+def dated_readings(lines: DataFrame) -> DataFrame:
+    """The good lines that have a real date, with their fields and ``obs_date``."""
+    return with_reading_date(parse_readings(lines)).where(F.col("obs_date").isNotNull())
+
+
 def is_measured() -> Column:
     return F.col("temperature") != MISSING_TEMPERATURE
 

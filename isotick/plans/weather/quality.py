@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotick.operators.daily import daily_maxima
-from isotick.plans.weather.observation_lines import is_measured, parse_readings
+from isotick.plans.weather.observation_lines import dated_readings, is_measured
 from isotick.plans.weather.series import day_order, station_days, valid_readings
 from isotick.plans.weather.stations import parse_stations
 from isotick.sources.archive import Archive
@@ -46,7 +46,7 @@ def compare_feeds(lines: DataFrame, observations: DataFrame) -> DataFrame:
     The feeds are stacked and grouped once instead of being grouped apart and joined.
     """
     day = ["station_name", "obs_date"]
-    from_text = parse_readings(lines).where(F.col("obs_date").isNotNull() & is_measured())
+    from_text = dated_readings(lines).where(is_measured())
     stacked = from_text.select(*day, F.col("temperature").alias("text")).unionByName(
         valid_readings(observations).select(*day, F.col("temperature").alias("table")),
         allowMissingColumns=True,

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from isotick.functions.dates import calendar_date, is_real_date
 from isotick.functions.numbers import is_finite
 from isotick.operators.daily import daily_maxima
-from isotick.plans.weather.observation_lines import is_measured, reading_date
+from isotick.plans.weather.observation_lines import date_parts, is_measured
 
 MIN_DAYS_PER_MONTH = 20
 
@@ -13,11 +14,8 @@ MIN_DAYS_PER_MONTH = 20
 def valid_readings(observations: DataFrame) -> DataFrame:
     """The rows with a station, a real date (added as ``obs_date``) and a measured temperature."""
     has_temperature = is_finite(F.col("temperature")) & is_measured()
-    return (
-        observations.where(F.col("station_name").isNotNull() & has_temperature)
-        .withColumn("obs_date", reading_date())
-        .where(F.col("obs_date").isNotNull())
-    )
+    is_valid = F.col("station_name").isNotNull() & is_real_date(*date_parts()) & has_temperature
+    return observations.where(is_valid).withColumn("obs_date", calendar_date(*date_parts()))
 
 
 def station_days(observations: DataFrame) -> DataFrame:

@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# How the names start that a finished or an interrupted write leaves in its folder.
+_SIGNS_OF_OUTPUT = ("_SUCCESS", "_temporary", "part-")
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system of ``path``, and the path fully qualified."""
@@ -17,7 +20,7 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     file_system, location = _locate(spark, folder)
     names = (entry.getPath().getName() for entry in file_system.listStatus(location))
     return [name for name in names if name.startswith(prefix)]
@@ -29,12 +32,15 @@ def require_new(spark: SparkSession, output: str) -> None:
         raise FileExistsError(f"the output folder {output} already exists")
 
 
-def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
-    """Refuse to replace an output folder that is, or holds, one of the inputs."""
+def require_replaceable(spark: SparkSession, output: str, *inputs: str) -> None:
+    """Refuse to replace a folder that holds an input, or that shows no sign of earlier output."""
     folder = _locate(spark, output)[1].toString().rstrip("/") + "/"
     for path in inputs:
         if f"{_locate(spark, path)[1].toString()}/".startswith(folder):
             raise ValueError(f"writing to {output} would replace the input {path}")
+    names = list_names(spark, output) if exists(spark, output) else []
+    if names and not any(name.startswith(_SIGNS_OF_OUTPUT) for name in names):
+        raise FileExistsError(f"{output} exists and is not the output of an earlier run")
 
 
 def read_note(spark: SparkSession, path: str) -> str:

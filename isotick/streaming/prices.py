@@ -109,12 +109,14 @@ def stream_late_mappings(
     Files may land up to ``disorder_days`` out of the order in which they were received.
     """
     exchange_rows = read_table(spark.read, exchanges, schemas.EXCHANGES, file_format)
-    quotes, typical = (
-        match_exchanges(
-            read_table(reader, feed_inbox, schemas.PRICE_FEED, file_format), exchange_rows
-        ).dropna(subset=[*ID, "price_date"])
+    arriving, arrived = (
+        read_table(reader, feed_inbox, schemas.PRICE_FEED, file_format)
         for reader in (spark.readStream, spark.read)
     )
+    quotes, typical = (
+        match_exchanges(feed, exchange_rows, typical=arrived).dropna(subset=[*ID, "price_date"])
+        for feed in (arriving, arrived)
+    )
     known = known_ids(read_table(spark.read, mappings, schemas.MAPPINGS, file_format))
     waiting = Lookup(materialize(known, "known-ids"), ID).join(quotes, "anti", typical=typical)
     updates = read_table(spark.readStream, update_inbox, schemas.MAPPING_UPDATES, file_format)

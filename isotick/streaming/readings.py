@@ -15,6 +15,7 @@ from isotick.plans.weather.observation_lines import (
     check_lines,
     good_lines,
     parse_readings,
+    with_reading_date,
 )
 from isotick.sources import schemas
 from isotick.sources.archive import Archive
@@ -43,7 +44,7 @@ def stream_ingest(spark: SparkSession, inbox: str, output: str) -> StreamJob:
 
     def add_batch(lines: DataFrame, batch_id: int) -> None:
         reason = F.coalesce("reason", F.when(F.col("obs_date").isNull(), "bad_date"))
-        checked = check_lines(lines).withColumn("reason", reason)
+        checked = with_reading_date(check_lines(lines)).withColumn("reason", reason)
         unused = bad_lines(checked).select(*lines.columns, "reason")
         write_batch(unused, batch_id, f"{output}/quarantine")
         with cached(good_lines(checked).select(READING).distinct()) as readings:

@@ -12,6 +12,7 @@ from isotick.plans.weather.maxima import COUNTRY_YEAR
 from isotick.plans.weather.observation_lines import (
     MAX_DELAY_DAYS,
     check_lines,
+    dated_readings,
     delay_days,
     good_lines,
     is_measured,
@@ -86,7 +87,7 @@ def stream_weekly_maxima(
     delay = delay_days()
     timely = delay.between(0, MAX_DELAY_DAYS)
     readings, typical = (
-        parse_readings(read_table(reader, inbox, schemas.OBSERVATION_LINES))
+        dated_readings(read_table(reader, inbox, schemas.OBSERVATION_LINES))
         for reader in (spark.readStream, spark.read)
     )
     weeks = (

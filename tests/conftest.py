@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from isotick.operators.lookup import BROADCAST_SETTING
 from isotick.session import session_builder
 from tests.building import write_archive
 from tests.odd_rows import odd_tables
@@ -78,3 +79,4 @@ def configure(spark):
 def without_broadcasts(configure):
     """Makes every join take the way it would take if all tables were large."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure(BROADCAST_SETTING, "-1")

@@ -166,4 +166,6 @@ def _history(random: Random) -> list[tuple]:
                         factor = random.choice([*[1] * 25, 1.01, 0.99, 10, 0.1])
                         value = random.choice([*[price * factor] * 70, *ODD_PRICES[1:]])
                         rows.append((sec_id, exchange_id, day, kind, value))
+    for *key, price in random.choices(rows[::20], k=400):
+        rows.append((*key, random.choice([price * 0.98, *ODD_PRICES[1:]])))
     return rows

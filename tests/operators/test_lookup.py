@@ -40,6 +40,12 @@ def test_a_table_is_measured_before_it_is_broadcast(spark, facts, configure):
     assert "_salt" in plan_of(Lookup(few_but_long, ["key"]).join(facts))
 
 
+def test_a_session_without_automatic_broadcasts_gets_only_tiny_ones(spark, facts, names, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert "_salt" not in plan_of(Lookup(names, ["key"]).join(facts))
+    assert "_salt" in plan_of(Lookup(spark.range(10_000).toDF("key"), ["key"]).join(facts))
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_hot_keys_are_spread_over_tasks(facts, names, configure):
     configure("spark.sql.shuffle.partitions", "16")

@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from isotick.operators.lookup import BROADCAST_SETTING
 from isotick.operators.point_in_time import CROWDED_SPANS, SpanLookup
 from isotick.operators.spans import count_layers, join_covering, merge_runs, overlapping_pairs
 from tests.building import frame
@@ -54,9 +55,10 @@ def test_points_meet_exactly_the_spans_that_cover_them(spark, points, spans):
     assert_same_rows(joined.select("key", "day", "tag"), covering(points, spans))
 
 
-@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+@pytest.mark.parametrize("broadcast_limit", ["10000000", "-1"])
 def test_a_point_in_time_join_with_a_crowded_key(spark, configure, points, spans, broadcast_limit):
     configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    configure(BROADCAST_SETTING, broadcast_limit)
     lookup = SpanLookup(frame(spark, spans, SPANS), ["key"])
     matches = covering(points, spans)
     matched = {match[:2] for match in matches}
