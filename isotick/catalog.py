@@ -1,7 +1,7 @@
 """All queries by name. Each takes a session and an archive folder and returns a DataFrame."""
 
 from isotick.jobs import max_temperature, price_load, price_tables, weather_tables, weather_upserts
-from isotick.plans.identifiers import checks, lineage, mappings, unmapped
+from isotick.plans.identifiers import checks, lineage, mappings, names, unmapped
 from isotick.plans.prices import (
     audit,
     corrections,
@@ -50,6 +50,7 @@ QUERIES = {
         quality.observation_feed_compare,
         quality.temperature_spikes,
         quality.temperature_gap_fill,
+        intake.station_validate,
         intake.delivery_delays,
         intake.station_key_repairs,
         geography.station_neighbours,
@@ -86,8 +87,11 @@ QUERIES = {
         load.price_restatement,
         unmapped.unmapped_ids,
         unmapped.unmapped_name_matches,
+        names.resolved_name_mismatches,
+        coverage.feed_completeness,
         price_tables.distinct_ids_approx,
         profile.heavy_ids_approx,
+        corrections.price_corrections,
         corrections.price_correction_risk,
         price_load.price_feed_formats,
         # The mapping table

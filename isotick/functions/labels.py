@@ -1,4 +1,4 @@
-"""Expressions for use in ``agg``."""
+"""Expressions that put names to rows."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,3 +7,8 @@ from pyspark.sql import functions as F
 def rollup_grain(*names: str) -> Column:
     """The name of a rollup row's level; ``names`` run from the finest level to the grand total."""
     return F.get(F.lit(list(names)), F.bit_count(F.grouping_id()))
+
+
+def names_where(conditions: dict[str, Column]) -> Column:
+    """An array of the names whose condition is true."""
+    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotick.functions.dates import parse_iso_date
+from isotick.functions.labels import names_where
 from isotick.operators.spans import merge_runs, overlapping_pairs
 from isotick.plans.identifiers.mappings import ID, usable_mappings
 from isotick.sources.archive import Archive
@@ -20,13 +21,11 @@ def find_problems(mappings: DataFrame, securities: DataFrame) -> DataFrame:
         "unknown_security": F.col("sec_id").isNotNull() & F.col("is_listed").isNull(),
         "repeated": F.col("copies") > 1,
     }
-    problems = F.array(*(F.when(failed, problem) for problem, failed in checks.items()))
     return (
         mappings.groupBy(mappings.columns)
         .agg(F.count("*").alias("copies"))
         .join(securities.select("sec_id", F.lit(True).alias("is_listed")), "sec_id", "left")
-        .select(*mappings.columns, F.explode(problems).alias("problem"), "copies")
-        .where(F.col("problem").isNotNull())
+        .select(*mappings.columns, F.explode(names_where(checks)).alias("problem"), "copies")
     )
 
 

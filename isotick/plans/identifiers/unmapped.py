@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from isotick.operators.edit_distance import join_within_two_edits
 from isotick.operators.lookup import join_summary
 from isotick.plans.identifiers.mappings import ID, known_ids
+from isotick.plans.identifiers.names import plain_name
 from isotick.plans.prices.feed import count_exchanges, with_parsed_date
 from isotick.sources.archive import Archive
 from isotick.sources.workspace import materialize
@@ -28,11 +29,8 @@ def count_unmapped(feed: DataFrame, exchanges: DataFrame, mappings: DataFrame) -
 def match_names(
     feed: DataFrame, exchanges: DataFrame, mappings: DataFrame, securities: DataFrame
 ) -> DataFrame:
-    """For each unmapped id, its country's securities whose name is within two ``edits``.
-
-    Case and spaces are ignored, since vendors treat them freely.
-    """
-    text = F.replace(F.lower("sec_name"), F.lit(" ")).alias("text")
+    """For each unmapped id, its country's securities whose plain name is within two ``edits``."""
+    text = plain_name().alias("text")
     spellings = _with_full_id(feed, exchanges).select(*ID, "sec_name").distinct()
     unmapped = join_summary(spellings, known_ids(mappings), ID, "anti").select(*ID, text)
     matches = join_within_two_edits(

@@ -1,4 +1,4 @@
-"""The risk that a newly delivered close is wrong, learnt from the corrections of the past.
+"""The vendor's corrections of closes, and the risk, learnt from them, that a new close is wrong.
 
 A quote is all rows for one id, exchange name and day. A close that is later corrected tends to
 sit far from the other prices of its row and from the id's last closes. Some ids are erratic, and
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from isotick.functions.dates import timestamp_literal
 from isotick.functions.numbers import is_finite
 from isotick.operators.lookup import Lookup
-from isotick.plans.prices.feed import with_parsed_date
+from isotick.plans.prices.feed import SERIES, with_parsed_date
 from isotick.sources.archive import Archive
 from isotick.sources.workspace import materialize
 
@@ -23,31 +23,50 @@ SCORED_FROM = "2024-03-01"
 CORRECTION_RATIO = 1.05
 MIN_EXAMPLES_PER_CLASS = 5
 
-SERIES = ["external_id", "id_type_id", "exchange_name"]
 SOURCE = ["exchange_name", "id_type_id"]
 SIGNS = ["off_row", "off_series", "erratic", "late"]
 
 
-def quote_histories(feed: DataFrame, cutoff: Column) -> DataFrame:
+def quote_histories(feed: DataFrame, *more: Column) -> DataFrame:
+    """Each quote's ``first`` and ``last`` row with a real close, and ``more`` aggregates.
+
+    Among rows of one instant, the highest close counts.
+    """
+    close = F.col("close_price")
+    others = ["open_price", "bid_price", "offer_price"]
+    first = F.min(F.struct("received_at", (-close).alias("negated"), *others))
+    return (
+        with_parsed_date(feed.where((close > 0) & is_finite(close)))
+        .dropna(subset=[*SERIES, "price_date"])
+        .groupBy(*SERIES, "price_date")
+        .agg(first.alias("first"), F.max(F.struct("received_at", close)).alias("last"), *more)
+        .withColumn("first_close", -F.col("first.negated"))
+    )
+
+
+def find_corrections(feed: DataFrame) -> DataFrame:
+    """The quotes whose last close differs from their first, however slightly."""
+    quotes = quote_histories(feed).select(
+        *SERIES,
+        "price_date",
+        "first_close",
+        F.col("last.close_price").alias("last_close"),
+        F.col("first.received_at").alias("first_received"),
+        F.col("last.received_at").alias("last_received"),
+    )
+    return quotes.where("first_close != last_close")
+
+
+def label_quotes(feed: DataFrame, cutoff: Column) -> DataFrame:
     """Each quote's first row, and whether it was ``corrected`` in the end and by ``cutoff``."""
-    close, arrival = F.col("close_price"), F.col("received_at")
-    rows = with_parsed_date(feed.where((close > 0) & is_finite(close)))
-    first = F.struct(arrival, (-close).alias("negated"), "open_price", "bid_price", "offer_price")
-    last = F.struct(arrival, close)
+    known = F.when(F.col("received_at") < cutoff, F.struct("received_at", "close_price"))
 
     def differs(later: str) -> Column:
         ratio = F.greatest("first_close", later) / F.least("first_close", later)
         return ratio > CORRECTION_RATIO
 
     return (
-        rows.dropna(subset=[*SERIES, "price_date"])
-        .groupBy(*SERIES, "price_date")
-        .agg(
-            F.min(first).alias("first"),
-            F.max(last).alias("last"),
-            F.max(F.when(arrival < cutoff, last)).alias("last_known"),
-        )
-        .withColumn("first_close", -F.col("first.negated"))
+        quote_histories(feed, F.max(known).alias("last_known"))
         .withColumn("corrected", differs("last.close_price"))
         .withColumn("corrected_by_cutoff", differs("last_known.close_price"))
         .drop("last", "last_known")
@@ -101,7 +120,7 @@ def score_corrections(feed: DataFrame, scored_from: str = SCORED_FROM) -> DataFr
     """Train on what was known before ``scored_from`` and score the quotes that came after."""
     cutoff = timestamp_literal(scored_from)
     is_new = F.col("first.received_at") >= cutoff
-    quotes = materialize(with_warning_signs(quote_histories(feed, cutoff)), "quote-signs")
+    quotes = materialize(with_warning_signs(label_quotes(feed, cutoff)), "quote-signs")
     quotes = with_source_size(quotes, quotes.where(~is_new))
     risk = fit_risk(quotes.where(~is_new))
     return quotes.where(is_new).select(
@@ -109,6 +128,11 @@ def score_corrections(feed: DataFrame, scored_from: str = SCORED_FROM) -> DataFr
     )
 
 
+def price_corrections(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The closes that the vendor changed after first sending them: from what, to what and when."""
+    return find_corrections(Archive(spark, archive_dir)["price_feed"])
+
+
 def price_correction_risk(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The quotes from March 2024 on, each with the risk that its first close gets corrected."""
     return score_corrections(Archive(spark, archive_dir)["price_feed"])

@@ -1,13 +1,45 @@
-"""What the price table lacks: days without prices, and securities without ids or prices."""
+"""What is missing: ids from a delivery, days from an exchange, prices from a security."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from isotick.plans.prices.feed import SERIES, with_parsed_date
 from isotick.sources.archive import Archive
 
 SATURDAY = 5
 
 
+def measure_completeness(feed: DataFrame) -> DataFrame:
+    """How many ids each exchange name quotes per day, and how many came and went since its last.
+
+    Each id notes when it was last quoted, so the ids of two days are compared by counts alone.
+    """
+    day = ["exchange_name", "price_date"]
+    last_quoted = F.lag("price_date").over(Window.partitionBy(*SERIES).orderBy("price_date"))
+    in_order = Window.partitionBy("exchange_name").orderBy("price_date")
+    since_last_day = F.col("freshest.last_quoted") == F.lag("price_date").over(in_order)
+    stayed = F.when(since_last_day, F.col("freshest.count")).otherwise(0)
+    return (
+        with_parsed_date(feed.select(*SERIES, "price_date"))
+        .dropna()
+        .distinct()
+        .withColumn("last_quoted", last_quoted)
+        .groupBy(*day, "last_quoted")
+        .count()
+        .groupBy(day)
+        .agg(
+            F.sum("count").alias("quoted_ids"),
+            F.max(F.struct("last_quoted", "count")).alias("freshest"),
+        )
+        .select(
+            *day,
+            "quoted_ids",
+            (F.col("quoted_ids") - stayed).alias("added_ids"),
+            (F.lag("quoted_ids", default=0).over(in_order) - stayed).alias("dropped_ids"),
+        )
+    )
+
+
 def find_closures(prices: DataFrame) -> DataFrame:
     """The weekdays between an exchange's first and last price on which it has none."""
     day = F.col("price_date")
@@ -55,6 +87,11 @@ def reconcile_securities(
     )
 
 
+def feed_completeness(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The ids quoted, added and dropped per exchange name and day, which shows a cut delivery."""
+    return measure_completeness(Archive(spark, archive_dir)["price_feed"])
+
+
 def exchange_closures(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The weekdays on which an exchange has no price: its holidays, or a lost delivery."""
     return find_closures(Archive(spark, archive_dir)["price_history"])

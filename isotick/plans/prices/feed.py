@@ -13,6 +13,9 @@ from isotick.sources.archive import Archive
 PRICE_TYPES = ("open", "close", "bid", "offer")
 PRICE_FLOOR = -0.1
 
+# The columns that name one series of daily quotes, as the vendor writes them.
+SERIES = ["external_id", "id_type_id", "exchange_name"]
+
 PRICE_COLUMNS = [f"{price_type}_price" for price_type in PRICE_TYPES]
 QUOTE_COLUMNS = [
     "external_id",
@@ -102,4 +105,4 @@ def price_exchange_enrich(spark: SparkSession, archive_dir: str) -> DataFrame:
 def price_unpivot(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The feed with one price per row and absent prices left out; nothing is looked up."""
     feed = with_parsed_date(Archive(spark, archive_dir)["price_feed"])
-    return unpivot_prices(feed, ["external_id", "id_type_id", "exchange_name", "price_date"])
+    return unpivot_prices(feed, [*SERIES, "price_date"])

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotick.functions.aggregates import rollup_grain
+from isotick.functions.labels import rollup_grain
+from isotick.plans.prices.feed import SERIES
 from isotick.sources.archive import Archive
 
 # 2^14 registers take 8 KB and give a standard error of 0.8 percent.
@@ -17,7 +18,7 @@ def summarise_ids(feed: DataFrame) -> DataFrame:
     month = F.trunc(F.col("received_at").cast("date"), "month").alias("month_start")
     sketch = F.hll_sketch_agg(F.xxhash64("external_id", "id_type_id"), SKETCH_PRECISION)
     return (
-        feed.dropna(subset=["external_id", "id_type_id", "exchange_name"])
+        feed.dropna(subset=SERIES)
         .groupBy("exchange_name", month)
         .agg(F.count("*").alias("feed_rows"), sketch.alias("id_sketch"))
     )

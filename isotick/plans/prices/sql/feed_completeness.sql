@@ -1,0 +1,18 @@
+-- The ids of each exchange name and day, against those of its day before.
+-- uses: feed_rows
+WITH days AS (
+    SELECT exchange_name, quote_date, list(DISTINCT id_type_id || ':' || external_id) AS ids
+    FROM feed_rows
+    WHERE COLUMNS(['exchange_name', 'quote_date', 'external_id', 'id_type_id']) IS NOT NULL
+    GROUP BY ALL
+)
+SELECT
+    exchange_name,
+    quote_date AS price_date,
+    len(ids) AS quoted_ids,
+    len(ids) - len(list_intersect(ids, earlier)) AS added_ids,
+    len(earlier) - len(list_intersect(ids, earlier)) AS dropped_ids
+FROM (
+    SELECT *, lag(ids, 1, []) OVER (PARTITION BY exchange_name ORDER BY quote_date) AS earlier
+    FROM days
+)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from isotick.functions.aggregates import rollup_grain
+from isotick.functions.labels import rollup_grain
 from isotick.operators.lookup import Lookup
 from isotick.plans.weather.series import day_order, station_days, station_months, valid_readings
 from isotick.plans.weather.stations import station_countries

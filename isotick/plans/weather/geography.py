@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from isotick.functions.sphere import position_at
 from isotick.operators.spatial import nearest_neighbours, proximity_groups
-from isotick.plans.weather.stations import parse_stations
+from isotick.plans.weather.stations import is_located, parse_stations
 from isotick.sources.archive import Archive
 
 
 def locate(stations: DataFrame) -> DataFrame:
     """One point per station with coordinates on the globe; of several, the southmost, westmost."""
     return (
-        stations.where((F.abs("latitude") <= 90) & (F.abs("longitude") <= 180))
+        stations.where(is_located())
         .groupBy(F.col("station_name").alias("name"))
         .agg(F.min(F.struct("latitude", "longitude")).alias("at"))
         .select("name", position_at(F.col("at.latitude"), F.col("at.longitude")).alias("position"))

@@ -1,10 +1,11 @@
-"""Why readings go missing on their way in: they are late, or their station's key is miswritten."""
+"""Why readings go astray on their way in: late lines, miswritten keys, a flawed station list."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from isotick.functions.labels import names_where
 from isotick.plans.weather.observation_lines import MAX_DELAY_DAYS, dated_readings, delay_days
-from isotick.plans.weather.stations import parse_stations, station_countries
+from isotick.plans.weather.stations import is_located, parse_stations, station_countries
 from isotick.sources.archive import Archive
 
 
@@ -61,6 +62,29 @@ def propose_key_repairs(observations: DataFrame, stations: DataFrame) -> DataFra
     )
 
 
+def find_station_problems(stations: DataFrame) -> DataFrame:
+    """A row per listed key and ``problem`` of its lines, with the number of its ``list_lines``."""
+    spot = F.when(is_located(), F.struct("latitude", "longitude"))
+    checks = {
+        "blank_country": F.bool_or(F.trim("country") == ""),
+        "several_countries": F.min("country") < F.max("country"),
+        "no_position": F.count(spot) == 0,
+        "several_positions": F.min(spot) < F.max(spot),
+        "ends_before_start": F.bool_or(F.col("first_day") > F.col("last_day")),
+        "repeated": F.count("*") > 1,
+    }
+    return (
+        stations.groupBy("station_name")
+        .agg(names_where(checks).alias("problems"), F.count("*").alias("list_lines"))
+        .select("station_name", F.explode("problems").alias("problem"), "list_lines")
+    )
+
+
+def station_validate(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The stations whose entries would double their readings or place them nowhere, and why."""
+    return find_station_problems(parse_stations(Archive(spark, archive_dir)["station_lines"]))
+
+
 def delivery_delays(spark: SparkSession, archive_dir: str) -> DataFrame:
     """How late the text feed arrives per country and month, and how much misses the weekly cut."""
     archive = Archive(spark, archive_dir)

@@ -1,6 +1,6 @@
 """The fixed-width station list."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotick.functions.dates import parse_compact_date
@@ -36,6 +36,11 @@ def parse_stations(lines: DataFrame) -> DataFrame:
     )
 
 
+def is_located() -> Column:
+    """Whether a parsed station has both coordinates, and they lie on the globe."""
+    return (F.abs("latitude") <= 90) & (F.abs("longitude") <= 180)
+
+
 def station_countries(lines: DataFrame) -> DataFrame:
     """Each station once per country that it is listed under."""
     return parse_stations(lines).select("station_name", "country").distinct()

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +29,9 @@ from isotick.streaming.runtime import (
 
 MAX_WAIT = timedelta(hours=168)
 
-# The waiting quotes of one id are spread over this many state keys. It must not change for an
-# output that has a checkpoint.
-WAITING_SALTS = 32
+# The quotes of one id that arrive on one day are spread over this many state keys. It must not
+# change for an output that has a checkpoint.
+WAITING_SALTS = 8
 
 
 def stream_price_load(
@@ -108,19 +109,27 @@ def stream_late_mappings(
     A quote waits in the state of a stream-stream join until both streams are a week past it.
     Files may land up to ``disorder_days`` out of the order in which they were received.
     """
-    exchange_rows = read_table(spark.read, exchanges, schemas.EXCHANGES, file_format)
-    arriving, arrived = (
-        read_table(reader, feed_inbox, schemas.PRICE_FEED, file_format)
-        for reader in (spark.readStream, spark.read)
+    read = partial(read_table, file_format=file_format)
+    exchange_rows = read(spark.read, exchanges, schemas.EXCHANGES)
+    ids = known_ids(read(spark.read, mappings, schemas.MAPPINGS))
+    known = Lookup(materialize(ids, "known-ids"), ID)
+
+    # What the inboxes hold so far shows the hot keys, should a static table be too large to
+    # broadcast.
+    readers = spark.readStream, spark.read
+    feed, feed_so_far = (read(reader, feed_inbox, schemas.PRICE_FEED) for reader in readers)
+    quotes, quotes_so_far = (
+        match_exchanges(rows, exchange_rows, typical=feed_so_far).dropna(subset=[*ID, "price_date"])
+        for rows in (feed, feed_so_far)
+    )
+    updates, updates_so_far = (
+        usable_mappings(read(reader, update_inbox, schemas.MAPPING_UPDATES)) for reader in readers
     )
-    quotes, typical = (
-        match_exchanges(feed, exchange_rows, typical=arrived).dropna(subset=[*ID, "price_date"])
-        for feed in (arriving, arrived)
+    rescued = _await_mappings(
+        known.join(quotes, "anti", typical=quotes_so_far),
+        known.join(updates, "anti", typical=updates_so_far),
+        disorder_days,
     )
-    known = known_ids(read_table(spark.read, mappings, schemas.MAPPINGS, file_format))
-    waiting = Lookup(materialize(known, "known-ids"), ID).join(quotes, "anti", typical=typical)
-    updates = read_table(spark.readStream, update_inbox, schemas.MAPPING_UPDATES, file_format)
-    rescued = _await_mappings(waiting, usable_mappings(updates), disorder_days)
 
     folder = f"{output}/rescued"
     writers = {"rescued": rescued.writeStream.format("parquet").option("path", folder)}
@@ -128,10 +137,15 @@ def stream_late_mappings(
 
 
 def _await_mappings(waiting: DataFrame, updates: DataFrame, disorder_days: int) -> DataFrame:
-    """The stream-stream join. Quotes are salted and the far fewer updates copied to every salt."""
+    """The stream-stream join, on the id, the day of the quote's arrival and a salt.
+
+    The far fewer updates are copied to every salt and every day that they reach back to. So a busy
+    id is spread over many tasks, and a quote meets only the updates of the week after it.
+    """
     # Spark drops the rows that lie on the watermark itself, which is a whole day of this clock.
     disorder = f"{disorder_days + 1} days"
     salt = F.pmod(F.hash("received_at", F.spark_partition_id()), WAITING_SALTS)
+    arrival_day = F.unix_date(F.col("received_at").cast("date"))
     quotes = waiting.select(
         *ID,
         "exchange_id",
@@ -139,6 +153,7 @@ def _await_mappings(waiting: DataFrame, updates: DataFrame, disorder_days: int)
         "close_price",
         "received_at",
         event_time(F.col("received_at")).alias("quote_clock"),
+        arrival_day.alias("day"),
         salt.alias("salt"),
     ).withWatermark("quote_clock", disorder)
     mappings = updates.select(
@@ -148,6 +163,7 @@ def _await_mappings(waiting: DataFrame, updates: DataFrame, disorder_days: int)
         "end_date",
         F.col("received_at").alias("mapped_at"),
         event_time(F.col("received_at")).alias("mapping_clock"),
+        F.explode(F.sequence(arrival_day - MAX_WAIT.days, arrival_day)).alias("day"),
         F.explode(F.sequence(F.lit(0), F.lit(WAITING_SALTS - 1))).alias("salt"),
     ).withWatermark("mapping_clock", disorder)
 
@@ -155,7 +171,7 @@ def _await_mappings(waiting: DataFrame, updates: DataFrame, disorder_days: int)
     # since adding to them follows the session's daylight saving time.
     quote_clock = F.col("quote_clock")
     condition = [
-        *(quotes[name] == mappings[name] for name in (*ID, "salt")),
+        *(quotes[name] == mappings[name] for name in (*ID, "day", "salt")),
         covers("price_date"),
         (F.col("mapped_at") - F.col("received_at")).between(timedelta(0), MAX_WAIT),
         F.col("mapping_clock").between(quote_clock, quote_clock + (MAX_WAIT + timedelta(days=1))),

@@ -1,12 +1,13 @@
 """How ids resolve: case by case, and on random tables against the rules as SQL states them."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 from random import Random
 
 import pytest
 
 from isotick.jobs.price_load import price_load, price_load_latest_expired, price_rejects
+from isotick.plans.identifiers.names import resolved_name_mismatches
 from isotick.plans.identifiers.unmapped import unmapped_name_matches
 from isotick.plans.prices.load import price_restatement
 from tests.brute_force import edit_distance
@@ -114,6 +115,10 @@ def test_a_restatement_is_the_difference_of_two_loads(spark, tmp_path, request,
     assert_same_rows(price_restatement(spark, archive), expected)
 
 
+def plain(name: str | None) -> str:
+    return (name or "").lower().replace(" ", "")
+
+
 @pytest.mark.parametrize("tables", ["odd_archive", "small_archive"])
 def test_name_matches_are_those_found_by_trying_all_pairs(spark, request, tables):
     archive = request.getfixturevalue(tables)
@@ -121,10 +126,33 @@ def test_name_matches_are_those_found_by_trying_all_pairs(spark, request, tables
     securities, fewest = read_rows(archive, "securities"), {}
     for *unmapped, spelling in selected_rows(query, archive, "unmapped_quotes"):
         for sec_id, name, country in securities:
-            texts = [(text or "").lower().replace(" ", "") for text in (spelling, name)]
+            texts = plain(spelling), plain(name)
             if country == unmapped[-1] and all(texts) and (edits := edit_distance(*texts)) <= 2:
                 match = (*unmapped, sec_id)
                 fewest[match] = min(edits, fewest.get(match, edits))
     assert fewest
     expected = [(*match, edits) for match, edits in fewest.items()]
     assert_same_rows(unmapped_name_matches(spark, archive), expected)
+
+
+@pytest.mark.parametrize("tables", ["odd_archive", "small_archive"])
+def test_mismatches_are_the_links_that_no_spelling_bears_out(spark, request, tables):
+    def agree(one: str, other: str) -> bool:
+        return one == other or edit_distance(one, other) <= abs(len(one) - len(other)) + 2
+
+    query = """
+        SELECT external_id, id_type_id, quote.country, sec_id, pass_no, listed.sec_name,
+            quote.sec_name
+        FROM resolved_quotes AS quote JOIN securities AS listed USING (sec_id)
+    """
+    archive, spellings = request.getfixturevalue(tables), defaultdict(list)
+    for *link, name, spelling in selected_rows(query, archive, "resolved_quotes"):
+        if plain(name) and plain(spelling):
+            spellings[(*link, name)].append(spelling)
+    expected = [
+        (*link, name, min(quoted), len(quoted))
+        for (*link, name), quoted in spellings.items()
+        if not any(agree(plain(name), plain(spelling)) for spelling in set(quoted))
+    ]
+    assert expected
+    assert_same_rows(resolved_name_mismatches(spark, archive), expected)
