@@ -12,6 +12,8 @@ BANDS = 24
 ITEMS_PER_BAND = 5
 CROWDED_BUCKET = 32
 
+ROUNDING_SLACK = 1e-9
+
 
 def similar_sets(
     sets: DataFrame, threshold: float, crowded_bucket: int = CROWDED_BUCKET
@@ -71,15 +73,16 @@ def _candidates(unique: DataFrame, threshold: float, crowded_bucket: int) -> Dat
     sizes = materialize(filed.groupBy("bucket").count().where("count > 1"), "bucket-sizes")
     shared = filed.join(sizes, "bucket")
     is_crowded = F.col("count") > crowded_bucket
-    meetings = shared.where(~is_crowded).select("set_id", "bucket")
+    meetings = shared.where(~is_crowded).select("set_id", "bucket", F.lit(True).alias("hosts"))
     if not sizes.where(is_crowded).isEmpty():
         crowd = unique.join(shared.where(is_crowded), "set_id", "semi")
         meetings = meetings.union(materialize(_rarest_items(crowd, threshold), "rare-items"))
     return (
-        meetings.toDF("set_a", "bucket")
-        .join(meetings.toDF("set_b", "bucket"), "bucket")
-        .where("set_a < set_b")
-        .select("set_a", "set_b")
+        meetings.select(F.col("set_id").alias("guest"), "bucket")
+        .join(meetings.where("hosts"), "bucket")
+        .where("guest != set_id")
+        .select(F.least("guest", "set_id"), F.greatest("guest", "set_id"))
+        .toDF("set_a", "set_b")
         .distinct()
     )
 
@@ -87,14 +90,19 @@ def _candidates(unique: DataFrame, threshold: float, crowded_bucket: int) -> Dat
 def _rarest_items(unique: DataFrame, threshold: float) -> DataFrame:
     """Enough of each set's rarest items that any two similar sets must have one in common.
 
-    This is the prefix filter of Chaudhuri, Ganti and Kaushik (2006); it misses no pair.
+    The smaller of the two has less room for items of its own, so it need only be a host on fewer.
+    Sets that merely share a large common part therefore never meet. This is the filter of Xiao et
+    al., "Efficient Similarity Joins for Near Duplicate Detection" (2008); it misses no pair.
     """
-    needed = F.ceil(F.size("items") * (1 - threshold)) + 1
-    items = unique.select("set_id", needed.alias("needed"), F.explode("items").alias("item"))
+
+    def is_within(own_share: float) -> Column:
+        return F.col("place") - 1 <= F.col("size") * (own_share + ROUNDING_SLACK)
+
+    items = unique.select("set_id", F.size("items").alias("size"), F.explode("items").alias("item"))
     rarity = Window.partitionBy("set_id").orderBy("count", "item")
     return (
         join_summary(items, items.groupBy("item").count(), ["item"])
         .withColumn("place", F.row_number().over(rarity))
-        .where("place <= needed AND count > 1")
-        .select("set_id", "item")
+        .where(is_within(1 - threshold) & (F.col("count") > 1))
+        .select("set_id", "item", is_within((1 - threshold) / (1 + threshold)).alias("hosts"))
     )

@@ -1,4 +1,7 @@
-"""Building a Spark session, and asking one how wide it runs."""
+"""Building a Spark session, and working with its settings."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +23,20 @@ def session_builder(app_name: str = "isotick") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=TUNING)
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the session within a block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

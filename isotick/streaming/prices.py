@@ -51,7 +51,7 @@ def stream_price_load(
 
     feed = read_table(in_batches(spark), inbox, schemas.QUOTES, file_format)
     writers = {"prices": feed.writeStream.foreachBatch(add_batch)}
-    return StreamJob(output, writers, lambda: read_batches(spark, folder, schemas.PRICES))
+    return StreamJob(spark, output, writers, lambda: read_batches(spark, folder, schemas.PRICES))
 
 
 def latest_price_table(spark: SparkSession, output: str) -> MergeTable:
@@ -90,7 +90,8 @@ def stream_latest_prices(
         table.merge(unpivot_newest(resolve(feed), listing, order), key, newest)
 
     feed = read_table(in_batches(spark), inbox, schemas.PRICE_FEED, file_format)
-    return StreamJob(output, {"latest": feed.writeStream.foreachBatch(add_batch)}, table.read)
+    writers = {"latest": feed.writeStream.foreachBatch(add_batch)}
+    return StreamJob(spark, output, writers, table.read)
 
 
 def stream_late_mappings(
@@ -133,7 +134,8 @@ def stream_late_mappings(
 
     folder = f"{output}/rescued"
     writers = {"rescued": rescued.writeStream.format("parquet").option("path", folder)}
-    return StreamJob(output, writers, lambda: spark.read.schema(rescued.schema).parquet(folder))
+    read_rescued = partial(spark.read.schema(rescued.schema).parquet, folder)
+    return StreamJob(spark, output, writers, read_rescued)
 
 
 def _await_mappings(waiting: DataFrame, updates: DataFrame, disorder_days: int) -> DataFrame:

@@ -53,7 +53,8 @@ def stream_ingest(spark: SparkSession, inbox: str, output: str) -> StreamJob:
             table.append(readings.join(resent, READING, "anti"))
 
     lines = read_table(in_batches(spark), inbox, schemas.OBSERVATION_LINES)
-    return StreamJob(output, {"readings": lines.writeStream.foreachBatch(add_batch)}, table.read)
+    writers = {"readings": lines.writeStream.foreachBatch(add_batch)}
+    return StreamJob(spark, output, writers, table.read)
 
 
 def spell_table(spark: SparkSession, output: str) -> MergeTable:
@@ -111,7 +112,8 @@ def stream_uptime(spark: SparkSession, inbox: str, output: str) -> StreamJob:
                 table.replace(within_reach, spells, batch_id)
 
     lines = read_table(in_batches(spark), inbox, schemas.OBSERVATION_LINES)
-    return StreamJob(output, {"spells": lines.writeStream.foreachBatch(add_batch)}, table.read)
+    writers = {"spells": lines.writeStream.foreachBatch(add_batch)}
+    return StreamJob(spark, output, writers, table.read)
 
 
 def observation_ingest_stream(spark: SparkSession, archive_dir: str) -> DataFrame:

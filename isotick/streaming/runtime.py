@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from isotick.functions.dates import FIRST_DAY, date_literal
+from isotick.session import setting
 from isotick.sources import schemas, storage
 from isotick.sources.deliveries import delivery_periods
 from isotick.sources.formats import empty_table
@@ -52,6 +53,7 @@ class StreamJob:
     ``result`` reads what they have stored so far. ``on_progress`` hears of each batch with input.
     """
 
+    spark: SparkSession
     output: str
     writers: dict[str, DataStreamWriter]
     result: Callable[[], DataFrame]
@@ -72,14 +74,19 @@ class StreamJob:
 
     @contextmanager
     def started(self, *, drain: bool = False) -> Iterator[list[StreamingQuery]]:
-        """The queries, running side by side. Leaving the block stops them all."""
+        """The queries, running side by side. Leaving the block stops them all.
+
+        No output here waits for a watermark, so old state is dropped with the next batch that has
+        input instead of in an empty batch of its own.
+        """
         trigger = {"availableNow": True} if drain else {"processingTime": "1 second"}
         with ExitStack() as cleanup:
             queries = []
-            for name, writer in self.writers.items():
-                checkpoint = f"{self.output}/checkpoints/{name}"
-                queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
-                cleanup.callback(queries[-1].stop)
+            with setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+                for name, writer in self.writers.items():
+                    checkpoint = f"{self.output}/checkpoints/{name}"
+                    queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+                    cleanup.callback(queries[-1].stop)
             yield queries
 
 

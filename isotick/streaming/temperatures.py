@@ -67,7 +67,7 @@ def stream_maxima(
 
     updates = maxima.writeStream.outputMode("update")
     writer = updates.foreachBatch(partial(write_batch, folder=folder))
-    return StreamJob(output, {"maxima": writer}, current_maxima, report)
+    return StreamJob(spark, output, {"maxima": writer}, current_maxima, report)
 
 
 def weekly_table(spark: SparkSession, output: str) -> MergeTable:
@@ -112,7 +112,7 @@ def stream_weekly_maxima(
         "weeks": updates.foreachBatch(lambda rows, _: table.merge(rows, key, newest)),
         "untimely": untimely.writeStream.format("parquet").option("path", f"{output}/untimely"),
     }
-    return StreamJob(output, writers, table.read)
+    return StreamJob(spark, output, writers, table.read)
 
 
 def alert_table(spark: SparkSession, output: str) -> MergeTable:
@@ -152,7 +152,8 @@ def stream_record_alerts(spark: SparkSession, inbox: str, stations: str, output:
         table.merge(find_records(countries.join(arrivals)), COUNTRY_YEAR, find_records)
 
     lines = read_table(in_batches(spark), inbox, schemas.OBSERVATION_LINES)
-    return StreamJob(output, {"alerts": lines.writeStream.foreachBatch(add_batch)}, table.read)
+    writers = {"alerts": lines.writeStream.foreachBatch(add_batch)}
+    return StreamJob(spark, output, writers, table.read)
 
 
 def _countries(spark: SparkSession, stations: str) -> Lookup:

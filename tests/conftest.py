@@ -1,10 +1,11 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from isotick.operators.lookup import BROADCAST_SETTING
-from isotick.session import session_builder
+from isotick.session import session_builder, setting
 from tests.building import write_archive
 from tests.odd_rows import odd_tables
 
@@ -61,18 +62,8 @@ def empty_archive(tmp_path_factory) -> str:
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(key: str, value: str) -> None:
-        before.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(setting(spark, key, value))
 
 
 @pytest.fixture

@@ -3,6 +3,7 @@ from random import Random
 
 import pytest
 
+from isotick.operators import set_similarity
 from isotick.operators.edit_distance import join_within_two_edits
 from isotick.operators.set_similarity import similar_sets
 from tests.brute_force import edit_distance, jaccard
@@ -60,3 +61,19 @@ def test_similar_sets_are_those_found_by_trying_all_pairs(spark, crowded_bucket)
     ]
     rows = frame(spark, enumerate(map(sorted, sets)), "owner int, items array<bigint>")
     assert_same_rows(similar_sets(rows, 0.8, crowded_bucket), expected)
+
+
+def test_sets_that_only_share_a_common_part_are_not_all_compared(spark, monkeypatch):
+    find_candidates, compared = set_similarity._candidates, []
+
+    def counted(*arguments):
+        candidates = find_candidates(*arguments)
+        compared.append(candidates.count())
+        return candidates
+
+    monkeypatch.setattr(set_similarity, "_candidates", counted)
+    sets = spark.range(1, 501).selectExpr(
+        "id AS owner", "concat(sequence(1L, 85L), sequence(id * 100, id * 100 + 14)) AS items"
+    )
+    assert similar_sets(sets, 0.8).collect() == []
+    assert compared == [0]

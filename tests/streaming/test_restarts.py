@@ -40,8 +40,7 @@ def land(inbox: Path, rows: list[tuple], table: str, as_text: bool) -> str:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_resumes_after_a_crash(spark, tmp_path, configure, odd_archive, name):
-    configure("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+def test_a_stream_resumes_after_a_crash(spark, tmp_path, odd_archive, name):
     define, streamed, static = STREAMS[name]
     archive, output = Archive(spark, odd_archive), tmp_path / "output"
     static_paths = list(map(archive.restore_text if static == STATIONS else archive.path, static))
