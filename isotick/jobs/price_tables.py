@@ -36,7 +36,7 @@ def price_table(spark: SparkSession, path: str) -> MergeTable:
 
 def mapping_table(spark: SparkSession, path: str) -> MergeTable:
     """The current mappings. Updates scatter over all of them, so they form one partition."""
-    return MergeTable(spark, path, f"{schemas.MAPPINGS}, {_MAINTENANCE_COLUMNS}", F.lit(0))
+    return MergeTable(spark, path, f"{schemas.MAPPINGS}, {_MAINTENANCE_COLUMNS}")
 
 
 def refused_update_table(spark: SparkSession, path: str) -> MergeTable:

@@ -1,42 +1,48 @@
 """An exact join on texts that are at most two edits apart, without comparing all pairs.
 
 Cut a text into ``CHUNKS`` even chunks. Two edits spoil at most two of them, so a near copy equals
-it outside some pair of chunks. Each text is therefore filed under one hash per pair, of all that
-lies outside the pair. Texts meet only if they agree on nearly their whole length, so a common
-ending such as "holdings ltd" brings none together, and a long text needs no more hashes than a
+it outside some pair of chunks. Each text is therefore filed in one bucket per pair, named by all
+that lies outside the pair. Texts meet only if they agree on nearly their whole length, so a common
+ending such as "holdings ltd" brings none together, and a long text needs no more buckets than a
 short one.
+
+Long texts that differ only in a serial number still crowd one bucket. There the same search is
+repeated on the two chunks alone.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotick.session import shuffle_partitions
+from isotick.sources.workspace import materialize
 
 CHUNKS = 12
+MAX_EDITS = 2
+
+# From about this many texts on, searching a bucket again is cheaper than comparing with them all.
+CROWDED_BUCKET = 1024
 
 
-def join_within_two_edits(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_within_two_edits(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], crowded_bucket: int = CROWDED_BUCKET
+) -> DataFrame:
     """Pair rows with equal ``keys`` whose columns ``text`` are at most two ``edits`` apart.
 
-    The right text is returned as ``matched_text``. A left text costs nine times as many hashes
+    The right text is returned as ``matched_text``. A left text costs nine times as many buckets
     as a right one, so the side with fewer distinct texts belongs on the left.
     """
     probes, targets = _distinct_texts(left, keys), _distinct_texts(right, keys)
-    filed = _signatures(targets, keys, growth=[0]).toDF("matched_id", "signature")
-    # Spark would judge the signatures by the size of their texts, and broadcast them.
-    candidates = (
-        _signatures(probes, keys, growth=[-1, 0, 1])
-        .join(filed.hint("merge"), "signature")
-        .select("text_id", "matched_id")
-        .distinct()
-    )
+    sides = (texts.withColumn("bucket", F.xxhash64(F.lit(0), *keys)) for texts in (probes, targets))
     as_matched = {"text": "matched_text", "text_id": "matched_id"}
     near = (
-        candidates.join(probes, "text_id")
+        _candidates(*sides, crowded_bucket)
+        .distinct()
+        .join(probes, "text_id")
         .join(targets.withColumnsRenamed(as_matched), [*keys, "matched_id"])
-        .withColumn("edits", F.levenshtein("text", "matched_text", 2))
+        .withColumn("edits", F.levenshtein("text", "matched_text", MAX_EDITS))
         .where(F.col("edits") >= 0)
         .drop("text_id", "matched_id")
     )
@@ -51,26 +57,45 @@ def _distinct_texts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return texts.withColumn("text_id", F.xxhash64(*keys, "text"))
 
 
-def _signatures(texts: DataFrame, keys: Sequence[str], growth: list[int]) -> DataFrame:
-    """The hashes of every original that becomes this text when two chunks grow by ``growth``.
+def _candidates(probes: DataFrame, targets: DataFrame, crowded_bucket: int) -> DataFrame:
+    """Pairs of ``text_id`` and ``matched_id`` that include all near texts of one ``bucket``."""
+    asked, filed = _refile(probes, growth=[-1, 0, 1]), _refile(targets, growth=[0])
+    sizes = filed.where(F.length("text") > MAX_EDITS).groupBy("bucket").count()
+    crowded = materialize(sizes.where(F.col("count") > crowded_bucket), "crowded-buckets")
+
+    def meet(hosts: DataFrame) -> DataFrame:
+        # Spark would judge the filed rows by the size of their texts, and broadcast them.
+        matched = hosts.select(F.col("text_id").alias("matched_id"), "bucket").hint("merge")
+        return asked.join(matched, "bucket").select("text_id", "matched_id")
 
-    One chunk growing by two is the same as it and its neighbour growing by one each.
+    if crowded.isEmpty():
+        return meet(filed)
+    crowds = (materialize(rows.join(crowded, "bucket", "semi"), "crowd") for rows in (asked, filed))
+    return meet(filed.join(crowded, "bucket", "anti")).union(_candidates(*crowds, crowded_bucket))
+
+
+def _refile(texts: DataFrame, growth: list[int]) -> DataFrame:
+    """The ``bucket`` of every original that becomes this text when two chunks grow by ``growth``.
+
+    What stands in the place of those chunks is the new ``text``. One chunk growing by two is the
+    same as it and its neighbour growing by one each.
     """
+    first, second, text = F.col("first"), F.col("second"), F.col("text")
+    shift, grown = F.col("shift"), F.col("shift") + F.col("second_shift")
 
     def edge(chunk: Column) -> Column:
         return F.floor(chunk.cast("bigint") * F.col("size") / CHUNKS).cast("int")
 
-    first, second, text = F.col("first"), F.col("second"), F.col("text")
-    head = F.left(text, edge(first))
-    middle = text.substr(edge(first + 1) + F.col("shift") + 1, edge(second) - edge(first + 1))
-    tail = F.right(text, F.col("size") - edge(second + 1))
-    signature = F.xxhash64(*keys, "size", first, second, head, middle, tail)
+    cuts = edge(first), edge(first + 1) + shift, edge(second) + shift, edge(second + 1) + grown
+    one, middle, other = (text.substr(start + 1, end - start) for start, end in pairwise(cuts))
+    head, tail = F.left(text, cuts[0]), F.substr(text, cuts[-1] + 1)
+    bucket = F.xxhash64("bucket", "size", first, second, head, middle, tail)
     return (
         texts.repartition(shuffle_partitions(texts.sparkSession), "text_id")
         .withColumn("shift", F.explode(F.lit(growth)))
         .withColumn("second_shift", F.explode(F.lit(growth)))
-        .withColumn("size", F.length(text) - F.col("shift") - F.col("second_shift"))
+        .withColumn("size", F.length(text) - grown)
         .withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(CHUNKS - 2))))
         .withColumn("second", F.explode(F.sequence(first + 1, F.lit(CHUNKS - 1))))
-        .select("text_id", signature.alias("signature"))
+        .select("text_id", bucket.alias("bucket"), F.concat(one, other).alias("text"))
     )

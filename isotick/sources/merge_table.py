@@ -44,12 +44,13 @@ class MergeTable:
     """The table at ``path``.
 
     ``partition`` maps a row to a non-null whole number of few possible values, such as its month.
+    Without one, all rows are in partition 0.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    partition: Column
+    partition: Column | None = None
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows, of the whole table or of some partitions."""
@@ -59,7 +60,7 @@ class MergeTable:
         return sorted(map(int, self._last().folders))
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
-        return rows.agg(F.collect_set(self.partition)).first()[0]
+        return rows.agg(F.collect_set(self._part)).first()[0]
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch was committed already, so that a replay can be skipped."""
@@ -94,13 +95,18 @@ class MergeTable:
 
     def replace(self, partitions: Collection[int], rows: DataFrame, batch_id: int = -1) -> None:
         """Empty ``partitions`` and add ``rows``, in one step."""
-        gathered = rows.withColumn("part", self.partition).hint("rebalance", "part")
-        self._commit(partitions, gathered, batch_id)
+        if self.partition is not None:
+            rows = rows.withColumn("part", self.partition).hint("rebalance", "part")
+        self._commit(partitions, rows, batch_id)
+
+    @property
+    def _part(self) -> Column:
+        return F.lit(0) if self.partition is None else self.partition
 
     def _commit(self, emptied: Collection[int], rows: DataFrame, batch_id: int = -1) -> None:
         last = self._last()
         folder = f"data-{last.number + 1:08d}-{uuid.uuid4().hex[:8]}"
-        parted = rows.withColumn("part", self.partition)
+        parted = rows.withColumn("part", self._part)
         parted.write.partitionBy("part").parquet(f"{self.path}/{folder}")
 
         folders = {part: at for part, at in last.folders.items() if int(part) not in emptied}

@@ -2,9 +2,12 @@
 
 import math
 from collections.abc import Hashable, Iterable
+from os.path import commonprefix
 
 
 def edit_distance(one: str, other: str) -> int:
+    common = len(commonprefix([one, other]))
+    one, other = one[common:], other[common:]
     row = list(range(len(other) + 1))
     for done, letter in enumerate(one, 1):
         above, row = row, [done]

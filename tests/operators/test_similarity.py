@@ -3,16 +3,29 @@ from random import Random
 
 import pytest
 
-from isotick.operators import set_similarity
+from isotick.operators import edit_distance, set_similarity
 from isotick.operators.edit_distance import join_within_two_edits
 from isotick.operators.set_similarity import similar_sets
-from tests.brute_force import edit_distance, jaccard
+from tests import brute_force
 from tests.building import frame
 from tests.comparing import assert_same_rows
 
 LETTERS = "abé😀"
 
 
+def count_candidates(monkeypatch, module) -> list[int]:
+    """A list that receives the number of pairs which each search of ``module`` goes on to check."""
+    find_candidates, counts = module._candidates, []
+
+    def counted(*arguments):
+        candidates = find_candidates(*arguments)
+        counts.append(candidates.distinct().count())
+        return candidates
+
+    monkeypatch.setattr(module, "_candidates", counted)
+    return counts
+
+
 def misspell(text: str, random: Random) -> str:
     for _ in range(random.randrange(4)):
         at = random.randrange(len(text) + 1)
@@ -28,13 +41,32 @@ def test_near_texts_are_those_found_by_trying_all_pairs(spark):
     expected = [
         (key, text, other, edits)
         for (key, text), (other_key, other) in product(left, right)
-        if key == other_key and text is not None and (edits := edit_distance(text, other)) <= 2
+        if key == other_key and text is not None
+        if (edits := brute_force.edit_distance(text, other)) <= 2
     ]
     schema = "key string, text string"
     found = join_within_two_edits(frame(spark, left, schema), frame(spark, right, schema), ["key"])
     assert_same_rows(found.select("key", "text", "matched_text", "edits"), expected)
 
 
+def test_texts_with_a_long_common_stem_are_not_all_compared(spark, monkeypatch):
+    random, stem = Random(1), "structured note programme, series " * 3
+    serials = ["".join(random.choices("bcdfghjklm", k=8)) for _ in range(40)]
+    left = [(stem + misspell(serial, random),) for serial in serials]
+    left += [(misspell(stem + serial, random),) for serial in serials[:10]]
+    right = [(stem + serial,) for serial in serials]
+    expected = [
+        (text, other, edits)
+        for (text,), (other,) in product(left, right)
+        if (edits := brute_force.edit_distance(text, other)) <= 2
+    ]
+    compared = count_candidates(monkeypatch, edit_distance)
+    sides = (frame(spark, rows, "text string") for rows in (left, right))
+    found = join_within_two_edits(*sides, [], crowded_bucket=4)
+    assert_same_rows(found.select("text", "matched_text", "edits"), expected)
+    assert 20 < len(expected) and max(compared) < len(left) * len(right) / 10
+
+
 def test_long_texts_are_compared_to_their_last_character(spark):
     stem = "holdings" * 500
     left = frame(spark, [(f"x{stem}abc",), (f"{stem}xyz",)], "text string")
@@ -57,21 +89,14 @@ def test_similar_sets_are_those_found_by_trying_all_pairs(spark, crowded_bucket)
     expected = [
         (a, b, similarity)
         for a, b in combinations(range(len(sets)), 2)
-        if (similarity := jaccard(sets[a], sets[b])) >= 0.8
+        if (similarity := brute_force.jaccard(sets[a], sets[b])) >= 0.8
     ]
     rows = frame(spark, enumerate(map(sorted, sets)), "owner int, items array<bigint>")
     assert_same_rows(similar_sets(rows, 0.8, crowded_bucket), expected)
 
 
 def test_sets_that_only_share_a_common_part_are_not_all_compared(spark, monkeypatch):
-    find_candidates, compared = set_similarity._candidates, []
-
-    def counted(*arguments):
-        candidates = find_candidates(*arguments)
-        compared.append(candidates.count())
-        return candidates
-
-    monkeypatch.setattr(set_similarity, "_candidates", counted)
+    compared = count_candidates(monkeypatch, set_similarity)
     sets = spark.range(1, 501).selectExpr(
         "id AS owner", "concat(sequence(1L, 85L), sequence(id * 100, id * 100 + 14)) AS items"
     )
