@@ -104,6 +104,7 @@ HELP = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command for each of ``JOBS``."""
     parser = argparse.ArgumentParser(
         prog="isotick", description="Spark jobs for weather readings and security prices."
     )

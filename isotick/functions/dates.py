@@ -22,6 +22,7 @@ def timestamp_literal(text: str) -> Column:
 
 
 def is_real_date(year: Column, month: Column, day: Column) -> Column:
+    """Whether the parts name a real date; cheaper to filter on than the date itself."""
     leap = (year % 4 == 0) & ((year % 100 != 0) | (year % 400 == 0))
     month_length = (
         F.when(month == 2, 28 + leap.cast("int")).when(month.isin(4, 6, 9, 11), 30).otherwise(31)

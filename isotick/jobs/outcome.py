@@ -9,9 +9,12 @@ log = logging.getLogger(__name__)
 
 
 class TextOutcome(NamedTuple):
+    """A job's result, and how many lines it left out because they could not be parsed."""
+
     rows: DataFrame
     bad_lines: int
 
 
 def report_bad_lines(count: int, source: str) -> None:
+    """Log the count, as a warning unless it is 0."""
     log.log(logging.WARNING if count else logging.INFO, "%d bad lines in %s", count, source)

@@ -14,6 +14,7 @@ CELL_WIDTHS = (8, 128, 2048, 1 << 22)
 
 
 def covers(day: str) -> Column:
+    """Whether a row's span holds the date in its column ``day``."""
     return (F.col("start_date") <= F.col(day)) & (F.col(day) < F.col("end_date"))
 
 

@@ -15,6 +15,7 @@ MAPPING_KEY = ["sec_id", "external_id", "id_type_id", "country", "start_date"]
 
 
 def has_null_key() -> Column:
+    """Whether an update lacks part of its key, and so names no mapping."""
     return F.greatest(*(F.isnull(name) for name in MAPPING_KEY))
 
 

@@ -28,6 +28,7 @@ QUOTE_COLUMNS = [
 
 
 def with_parsed_date(feed: DataFrame) -> DataFrame:
+    """The feed with ``price_date`` as a date, which is null where it cannot be read."""
     return with_columns_once(feed, {"price_date": parse_loose_date(F.col("price_date"))})
 
 
@@ -94,6 +95,7 @@ def _join_by_name(
 
 
 def archived_quotes(archive: Archive) -> DataFrame:
+    """The quotes of an archive's feed, with the columns that the steps of the load pass on."""
     return match_exchanges(archive["price_feed"], archive["exchanges"]).select(QUOTE_COLUMNS)
 
 

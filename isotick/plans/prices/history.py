@@ -22,6 +22,7 @@ LISTING = ["sec_id", "exchange_id"]
 
 
 def date_order() -> WindowSpec:
+    """A listing's days in order. Use it only on tables with one row per listing and day."""
     return Window.partitionBy(*LISTING).orderBy("price_date")
 
 

@@ -19,6 +19,7 @@ REPORT_FORMAT = "%d,%s,%.1f"
 
 
 def station_peaks(readings: DataFrame) -> DataFrame:
+    """The highest temperature of each station and year, as ``max_temp``."""
     return readings.groupBy("station_name", "obs_year").agg(F.max("temperature").alias("max_temp"))
 
 

@@ -60,10 +60,12 @@ def with_reading_date(checked: DataFrame) -> DataFrame:
 
 
 def good_lines(checked: DataFrame) -> DataFrame:
+    """The rows of ``check_lines`` that passed."""
     return checked.where(F.col("reason").isNull()).drop("reason")
 
 
 def bad_lines(checked: DataFrame) -> DataFrame:
+    """The rows of ``check_lines`` that failed, with their ``reason``."""
     return checked.where(F.col("reason").isNotNull())
 
 
@@ -78,10 +80,12 @@ def dated_readings(lines: DataFrame) -> DataFrame:
 
 
 def is_measured() -> Column:
+    """Whether the temperature is anything but the code for "not measured"."""
     return F.col("temperature") != MISSING_TEMPERATURE
 
 
 def delay_days() -> Column:
+    """The days from a reading's date to its arrival; negative if it came early."""
     return F.datediff(F.col("received_at").cast("date"), "obs_date")
 
 

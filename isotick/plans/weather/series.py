@@ -33,4 +33,5 @@ def station_months(days: DataFrame) -> DataFrame:
 
 
 def day_order() -> WindowSpec:
+    """A station's days in order. Use it only on tables with one row per station and day."""
     return Window.partitionBy("station_name").orderBy("obs_date")

@@ -21,9 +21,15 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Readers drop a byte order mark at the start of a file. Calling it the comment mark makes the
-# writer put quotes around a row's first value if that starts with one.
-_CSV_WRITING = {**_CSV_DIALECT, "comment": "\N{BYTE ORDER MARK}"}
+# Left to itself, Spark writes timestamps as text to the millisecond only.
+_EXACT_TIMESTAMPS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+_WRITE_OPTIONS = {
+    # Readers drop a byte order mark at the start of a file. Calling it the comment mark makes the
+    # writer put quotes around a row's first value if that starts with one.
+    "csv": {**_CSV_DIALECT, **_EXACT_TIMESTAMPS, "comment": "\N{BYTE ORDER MARK}"},
+    "json": _EXACT_TIMESTAMPS,
+}
 
 # Spark reads any text equal to its null marker as null, and the marker defaults to empty text.
 # With a marker that no file holds, only a field with nothing in it is null.
@@ -64,6 +70,7 @@ def read_table(
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table that the optimiser knows to be empty, so that it drops joins with it."""
     return spark.createDataFrame([], schema).limit(0)
 
 
@@ -85,7 +92,7 @@ def write_table(
     if max_files:
         narrows = max_files < parallel_tasks(rows.sparkSession)
         rows = (rows.hint("rebalance") if narrows else rows).coalesce(max_files)
-    options = _CSV_WRITING if file_format == "csv" else {}
+    options = _WRITE_OPTIONS.get(file_format, {})
     rows.write.save(path, file_format, mode, list(partition_by) or None, **options)
     schema = ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
     return read_table(rows.sparkSession.read, path, schema, file_format).select(rows.columns)

@@ -31,6 +31,7 @@ CAMEL_CASE_NAMES = {
 
 
 def in_camel_case(schema: str) -> str:
+    """The schema with its ``CAMEL_CASE_NAMES``."""
     columns = zip(CAMEL_CASE_NAMES[schema].split(), schema.split(", "), strict=True)
     return ", ".join(f"{name} {column.split()[1]}" for name, column in columns)
 

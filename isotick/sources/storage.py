@@ -44,6 +44,7 @@ def require_replaceable(spark: SparkSession, output: str, *inputs: str) -> None:
 
 
 def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a file made by ``publish_note``."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:

@@ -30,6 +30,7 @@ MAX_SILENCE = timedelta(hours=72)
 
 
 def ingest_table(spark: SparkSession, output: str) -> MergeTable:
+    """The distinct readings that ``stream_ingest`` has stored, by month."""
     schema = "station_name string, obs_date date, temperature double"
     return MergeTable(spark, f"{output}/readings", schema, month_number(F.col("obs_date")))
 

@@ -71,6 +71,7 @@ def stream_maxima(
 
 
 def weekly_table(spark: SparkSession, output: str) -> MergeTable:
+    """The weeks that ``stream_weekly_maxima`` has stored, by year."""
     schema = "week_start date, country string, readings bigint, max_temp double"
     return MergeTable(spark, f"{output}/weeks", schema, F.year("week_start"))
 
@@ -116,6 +117,7 @@ def stream_weekly_maxima(
 
 
 def alert_table(spark: SparkSession, output: str) -> MergeTable:
+    """The alerts that ``stream_record_alerts`` has stored, by year."""
     schema = (
         "obs_year int, country string, received_at timestamp_ntz, "
         "max_temp double, previous_max double"

@@ -4,7 +4,7 @@ import pytest
 
 from isotick.sources import schemas
 from isotick.sources.formats import FILE_FORMATS, read_table, write_table
-from tests.building import data_files, deliver_text, frame
+from tests.building import NOON, data_files, deliver_text, frame
 from tests.comparing import assert_same_rows
 from tests.odd_rows import AWKWARD_NAMES
 
@@ -14,8 +14,9 @@ NUMBERS = [0.1 + 0.2, -1e308, 5e-324, math.nan, math.inf, -math.inf, None]
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_every_value_survives_a_round_trip(spark, tmp_path, file_format):
     texts = ["\ufeffmarked", *AWKWARD_NAMES, "", "007", "#1", "null", "\\N", "é😀", "x" * 30_000]
-    rows = [(text, text, number) for text in texts for number in NUMBERS]
-    table = frame(spark, rows, "first string, second string, number double")
+    moment = NOON.replace(microsecond=123_456)
+    rows = [(text, text, number, moment) for text in texts for number in NUMBERS]
+    table = frame(spark, rows, "first string, second string, number double, moment timestamp_ntz")
     assert_same_rows(write_table(table, f"{tmp_path}/table", file_format), rows)
 
 

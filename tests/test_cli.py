@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 import isotick
+from isotick.catalog import QUERIES
 from isotick.cli import JOBS, main
 from isotick.sources import schemas
 from tests.building import (
@@ -51,6 +52,12 @@ def test_every_command_explains_itself(job, capsys):
     assert " ".join(job.__doc__.split()[:3]) in capsys.readouterr().out
 
 
+def test_the_readme_names_every_command_and_query():
+    readme = (Path(isotick.__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    names = [*QUERIES, *(job.__name__.replace("_", "-") for job in JOBS)]
+    assert [name for name in names if name not in readme] == []
+
+
 def test_a_job_runs_once_and_then_refuses_its_output(tmp_path, inputs, capsys):
     command = ["maxima-report", *inputs, f"{tmp_path}/out"]
     assert main(command) == 0
