@@ -31,6 +31,15 @@ def resolve_as_of(quotes: DataFrame, mappings: DataFrame) -> DataFrame:
     return SpanLookup(spans, ID).join(quotes, "price_date", "left")
 
 
+def id_phases(mappings: DataFrame) -> DataFrame:
+    """Cut all time, for each known id, into phases in which the id resolves the same way.
+
+    ``covering`` counts the securities given at once, ``retries`` the retries, and ``reopened`` the
+    securities that those give. ``blocked`` says that a retry is due but the id is superseded.
+    """
+    return _phases(_distinct_mappings(mappings))
+
+
 class IdResolver:
     """The rules applied to one mapping table, for any number of batches of quotes.
 
@@ -57,22 +66,13 @@ class IdResolver:
         """
         copies = F.when(F.col("blocked"), 0).otherwise(F.col("retries"))
         differs = (F.col("retries") > 0) & ((copies != 1) | (F.col("covering") > 0))
-        waiting = self.phases().where(differs).select(*SPAN, copies.alias("copies"))
+        waiting = _phases(self._mappings).where(differs).select(*SPAN, copies.alias("copies"))
         spans = self._holders.unionByName(waiting, allowMissingColumns=True)
         matched = SpanLookup(spans, ID).join(quotes, "price_date", "left")
         return _repeat(matched.fillna(1, "copies"))
 
-    def phases(self) -> DataFrame:
-        """Cut all time, for each known id, into phases in which the id resolves the same way.
-
-        ``covering`` counts the securities given at once, ``retries`` the retries, and ``reopened``
-        the securities that those give. ``blocked`` says that a retry is due but the id is
-        superseded.
-        """
-        return _phases(self._mappings)
-
     def phases_with_ambiguity(self) -> DataFrame:
-        """``phases`` with ``ambiguous``: whether two or more different securities are given."""
+        """``id_phases`` with ``ambiguous``: whether two or more different securities are given."""
         holding = [*ID, "sec_id"]
         holders = merge_runs(self._holders, holding)
         # When an id is reopened, each mapping that has started gives its security, ended or not.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from isotick.operators.point_in_time import SpanLookup
 from isotick.plans.identifiers.mappings import ID
-from isotick.plans.identifiers.resolution import IdResolver
+from isotick.plans.identifiers.resolution import IdResolver, id_phases
 from isotick.plans.prices.feed import count_exchanges, kept_prices, with_parsed_date
 from isotick.sources.archive import Archive
 
@@ -20,9 +20,8 @@ def find_rejects(feed: DataFrame, exchanges: DataFrame, mappings: DataFrame) ->
         .when(F.col("blocked"), "superseded")
         .otherwise("not_covered")
     )
-    phases = IdResolver(mappings).phases()
     return (
-        _trace(feed.withColumn("date_text", F.col("price_date")), exchanges, phases)
+        _trace(feed.withColumn("date_text", F.col("price_date")), exchanges, id_phases(mappings))
         .where(F.col("output_rows") == 0)
         .withColumns({"reason": reason, "price_date": F.col("date_text")})
         .select(*feed.columns, "reason")

@@ -7,7 +7,7 @@ from isotick.functions.dates import parse_iso_date
 from isotick.operators.lookup import join_summary
 from isotick.operators.point_in_time import SpanLookup
 from isotick.plans.identifiers.mappings import ID, OPEN_END
-from isotick.plans.identifiers.resolution import SPAN, IdResolver, resolve_as_of
+from isotick.plans.identifiers.resolution import SPAN, IdResolver, id_phases, resolve_as_of
 from isotick.plans.identifiers.updates import apply_updates, as_untouched
 from isotick.plans.prices.feed import archived_quotes, match_exchanges, unpivot_prices
 from isotick.sources.archive import Archive
@@ -27,7 +27,7 @@ def load_prices(feed: DataFrame, exchanges: DataFrame, resolver: IdResolver) ->
 
 def reopen_mappings(mappings: DataFrame, quotes: DataFrame) -> DataFrame:
     """The mappings, with an open end on those that ended before a quote that is left waiting."""
-    waiting = IdResolver(mappings).phases().where((F.col("retries") > 0) & ~F.col("blocked"))
+    waiting = id_phases(mappings).where((F.col("retries") > 0) & ~F.col("blocked"))
     last_waiting = (
         SpanLookup(waiting.select(SPAN), ID)
         .join(quotes, "price_date")

@@ -99,8 +99,11 @@ def write_table(
 
 
 def as_one_file(rows: DataFrame, *order: str) -> DataFrame:
-    """Arrange a small report so that it is written as a single sorted file."""
-    return rows.repartition(1).sortWithinPartitions(*order)
+    """Arrange a small report so that it is written as a single sorted file.
+
+    ``rows`` must come from a stored table, or the one task would also do the work behind them.
+    """
+    return rows.coalesce(1).sortWithinPartitions(*order)
 
 
 def _accept_crlf(rows: DataFrame) -> DataFrame:
