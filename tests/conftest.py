@@ -19,7 +19,6 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": f"{folder}/shared",
-        "spark.local.dir": f"{folder}/executor",
         "spark.sql.warehouse.dir": f"{folder}/warehouse",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "America/Sao_Paulo",

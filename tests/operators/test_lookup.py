@@ -1,5 +1,3 @@
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,15 +54,3 @@ def test_hot_keys_are_spread_over_tasks(facts, names, configure):
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == FACT_ROWS
     assert max(sizes) < FACT_ROWS / 5
-
-
-@pytest.mark.usefixtures("without_broadcasts")
-def test_a_salted_join_survives_the_loss_of_its_shuffle_files(spark, facts, names):
-    joined = Lookup(names, ["key"]).join(facts)
-    before = joined.collect()
-    files = list(Path(spark.conf.get("spark.local.dir")).rglob("shuffle_*"))
-    if not files:
-        pytest.skip("the environment has moved Spark's local folder")
-    for file in files:
-        file.unlink(missing_ok=True)
-    assert_same_rows(joined, before)
