@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotick.session import shuffle_partitions
+from isotick.session import byte_setting, shuffle_partitions
 from isotick.sources.workspace import materialize
 
-# The most bytes, measured without compression, that a lookup table may have to be broadcast. The
-# lower default holds in a session that has Spark's automatic broadcasts switched off.
+# The most bytes, measured without compression, that a lookup table may have to be broadcast. A
+# session that has lowered Spark's own threshold gets that instead, but at least the cautious size.
 BROADCAST_SETTING = "spark.isotick.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
 CAUTIOUS_BROADCAST_BYTES = 64 * 2**10
+SPARK_BROADCAST_BYTES = 10 * 2**20
 
 HOT_KEY_SAMPLE_FRACTION = 0.01
 
@@ -67,8 +68,9 @@ class Lookup:
 
 def row_bytes(rows: DataFrame) -> Column:
     """The size of a flat row in memory: a word per column, one for the nulls, and its texts."""
-    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
-    return 8 * (len(rows.columns) + 1) + F.octet_length(F.concat_ws("", *texts))
+    texts = [name for name, data_type in rows.dtypes if data_type in ("string", "binary")]
+    lengths = (F.zeroifnull(F.octet_length(name)) for name in texts)
+    return sum(lengths, F.lit(8 * (len(rows.columns) + 1)))
 
 
 def join_summary(
@@ -108,6 +110,7 @@ def _find_hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
-    is_cautious = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    default = CAUTIOUS_BROADCAST_BYTES if is_cautious else DEFAULT_BROADCAST_BYTES
+    threshold = byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+    is_lowered = threshold < SPARK_BROADCAST_BYTES
+    default = max(threshold, CAUTIOUS_BROADCAST_BYTES) if is_lowered else DEFAULT_BROADCAST_BYTES
     return int(spark.conf.get(BROADCAST_SETTING, str(default)))

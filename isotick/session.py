@@ -1,5 +1,6 @@
 """Building a Spark session, and working with its settings."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -37,6 +38,12 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
+def byte_setting(spark: SparkSession, key: str) -> int:
+    """A setting such as ``256k`` or ``10MB``, in bytes."""
+    number, unit = re.match(r"\s*(-?[0-9]+)([kmgtp]?)", spark.conf.get(key).lower()).groups()
+    return int(number) * 1024 ** ("bkmgtp".index(unit or "b"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
