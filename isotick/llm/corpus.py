@@ -70,4 +70,6 @@ def unpack(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """The fields of the struct ``row``, then ``columns``, which replace fields of their name."""
     names = [name for name in rows.schema["row"].dataType.names if name.lower() not in columns]
     fields = {name: F.col("row")[name] for name in names} | columns
-    return rows.select(*(column.alias(name) for name, column in fields.items()))
+    # Named only afterwards, or an expression could take a field for the column of the same name.
+    numbered = (column.alias(f"_{at}") for at, column in enumerate(fields.values()))
+    return rows.select(*numbered).toDF(*fields)

@@ -81,6 +81,10 @@ class Composer:
         after = self._some({FORM: 0.1, FOOTER: 0.9, NOTICE: 0.2})
         if self._chance(0.04):
             return f"<body>{self._article() if self._chance(0.5) else self._article_body()}</body>"
+        if self._chance(0.05):
+            article = self._main("h1 h2", 12) + self._article_body()
+            cells = before, article, self._some({SIDEBAR: 0.5, MENU: 0.5})
+            return f"<table><tr><td>{'<td>'.join(cells)}</table>{after}"
         if self._chance(0.5):
             middle = self._element("main div", f"{WRAPPER_NAMES} main content", middle)
         body = before + middle + after

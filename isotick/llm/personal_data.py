@@ -103,14 +103,14 @@ RECOGNIZERS = BASE_RECOGNIZERS + (
     Recognizer(
         "ssn",
         r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-        0.4,
+        0.3,
         "ssn|social security|taxpayer",
         lambda span: ~span.rlike("^(?:000|666|9)|-00-|-0000"),
     ),
     Recognizer(
         "local_phone",
-        r"(?:\([0-9]{3}\) ?|[0-9]{3}[-. ])(?<![0-9+].{4,7})[0-9]{3}[-. ][0-9]{4}(?![0-9])",
-        0.4,
+        r"(?<![0-9+])(?:\([0-9]{3}\) ?|[0-9]{3}[-. ])[0-9]{3}[-. ][0-9]{4}(?![0-9])",
+        0.3,
         "phone|telephone|tel|mobile|fax|call",
     ),
     Recognizer(

@@ -51,11 +51,15 @@ class SpotSigs:
 
         Signatures are compared only if the two lengths lie in the same or neighbouring partitions.
         """
+
+        def reached(counts: Column) -> Column:
+            jaccard = counts[0] / (counts[1] + counts[2] - counts[0])
+            return F.when(jaccard >= self.threshold, jaccard)
+
         sizes = F.size(first), F.size(second)
         one, other = (F.floor(F.log(size) / self._partition_width) for size in sizes)
-        jaccard = bind(F.size(F.array_intersect(first, second)), lambda n: n / (sum(sizes) - n))
-        reached = bind(jaccard, lambda value: F.when(value >= self.threshold, value))
-        return F.coalesce(F.when(F.abs(one - other) <= 1, reached), F.lit(0.0))
+        counts = F.array(F.size(F.array_intersect(first, second)), *sizes)
+        return F.coalesce(F.when(F.abs(one - other) <= 1, bind(counts, reached)), F.lit(0.0))
 
     def elements(self, text: str) -> np.ndarray:
         """The signatures of a text. Its start is an anchor too, so there is always one."""
