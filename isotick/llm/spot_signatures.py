@@ -2,10 +2,11 @@
 
 Common words mark running text and are rare in menus and adverts. Each is an anchor, and with a
 chain of the content words after it forms a signature. A fingerprint is the multiset of these.
+Words are split at ASCII white space and punctuation, and their case is ignored.
 """
 
 import math
-import re
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +27,7 @@ COMMON_WORDS = (
 # After so many words without a common one, every fourth word, chosen by its hash, stands in.
 BARREN_WORDS = 12
 
-_WORD = re.compile(r"\w+")
+_WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _COMMON_HASHES = np.sort(word_hashes(COMMON_WORDS))
 
 
@@ -63,7 +64,7 @@ class SpotSigs:
 
     def elements(self, text: str) -> np.ndarray:
         """The signatures of a text. Its start is an anchor too, so there is always one."""
-        words = word_hashes(["", *_WORD.findall(text.lower())])
+        words = word_hashes([b"", *text.lower().encode().translate(_WITHOUT_PUNCTUATION).split()])
         places = np.arange(len(words))
         is_common = _COMMON_HASHES.take(_COMMON_HASHES.searchsorted(words), mode="clip") == words
         is_common[0] = True
