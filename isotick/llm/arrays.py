@@ -25,7 +25,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     def widen(so_far: Column, level: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), level)
         return F.transform(
-            so_far, lambda value, at: combine(value, F.coalesce(F.get(so_far, at - reach), F.lit(0)))
+            so_far, lambda value, at: combine(value, F.ifnull(F.get(so_far, at - reach), F.lit(0)))
         )
 
     def scan(array: Column) -> Column:

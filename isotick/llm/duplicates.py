@@ -161,14 +161,13 @@ def _open_buckets(grouped: DataFrame, tile_bytes: int) -> DataFrame:
     )
     n_largest, n_others, block = F.col("n_largest"), F.col("n_others"), F.col("block")
     in_largest = F.col("group") == F.col("largest")
+    own_block = F.when(in_largest, n_others + _deal(n_largest, 2)).otherwise(_deal(n_others, 2))
     last_partner = n_others + F.when(in_largest, 0).otherwise(n_largest) - 1
     pair = F.least(block, "partner"), F.greatest(block, "partner")
     return (
         Lookup(write_out(buckets.where("is_open"), "open-buckets"), ["bucket"])
         .join(entries.select("node", "group", "bucket"))
-        .withColumn(
-            "block", F.when(in_largest, n_others + _deal(n_largest, 2)).otherwise(_deal(n_others, 2))
-        )
+        .withColumn("block", own_block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
         .where(block != F.col("partner"))
         .select("node", "group", "bucket", F.xxhash64("bucket", *pair).alias("tile"))

@@ -126,8 +126,8 @@ class Composer:
             case "quote":
                 return self._tag("blockquote", self._main("p", 40))
             case "table":
-                rows = (self._tag("tr", self._main("th td", 3) + self._main("td", 6)) for _ in several)
-                return self._tag("table", "".join(rows))
+                rows = (self._main("th td", 3) + self._main("td", 6) for _ in several)
+                return self._tag("table", "".join(self._tag("tr", row) for row in rows))
             case "figure":
                 return self._tag("figure", "<img src=x>" + self._main("figcaption", 12))
         return self._tag("section", self._main("h2", 6) + self._main("p", 60) + self._main("p", 60))
@@ -171,7 +171,8 @@ class Composer:
             teasers = "".join(self._tag("p", text(60)) for _ in range(self._random.randint(0, 3)))
             content = heading + teasers + (links(9) if not teasers or self._chance(0.5) else "")
         else:
-            content = self._random.choice((text(40), self._tag("p", text(50)), self._link(text(12))))
+            forms = text(40), self._tag("p", text(50)), self._link(text(12))
+            content = self._random.choice(forms)
         return self._element(kind.tags, kind.names, content, is_named=is_inset or kind is COMMENTS)
 
     def _comments(self) -> str:
@@ -181,7 +182,8 @@ class Composer:
         comments = []
         for _ in range(self._random.randint(1, 6)):
             author = self._tag("div h4 b span", self._prose(3)) if has_authors else ""
-            comments.append(self._element(tag, names, author + self._tag(body_tag, self._prose(80))))
+            remark = self._tag(body_tag, self._prose(80))
+            comments.append(self._element(tag, names, author + remark))
         return "".join(comments)
 
     def _element(self, tags: str, names: str, content: str, is_named: bool = False) -> str:

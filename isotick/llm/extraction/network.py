@@ -156,7 +156,8 @@ def fit(examples: Sequence[tuple[Features, np.ndarray]], steps: int, seed: int =
     weights = initial_weights(random)
     means, squares = ([np.zeros_like(array) for array in weights] for _ in range(2))
     for step in range(1, steps + 1):
-        pages, labels = zip(*(examples[at] for at in random.integers(0, len(examples), BATCH_PAGES)))
+        chosen = random.integers(0, len(examples), BATCH_PAGES)
+        pages, labels = zip(*(examples[at] for at in chosen))
         batch = stack_pages(pages)
         slopes = gradients(weights, batch, np.concatenate(labels))
         rate = LEARNING_RATE * min(1, 2 * (1 - step / steps)) * (1 - 0.99**step) ** 0.5

@@ -49,7 +49,8 @@ def _cut_slice(text: np.ndarray, offset: int, window: int, gram: int) -> Stretch
     # In periodic text the same minimizer recurs every few bytes; those stretches are rejoined.
     firsts = np.flatnonzero(_changes(keys) | _changes(starts // window))
     bounds = np.append(starts[firsts], len(least)) + offset
-    return Stretches(keys[firsts], bounds[:-1], bounds[1:], np.append(firsts[1:], len(keys)) - firsts)
+    occurrences = np.append(firsts[1:], len(keys)) - firsts
+    return Stretches(keys[firsts], bounds[:-1], bounds[1:], occurrences)
 
 
 def _changes(values: np.ndarray) -> np.ndarray:

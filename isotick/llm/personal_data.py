@@ -19,6 +19,8 @@ from isotick.llm.corpus import or_empty
 MIN_SCORE = 0.5
 CONTEXT_BEFORE, CONTEXT_AFTER = 40, 20
 SUPPORT_BONUS, DOUBT_PENALTY = 0.35, 0.25
+CARD_WORDS = "card|visa|mastercard|amex"
+PHONE_WORDS = "phone|telephone|tel|mobile|fax|call"
 # Words after which a number most likely names a thing and not a person.
 DOUBT_WORDS = "order|invoice|serial|version|isbn|sku|tracking|checksum|commit"
 
@@ -65,6 +67,7 @@ class Recognizer:
 
     ``score`` is that of a span without telling words nearby. Below ``MIN_SCORE`` a span needs one
     of ``support_words``; from ``MIN_SCORE + DOUBT_PENALTY`` on, no context can talk it away.
+    ``needs`` is a cheap pattern that every span holds, by which most texts are passed over at once.
     """
 
     kind: str
@@ -72,6 +75,7 @@ class Recognizer:
     score: float
     support_words: str
     confirms: Callable[[Column], Column] = lambda span: F.lit(True)
+    needs: str = "[0-9@]"
 
 
 BASE_RECOGNIZERS = (
@@ -82,16 +86,30 @@ BASE_RECOGNIZERS = (
         "e-?mail|contact|write",
     ),
     Recognizer("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", 0.75, "ip|host|address", _is_address),
-    Recognizer("card", r"[0-9](?:[ -]?[0-9])++", 0.8, "card|visa|mastercard|amex", _is_card),
+    Recognizer("card", r"[0-9](?:[ -]?[0-9])++", 0.8, CARD_WORDS, _is_card),
     Recognizer(
         "phone",
         r"\+[0-9][ ().0-9-]+[0-9]",
         0.75,
-        "phone|telephone|tel|mobile|fax|call",
+        PHONE_WORDS,
         lambda span: F.length(_digits(span)).between(9, 15),
     ),
 )
 RECOGNIZERS = BASE_RECOGNIZERS + (
+    # The base patterns take a number and its neighbour for one, which then fails its validator.
+    Recognizer(
+        "adjoining_card",
+        r"(?<![0-9])[0-9]{13,19}+(?![0-9])(?:(?=[ -][0-9])|(?<=[0-9][ -][0-9]{13,19}))",
+        0.7,
+        CARD_WORDS,
+        passes_luhn,
+    ),
+    Recognizer(
+        "adjoining_phone",
+        r"\+[0-9]{1,3} ?\([0-9]{3}\) ?[0-9]{3}[-. ][0-9]{4}(?=[ ().-]++[0-9])",
+        0.7,
+        PHONE_WORDS,
+    ),
     Recognizer(
         "iban",
         r"(?<![A-Z0-9])[A-Z]{2}[0-9]{2}"
@@ -111,7 +129,7 @@ RECOGNIZERS = BASE_RECOGNIZERS + (
         "local_phone",
         r"(?<![0-9+])(?:\([0-9]{3}\) ?|[0-9]{3}[-. ])[0-9]{3}[-. ][0-9]{4}(?![0-9])",
         0.3,
-        "phone|telephone|tel|mobile|fax|call",
+        PHONE_WORDS,
     ),
     Recognizer(
         "secret",
@@ -132,7 +150,9 @@ def find_spans(
     or empty text has no spans.
     """
     found = F.concat(*(_propose(or_empty(text), recognizer) for recognizer in recognizers))
-    return F.filter(found, lambda span: span["score"] >= min_score)
+    is_suspect = text.rlike("|".join(dict.fromkeys(one.needs for one in recognizers)))
+    confirmed = F.filter(found, lambda span: span["score"] >= min_score)
+    return F.when(is_suspect, confirmed).otherwise(F.array().cast(_SPANS))
 
 
 def _propose(text: Column, recognizer: Recognizer) -> Column:

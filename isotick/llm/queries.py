@@ -59,8 +59,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("found", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        fields = "kind", "start", "end"
-        entries = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.concat_ws(",", entries)
 
     kinds = [recognizer.kind for recognizer in BASE_RECOGNIZERS]
@@ -92,9 +91,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page is allowed or blocked, and by which rule."""
-    return judge_urls(read_pages(spark, folder).select("page_id", "url"), spark.sql(URL_RULES)).drop(
-        "url"
-    )
+    pages = read_pages(spark, folder).select("page_id", "url")
+    return judge_urls(pages, spark.sql(URL_RULES)).drop("url")
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,7 +59,7 @@ def remove_repeats(
 
     A byte is removed if a window that covers it also starts anywhere else, in the same text or
     another; no copy is spared. The ranges are maximal, and may cut through a character. A null
-    text counts as empty, and repeated rows repeat each other. Columns of the two names are replaced.
+    text counts as empty, and repeated rows repeat each other. Clashing columns are replaced.
     """
     texts = keyed_texts(documents).withColumn("text", F.col("text").cast("binary"))
     texts = texts.where(F.length("text") >= min_bytes)
@@ -89,12 +89,12 @@ def _lone_stretches(texts: DataFrame, window: int) -> DataFrame:
     """The stretches whose minimizer is that of no other place, so that no window has a twin."""
     cut = per_row(lambda data: cut_stretches(data, window, (window + 1) // 2), _STRETCHES)
     found = F.arrays_zip("found.keys", "found.starts", "found.ends", "found.occurrences")
-    place = [*ROW_KEY, "start", "end"]
+    place = (F.min(name).alias(name) for name in (*ROW_KEY, "start", "end"))
     return (
         texts.withColumn("found", cut("text"))
         .select(*ROW_KEY, F.inline(found).alias("key", "start", "end", "occurrences"))
         .groupBy("key")
-        .agg(F.sum("occurrences").alias("occurrences"), *(F.min(name).alias(name) for name in place))
+        .agg(F.sum("occurrences").alias("occurrences"), *place)
         .where("occurrences = 1")
     )
 
@@ -206,7 +206,7 @@ def _covered(ranges: Column, window: int) -> Column:
 
 
 def _cut_out(data: Column, removed: Column) -> Column:
-    """The bytes outside some ranges. Spark joins only strings, but does not decode them to do so."""
+    """The bytes outside some ranges. Spark joins only strings, but without decoding them."""
 
     def join_parts(data: Column) -> Column:
         def part(gap: Column) -> Column:

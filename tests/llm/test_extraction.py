@@ -71,7 +71,8 @@ def test_gradients_equal_finite_differences():
     composer, random = Composer([], seed=1), np.random.default_rng(0)
     pages, labels = zip(*(labelled_example(composer.page()) for _ in range(3)))
     features, labels = stack_pages(pages), np.concatenate(labels)
-    weights = network.Weights(*(random.normal(0, 0.3, w.shape) for w in network.initial_weights(random)))
+    shapes = (array.shape for array in network.initial_weights(random))
+    weights = network.Weights(*(random.normal(0, 0.3, shape) for shape in shapes))
 
     def loss(weights: network.Weights) -> float:
         odds = network.log_odds(weights, features)

@@ -59,7 +59,8 @@ def test_equals_a_plain_pass_whichever_lines_count_as_hot(spark, monkeypatch, ho
     ids = [*range(200), 7, 7, None]
     rows = [(i, "\n".join(chance.choices(lines, k=chance.randint(1, 12)))) for i in ids] + ODD_ROWS
     result = drop_shared_lines(documents(spark, rows), with_counts=True)
-    assert bag(result.select("doc_id", "text", "n_lines", "n_dropped")) == bag(dropped_plainly(rows))
+    found = result.select("doc_id", "text", "n_lines", "n_dropped")
+    assert bag(found) == bag(dropped_plainly(rows))
     assert keeps_extra_columns(result)
 
 

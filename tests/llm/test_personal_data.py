@@ -19,6 +19,8 @@ MASKED = {
     f"order {CARD} or 4111 1111 1111 1112": "order [CARD] or 4111 1111 1111 1112",
     "+1 (202) 555-0100, +12345": "[PHONE], +12345",
     "GB82 WEST 1234 5698 7654 32 GB83WEST12345698765432": "[IBAN] GB83WEST12345698765432",
+    "+1 (202) 555-0100 4111111111111111": "[ADJOINING_PHONE] [ADJOINING_CARD]",
+    "4111111111111111 4111111111111112": "[ADJOINING_CARD] 4111111111111112",
     "DE89370400440532013000.": "[IBAN].",
     "SSN: 123-45-6789": "SSN: [SSN]",
     "part 123-45-6789": "part 123-45-6789",
@@ -64,7 +66,8 @@ def spans_by_id(spark, texts, *options) -> dict:
 
 def test_base_spans_equal_those_of_plain_patterns(spark):
     chance = random.Random(0)
-    parts = [*"0123456789..  --@@+()_aé\n\U0001f600", CARD, "0000255.", "1.2.", "x.y", "+49 30 1234"]
+    parts = [*"0123456789..  --@@+()_aé\n\U0001f600", "0000255.", "1.2.", "x.y"]
+    parts += [CARD, "+49 30 1234"]
     texts = ["".join(chance.choices(parts, k=60)) for _ in range(1500)]
     texts += [*MASKED, *(text for _, text in ODD_ROWS[:6])]
     found = spans_by_id(spark, texts, BASE_RECOGNIZERS)

@@ -64,7 +64,8 @@ def test_batches_equal_the_library(vocabulary, library, texts):
 def test_a_tree_equals_encoding_in_one_go(vocabulary, library, monkeypatch, leaf_chars):
     monkeypatch.setattr(bpe, "FIRST_WINDOW_CHARS", 8)
     for text in noise(25, 1200) + UNSPLIT:
-        leaves = [bpe.Encoded(leaf, vocabulary.encode(leaf)) for leaf in bpe.halve(text, leaf_chars)]
+        parts = bpe.halve(text, leaf_chars)
+        leaves = [bpe.Encoded(part, vocabulary.encode(part)) for part in parts]
         joined = bpe.join_tree(leaves, vocabulary.encode)
         assert (joined.text, joined.ids.tobytes()) == (text, round_trip(library, text)[0])
 

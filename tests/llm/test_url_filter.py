@@ -28,7 +28,7 @@ def judged_plainly(url: str | None, rules: list[tuple]) -> tuple:
 
 def test_the_longest_rule_wins(spark):
     expected = {
-        "https://WWW.Example.org/es/x?a=/#b": ("www.example.org", "/es/x", "example.org/es/", "block"),
+        "https://M.Example.org/es/x?a=/#b": ("m.example.org", "/es/x", "example.org/es/", "block"),
         "http://example.org/en/1": ("example.org", "/en/1", "example.org/en/1", "block"),
         "http://example.org/en/2": ("example.org", "/en/2", "org/", "allow"),
         "http://badexample.org/es/": ("badexample.org", "/es/", "org/", "allow"),
