@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotick.session import byte_setting, shuffle_partitions
-from isotick.sources.workspace import materialize
+from isotick.sources.workspace import materialize, materialize_with_total
 
 # The most bytes, measured without compression, that a lookup table may have to be broadcast. A
 # session that has lowered Spark's own threshold gets that instead, but at least the cautious size.
@@ -34,23 +34,23 @@ class Lookup:
             total_bytes = rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
         self._is_small = total_bytes <= _broadcast_limit(rows.sparkSession)
 
+    @classmethod
+    def stored(cls, rows: DataFrame, keys: Sequence[str], label: str) -> "Lookup":
+        """Compute ``rows`` once into a written table, and measure them on the way."""
+        table, total_bytes = materialize_with_total(rows, label, row_bytes(rows))
+        return cls(table, keys, total_bytes)
+
     def join(
-        self,
-        facts: DataFrame,
-        how: str = "inner",
-        condition: Column | None = None,
-        *,
-        typical: DataFrame | None = None,
+        self, facts: DataFrame, how: str = "inner", condition: Column | None = None
     ) -> DataFrame:
         """Join ``facts``, as the left side, on equal keys and on ``condition``.
 
-        ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. A stream cannot be sampled for hot
-        keys, so it comes with ``typical``, a batch of rows like its own.
+        ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
         """
         if self._is_small:
             return _join(facts, F.broadcast(self.rows), self.keys, how, condition)
 
-        hot_keys = _find_hot_keys(facts if typical is None else typical, self.keys)
+        hot_keys = _find_hot_keys(facts, self.keys)
         # A row's partition number spreads even identical rows, and unlike a random salt it is
         # the same when a lost task is run again.
         salted = self._salt(facts, hot_keys, F.spark_partition_id() % F.col("_salts"))
@@ -67,10 +67,12 @@ class Lookup:
 
 
 def row_bytes(rows: DataFrame) -> Column:
-    """The size of a flat row in memory: a word per column, one for the nulls, and its texts."""
+    """A row's size in memory: its texts, and a word per column, array element and null mask."""
     texts = [name for name, data_type in rows.dtypes if data_type in ("string", "binary")]
     lengths = (F.zeroifnull(F.octet_length(name)) for name in texts)
-    return sum(lengths, F.lit(8 * (len(rows.columns) + 1)))
+    arrays = [name for name, data_type in rows.dtypes if data_type.startswith("array")]
+    elements = (F.zeroifnull(F.array_size(name)) for name in arrays)
+    return sum(lengths, 8 * sum(elements, F.lit(len(rows.columns) + 1)))
 
 
 def join_summary(

@@ -1,5 +1,8 @@
 """The vendor's name for a security, as a check on what its id resolves to."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,34 +14,46 @@ from isotick.sources.archive import Archive
 MAX_TYPOS = 2
 
 
-def plain_name() -> Column:
-    """``sec_name`` without case and spaces, since vendors treat both freely."""
-    return F.replace(F.lower("sec_name"), F.lit(" "))
+def plain_name(name: Column | str = "sec_name") -> Column:
+    """A name without case and spaces, since vendors treat both freely."""
+    return F.replace(F.lower(name), F.lit(" "))
+
+
+def names_agree(one: Column, other: Column) -> Column:
+    """Whether two names are the same but for case, spaces, typos and a dropped last word.
+
+    There may be ``MAX_TYPOS`` edits, and fewer than half the letters of the shorter name.
+    """
+
+    def without_ending(name: Column) -> Column:
+        return F.regexp_replace(F.trim(name), r" [^ ]++\z", "")
+
+    def are_close(first: Column, second: Column) -> Column:
+        edits = F.levenshtein(first, second, MAX_TYPOS)
+        few = (F.least(F.length(first), F.length(second)) - 1) / 2
+        return (first == second) | edits.between(0, few)
+
+    pairs = (one, other), (without_ending(one), other), (one, without_ending(other))
+    return reduce(operator.or_, (are_close(*map(plain_name, pair)) for pair in pairs))
 
 
 def find_name_mismatches(resolved: DataFrame, securities: DataFrame) -> DataFrame:
     """The ids that resolve to a security whose name agrees with none of the vendor's spellings.
 
-    Names agree if they differ by at most ``MAX_TYPOS`` edits beyond their difference in length,
-    which forgives a dropped "Ltd". Quotes and securities without a name are no evidence.
+    Quotes and securities without a name are no evidence.
     """
-    link = [*ID, "sec_id", "pass_no"]
-    listed = securities.select("sec_id", "sec_name", plain_name()).toDF(
-        "sec_id", "listed_name", "listed"
-    )
-    quoted = F.col("quoted")
-    typos = F.levenshtein(quoted, "listed") - F.abs(F.length(quoted) - F.length("listed"))
+    link, has_name = [*ID, "sec_id", "pass_no"], plain_name() != ""
+    listed = securities.where(has_name).select("sec_id", F.col("sec_name").alias("listed_name"))
     return (
         resolved.groupBy(*link, "sec_name")
         .count()
-        .withColumn("quoted", plain_name())
+        .where(has_name)
         .join(listed, "sec_id")
-        .where("quoted != '' AND listed != ''")
         .groupBy(*link, "listed_name")
         .agg(
             F.min("sec_name").alias("quoted_name"),
             F.sum("count").alias("quotes"),
-            F.bool_or((quoted == F.col("listed")) | (typos <= MAX_TYPOS)).alias("agrees"),
+            F.bool_or(names_agree(F.col("sec_name"), F.col("listed_name"))).alias("agrees"),
         )
         .where(~F.col("agrees"))
         .drop("agrees")

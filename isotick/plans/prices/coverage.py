@@ -3,43 +3,83 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from isotick.operators.lookup import Lookup
 from isotick.plans.prices.feed import SERIES, with_parsed_date
 from isotick.sources.archive import Archive
+from isotick.sources.workspace import materialize
 
+DAY = ["exchange_name", "price_date"]
 SATURDAY = 5
 
+FULL_SHARE = 0.8
+TRICKLE_SHARE = 0.2
+RECENT_DAYS = 10
+# After a longer pause an exchange name counts as taken up again, not as missing all the while.
+MAX_PAUSE_DAYS = 92
+
 
 def measure_completeness(feed: DataFrame) -> DataFrame:
-    """How many ids each exchange name quotes per day, and how many came and went since its last.
+    """Per exchange name and day: its ``status``, its ids, and how they differ from a full day's.
 
-    Each id notes when it was last quoted, so the ids of two days are compared by counts alone.
+    ``added_ids`` and ``dropped_ids`` compare with ``baseline_date``, the last ``full`` day before.
+    They are null without one, and on a ``stray`` day, which is no delivery.
     """
-    day = ["exchange_name", "price_date"]
-    last_quoted = F.lag("price_date").over(Window.partitionBy(*SERIES).orderBy("price_date"))
-    in_order = Window.partitionBy("exchange_name").orderBy("price_date")
-    since_last_day = F.col("freshest.last_quoted") == F.lag("price_date").over(in_order)
-    stayed = F.when(since_last_day, F.col("freshest.count")).otherwise(0)
+    ids = with_parsed_date(feed.select(*SERIES, "price_date")).dropna().distinct()
+    ids = materialize(ids, "quoted-ids")
+    days = Lookup.stored(_rate_days(ids.groupBy(DAY).count()), DAY, "feed-days")
+    earlier = ids.withColumnRenamed("price_date", "baseline_date")
+    stayed = days.join(ids).join(earlier, earlier.columns, "semi").groupBy(DAY).count()
+    n_stayed = F.when(F.col("baseline_date").isNotNull(), F.zeroifnull("count"))
+    return days.rows.join(stayed, DAY, "left").select(
+        *DAY,
+        "status",
+        "quoted_ids",
+        "baseline_date",
+        (F.col("quoted_ids") - n_stayed).alias("added_ids"),
+        (F.col("baseline_ids") - n_stayed).alias("dropped_ids"),
+    )
+
+
+def _rate_days(days: DataFrame) -> DataFrame:
+    """Give each day its ``status`` and baseline, and add the weekdays that are ``missing``.
+
+    A day is ``cut`` if it has under ``FULL_SHARE`` of the ids that the days before it usually had.
+    """
+    day, size = F.col("price_date"), F.col("quoted_ids")
+    in_order = Window.partitionBy("exchange_name", "is_stray").orderBy(day)
+    usual = F.percentile(size, 0.5).over(in_order.rowsBetween(-RECENT_DAYS, -1))
+    status = F.when(F.col("is_stray"), "stray").when(size < FULL_SHARE * usual, "cut")
+    pause = F.datediff(F.lead(day).over(in_order), day)
+    skipped = F.when(~F.col("is_stray") & (pause <= MAX_PAUSE_DAYS), pause - 1).otherwise(0)
+    is_quoted = F.col("step") == 0
+    full_day = F.when(F.col("status") == "full", F.struct(day, size))
+    baseline = F.max(full_day).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        with_parsed_date(feed.select(*SERIES, "price_date"))
-        .dropna()
-        .distinct()
-        .withColumn("last_quoted", last_quoted)
-        .groupBy(*day, "last_quoted")
-        .count()
-        .groupBy(day)
-        .agg(
-            F.sum("count").alias("quoted_ids"),
-            F.max(F.struct("last_quoted", "count")).alias("freshest"),
-        )
-        .select(
-            *day,
-            "quoted_ids",
-            (F.col("quoted_ids") - stayed).alias("added_ids"),
-            (F.lag("quoted_ids", default=0).over(in_order) - stayed).alias("dropped_ids"),
-        )
+        _mark_strays(days.withColumnRenamed("count", "quoted_ids"))
+        .withColumns({"status": status.otherwise("full"), "skipped": skipped})
+        .withColumn("step", F.explode(F.sequence(F.lit(0), "skipped")))
+        .withColumn("price_date", F.date_add(day, "step"))
+        .where(is_quoted | (F.weekday(day) < SATURDAY))
+        .withColumn("quoted_ids", F.when(is_quoted, size).otherwise(0))
+        .withColumn("status", F.when(is_quoted, F.col("status")).otherwise("missing"))
+        .select(*DAY, "status", size, baseline["price_date"], baseline["quoted_ids"])
+        .toDF(*DAY, "status", "quoted_ids", "baseline_date", "baseline_ids")
     )
 
 
+def _mark_strays(days: DataFrame) -> DataFrame:
+    """A day ``is_stray`` if it is a thin weekend day, a trickle before the start, or alone."""
+    day, size = F.col("price_date"), F.col("quoted_ids")
+    exchange = Window.partitionBy("exchange_name")
+    so_far = exchange.orderBy(F.unix_date(day))
+    nearby = so_far.rangeBetween(-RECENT_DAYS, RECENT_DAYS)
+    is_thin_weekend = (F.weekday(day) >= SATURDAY) & (2 * size < F.max(size).over(nearby))
+    coming = so_far.rangeBetween(0, MAX_PAUSE_DAYS)
+    is_trickle = F.max(size).over(so_far) < TRICKLE_SHARE * F.max(size).over(coming)
+    is_alone = (F.count("*").over(nearby) == 1) & (F.count("*").over(exchange) > 1)
+    return days.withColumn("is_stray", is_thin_weekend | is_trickle | is_alone)
+
+
 def find_closures(prices: DataFrame) -> DataFrame:
     """The weekdays between an exchange's first and last price on which it has none."""
     day = F.col("price_date")
@@ -88,7 +128,7 @@ def reconcile_securities(
 
 
 def feed_completeness(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """The ids quoted, added and dropped per exchange name and day, which shows a cut delivery."""
+    """Each day of each exchange name as full, cut, missing or stray, against the last full day."""
     return measure_completeness(Archive(spark, archive_dir)["price_feed"])
 
 

@@ -32,20 +32,25 @@ def with_parsed_date(feed: DataFrame) -> DataFrame:
     return with_columns_once(feed, {"price_date": parse_loose_date(F.col("price_date"))})
 
 
-def match_exchanges(
-    feed: DataFrame, exchanges: DataFrame, *, typical: DataFrame | None = None
-) -> DataFrame:
+def exchange_lookup(exchanges: DataFrame) -> Lookup:
+    """The exchanges under their names in the feed, which are ``country:code``."""
+    listed = exchanges.withColumn("listed_as", F.concat("country", F.lit(":"), "exchange_code"))
+    return Lookup(listed.drop("exchange_code"), ["listed_as"])
+
+
+def match_exchanges(feed: DataFrame, exchanges: DataFrame | Lookup) -> DataFrame:
     """The quotes: a row per feed row and exchange of its name, with the date read.
 
-    A feed that is a stream comes with ``typical``, a batch of rows like its own.
+    Many feeds can share one ``exchange_lookup``.
     """
-    return _join_by_name(with_parsed_date(feed), exchanges, "inner", typical)
+    lookup = exchanges if isinstance(exchanges, Lookup) else exchange_lookup(exchanges)
+    return _join_by_name(with_parsed_date(feed), lookup, "inner")
 
 
 def count_exchanges(feed: DataFrame, exchanges: DataFrame) -> DataFrame:
     """Each feed row once, with its ``country`` and how many ``exchanges`` match, or two nulls."""
     names = exchanges.groupBy("country", "exchange_code").agg(F.count("*").alias("exchanges"))
-    return _join_by_name(feed, names, "left")
+    return _join_by_name(feed, exchange_lookup(names), "left")
 
 
 def unpivot_prices(quotes: DataFrame, keep: list[str]) -> DataFrame:
@@ -78,20 +83,10 @@ def kept_prices() -> Column:
     return sum(F.when(F.col(name) > PRICE_FLOOR, 1).otherwise(0) for name in PRICE_COLUMNS)
 
 
-def _join_by_name(
-    feed: DataFrame, exchanges: DataFrame, how: str, typical: DataFrame | None = None
-) -> DataFrame:
-    """A name is ``country:code``; whatever follows a second colon is ignored."""
-
-    def keyed(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("listed_as", F.substring_index("exchange_name", ":", 2))
-
-    listed = exchanges.withColumn("listed_as", F.concat("country", F.lit(":"), "exchange_code"))
-    return (
-        Lookup(listed.drop("exchange_code"), ["listed_as"])
-        .join(keyed(feed), how, typical=None if typical is None else keyed(typical))
-        .drop("listed_as")
-    )
+def _join_by_name(feed: DataFrame, exchanges: Lookup, how: str) -> DataFrame:
+    """Whatever follows a second colon in a name is ignored."""
+    keyed = feed.withColumn("listed_as", F.substring_index("exchange_name", ":", 2))
+    return exchanges.join(keyed, how).drop("listed_as")
 
 
 def archived_quotes(archive: Archive) -> DataFrame:

@@ -1,52 +1,105 @@
 """Jumps in a series of closes that are no gain or loss: wrong ticks and share splits.
 
-A wrong tick, such as a slipped decimal point, is gone with the next close. A split stays, and
-divides or multiplies the price by about a whole number.
+A wrong tick, such as a slipped decimal point, is gone within a few closes. A split stays, is far
+larger than the listing's usual move, and changes the price by a simple ratio.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotick.plans.prices.history import LISTING, daily_closes, date_order
 from isotick.sources.archive import Archive
 
-# A close is a wrong tick if it is more than this many times, or less than one over this many
-# times, both the close before and the close after.
+# Up to TICK_CLOSES closes in a row are wrong if they are off by more than TICK_FACTOR, in the same
+# direction, from the close before them and the close after them.
 TICK_FACTOR = 3
+TICK_CLOSES = 3
 
-# How far the market may move on the day of a split and on the days beside it, and the largest
-# split that is believed.
-MARKET_MOVE = 0.15
-MAX_SPLIT = 100
+# In standard deviations of a listing's move over the time between two closes: the least jump that
+# cannot be the market's doing, and how far the market may take a split away from its ratio.
+MIN_JUMP = 6
+MARKET_MOVE = 4
+MIN_VOLATILITY = 0.01
+# The standard deviation of normal noise per median of its size.
+DEVIATION_PER_MEDIAN = 1.4826
 
 
 def mark_wrong_ticks(closes: DataFrame) -> DataFrame:
-    """Add the ``previous_close``, the ``next_close``, and whether the close ``is_wrong``."""
-    close, before, after = F.col("close_price"), F.col("previous_close"), F.col("next_close")
-    too_high = (close > before * TICK_FACTOR) & (close > after * TICK_FACTOR)
-    too_low = (close * TICK_FACTOR < before) & (close * TICK_FACTOR < after)
-    flanked = closes.withColumns({"previous_close": _close(-1), "next_close": _close(1)})
-    return flanked.withColumn("is_wrong", F.coalesce(too_high | too_low, F.lit(False)))
+    """Add the ``previous_close``, the ``next_close``, and whether the close ``is_wrong``.
+
+    A listing's first and last close are held against the two beside them. A large split on its
+    last day therefore passes for a wrong tick until the next close confirms it.
+    """
+
+    def stands_out(run: range, one: int, other: int) -> Column:
+        values = F.array(*map(_close, run))
+        low, high = F.array_min(values) / TICK_FACTOR, F.array_max(values) * TICK_FACTOR
+        too_high = (low > _close(one)) & (low > _close(other))
+        return too_high | ((high < _close(one)) & (high < _close(other)))
+
+    def in_run(length: int) -> Column:
+        """Shorter runs are marked first, so the sound closes between two of them are no run."""
+        runs = (range(first, first + length) for first in range(1 - length, 1))
+        found = (
+            stands_out(run, run.start - 1, run.stop) & ~_wrong(run.start - 1) & ~_wrong(run.stop)
+            for run in runs
+        )
+        return reduce(operator.or_, found)
+
+    def at_end(inward: int) -> Column:
+        is_backed = _close(-inward).isNull() & ~_wrong(inward) & ~_wrong(2 * inward)
+        return is_backed & stands_out(range(1), inward, 2 * inward)
+
+    marked = closes.withColumns(
+        {"previous_close": _close(-1), "next_close": _close(1), "is_wrong": F.lit(False)}
+    )
+    for finding in (*map(in_run, range(1, TICK_CLOSES + 1)), at_end(1) | at_end(-1)):
+        marked = marked.withColumn("is_wrong", F.col("is_wrong") | finding.eqNullSafe(True))
+    return marked
 
 
 def mark_splits(closes: DataFrame) -> DataFrame:
     """The closes without wrong ticks, with a ``split_ratio`` on the first close after each split.
 
-    The ratio is the number of new shares per old share, so it is below 1 for a reverse split. Two
-    steady closes are needed on either side: a split on a listing's last day shows a day later.
+    The ratio is the number of new shares per old share, so it is below 1 for a reverse split. A
+    split needs two closes on either side, and neither undoes a jump just before it nor is undone
+    just after. The longer a listing has gone without a close, the more its price may have drifted.
     """
+    jump, size, drift = F.col("jump"), F.abs("jump"), F.col("drift")
+    days = F.datediff("price_date", F.lag("price_date").over(date_order()))
+    pace = F.sqrt(F.greatest((days - 2) * 5 / 7, F.lit(1)))
+    usual = F.median(size / F.col("pace")).over(Window.partitionBy(*LISTING))
+    volatility = F.greatest(DEVIATION_PER_MEDIAN * usual, F.lit(MIN_VOLATILITY))
+
+    steps = range(1, TICK_CLOSES + 1)
+    spans = [(-1 - step, 0) for step in steps] + [(-1, step) for step in steps]
+    net_moves = (F.abs(F.log(_close(last)) - F.log(_close(first))) for first, last in spans)
+    lasts = _close(-2).isNotNull() & _close(1).isNotNull() & (F.least(*net_moves) > size / 3)
 
-    def is_near(one: Column, other: Column) -> Column:
-        return F.abs(one / other - 1) <= MARKET_MOVE
+    ratio = _simple_ratio(F.exp(size), MARKET_MOVE * drift)
+    is_split = lasts & (size >= MIN_JUMP * drift)
+    split_ratio = F.when(is_split, F.when(jump < 0, ratio).otherwise(1 / ratio))
+    return (
+        mark_wrong_ticks(closes)
+        .where(~F.col("is_wrong"))
+        .withColumns({"jump": F.log("close_price") - F.log(_close(-1)), "pace": pace})
+        .withColumn("drift", volatility * F.col("pace"))
+        .select(*closes.columns, split_ratio.alias("split_ratio"))
+    )
 
-    before, close = _close(-1), F.col("close_price")
-    jump = F.greatest(before / close, close / before)
-    whole = F.rint(jump)
-    is_steady = is_near(_close(-2), before) & is_near(_close(1), close)
-    is_split = whole.between(2, MAX_SPLIT) & is_near(jump, whole) & is_steady
-    ratio = F.when(close < before, whole).otherwise(1 / whole)
-    sound = mark_wrong_ticks(closes).where(~F.col("is_wrong"))
-    return sound.select(*closes.columns, F.when(is_split, ratio).alias("split_ratio"))
+
+def _simple_ratio(factor: Column, tolerance: Column) -> Column:
+    """The roundest number near a factor, from a power of ten down to a number of halves."""
+
+    def multiple_of(step: Column | float) -> Column:
+        ratio = F.rint(factor / step) * step
+        return F.when((ratio > 1) & (F.abs(F.log(ratio) - F.log(factor)) <= tolerance), ratio)
+
+    magnitude = F.pow(10, F.floor(F.log10(factor)))
+    return F.coalesce(*map(multiple_of, (10 * magnitude, magnitude, 5, 1, 0.5)))
 
 
 def adjust_for_splits(marked: DataFrame) -> DataFrame:
@@ -61,8 +114,12 @@ def _close(offset: int) -> Column:
     return F.lead("close_price", offset).over(date_order())
 
 
+def _wrong(offset: int) -> Column:
+    return F.lead("is_wrong", offset).over(date_order())
+
+
 def price_wrong_ticks(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """Single closes that are off by a factor of over three from the closes on either side."""
+    """Closes that are, for three days at most, off by a factor of over three from those around."""
     marked = mark_wrong_ticks(daily_closes(Archive(spark, archive_dir)["price_history"]))
     return marked.where("is_wrong").drop("is_wrong")
 

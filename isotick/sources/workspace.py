@@ -9,7 +9,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,6 +37,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_with_total(rows: DataFrame, label: str, amount: Column) -> tuple[DataFrame, int]:
+    """``materialize``, and the sum of ``amount`` over all rows, taken while they are written."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, F.sum(amount).alias("total")), label)
+    return stored, observation.get["total"] or 0
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached within a block. Their lineage stays, so lost parts are recomputed."""

@@ -1,22 +1,69 @@
+"""Wrong ticks and splits, case by case and as planted in random walks."""
+
+import math
+from collections import defaultdict
 from datetime import date, timedelta
+from random import Random
+
+import pytest
 
 from isotick.plans.prices.splits import price_wrong_ticks, share_splits, split_adjusted_closes
 from tests.building import write_archive
 
-# A slipped decimal point, a two-for-one split, a plain loss of a third, and a one-for-ten split.
-CLOSES = [120, 120, 1200, 120, 120, 60, 60, 60, 40, 40, 40, 400, 400]
+# A listing's closes, None for a day without one, then its wrong ticks and its split ratios.
+CASES = {
+    "three for two": ([90, 90, 60, 60], [], [1.5]),
+    "five for two": ([100, 100, 40, 40], [], [2.5]),
+    "seven for two": ([70, 70, 20, 20], [], [3.5]),
+    "one for two hundred": ([1, 1, 200, 200], [], [0.005]),
+    "a split on a bad day": ([37.1, 37.78, 17.96, 18.04, 17.30], [], [2]),
+    "a plain loss": ([100, 100, 57, 57], [], []),
+    "drift over a long gap": ([100, 102, 100, *[None] * 90, 50, 51, 50], [], []),
+    "a tick of two days": ([100, 100, 1000, 1000, 100, 100], [1000, 1000], []),
+    "two ticks close together": ([10, 10, 100, 10, 10, 100, 10, 10], [100, 100], []),
+    "a doubling that reverts": ([100, 100, 200, 200, 100, 100], [], []),
+    "a tick at the end": ([128.65, 127.12, 1291.86], [1291.86], []),
+    "a tick at the start": ([1.2, 127, 128], [1.2], []),
+    "all at once": ([120, 120, 1200, 120, 120, 60, 60, 60, 45, 45, 45, 450, 450], [1200], [2, 0.1]),
+}
 
 
-def test_ticks_and_splits_are_told_from_real_moves(spark, tmp_path):
+def archive_of(folder, series: list[list]) -> str:
     history = [
-        (1, 9, date(2023, 7, 1) + timedelta(number), "close", float(close))
-        for number, close in enumerate(CLOSES)
+        (sec_id, 9, date(2023, 7, 1) + timedelta(number), "close", float(close))
+        for sec_id, closes in enumerate(series)
+        for number, close in enumerate(closes)
+        if close
     ]
-    archive = write_archive(tmp_path, price_history=history)
+    return write_archive(folder, price_history=history)
+
+
+def by_listing(rows, name: str) -> dict[int, list[float]]:
+    values = defaultdict(list)
+    for row in sorted(rows.collect()):
+        values[row.sec_id].append(row[name])
+    return values
+
+
+def test_ticks_and_splits_are_told_from_real_moves(spark, tmp_path):
+    archive = archive_of(tmp_path, [closes for closes, _, _ in CASES.values()])
+    ticks = by_listing(price_wrong_ticks(spark, archive), "close_price")
+    ratios = by_listing(share_splits(spark, archive), "split_ratio")
+    assert {name: (ticks[at], ratios[at]) for at, name in enumerate(CASES)} == {
+        name: case[1:] for name, case in CASES.items()
+    }
+    closes = by_listing(split_adjusted_closes(spark, archive), "adjusted_close")
+    adjusted = dict(zip(CASES, closes.values()))
+    assert adjusted["all at once"] == pytest.approx([600] * 7 + [450] * 5)
+    assert adjusted["a tick at the end"] == [128.65, 127.12]
 
-    def column(query, name: str) -> list[float]:
-        return [row[name] for row in sorted(query(spark, archive).collect())]
 
-    assert column(price_wrong_ticks, "close_price") == [1200]
-    assert column(share_splits, "split_ratio") == [2, 0.1]
-    assert column(split_adjusted_closes, "adjusted_close") == [600] * 7 + [400] * 5
+def test_planted_splits_are_found_in_random_walks_and_no_others(spark, tmp_path):
+    random, series, planted = Random(0), [], {}
+    for sec_id in range(300):
+        ratio, price = random.choice([1, 1, 1, 1.5, 2, 3, 10, 0.2]), 100.0
+        steps = [math.exp(random.gauss(0, 0.02)) for _ in range(100)]
+        steps[random.randrange(2, 98)] /= ratio
+        series.append([price := price * step for step in steps])
+        planted |= {sec_id: [ratio]} if ratio != 1 else {}
+    assert by_listing(share_splits(spark, archive_of(tmp_path, series)), "split_ratio") == planted
