@@ -21,7 +21,6 @@ from isotick.sources.workspace import materialize
 
 SCORED_FROM = "2024-03-01"
 CORRECTION_RATIO = 1.05
-MIN_EXAMPLES_PER_CLASS = 5
 
 SOURCE = ["exchange_name", "id_type_id"]
 SIGNS = ["off_row", "off_series", "erratic", "late"]
@@ -104,11 +103,17 @@ def with_source_size(quotes: DataFrame, training: DataFrame) -> DataFrame:
 
 
 def fit_risk(training: DataFrame) -> Column:
-    """The risk as an expression; with too few examples, how far the close is from other prices."""
+    """The risk as an expression, fitted in the same way to no examples as to billions.
+
+    A prior with the weight of two examples says that a close with every warning sign is corrected
+    and one with none is not. Real examples soon outweigh it.
+    """
     label, features = F.col("corrected_by_cutoff"), [*SIGNS, "source_size"]
-    if min(training.agg(F.count_if(label), F.count_if(~label)).first()) < MIN_EXAMPLES_PER_CLASS:
-        return (F.col("off_row") + F.col("off_series")) / 2
-    labelled = training.select(
+    prior = training.sparkSession.range(2, numPartitions=1).select(
+        *(F.col("id").cast("double") for _ in SIGNS), F.lit(0.0), F.col("id") == 1
+    )
+    labelled = training.select(*features, label).union(prior)
+    labelled = labelled.select(
         array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label")
     )
     model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(labelled)

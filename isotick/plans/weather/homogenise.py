@@ -7,11 +7,14 @@ after a shift, where it equals the shift. A record thus needs about a year on ei
 shift to show it, and two shifts within a year are seen as one.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotick.functions.dates import FIRST_DAY, date_literal
 from isotick.functions.numbers import clamp, is_finite
+from isotick.operators.lookup import Lookup
 from isotick.operators.point_in_time import SpanLookup
 from isotick.operators.spatial import nearest_neighbours
 from isotick.plans.weather.geography import locate
@@ -38,8 +41,15 @@ MIN_EVIDENCE_MONTHS = 8
 SEARCH_DAYS = 92
 
 
-def find_level_shifts(days: DataFrame, stations: DataFrame) -> DataFrame:
-    """The lasting shifts: their first day, their size in degrees, and its standard errors.
+class Findings(NamedTuple):
+    """Each shift with its first day, degrees and standard errors; and the stations checked."""
+
+    shifts: DataFrame
+    checked: DataFrame
+
+
+def find_level_shifts(days: DataFrame, stations: DataFrame) -> Findings:
+    """Check every station that shares a long record, and the weather, with a neighbour.
 
     ``days`` is read several times and should be a stored table.
     """
@@ -50,7 +60,8 @@ def find_level_shifts(days: DataFrame, stations: DataFrame) -> DataFrame:
     witnesses = materialize(_choose_witnesses(changes, stations), "witnesses")
     unexplained = _unexplained(changes, changes, witnesses)
     record = months.join(unexplained, ["station_name", "obs_date"], "left")
-    return _date_shifts(materialize(_shift_months(record), "shift-months"), days, witnesses)
+    shifts = _date_shifts(materialize(_shift_months(record), "shift-months"), days, witnesses)
+    return Findings(shifts, witnesses.select("station_name").distinct())
 
 
 def adjust_days(days: DataFrame, shifts: DataFrame) -> DataFrame:
@@ -184,11 +195,18 @@ def station_level_shifts(spark: SparkSession, archive_dir: str) -> DataFrame:
     """When and by how much stations began to measure differently from their neighbours."""
     archive = Archive(spark, archive_dir)
     days = materialize(station_days(archive["observations"]), "station-days")
-    return find_level_shifts(days, parse_stations(archive["station_lines"]))
+    return find_level_shifts(days, parse_stations(archive["station_lines"])).shifts
 
 
 def station_homogenise(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """Every station-day with its level shifts taken out, so that years can be compared."""
+    """Every station-day with its level shifts taken out, so that years can be compared.
+
+    Where ``checked`` is false the station had no witness, so its adjustment of 0 proves nothing.
+    """
     archive = Archive(spark, archive_dir)
     days = materialize(station_days(archive["observations"]), "station-days")
-    return adjust_days(days, find_level_shifts(days, parse_stations(archive["station_lines"])))
+    shifts, checked = find_level_shifts(days, parse_stations(archive["station_lines"]))
+    marks = Lookup(checked.withColumn("checked", F.lit(True)), ["station_name"])
+    return adjust_days(marks.join(days, "left").fillna(False, "checked"), shifts).select(
+        *days.columns, "adjustment", "adjusted_temp", "checked"
+    )

@@ -36,6 +36,7 @@ def archive(tmp_path_factory) -> str:
             flaws = [value + 30, 9999.9, math.nan, None]
             value = random.choice(flaws) if random.random() < 0.02 else value
             readings += [(name, day.year, day.month, day.day, value)] * random.choice([1, 1, 2])
+    readings.append(("unlisted", 2020, 1, 1, 50.0))
     folder = tmp_path_factory.mktemp("shifted")
     return write_archive(folder, observations=readings, station_lines=[(line,) for line in lines])
 
@@ -56,7 +57,9 @@ def test_every_day_is_brought_to_the_present_level(spark, archive):
         needed = planted_offset(name, date.max) - planted_offset(name, day)
         return abs(adjusted - temperature - needed) < 0.6
 
-    assert sum(not is_level(*row) for row in rows) <= 5 * len(PLANTED)
+    assert sum(not is_level(*row[:5]) for row in rows) <= 5 * len(PLANTED)
+    checked = {row.station_name for row in rows if row.checked}
+    assert {name for name, _, _ in PLANTED} < checked and "unlisted" not in checked
 
 
 def test_a_day_is_adjusted_by_the_shifts_after_it(spark):
