@@ -1,45 +1,22 @@
 """The point-in-time join: facts meet the spans of their key that cover their day.
 
 Most keys have a few spans, and testing each fact against all of them is the cheapest join there
-is. For a crowded key that would cost facts times spans. Its spans are first cut down to the
-distinct days that the facts ask about, and the day becomes part of the join key.
+is. For a crowded key that would cost facts times spans. Its calendar is cut into slots in which
+about equally many spans start, and the slot becomes part of the join key. None of this depends on
+the facts, so it is done once for any number of them.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotick.operators.lookup import Lookup, row_bytes
-from isotick.operators.spans import covers, join_covering
-from isotick.sources.workspace import materialize
+from isotick.operators.lookup import Lookup
+from isotick.operators.spans import covers
 
 CROWDED_SPANS = 64
-
-
-class CrowdedKeys:
-    """The keys that have a ``count`` of more than ``CROWDED_SPANS`` spans."""
-
-    def __init__(self, counts: DataFrame, keys: Sequence[str]):
-        self._keys = list(keys)
-        count = F.col("count")
-        crowded = counts.where(count > CROWDED_SPANS).select(*keys, count.alias("_crowd"))
-        self._lookup = Lookup(materialize(crowded, "crowded-keys"), keys)
-
-    def cut_to_days(self, spans: DataFrame, facts: DataFrame, day: str) -> DataFrame:
-        """Replace the spans of crowded keys by one-day spans on the days of the facts."""
-        asked = self._lookup.join(facts.select(*self._keys, F.col(day).alias("_day")), "semi")
-        single_days = (
-            join_covering(asked.distinct(), spans, self._keys, "_day")
-            .withColumns({"start_date": F.col("_day"), "end_date": F.date_add("_day", 1)})
-            .drop("_day")
-        )
-        return self._lookup.join(spans, "anti").unionByName(single_days)
-
-    def with_slot(self, rows: DataFrame, day: str) -> DataFrame:
-        """Add the join key ``_slot``: the day for crowded keys and a constant for the others."""
-        slot = F.when(F.col("_crowd").isNull(), 0).otherwise(F.unix_date(day))
-        return self._lookup.join(rows, "left").withColumn("_slot", slot).drop("_crowd")
+# A span is filed under every slot it touches, so this bounds how often one is copied.
+MAX_SLOTS = 256
 
 
 class SpanLookup:
@@ -47,20 +24,36 @@ class SpanLookup:
 
     def __init__(self, spans: DataFrame, keys: Sequence[str]):
         usable = spans.dropna(subset=keys).where(F.col("start_date") < F.col("end_date"))
-        stored = materialize(usable, "spans")
-        groups = stored.groupBy(*keys).agg(
-            F.count("*").alias("count"), F.sum(row_bytes(stored)).alias("bytes")
-        )
-        most_spans, total_bytes = groups.agg(F.max("count"), F.sum("bytes")).fillna(0).first()
-        self._spans = Lookup(stored, keys, total_bytes)
-        self._crowded = CrowdedKeys(groups, keys) if most_spans > CROWDED_SPANS else None
+        self._spans = Lookup.stored(usable, keys, "spans")
+        self.rows = self._spans.rows
+        crowded = self.rows.groupBy(*keys).count().where(F.col("count") > CROWDED_SPANS)
+        self.has_crowded_keys = not crowded.isEmpty()
+        if self.has_crowded_keys:
+            members = Lookup.stored(crowded, keys, "crowded-keys").join(self.rows, "semi")
+            self._cuts = Lookup.stored(_calendar_cuts(members, keys), keys, "calendar-cuts")
+            slots = F.sequence(_slot(F.col("start_date")), _slot(F.date_sub("end_date", 1)))
+            filed = self._cuts.join(self.rows, "left").withColumn("_slot", F.explode(slots))
+            self._spans = Lookup.stored(filed.drop("_cuts"), [*keys, "_slot"], "slotted-spans")
 
     def join(self, facts: DataFrame, day: str, how: str = "inner") -> DataFrame:
         """One row per fact and covering span; a ``left`` join keeps uncovered facts once."""
-        spans = self._spans
-        if self._crowded:
-            cut = self._crowded.cut_to_days(spans.rows, facts, day)
-            slotted = materialize(self._crowded.with_slot(cut, "start_date"), "slotted-spans")
-            spans = Lookup(slotted, [*spans.keys, "_slot"])
-            facts = self._crowded.with_slot(facts, day)
-        return spans.join(facts, how, covers(day)).drop("start_date", "end_date", "_slot")
+        if self.has_crowded_keys:
+            facts = self._cuts.join(facts, "left").withColumn("_slot", _slot(F.col(day)))
+        joined = self._spans.join(facts.drop("_cuts"), how, covers(day))
+        return joined.drop("start_date", "end_date", "_slot")
+
+
+def _calendar_cuts(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key the days, as ``_cuts``, on which a new slot begins."""
+    shares = [slot / MAX_SLOTS for slot in range(1, MAX_SLOTS)]
+    stride = F.ceil(MAX_SLOTS * CROWDED_SPANS / 2 / F.col("count"))
+    thinned = F.filter("days", lambda _, at: (at + 1) % stride == 0)
+    return (
+        spans.groupBy(*keys)
+        .agg(F.percentile_approx("start_date", shares).alias("days"), F.count("*").alias("count"))
+        .select(*keys, F.array_distinct(thinned).alias("_cuts"))
+    )
+
+
+def _slot(day: Column) -> Column:
+    return F.zeroifnull(F.array_size(F.filter("_cuts", lambda cut: cut <= day)))

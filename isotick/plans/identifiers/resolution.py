@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from isotick.functions.dates import BEYOND_LAST_DAY, FIRST_DAY, date_literal
 from isotick.operators.lookup import join_summary
-from isotick.operators.point_in_time import CROWDED_SPANS, CrowdedKeys, SpanLookup
+from isotick.operators.point_in_time import CROWDED_SPANS, SpanLookup
 from isotick.operators.spans import count_layers, join_covering, merge_runs
 from isotick.plans.identifiers.mappings import ID, ID_LINE, OPEN_END, parse_mappings
 from isotick.sources.workspace import materialize
@@ -51,13 +51,10 @@ class IdResolver:
         self._complete = self._mappings.select(*SPAN, "sec_id", "copies").dropna()
         self._holders = self._complete.where(F.col("start_date") < F.col("end_date"))
         self._latest_only = latest_only
-        self._spans: SpanLookup | None = None
 
     def resolve(self, quotes: DataFrame) -> DataFrame:
         """A row per quote and ``sec_id`` given; ``pass_no`` is 2 if it took a retry, else 1."""
-        if self._spans is None or self._crowded:
-            self._spans = SpanLookup(self.outcomes(quotes), ID)
-        return _repeat(self._spans.join(quotes, "price_date"))
+        return _repeat(self._with_former_holders(self._spans.join(quotes, "price_date")))
 
     def first_pass(self, quotes: DataFrame) -> DataFrame:
         """Rules 1 to 3: ``resolve_as_of`` without the unresolved rows whose retry would fail.
@@ -86,15 +83,47 @@ class IdResolver:
     def outcomes(self, quotes: DataFrame) -> DataFrame:
         """Spans in which an id gives ``sec_id``, ``copies`` times, in the pass ``pass_no``.
 
-        Each gap in an id's life is paired with its former holders. For an id with very many
-        mappings that is done only on the days of ``quotes``, where the result needs the pairs.
+        The gaps of an id with very many are spelt out only for the days of ``quotes``.
         """
-        phases = _phases(self._mappings.join(self._lapsed_ids, ID, "semi"))
-        gaps = phases.where(F.col("reopened") > 0).select(*SPAN, "retries")
-        if self._crowded:
-            gaps = self._crowded.cut_to_days(gaps, quotes, "price_date")
-        gaps = gaps.withColumnsRenamed({"start_date": "gap_start", "end_date": "gap_end"})
-        reopened = join_covering(gaps, self._former_holders(), ID, "gap_start").select(
+        spans = self._spans.rows
+        if self._deferred_holders is None:
+            return spans
+        asked = quotes.select(*ID, "price_date").distinct()
+        gaps = join_covering(asked, spans.where(F.isnull("sec_id")), ID, "price_date")
+        one_day = {"start_date": F.col("price_date"), "end_date": F.date_add("price_date", 1)}
+        days = self._with_former_holders(gaps.drop(*one_day)).withColumns(one_day)
+        return spans.dropna(subset="sec_id").unionByName(days.drop("price_date"))
+
+    @cached_property
+    def _spans(self) -> SpanLookup:
+        """The holders, and each gap in an id's life paired with its former holders.
+
+        For an id with very many gaps that would be quadratic. Its gaps stay without a ``sec_id``,
+        and only the quotes that fall into them are paired, by ``_with_former_holders``.
+        """
+        lapsed_ids = self._mappings.where(_has_lapsed()).select(ID)
+        gaps = (
+            _phases(self._mappings.join(lapsed_ids, ID, "semi"))
+            .where(F.col("reopened") > 0)
+            .select(
+                *ID,
+                F.col("start_date").alias("gap_start"),
+                F.col("end_date").alias("gap_end"),
+                "retries",
+                (F.count("*").over(Window.partitionBy(*ID)) > CROWDED_SPANS).alias("deferred"),
+            )
+        )
+        # A deferred gap meets this one answer without a security in place of all the real ones.
+        stand_ins = lapsed_ids.distinct().withColumns(
+            {
+                "start_date": date_literal(FIRST_DAY),
+                "end_date": date_literal(OPEN_END),
+                "copies": F.lit(1),
+            }
+        )
+        answers = self._former_holders().unionByName(stand_ins, allowMissingColumns=True)
+        answers = answers.withColumn("deferred", F.isnull("sec_id"))
+        reopened = join_covering(gaps, answers, [*ID, "deferred"], "gap_start").select(
             *ID,
             F.col("gap_start").alias("start_date"),
             F.col("gap_end").alias("end_date"),
@@ -102,20 +131,28 @@ class IdResolver:
             (F.col("copies") * F.col("retries")).alias("copies"),
             F.lit(2).alias("pass_no"),
         )
-        return self._holders.withColumn("pass_no", F.lit(1)).unionByName(reopened)
+        return SpanLookup(self._holders.withColumn("pass_no", F.lit(1)).unionByName(reopened), ID)
 
     @cached_property
-    def _lapsed_ids(self) -> DataFrame:
-        """The few ids that can be reopened at all, each with the ``count`` of its mappings."""
-        ids = self._mappings.groupBy(ID).agg(
-            F.count("*").alias("count"), F.bool_or(_has_lapsed()).alias("lapsed")
+    def _deferred_holders(self) -> SpanLookup | None:
+        """The former holders of the ids whose gaps lack a ``sec_id``, if there are any."""
+        ids = self._spans.rows.where(F.isnull("sec_id")).select(ID)
+        if not self._spans.has_crowded_keys or ids.isEmpty():
+            return None
+        holders = self._former_holders().join(ids.distinct(), ID)
+        renamed = holders.withColumnsRenamed({"sec_id": "former_id", "copies": "former_copies"})
+        return SpanLookup(renamed.withColumn("deferred", F.lit(True)), [*ID, "deferred"])
+
+    def _with_former_holders(self, matched: DataFrame) -> DataFrame:
+        if self._deferred_holders is None:
+            return matched
+        marked = matched.withColumn("deferred", F.isnull("sec_id"))
+        copies = F.col("copies") * F.coalesce("former_copies", F.lit(1))
+        return (
+            self._deferred_holders.join(marked, "price_date", "left")
+            .withColumns({"sec_id": F.coalesce("sec_id", "former_id"), "copies": copies})
+            .select(matched.columns)
         )
-        return materialize(ids.where("lapsed").drop("lapsed"), "lapsed-ids")
-
-    @cached_property
-    def _crowded(self) -> CrowdedKeys | None:
-        crowded = self._lapsed_ids.where(F.col("count") > CROWDED_SPANS)
-        return None if crowded.isEmpty() else CrowdedKeys(crowded, ID)
 
     def _former_holders(self) -> DataFrame:
         """The span in which each lapsed mapping would answer a retry."""

@@ -1,18 +1,22 @@
 """How ids resolve: case by case, and on random tables against the rules as SQL states them."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import date, timedelta
+from pathlib import Path
 from random import Random
 
 import pytest
 
 from isotick.jobs.price_load import price_load, price_load_latest_expired, price_rejects
 from isotick.plans.identifiers.names import resolved_name_mismatches
+from isotick.plans.identifiers.resolution import IdResolver
 from isotick.plans.identifiers.unmapped import unmapped_name_matches
-from isotick.plans.prices.load import price_restatement
+from isotick.plans.prices.load import load_prices, price_restatement
+from isotick.sources.archive import Archive
+from isotick.sources.workspace import shared_folder
 from tests.brute_force import edit_distance
-from tests.building import OPEN, quote, read_rows, write_archive
-from tests.comparing import assert_as_stated, assert_same_rows, selected_rows, stated_rows
+from tests.building import NOON, OPEN, quote, read_rows, write_archive
+from tests.comparing import assert_as_stated, assert_same_rows, plan_of, selected_rows, stated_rows
 
 EXCHANGES = [(1, "N", "US"), (2, "T", "CA")]
 
@@ -75,8 +79,9 @@ def test_each_case_loads_or_is_rejected_as_meant(spark, tmp_path):
         assert found == (([], expected) if isinstance(expected, str) else (expected, None)), name
 
 
-@pytest.mark.parametrize("query", [price_load, price_load_latest_expired])
-def test_an_id_with_hundreds_of_holders_and_gaps(spark, tmp_path, query):
+@pytest.fixture(scope="module")
+def crowded_archive(tmp_path_factory) -> str:
+    """One id has hundreds of holders and gaps."""
     random = Random(1)
 
     def day(number: int) -> str:
@@ -87,13 +92,31 @@ def test_an_id_with_hundreds_of_holders_and_gaps(spark, tmp_path, query):
         start = 4 * sec_id
         mappings.append((sec_id, "BUSY", 1, "US", day(start), day(start + random.randrange(7))))
     feed = [quote(random.choice(["BUSY", "CALM"]), day(random.randrange(900))) for _ in range(300)]
-    archive = write_archive(
-        tmp_path, exchanges=EXCHANGES, sec_id_external=mappings, price_feed=feed
+    return write_archive(
+        tmp_path_factory.mktemp("crowded"),
+        exchanges=EXCHANGES,
+        sec_id_external=mappings,
+        sec_id_updates=[(3, "BUSY", 1, "US", day(12), day(90), NOON)],
+        price_feed=feed,
     )
-    assert assert_as_stated(query(spark, archive), query.__name__, archive) > 200
 
 
-@pytest.mark.parametrize("tables", ["odd_archive", "medium_archive"])
+@pytest.mark.parametrize("query", [price_load, price_load_latest_expired])
+def test_an_id_with_hundreds_of_holders_and_gaps(spark, crowded_archive, query):
+    assert assert_as_stated(query(spark, crowded_archive), query.__name__, crowded_archive) > 200
+
+
+def test_a_crowded_id_costs_a_later_batch_no_write_and_no_second_scan(spark, crowded_archive):
+    archive, scratch = Archive(spark, crowded_archive), Path(shared_folder(spark), "isotick")
+    inputs = archive["price_feed"], archive["exchanges"], IdResolver(archive["sec_id_external"])
+    first_count, tables = load_prices(*inputs).count(), set(scratch.iterdir())
+    second = load_prices(*inputs)
+    assert plan_of(second).count("price_feed.parquet") == 1
+    assert second.count() == first_count
+    assert set(scratch.iterdir()) == tables
+
+
+@pytest.mark.parametrize("tables", ["odd_archive", "medium_archive", "crowded_archive"])
 def test_a_restatement_is_the_difference_of_two_loads(spark, tmp_path, request, tables):
     archive = request.getfixturevalue(tables)
     updated = write_archive(
@@ -135,24 +158,30 @@ def test_name_matches_are_those_found_by_trying_all_pairs(spark, request, tables
     assert_same_rows(unmapped_name_matches(spark, archive), expected)
 
 
-@pytest.mark.parametrize("tables", ["odd_archive", "small_archive"])
-def test_mismatches_are_the_links_that_no_spelling_bears_out(spark, request, tables):
-    def agree(one: str, other: str) -> bool:
-        return one == other or edit_distance(one, other) <= abs(len(one) - len(other)) + 2
-
-    query = """
-        SELECT external_id, id_type_id, quote.country, sec_id, pass_no, listed.sec_name,
-            quote.sec_name
-        FROM resolved_quotes AS quote JOIN securities AS listed USING (sec_id)
-    """
-    archive, spellings = request.getfixturevalue(tables), defaultdict(list)
-    for *link, name, spelling in selected_rows(query, archive, "resolved_quotes"):
-        if plain(name) and plain(spelling):
-            spellings[(*link, name)].append(spelling)
-    expected = [
-        (*link, name, min(quoted), len(quoted))
-        for (*link, name), quoted in spellings.items()
-        if not any(agree(plain(name), plain(spelling)) for spelling in set(quoted))
+def test_only_typos_and_a_dropped_ending_are_forgiven_in_a_name(spark, tmp_path):
+    # The vendor's spellings, the listed name, and whether they contradict each other.
+    cases = [
+        (["Meta"], "General Motors Company", True),
+        (["Intel"], "International Business Machines", True),
+        (["Nestle"], "Northern Steel Holdings", True),
+        (["Nortxyzn Steel Holdings"], "Northern Steel Holdings", True),
+        (["AB"], "CD", True),
+        (["x" * 50_000], "y" * 50_000, True),
+        ([" NORTHRN  STEAL "], "Northern Steel Holdings ", False),
+        (["Acme Ltd"], "Acme", False),
+        (["Other", "Acme"], "Acme", False),
+        ([None, " "], "Acme", False),
     ]
-    assert expected
-    assert_same_rows(resolved_name_mismatches(spark, archive), expected)
+    archive = write_archive(
+        tmp_path,
+        exchanges=EXCHANGES,
+        securities=[(at, name, "US") for at, (_, name, _) in enumerate(cases)],
+        sec_id_external=[(at, str(at), 1, "US", "2000-01-01", OPEN) for at in range(len(cases))],
+        price_feed=[
+            quote(str(at), "2024", name=name) for at, case in enumerate(cases) for name in case[0]
+        ],
+    )
+    assert_same_rows(
+        resolved_name_mismatches(spark, archive).select("quoted_name", "listed_name"),
+        [(*spellings, name) for spellings, name, contradict in cases if contradict],
+    )
