@@ -97,12 +97,10 @@ def maxima_from_table(
     output: str,
     *,
     skip_missing: bool = False,
-    camel_case: bool = False,
-    one_line_rows: bool = False,
+    **style: bool,
 ) -> DataFrame:
     """Write the yearly country maxima of structured observations as one sorted CSV file."""
     require_new(spark, output)
-    style = {"camel_case": camel_case, "one_line_rows": one_line_rows}
     readings = read_table(spark.read, observations, schemas.OBSERVATIONS, file_format, **style)
     peaks = station_peaks(readings.where(is_measured()) if skip_missing else readings)
     countries = station_countries(read_lines(spark, stations))

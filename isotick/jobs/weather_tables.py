@@ -45,14 +45,19 @@ def quarantine_observations(spark: SparkSession, received_lines: str, output: st
 
 
 def enrich_observations(
-    spark: SparkSession, file_format: str, observations: str, stations: str, output: str
+    spark: SparkSession,
+    file_format: str,
+    observations: str,
+    stations: str,
+    output: str,
+    **style: bool,
 ) -> DataFrame:
     """Write structured observations with the country of every line that lists their station.
 
     The table has a folder per year and its files are sorted by country, so that later queries
     on a year and country skip most of it.
     """
-    readings = read_table(spark.read, observations, schemas.OBSERVATIONS, file_format)
+    readings = read_table(spark.read, observations, schemas.OBSERVATIONS, file_format, **style)
     countries = parse_stations(read_lines(spark, stations)).select("station_name", "country")
     enriched = Lookup(countries, ["station_name"]).join(readings)
     ordered = enriched.sortWithinPartitions("obs_year", "country")

@@ -1,25 +1,20 @@
-"""Reading and writing text lines, and tables in CSV, JSON, Parquet or ORC."""
+"""Reading and writing text lines, and tables in CSV, JSON or any other format that Spark knows."""
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
+from isotick.operators.once import with_columns_once
 from isotick.session import parallel_tasks
-from isotick.sources.schemas import column_names, in_camel_case
+from isotick.sources import csv_records
+from isotick.sources.schemas import FEEDS, column_names, in_camel_case
 
-FILE_FORMATS = ("csv", "json", "parquet", "orc")
-
-# CSV without a header in which every value survives: quotes are doubled, spaces and line breaks
-# are kept, null is an empty field and empty text is "".
-_CSV_DIALECT = {
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+# The formats that every installation of Spark has. In the text formats a record can be damaged.
+TEXT_FORMATS = ("csv", "json")
+FILE_FORMATS = (*TEXT_FORMATS, "parquet", "orc")
 
 # Left to itself, Spark writes timestamps as text to the millisecond only.
 _EXACT_TIMESTAMPS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -27,46 +22,96 @@ _EXACT_TIMESTAMPS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _WRITE_OPTIONS = {
     # Readers drop a byte order mark at the start of a file. Calling it the comment mark makes the
     # writer put quotes around a row's first value if that starts with one.
-    "csv": {**_CSV_DIALECT, **_EXACT_TIMESTAMPS, "comment": "\N{BYTE ORDER MARK}"},
+    "csv": {**csv_records.DIALECT, **_EXACT_TIMESTAMPS, "comment": "\N{BYTE ORDER MARK}"},
     "json": _EXACT_TIMESTAMPS,
 }
 
-# Spark reads any text equal to its null marker as null, and the marker defaults to empty text.
-# With a marker that no file holds, only a field with nothing in it is null.
-_UNUSED_NULL_MARKER = uuid.uuid4().hex
-
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """UTF-8 text files as one ``line`` per row."""
     return spark.read.text(path).toDF("line")
 
 
-def read_table(
+def read_records(
     reader: DataFrameReader | DataStreamReader,
     path: str,
     schema: str,
-    file_format: str = "parquet",
+    file_format: str,
     *,
     camel_case: bool = False,
     one_line_rows: bool = False,
+    multi_line_rows: bool = False,
     backslash_quotes: bool = False,
 ) -> DataFrame:
-    """Files with a declared schema, through ``spark.read`` or ``spark.readStream``.
+    """Every record of some files, with the raw text of each damaged one in ``malformed``.
 
-    ``camel_case`` says how the files name their columns. ``one_line_rows`` promises that no value
-    in a CSV file holds a line break, which lets many tasks share one large file. With
-    ``backslash_quotes`` a quote in a CSV value follows a backslash instead of being doubled.
+    The keywords are the files' *style*. ``camel_case`` says how they name their columns. With
+    ``backslash_quotes`` a quote in a CSV value follows a backslash instead of being doubled. A CSV
+    row is one line, which lets many tasks share a file, unless ``multi_line_rows`` is set. For the
+    vendor feed, whose names are free text, it is the other way round: see ``one_line_rows``.
     """
-    _require_known(file_format)
-    reader = reader.schema(in_camel_case(schema) if camel_case else schema).format(file_format)
-    if file_format == "csv":
-        options = {**_CSV_DIALECT, "nullValue": _UNUSED_NULL_MARKER, "multiLine": not one_line_rows}
-        if backslash_quotes:
-            options["escape"] = "\\"
-        rows = _accept_crlf(reader.options(**options).load(path))
+    written = in_camel_case(schema) if camel_case else schema
+    if file_format.lower() == "csv":
+        is_feed = schema in FEEDS
+        read = csv_records.read_one_line_records
+        if multi_line_rows or (is_feed and not one_line_rows):
+            read = csv_records.read_multi_line_records
+        widths = [len(column_names(feed)) for feed in FEEDS if is_feed]
+        escape = "\\" if backslash_quotes else '"'
+        rows = read(reader, path, StructType.fromDDL(written), escape, widths)
+    elif file_format.lower() == "json":
+        reader = reader.schema(f"{written}, malformed string")
+        rows = reader.json(path, columnNameOfCorruptRecord="malformed")
     else:
-        rows = reader.load(path)
-    return rows.toDF(*column_names(schema)) if camel_case else rows
+        rows = reader.schema(written).format(file_format).load(path)
+        rows = rows.withColumn("malformed", F.lit(None).cast("string"))
+    return rows.select(*column_names(written), "malformed").toDF(*column_names(schema), "malformed")
+
+
+def read_table(
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    schema: str,
+    file_format: str = "parquet",
+    **style: bool,
+) -> DataFrame:
+    """Files with a declared schema, through a fresh ``spark.read`` or ``spark.readStream``.
+
+    A damaged record fails whatever reads the table; only blank lines are passed over.
+    """
+    rows = read_records(reader, path, schema, file_format, **style)
+    if file_format.lower() not in TEXT_FORMATS:
+        return rows.drop("malformed")
+    raw, (first, *others) = F.col("malformed"), column_names(schema)
+    complaint = F.concat(F.lit(f"malformed record in {path}: "), F.left(raw, F.lit(200)))
+    checked = {first: F.when(raw.isNull(), F.col(first)).otherwise(F.raise_error(complaint))}
+    # No later filter may discard a damaged record before it has been seen.
+    return with_columns_once(
+        rows.where(~F.trim(raw).eqNullSafe("")), checked | {name: F.col(name) for name in others}
+    ).drop("malformed")
+
+
+def table_reader(
+    spark: SparkSession, file_format: str, *, check_first: bool = False, **style: bool
+) -> Callable[[str, str], DataFrame]:
+    """``read_table`` by path and schema, for all inputs of a job.
+
+    With ``check_first`` a damaged record fails at once, before the job has replaced anything.
+    """
+
+    def read(path: str, schema: str) -> DataFrame:
+        rows = read_table(spark.read, path, schema, file_format, **style)
+        if check_first and file_format.lower() in TEXT_FORMATS:
+            rows.write.save(format="noop", mode="overwrite")
+        return rows
+
+    return read
+
+
+def require_arrivals(rows: DataFrame) -> DataFrame:
+    """Fail on a row without ``received_at``, for the jobs in which arrival decides."""
+    complaint = F.raise_error("a row lacks received_at, which this job needs to order corrections")
+    return with_columns_once(rows, {"received_at": F.coalesce("received_at", complaint)})
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -88,14 +133,13 @@ def write_table(
     ``max_files`` limits the number of files. If the session can run more tasks than that, the rows
     are shuffled first, so that the limit narrows the writing alone and not the work before it.
     """
-    _require_known(file_format)
     if max_files:
         narrows = max_files < parallel_tasks(rows.sparkSession)
         rows = (rows.hint("rebalance") if narrows else rows).coalesce(max_files)
-    options = _WRITE_OPTIONS.get(file_format, {})
+    options = _WRITE_OPTIONS.get(file_format.lower(), {})
     rows.write.save(path, file_format, mode, list(partition_by) or None, **options)
-    schema = ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
-    return read_table(rows.sparkSession.read, path, schema, file_format).select(rows.columns)
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
+    return read_table(rows.sparkSession.read, path, schema, file_format, multi_line_rows=True)
 
 
 def as_one_file(rows: DataFrame, *order: str) -> DataFrame:
@@ -104,16 +148,3 @@ def as_one_file(rows: DataFrame, *order: str) -> DataFrame:
     ``rows`` must come from a stored table, or the one task would also do the work behind them.
     """
     return rows.coalesce(1).sortWithinPartitions(*order)
-
-
-def _accept_crlf(rows: DataFrame) -> DataFrame:
-    """Drop the carriage return that Windows line ends leave on a last column of text."""
-    name, data_type = rows.dtypes[-1]
-    if data_type != "string":
-        return rows
-    return rows.withColumn(name, F.when(F.col(name) != "\r", F.regexp_replace(name, r"\r\z", "")))
-
-
-def _require_known(file_format: str) -> None:
-    if file_format not in FILE_FORMATS:
-        raise ValueError(f"unknown format {file_format!r}; use one of {', '.join(FILE_FORMATS)}")

@@ -9,6 +9,8 @@ QUOTES = (
     "sec_name string, open_price double, close_price double, bid_price double, offer_price double"
 )
 PRICE_FEED = f"{QUOTES}, received_at timestamp_ntz"
+# A file of the vendor feed may come in either form.
+FEEDS = (QUOTES, PRICE_FEED)
 
 MAPPINGS = (
     "sec_id bigint, external_id string, id_type_id bigint, country string, "
@@ -26,8 +28,11 @@ CAMEL_CASE_NAMES = {
     QUOTES: "secIdExternal externalIdTypeId exchangeName date name open close bid offer",
     MAPPINGS: "secId externalId externalIdTypeId country startDate endDate",
     EXCHANGES: "id name country",
+    SECURITIES: "id name country",
     PRICES: "secId exchangeId date priceType price",
 }
+CAMEL_CASE_NAMES[PRICE_FEED] = f"{CAMEL_CASE_NAMES[QUOTES]} receivedAt"
+CAMEL_CASE_NAMES[MAPPING_UPDATES] = f"{CAMEL_CASE_NAMES[MAPPINGS]} receivedAt"
 
 
 def in_camel_case(schema: str) -> str:

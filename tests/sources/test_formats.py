@@ -3,7 +3,7 @@ import math
 import pytest
 
 from isotick.sources import schemas
-from isotick.sources.formats import FILE_FORMATS, read_table, write_table
+from isotick.sources.formats import FILE_FORMATS, read_records, read_table, write_table
 from tests.building import NOON, data_files, deliver_text, frame
 from tests.comparing import assert_same_rows
 from tests.odd_rows import AWKWARD_NAMES
@@ -33,12 +33,60 @@ def test_csv_files_may_put_a_backslash_before_quotes(spark, tmp_path):
     assert_same_rows(table, rows)
 
 
-def test_a_csv_file_of_one_line_rows_is_shared_by_tasks(spark, tmp_path, configure):
-    configure("spark.sql.files.maxPartitionBytes", "2000")
-    folder = deliver_text(tmp_path, (f"{number},N,US" for number in range(1000)))
-    table = read_table(spark.read, folder, schemas.EXCHANGES, "csv", one_line_rows=True)
+def test_a_large_file_of_observations_is_shared_by_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "4000")
+    folder = deliver_text(tmp_path, (f"A,{year},1,2,3.5" for year in range(1000)))
+    table = read_table(spark.read, folder, schemas.OBSERVATIONS, "csv")
     assert table.selectExpr("spark_partition_id()").distinct().count() > 1
-    assert_same_rows(table, [(number, "N", "US") for number in range(1000)])
+    assert_same_rows(table, [("A", year, 1, 2, 3.5) for year in range(1000)])
+
+
+def test_one_line_rows_keep_every_value(spark, tmp_path):
+    texts = ["US\r", "", "\ufeff", "é😀", *(n for n in AWKWARD_NAMES if "\n" not in (n or ""))]
+    schema = "first string, number double, moment timestamp_ntz, year int, last string"
+    rows = [(text, number, NOON, 2024, text) for text in texts for number in NUMBERS]
+    write_table(frame(spark, rows, schema), f"{tmp_path}/table", "csv", partition_by=["year"])
+    assert_same_rows(read_table(spark.read, f"{tmp_path}/table", schema, "csv"), rows)
+
+
+# Deliberately damaged records, made up for the tests.
+SOUND = "A,1,US:N,2024-01-05,Acme,1,2,3,4"
+DAMAGED = [
+    'A,1,US:N,2024-01-05,"Acme 5 inch,1,2,3,4',
+    'A,1,US:N,2024-01-05,"the \\"big\\", old one",1,2,3,4',
+    "A,1,US:N,2024-01-05,Acme,1,two,3,4",
+    ",,US:N",
+]
+
+
+@pytest.mark.parametrize("one_line_rows", [False, True])
+@pytest.mark.parametrize("line", DAMAGED)
+def test_a_damaged_record_fails_the_read(spark, tmp_path, line, one_line_rows):
+    folder = deliver_text(tmp_path, [line, *[SOUND] * 1000])
+    table = read_table(spark.read, folder, schemas.QUOTES, "csv", one_line_rows=one_line_rows)
+    with pytest.raises(Exception, match="malformed record|Unescaped quote"):
+        table.where("external_id = 'A'").select("exchange_name").collect()
+
+
+def test_a_damaged_line_affects_no_other(spark, tmp_path):
+    folder = deliver_text(tmp_path, (text for line in DAMAGED for text in (line, SOUND)))
+    records = read_records(spark.read, folder, schemas.QUOTES, "csv", one_line_rows=True)
+    assert_same_rows(records.select("malformed"), zip(DAMAGED + [None] * len(DAMAGED)))
+
+
+@pytest.mark.parametrize("one_line_rows", [False, True])
+@pytest.mark.parametrize("schema", schemas.FEEDS)
+def test_a_feed_may_come_with_or_without_arrivals(spark, tmp_path, schema, one_line_rows):
+    lines = [SOUND, "", f"{SOUND},2024-01-10T12:00:00\r", SOUND.replace(",4", ",\r")]
+    folder = deliver_text(tmp_path, lines)
+    table = read_table(spark.read, folder, schema, "csv", one_line_rows=one_line_rows)
+    assert_same_rows(table.select("offer_price"), [(4.0,), (4.0,), (None,)])
+
+
+def test_damaged_json_fails_the_read(spark, tmp_path):
+    folder = deliver_text(tmp_path, ['{"exchange_id": 1}', '{"exchange_id": '])
+    with pytest.raises(Exception, match="malformed record"):
+        read_table(spark.read, folder, schemas.EXCHANGES, "json").count()
 
 
 @pytest.mark.parametrize("max_files", [2, 6])
@@ -49,5 +97,5 @@ def test_the_number_of_files_can_be_limited(spark, tmp_path, max_files):
 
 
 def test_an_unknown_format_is_refused(spark, tmp_path):
-    with pytest.raises(ValueError, match="unknown format 'xls'"):
+    with pytest.raises(Exception, match="Failed to find the data source: xls"):
         read_table(spark.read, str(tmp_path), schemas.EXCHANGES, "xls")
