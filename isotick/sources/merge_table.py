@@ -18,7 +18,8 @@ from isotick.sources import storage
 from isotick.sources.formats import empty_table
 from isotick.sources.workspace import cached
 
-MAX_FOLDERS_PER_PARTITION = 32
+# An append folds the last folders of a partition into one once so many are of like size.
+FOLDERS_PER_FOLD = 8
 
 
 @dataclass(frozen=True)
@@ -29,10 +30,11 @@ class Commit:
     batch_id: int = -1
     schema: str = ""
     folders: dict[str, list[str]] = field(default_factory=dict)
+    newest_by: Sequence[str] = ()
 
     def paths(self, table: str, partitions: Collection[int] | None = None) -> list[str]:
         return [
-            f"{table}/{folder}/part={part}"
+            _path(table, folder, part)
             for part, folders in self.folders.items()
             if partitions is None or int(part) in partitions
             for folder in folders
@@ -44,17 +46,22 @@ class MergeTable:
     """The table at ``path``.
 
     ``partition`` maps a row to a non-null whole number of few possible values, such as its month.
-    Without one, all rows are in partition 0.
+    Without one, all rows are in partition 0. Appended files are ``sorted_by`` some columns, so that
+    a filter on those skips most of each. With ``newest_by``, all other columns are a key, and only
+    the greatest row of a key is current; such a table takes upserts by ``append``.
     """
 
     spark: SparkSession
     path: str
     schema: str
     partition: Column | None = None
+    sorted_by: Sequence[str] = ()
+    newest_by: Sequence[str] = ()
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows, of the whole table or of some partitions."""
-        return _read(self.spark, self._last().paths(self.path, partitions), self.schema)
+        rows = _read(self.spark, self._last().paths(self.path, partitions), self.schema)
+        return _newest(rows, self.newest_by)
 
     def partitions(self) -> list[int]:
         return sorted(map(int, self._last().folders))
@@ -67,7 +74,11 @@ class MergeTable:
         return batch_id <= self._last().batch_id
 
     def merge(
-        self, rows: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+        batch_id: int = -1,
     ) -> None:
         """Replace each partition that ``rows`` touch by ``combine`` of its old and new rows.
 
@@ -77,42 +88,50 @@ class MergeTable:
         partitions are neither read nor written.
         """
         if not self.partitions():
-            self.append(rows)
+            self.append(rows, batch_id)
             return
         with cached(rows) as incoming:
             if touched := self.partitions_of(incoming):
                 both = self.read(touched).unionByName(incoming)
-                self._commit(touched, combine(both.repartitionByRange(*key)))
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. Partitions that many appends have scattered are gathered again on the way."""
-        scattered = [
-            int(part)
-            for part, folders in self._last().folders.items()
-            if len(folders) >= MAX_FOLDERS_PER_PARTITION
-        ]
-        self.replace(scattered, rows.unionByName(self.read(scattered)) if scattered else rows)
+                replaced = self._last().paths(self.path, touched)
+                self._commit(replaced, combine(both.repartitionByRange(*key)), batch_id)
+
+    def append(self, rows: DataFrame, batch_id: int = -1) -> None:
+        """Add rows. Small folders are folded together on the way, and large ones left alone."""
+        last = self._last()
+        by_partition = (last.paths(self.path, [int(part)]) for part in last.folders)
+        folded = [path for paths in by_partition for path in _due_for_folding(self.spark, paths)]
+        if folded:
+            rows = _newest(rows.unionByName(_read(self.spark, folded, self.schema)), self.newest_by)
+        self._commit(folded, self._arranged(rows), batch_id)
 
     def replace(self, partitions: Collection[int], rows: DataFrame, batch_id: int = -1) -> None:
         """Empty ``partitions`` and add ``rows``, in one step."""
-        if self.partition is not None:
-            rows = rows.withColumn("part", self.partition).hint("rebalance", "part")
-        self._commit(partitions, rows, batch_id)
+        self._commit(self._last().paths(self.path, partitions), self._arranged(rows), batch_id)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        if self.partition is None:
+            return rows
+        return rows.withColumn("part", self.partition).hint("rebalance", "part")
 
     @property
     def _part(self) -> Column:
         return F.lit(0) if self.partition is None else self.partition
 
-    def _commit(self, emptied: Collection[int], rows: DataFrame, batch_id: int = -1) -> None:
+    def _commit(self, replaced: Collection[str], rows: DataFrame, batch_id: int) -> None:
         last = self._last()
         folder = f"data-{last.number + 1:08d}-{uuid.uuid4().hex[:8]}"
-        parted = rows.withColumn("part", self._part)
+        parted = rows.withColumn("part", self._part).sortWithinPartitions("part", *self.sorted_by)
         parted.write.partitionBy("part").parquet(f"{self.path}/{folder}")
 
-        folders = {part: at for part, at in last.folders.items() if int(part) not in emptied}
+        folders, replaced = {}, set(replaced)
+        for part, names in last.folders.items():
+            if kept := [name for name in names if _path(self.path, name, part) not in replaced]:
+                folders[part] = kept
         for name in storage.list_names(self.spark, f"{self.path}/{folder}", "part="):
             folders.setdefault(name.removeprefix("part="), []).append(folder)
-        commit = Commit(last.number + 1, max(batch_id, last.batch_id), self.schema, folders)
+        last_batch = max(batch_id, last.batch_id)
+        commit = Commit(last.number + 1, last_batch, self.schema, folders, self.newest_by)
         note = _note_path(self.path, commit.number)
         storage.publish_note(self.spark, note, json.dumps(asdict(commit)))
 
@@ -125,7 +144,7 @@ def read_merged(spark: SparkSession, path: str) -> DataFrame:
     commit = _last_commit(spark, path)
     if not commit.number:
         raise FileNotFoundError(f"there is no merged table at {path}")
-    return _read(spark, commit.paths(path), commit.schema)
+    return _newest(_read(spark, commit.paths(path), commit.schema), commit.newest_by)
 
 
 def obsolete_folders(spark: SparkSession, path: str) -> list[str]:
@@ -144,6 +163,30 @@ def _read(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
 
 
+def _newest(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    if not order:
+        return rows
+    key = [name for name in rows.columns if name not in order]
+    newest = rows.groupBy(key).agg(F.max(F.struct(*order)).alias("newest"))
+    return newest.select(*key, "newest.*").select(rows.columns)
+
+
+def _due_for_folding(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The most last folders, if enough, of which the first is no larger than the others together.
+
+    A folder is thus rewritten only into one of twice its size, and so only a few times in all.
+    """
+    if len(paths) < FOLDERS_PER_FOLD:
+        return []
+    sizes = [storage.stored_bytes(spark, path) for path in paths]
+    starts = range(len(paths) - FOLDERS_PER_FOLD + 1)
+    return next((paths[at:] for at in starts if sizes[at] <= sum(sizes[at + 1 :])), [])
+
+
+def _path(table: str, folder: str, part: str) -> str:
+    return f"{table}/{folder}/part={part}"
+
+
 def _note_path(table: str, number: int) -> str:
     return f"{table}/_commits/{number:08d}.json"
 

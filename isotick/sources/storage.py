@@ -26,6 +26,11 @@ def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     return [name for name in names if name.startswith(prefix)]
 
 
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def require_new(spark: SparkSession, output: str) -> None:
     """Refuse an output folder that exists, before any work is spent on filling it."""
     if exists(spark, output):

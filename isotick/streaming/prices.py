@@ -1,37 +1,43 @@
-"""The price load on a stream of feed files. Mappings and exchanges are taken as static."""
+"""The price load on a stream of feed files. Mappings and exchanges are taken as static.
+
+The ``style`` of the input files is described at ``formats.read_records``.
+"""
 
 from collections.abc import Callable
 from datetime import timedelta
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotick.operators.lookup import Lookup
 from isotick.operators.spans import covers
 from isotick.plans.identifiers.mappings import ID, known_ids, usable_mappings
 from isotick.plans.identifiers.resolution import IdResolver
-from isotick.plans.prices.feed import match_exchanges, unpivot_newest, unpivot_prices
+from isotick.plans.prices.feed import (
+    exchange_lookup,
+    match_exchanges,
+    unpivot_newest,
+    unpivot_prices,
+)
 from isotick.plans.prices.load import LISTING_DAY
 from isotick.sources import schemas
 from isotick.sources.archive import Archive
-from isotick.sources.formats import read_table
+from isotick.sources.formats import read_table, require_arrivals, table_reader
 from isotick.sources.merge_table import MergeTable
-from isotick.sources.workspace import materialize
-from isotick.streaming.runtime import (
-    StreamJob,
-    backfill,
-    event_time,
-    in_batches,
-    read_batches,
-    write_batch,
-)
+from isotick.sources.workspace import cached
+from isotick.streaming.runtime import StreamJob, backfill, in_batches, read_batches, write_batch
 
 MAX_WAIT = timedelta(hours=168)
 
-# The quotes of one id that arrive on one day are spread over this many state keys. It must not
-# change for an output that has a checkpoint.
-WAITING_SALTS = 8
+_ID = "external_id string, id_type_id bigint, country string"
+WAITING = (
+    f"{_ID}, exchange_id bigint, price_date date, close_price double, received_at timestamp_ntz"
+)
+UPDATES = f"{_ID}, sec_id bigint, start_date date, end_date date, mapped_at timestamp_ntz"
+RESCUED = (
+    "sec_id bigint, exchange_id bigint, external_id string, id_type_id bigint, price_date date, "
+    "close_price double, received_at timestamp_ntz, mapped_at timestamp_ntz"
+)
 
 
 def stream_price_load(
@@ -42,25 +48,28 @@ def stream_price_load(
     output: str,
     *,
     file_format: str = "parquet",
+    **style: bool,
 ) -> StreamJob:
     """Load arriving feed files, adding each batch's prices as ``output/prices/batch=N``."""
-    resolve, folder = _feed_resolver(spark, mappings, exchanges, file_format), f"{output}/prices"
+    resolve = _feed_resolver(table_reader(spark, file_format, **style), mappings, exchanges)
+    folder = f"{output}/prices"
 
     def add_batch(feed: DataFrame, batch_id: int) -> None:
         write_batch(unpivot_prices(resolve(feed), LISTING_DAY), batch_id, folder)
 
-    feed = read_table(in_batches(spark), inbox, schemas.QUOTES, file_format)
+    feed = read_table(in_batches(spark), inbox, schemas.QUOTES, file_format, **style)
     writers = {"prices": feed.writeStream.foreachBatch(add_batch)}
     return StreamJob(spark, output, writers, lambda: read_batches(spark, folder, schemas.PRICES))
 
 
 def latest_price_table(spark: SparkSession, output: str) -> MergeTable:
-    """Partitioned by exchange, so that a batch leaves the markets alone that are not trading."""
+    """A batch only appends its own newest prices, so it costs the same however large the table."""
     schema = (
         "sec_id bigint, exchange_id bigint, price_type string, "
         "price_date date, price double, received_at timestamp_ntz"
     )
-    return MergeTable(spark, f"{output}/latest", schema, F.col("exchange_id"))
+    order = ["price_date", "received_at", "price"]
+    return MergeTable(spark, f"{output}/latest", schema, newest_by=order)
 
 
 def stream_latest_prices(
@@ -71,25 +80,23 @@ def stream_latest_prices(
     output: str,
     *,
     file_format: str = "parquet",
+    **style: bool,
 ) -> StreamJob:
     """Keep the newest price per security, exchange and type current from arriving feed files.
 
     The newest is that of the latest date, then of the latest arrival, then the highest. So a
-    correction replaces the price of its own date, and a late quote for an older date nothing.
+    correction replaces the price of its own date, and a late quote for an older date nothing. A
+    feed without arrivals is refused.
     """
-    resolve = _feed_resolver(spark, mappings, exchanges, file_format)
+    resolve = _feed_resolver(table_reader(spark, file_format, **style), mappings, exchanges)
     table = latest_price_table(spark, output)
-    listing, order = ["exchange_id", "sec_id"], ["price_date", "received_at"]
-    key = [*listing, "price_type"]
 
-    def newest(prices: DataFrame) -> DataFrame:
-        last = F.max(F.struct(*order, "price")).alias("last")
-        return prices.groupBy(key).agg(last).select(*key, "last.*")
-
-    def add_batch(feed: DataFrame, _: int) -> None:
-        table.merge(unpivot_newest(resolve(feed), listing, order), key, newest)
+    def add_batch(feed: DataFrame, batch_id: int) -> None:
+        if not table.has_batch(batch_id):
+            listing, order = ["sec_id", "exchange_id"], ["price_date", "received_at"]
+            table.append(unpivot_newest(resolve(require_arrivals(feed)), listing, order), batch_id)
 
-    feed = read_table(in_batches(spark), inbox, schemas.PRICE_FEED, file_format)
+    feed = read_table(in_batches(spark), inbox, schemas.PRICE_FEED, file_format, **style)
     writers = {"latest": feed.writeStream.foreachBatch(add_batch)}
     return StreamJob(spark, output, writers, table.read)
 
@@ -103,100 +110,93 @@ def stream_late_mappings(
     output: str,
     *,
     file_format: str = "parquet",
-    disorder_days: int = 1,
+    **style: bool,
 ) -> StreamJob:
     """Rescue quotes of unknown ids whose mapping arrives within a week, into ``output/rescued``.
 
-    A quote waits in the state of a stream-stream join until both streams are a week past it.
-    Files may land up to ``disorder_days`` out of the order in which they were received.
+    The quotes and updates of unknown ids are stored by their week of arrival, and each batch meets
+    the stored weeks within its reach. So files may land in any order, however far apart.
     """
-    read = partial(read_table, file_format=file_format)
-    exchange_rows = read(spark.read, exchanges, schemas.EXCHANGES)
-    ids = known_ids(read(spark.read, mappings, schemas.MAPPINGS))
-    known = Lookup(materialize(ids, "known-ids"), ID)
-
-    # What the inboxes hold so far shows the hot keys, should a static table be too large to
-    # broadcast.
-    readers = spark.readStream, spark.read
-    feed, feed_so_far = (read(reader, feed_inbox, schemas.PRICE_FEED) for reader in readers)
-    quotes, quotes_so_far = (
-        match_exchanges(rows, exchange_rows, typical=feed_so_far).dropna(subset=[*ID, "price_date"])
-        for rows in (feed, feed_so_far)
-    )
-    updates, updates_so_far = (
-        usable_mappings(read(reader, update_inbox, schemas.MAPPING_UPDATES)) for reader in readers
-    )
-    rescued = _await_mappings(
-        known.join(quotes, "anti", typical=quotes_so_far),
-        known.join(updates, "anti", typical=updates_so_far),
-        disorder_days,
+    read = table_reader(spark, file_format, **style)
+    markets = exchange_lookup(read(exchanges, schemas.EXCHANGES))
+    known = Lookup.stored(known_ids(read(mappings, schemas.MAPPINGS)), ID, "known-ids")
+    waiting = MergeTable(spark, f"{output}/waiting", WAITING, _week("received_at"))
+    mapped = MergeTable(spark, f"{output}/updates", UPDATES, _week("mapped_at"))
+    folder = f"{output}/rescued"
+
+    def unknown(rows: DataFrame, schema: str) -> DataFrame:
+        return known.join(rows.select(schemas.column_names(schema)).dropna(subset=ID), "anti")
+
+    def add_batch(both: DataFrame, batch_id: int) -> None:
+        feed, changes = (both.where(F.isnotnull(s)).select(f"{s}.*") for s in ("quote", "update"))
+        changes = usable_mappings(changes).withColumnRenamed("received_at", "mapped_at")
+        with (
+            cached(unknown(match_exchanges(feed, markets), WAITING)) as quotes,
+            cached(unknown(changes, UPDATES)) as updates,
+        ):
+            # Each step is done once, and the pairs are written before either side is stored.
+            if not waiting.has_batch(batch_id):
+                write_batch(_new_pairs(quotes, updates, waiting, mapped), batch_id, folder)
+                waiting.append(quotes, batch_id)
+            if not mapped.has_batch(batch_id):
+                mapped.append(updates, batch_id)
+
+    def arriving(inbox: str, schema: str, name: str) -> DataFrame:
+        rows = read_table(in_batches(spark), inbox, schema, file_format, **style)
+        return require_arrivals(rows).select(F.struct("*").alias(name))
+
+    both = arriving(feed_inbox, schemas.PRICE_FEED, "quote").unionByName(
+        arriving(update_inbox, schemas.MAPPING_UPDATES, "update"), allowMissingColumns=True
     )
+    writers = {"rescued": both.writeStream.foreachBatch(add_batch)}
+    return StreamJob(spark, output, writers, lambda: read_batches(spark, folder, RESCUED))
 
-    folder = f"{output}/rescued"
-    writers = {"rescued": rescued.writeStream.format("parquet").option("path", folder)}
-    read_rescued = partial(spark.read.schema(rescued.schema).parquet, folder)
-    return StreamJob(spark, output, writers, read_rescued)
+
+def _day(moment: str) -> Column:
+    return F.unix_date(F.col(moment).cast("date"))
 
 
-def _await_mappings(waiting: DataFrame, updates: DataFrame, disorder_days: int) -> DataFrame:
-    """The stream-stream join, on the id, the day of the quote's arrival and a salt.
+def _week(moment: str) -> Column:
+    return F.floor(_day(moment) / MAX_WAIT.days)
 
-    The far fewer updates are copied to every salt and every day that they reach back to. So a busy
-    id is spread over many tasks, and a quote meets only the updates of the week after it.
+
+def _new_pairs(
+    quotes: DataFrame, updates: DataFrame, waiting: MergeTable, mapped: MergeTable
+) -> DataFrame:
+    """The rescues in which a new quote or a new update takes part.
+
+    The far fewer updates are copied to every day that they reach back to, so a quote meets only
+    those of the week after it. A busy id is salted by what this very batch holds.
     """
-    # Spark drops the rows that lie on the watermark itself, which is a whole day of this clock.
-    disorder = f"{disorder_days + 1} days"
-    salt = F.pmod(F.hash("received_at", F.spark_partition_id()), WAITING_SALTS)
-    arrival_day = F.unix_date(F.col("received_at").cast("date"))
-    quotes = waiting.select(
-        *ID,
-        "exchange_id",
-        "price_date",
-        "close_price",
-        "received_at",
-        event_time(F.col("received_at")).alias("quote_clock"),
-        arrival_day.alias("day"),
-        salt.alias("salt"),
-    ).withWatermark("quote_clock", disorder)
-    mappings = updates.select(
-        *ID,
-        "sec_id",
-        "start_date",
-        "end_date",
-        F.col("received_at").alias("mapped_at"),
-        event_time(F.col("received_at")).alias("mapping_clock"),
-        F.explode(F.sequence(arrival_day - MAX_WAIT.days, arrival_day)).alias("day"),
-        F.explode(F.sequence(F.lit(0), F.lit(WAITING_SALTS - 1))).alias("salt"),
-    ).withWatermark("mapping_clock", disorder)
-
-    # The clocks only tell Spark when state can go. Their bound is a day wider than the exact one,
-    # since adding to them follows the session's daylight saving time.
-    quote_clock = F.col("quote_clock")
-    condition = [
-        *(quotes[name] == mappings[name] for name in (*ID, "day", "salt")),
-        covers("price_date"),
-        (F.col("mapped_at") - F.col("received_at")).between(timedelta(0), MAX_WAIT),
-        F.col("mapping_clock").between(quote_clock, quote_clock + (MAX_WAIT + timedelta(days=1))),
-    ]
-    return quotes.join(mappings, condition).select(
-        "sec_id",
-        "exchange_id",
-        quotes["external_id"],
-        quotes["id_type_id"],
-        "price_date",
-        "close_price",
-        "received_at",
-        "mapped_at",
+
+    def beside(new: DataFrame, stored: DataFrame, is_new: str) -> DataFrame:
+        old = stored.withColumn(is_new, F.lit(False))
+        return new.withColumn(is_new, F.lit(True)).unionByName(old)
+
+    earlier = {week - back for week in mapped.partitions_of(updates) for back in (0, 1)}
+    later = {week + ahead for week in waiting.partitions_of(quotes) for ahead in (0, 1)}
+    reach = F.explode(F.sequence(_day("mapped_at") - MAX_WAIT.days, _day("mapped_at")))
+    offers = beside(updates, mapped.read(later), "is_new_update").withColumn("day", reach)
+    asks = beside(quotes, waiting.read(earlier), "is_new_quote")
+    rescues = (
+        (F.col("is_new_quote") | F.col("is_new_update"))
+        & covers("price_date")
+        & (F.col("mapped_at") - F.col("received_at")).between(timedelta(0), MAX_WAIT)
+    )
+    return (
+        Lookup(offers, [*ID, "day"])
+        .join(asks.withColumn("day", _day("received_at")), condition=rescues)
+        .select(schemas.column_names(RESCUED))
     )
 
 
 def _feed_resolver(
-    spark: SparkSession, mappings: str, exchanges: str, file_format: str
+    read: Callable[[str, str], DataFrame], mappings: str, exchanges: str
 ) -> Callable[[DataFrame], DataFrame]:
-    """Gives feed rows their exchange and security. All batches share its work on the mappings."""
-    resolver = IdResolver(read_table(spark.read, mappings, schemas.MAPPINGS, file_format))
-    exchange_rows = read_table(spark.read, exchanges, schemas.EXCHANGES, file_format)
-    return lambda feed: resolver.resolve(match_exchanges(feed, exchange_rows))
+    """Gives feed rows their exchange and security. All batches share its work on both tables."""
+    resolver = IdResolver(read(mappings, schemas.MAPPINGS))
+    markets = exchange_lookup(read(exchanges, schemas.EXCHANGES))
+    return lambda feed: resolver.resolve(match_exchanges(feed, markets))
 
 
 def _static_paths(archive: Archive) -> tuple[str, str]:

@@ -4,12 +4,14 @@ The state of both jobs is their stored table. Spark's state store would have to
 ever seen for the first, and would send all lines of a busy station to one task for the second.
 """
 
+import operator
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from isotick.functions.dates import month_number
+from isotick.functions.dates import date_literal, month_number
 from isotick.plans.weather.observation_lines import (
     bad_lines,
     check_lines,
@@ -26,19 +28,21 @@ from isotick.streaming.runtime import StreamJob, backfill, in_batches, write_bat
 
 READING = ["station_name", "obs_date", "temperature"]
 
+MAX_NARROWED_MONTHS = 24
 MAX_SILENCE = timedelta(hours=72)
 
 
 def ingest_table(spark: SparkSession, output: str) -> MergeTable:
     """The distinct readings that ``stream_ingest`` has stored, by month."""
     schema = "station_name string, obs_date date, temperature double"
-    return MergeTable(spark, f"{output}/readings", schema, month_number(F.col("obs_date")))
+    month = month_number(F.col("obs_date"))
+    return MergeTable(spark, f"{output}/readings", schema, month, sorted_by=["obs_date"])
 
 
 def stream_ingest(spark: SparkSession, inbox: str, output: str) -> StreamJob:
     """Append the readings of received lines to a table, each only once however often it is sent.
 
-    A batch is checked against the stored months that it names. Lines that cannot be used go to
+    A batch is checked against the stored days that it names. Lines that cannot be used go to
     ``output/quarantine`` with the reason.
     """
     table = ingest_table(spark, output)
@@ -49,8 +53,8 @@ def stream_ingest(spark: SparkSession, inbox: str, output: str) -> StreamJob:
         unused = bad_lines(checked).select(*lines.columns, "reason")
         write_batch(unused, batch_id, f"{output}/quarantine")
         with cached(good_lines(checked).select(READING).distinct()) as readings:
-            # Asked this way, a small batch is broadcast and the stored months are only scanned.
-            resent = table.read(table.partitions_of(readings)).join(readings, READING, "semi")
+            # Asked this way, a small batch is broadcast and the stored days are only scanned.
+            resent = _stored_days(table, readings).join(readings, READING, "semi")
             table.append(readings.join(resent, READING, "anti"))
 
     lines = read_table(in_batches(spark), inbox, schemas.OBSERVATION_LINES)
@@ -58,6 +62,20 @@ def stream_ingest(spark: SparkSession, inbox: str, output: str) -> StreamJob:
     return StreamJob(spark, output, writers, table.read)
 
 
+def _stored_days(table: MergeTable, readings: DataFrame) -> DataFrame:
+    """The stored readings from the first to the last day that ``readings`` name in each month.
+
+    The scan skips the other days. A batch that names very many months reads those months whole.
+    """
+    day = F.col("obs_date")
+    months = readings.groupBy(month_number(day)).agg(F.min(day), F.max(day)).collect()
+    stored = table.read([month for month, _, _ in months])
+    if len(months) > MAX_NARROWED_MONTHS:
+        return stored
+    ranges = (day.between(*(date_literal(str(end)) for end in ends)) for _, *ends in months)
+    return stored.where(reduce(operator.or_, ranges, F.lit(False)))
+
+
 def spell_table(spark: SparkSession, output: str) -> MergeTable:
     """Spells by the month of their last line, so that those closed long ago are left alone."""
     schema = (

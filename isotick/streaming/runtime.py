@@ -1,27 +1,24 @@
 """Starting, awaiting and backfilling streams.
 
 A streaming job watches an inbox folder and keeps both its tables and its checkpoints under one
-output folder, so that they cannot get out of step.
+output folder, so that they cannot get out of step. None uses a watermark, so no row is too late.
 """
 
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from isotick.functions.dates import FIRST_DAY, date_literal
-from isotick.session import setting
 from isotick.sources import schemas, storage
 from isotick.sources.deliveries import delivery_periods
 from isotick.sources.formats import empty_table
 from isotick.sources.workspace import scratch_path
 
 POLL_SECONDS = 5
-DAY_SECONDS = 86_400
+INTERVAL_SECONDS = 10
 
 # About the most bytes of waiting files that one batch takes; the rest follow in later batches.
 BATCH_SETTING = "spark.isotick.batchBytes"
@@ -37,15 +34,6 @@ def in_batches(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.option("maxBytesPerTrigger", limit)
 
 
-def refuse_dropped_rows(progress: StreamingQueryProgress) -> None:
-    """Fail, rather than go on with a table that silently lacks rows which came out of order."""
-    if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-        raise ValueError(
-            f"batch {progress.batchId} held rows too far out of order to be counted; "
-            "rebuild the output with a higher disorder_days"
-        )
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """Named streaming queries that fill ``output``. Every run resumes where the last one stopped.
@@ -57,12 +45,12 @@ class StreamJob:
     output: str
     writers: dict[str, DataStreamWriter]
     result: Callable[[], DataFrame]
-    on_progress: Callable[[StreamingQueryProgress], None] = refuse_dropped_rows
+    on_progress: Callable[[StreamingQueryProgress], None] = lambda progress: None
 
-    def run(self, *, drain: bool = False) -> None:
+    def run(self, *, drain: bool = False, interval_seconds: int = INTERVAL_SECONDS) -> None:
         """Run until stopped or, with ``drain``, until the files present at the start are done."""
         last_reported: dict[str, int] = {}
-        with self.started(drain=drain) as running:
+        with self.started(drain=drain, interval_seconds=interval_seconds) as running:
             while running:
                 query = running.pop(0)
                 if not query.awaitTermination(POLL_SECONDS):
@@ -73,20 +61,18 @@ class StreamJob:
                         self.on_progress(progress)
 
     @contextmanager
-    def started(self, *, drain: bool = False) -> Iterator[list[StreamingQuery]]:
-        """The queries, running side by side. Leaving the block stops them all.
-
-        No output here waits for a watermark, so old state is dropped with the next batch that has
-        input instead of in an empty batch of its own.
-        """
-        trigger = {"availableNow": True} if drain else {"processingTime": "1 second"}
+    def started(
+        self, *, drain: bool = False, interval_seconds: int = INTERVAL_SECONDS
+    ) -> Iterator[list[StreamingQuery]]:
+        """The queries, running side by side. Leaving the block stops them all."""
+        interval = f"{interval_seconds} seconds"
+        trigger = {"availableNow": True} if drain else {"processingTime": interval}
         with ExitStack() as cleanup:
             queries = []
-            with setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
-                for name, writer in self.writers.items():
-                    checkpoint = f"{self.output}/checkpoints/{name}"
-                    queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
-                    cleanup.callback(queries[-1].stop)
+            for name, writer in self.writers.items():
+                checkpoint = f"{self.output}/checkpoints/{name}"
+                queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+                cleanup.callback(queries[-1].stop)
             yield queries
 
 
@@ -122,22 +108,3 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     if not storage.exists(spark, folder):
         return empty_table(spark, schema)
     return spark.read.schema(schema).parquet(folder).select(schemas.column_names(schema))
-
-
-def event_time(moment: Column) -> Column:
-    """The day of a date or zoneless timestamp, on the clock that watermarks and windows run on.
-
-    The clock's zero is the Monday before 0001-01-01. So it is the same in every time zone, its
-    weeks start on Mondays, and every real date lies after a new stream's first watermark.
-    """
-    days = F.datediff(moment.cast("date"), _clock_zero()).cast("bigint")
-    return F.timestamp_seconds(days * DAY_SECONDS)
-
-
-def event_date(clock: Column) -> Column:
-    """The date of a reading of the ``event_time`` clock."""
-    return F.date_add(_clock_zero(), F.floor(F.unix_seconds(clock) / DAY_SECONDS).cast("int"))
-
-
-def _clock_zero() -> Column:
-    return F.date_sub(date_literal(FIRST_DAY), 7)

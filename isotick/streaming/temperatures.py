@@ -1,14 +1,12 @@
 """Temperatures per country, kept current while observation lines stream in."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from isotick.jobs.outcome import report_bad_lines
 from isotick.operators.lookup import Lookup
-from isotick.plans.weather.maxima import COUNTRY_YEAR
+from isotick.plans.weather.maxima import COUNTRY_YEAR, station_peaks
 from isotick.plans.weather.observation_lines import (
     MAX_DELAY_DAYS,
     check_lines,
@@ -23,16 +21,10 @@ from isotick.sources import schemas
 from isotick.sources.archive import Archive
 from isotick.sources.formats import read_lines, read_table
 from isotick.sources.merge_table import MergeTable
-from isotick.sources.workspace import materialize
-from isotick.streaming.runtime import (
-    StreamJob,
-    backfill,
-    event_date,
-    event_time,
-    in_batches,
-    read_batches,
-    write_batch,
-)
+from isotick.sources.workspace import cached, materialize
+from isotick.streaming.runtime import StreamJob, backfill, in_batches, read_batches, write_batch
+
+MAXIMA = "obs_year int, country string, max_temp double"
 
 
 def stream_maxima(
@@ -41,32 +33,43 @@ def stream_maxima(
     """Keep the yearly country maxima of arriving text files current.
 
     Each batch writes the maxima of the groups it touched to ``output/maxima/batch=N`` and logs its
-    number of bad lines. The state is one number per year and country and never expires, so no line
-    is too late.
+    number of bad lines. Lines shrink to one peak per station and year before they meet the station
+    list, so a busy station weighs no more than any other. No line is too late.
     """
     lines = in_batches(spark).text(inbox).toDF("line")
     checked = check_lines(lines, strict=strict).select(
         "station_name", "obs_year", "temperature", "reason"
     )
     readings = good_lines(checked.observe("lines", F.count("reason").alias("bad")))
-    maxima = (
-        _countries(spark, stations)
-        .join(readings, typical=parse_readings(read_lines(spark, inbox)))
-        .groupBy(COUNTRY_YEAR)
-        .agg(F.max("temperature").alias("max_temp"))
-    )
-    folder = f"{output}/maxima"
+    countries = materialize(station_countries(read_lines(spark, stations)), "station-countries")
+    folder, standings = f"{output}/maxima", f"{output}/standings"
+
+    def standing(batch_id: int) -> DataFrame:
+        """All maxima after a batch. There is one per year and country, however long the stream."""
+        reader = spark.read.schema(f"{MAXIMA}, touched boolean")
+        return reader.parquet(f"{standings}/batch={batch_id}")
+
+    def add_batch(peaks: DataFrame, batch_id: int) -> None:
+        with cached(peaks):
+            # Spark commits the state only if all of it is read, which a join need not do.
+            peaks.write.save(format="noop", mode="overwrite")
+            rows = peaks.join(countries, "station_name")
+            if batch_id > 0:
+                rows = rows.unionByName(standing(batch_id - 1), allowMissingColumns=True)
+            touched = (F.count("station_name") > 0).alias("touched")
+            maxima = rows.groupBy(COUNTRY_YEAR).agg(F.max("max_temp").alias("max_temp"), touched)
+            write_batch(maxima, batch_id, standings)
+        write_batch(standing(batch_id).where("touched").drop("touched"), batch_id, folder)
 
     def current_maxima() -> DataFrame:
-        emitted = read_batches(spark, folder, "obs_year int, country string, max_temp double")
+        emitted = read_batches(spark, folder, MAXIMA)
         return emitted.groupBy(COUNTRY_YEAR).agg(F.max("max_temp").alias("max_temp"))
 
     def report(progress: StreamingQueryProgress) -> None:
         bad_count = progress.observedMetrics["lines"]["bad"]
         report_bad_lines(bad_count, f"batch {progress.batchId} of {inbox}")
 
-    updates = maxima.writeStream.outputMode("update")
-    writer = updates.foreachBatch(partial(write_batch, folder=folder))
+    writer = station_peaks(readings).writeStream.outputMode("update").foreachBatch(add_batch)
     return StreamJob(spark, output, {"maxima": writer}, current_maxima, report)
 
 
@@ -76,43 +79,36 @@ def weekly_table(spark: SparkSession, output: str) -> MergeTable:
     return MergeTable(spark, f"{output}/weeks", schema, F.year("week_start"))
 
 
-def stream_weekly_maxima(
-    spark: SparkSession, inbox: str, stations: str, output: str, *, disorder_days: int = 7
-) -> StreamJob:
+def stream_weekly_maxima(spark: SparkSession, inbox: str, stations: str, output: str) -> StreamJob:
     """Keep weekly maxima per country current from received lines, by the readings' own dates.
 
     Lines received before their date or over 14 days after it go to ``output/untimely`` instead.
-    That bounds the state: a week is dropped from it once no timely line can come any more, where
-    files may land up to ``disorder_days`` out of the order in which they were received.
+    The stored weeks are the only state, so files may land in any order. Each batch shrinks to one
+    row per station and week before it meets the station list.
     """
-    delay = delay_days()
+    countries, table = _countries(spark, stations), weekly_table(spark, output)
+    day, delay, key = F.col("obs_date"), delay_days(), ["week_start", "country"]
     timely = delay.between(0, MAX_DELAY_DAYS)
-    readings, typical = (
-        dated_readings(read_table(reader, inbox, schemas.OBSERVATION_LINES))
-        for reader in (spark.readStream, spark.read)
-    )
-    weeks = (
-        _countries(spark, stations)
-        .join(readings.where(timely & is_measured()), typical=typical)
-        .withColumn("clock", event_time(F.col("obs_date")))
-        .withWatermark("clock", f"{MAX_DELAY_DAYS + disorder_days} days")
-        .groupBy(F.window("clock", "7 days"), "country")
-        .agg(F.count("*").alias("readings"), F.max("temperature").alias("max_temp"))
-        .withColumn("week_start", event_date(F.col("window.start")))
-    )
-    untimely = readings.where(~timely).select("line", "received_at", delay.alias("delay_days"))
-    table, key = weekly_table(spark, output), ["week_start", "country"]
 
-    def newest(rows: DataFrame) -> DataFrame:
-        """A week's figures only ever grow, so the highest are the newest."""
-        figures = [F.max(name).alias(name) for name in ("readings", "max_temp")]
+    def add_up(rows: DataFrame) -> DataFrame:
+        figures = F.sum("readings").alias("readings"), F.max("max_temp").alias("max_temp")
         return rows.groupBy(key).agg(*figures)
 
-    updates = weeks.drop("window").writeStream.outputMode("update")
-    writers = {
-        "weeks": updates.foreachBatch(lambda rows, _: table.merge(rows, key, newest)),
-        "untimely": untimely.writeStream.format("parquet").option("path", f"{output}/untimely"),
-    }
+    def add_batch(lines: DataFrame, batch_id: int) -> None:
+        if table.has_batch(batch_id):
+            return
+        readings = dated_readings(lines)
+        untimely = readings.where(~timely).select("line", "received_at", delay.alias("delay_days"))
+        write_batch(untimely, batch_id, f"{output}/untimely")
+        weeks = (
+            readings.where(timely & is_measured())
+            .groupBy("station_name", F.date_sub(day, F.weekday(day)).alias("week_start"))
+            .agg(F.count("*").alias("readings"), F.max("temperature").alias("max_temp"))
+        )
+        table.merge(add_up(countries.join(weeks)), key, add_up, batch_id)
+
+    lines = read_table(in_batches(spark), inbox, schemas.OBSERVATION_LINES)
+    writers = {"weeks": lines.writeStream.foreachBatch(add_batch)}
     return StreamJob(spark, output, writers, table.read)
 
 
@@ -161,7 +157,7 @@ def stream_record_alerts(spark: SparkSession, inbox: str, stations: str, output:
 def _countries(spark: SparkSession, stations: str) -> Lookup:
     """The station list, parsed once for all batches."""
     countries = station_countries(read_lines(spark, stations))
-    return Lookup(materialize(countries, "station-countries"), ["station_name"])
+    return Lookup.stored(countries, ["station_name"], "station-countries")
 
 
 def max_temperature_stream(spark: SparkSession, archive_dir: str) -> DataFrame:

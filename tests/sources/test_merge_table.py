@@ -57,7 +57,7 @@ def test_merging_nothing_writes_nothing(table):
 
 
 def test_appends_gather_a_scattered_partition(spark, table, monkeypatch):
-    monkeypatch.setattr(merge_table, "MAX_FOLDERS_PER_PARTITION", 3)
+    monkeypatch.setattr(merge_table, "FOLDERS_PER_FOLD", 3)
     added = [(1, "more", number) for number in range(4)]
     for row in added:
         table.append(frame(spark, [row], SCHEMA))
@@ -65,6 +65,17 @@ def test_appends_gather_a_scattered_partition(spark, table, monkeypatch):
     assert len(table.read([1]).inputFiles()) <= 3
 
 
+def test_small_upserts_never_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge_table, "FOLDERS_PER_FOLD", 2)
+    table = MergeTable(spark, f"{tmp_path}/table", "id bigint, value bigint", newest_by=["value"])
+    table.append(spark.range(20_000).withColumn("value", F.col("id")))
+    large = set(table.read().inputFiles())
+    for value in (7, 9, 8, 2):
+        table.append(frame(spark, [(1, value), (100, value)], table.schema))
+    assert large < set(table.read().inputFiles()) and obsolete_folders(spark, table.path)
+    assert_same_rows(read_merged(spark, table.path).where("id IN (1, 100)"), [(1, 9), (100, 100)])
+
+
 def test_a_table_remembers_its_last_stream_batch(spark, table):
     assert not table.has_batch(0)
     table.replace([1], frame(spark, [], SCHEMA), batch_id=4)

@@ -46,7 +46,7 @@ def output(tmp_path) -> str:
 
 def test_each_batch_emits_the_maxima_that_it_touched(spark, inbox, stations, output):
     job = stream_maxima(spark, str(inbox), stations, output)
-    with job.started() as (query,):
+    with job.started(interval_seconds=0) as (query,):
         for readings in ([(HOME, 70.0), (ABROAD, 60.0)], [(HOME, 50.0)]):
             deliver_text(inbox, [observation_line(key, "20200101", at) for key, at in readings])
             query.processAllAvailable()
@@ -114,6 +114,16 @@ def test_untimely_lines_are_set_aside(spark, inbox, stations, output):
     assert_same_rows(spark.read.parquet(f"{output}/untimely").select("delay_days"), [(-1,), (15,)])
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_file_that_lands_two_months_out_of_order_is_counted(spark, inbox, stations, output):
+    mondays = [date(2024, 3, 11), date(2024, 1, 8)]
+    for monday in mondays:
+        job = stream_weekly_maxima(spark, str(inbox), stations, output)
+        deliver(inbox, [delayed(monday, 1)] * 3, schemas.OBSERVATION_LINES)
+        job.run(drain=True)
+    assert_same_rows(job.result(), [(monday, "US", 3, 1.0) for monday in mondays])
+
+
 def test_a_quote_waits_exactly_a_week_for_its_mapping(spark, tmp_path, inbox, output):
     week, updates = timedelta(hours=168), tmp_path / "updates"
 
@@ -134,6 +144,9 @@ def test_a_quote_waits_exactly_a_week_for_its_mapping(spark, tmp_path, inbox, ou
     job.run(drain=True)
     assert_same_rows(job.result().select("sec_id"), [(2,), (3,)])
 
-    deliver(inbox, [quote("NEW", "2024-01-02", at=NOON - 4 * week)], schemas.PRICE_FEED)
-    with pytest.raises(ValueError, match="too far out of order"):
-        job.run(drain=True)
+    # Files that land two months out of order: first the mapping, and then the quote it is for.
+    deliver(updates, [update(5, NOON - 8 * week)], schemas.MAPPING_UPDATES)
+    job.run(drain=True)
+    deliver(inbox, [quote("NEW", "2024-01-02", at=NOON - 9 * week)], schemas.PRICE_FEED)
+    job.run(drain=True)
+    assert_same_rows(job.result().select("sec_id"), [(2,), (3,), (5,)])
