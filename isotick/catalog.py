@@ -19,6 +19,7 @@ from isotick.plans.weather import (
     clusters,
     forecast,
     geography,
+    grid,
     homogenise,
     intake,
     maxima,
@@ -61,6 +62,7 @@ QUERIES = {
         climate.temperature_rollup,
         climate.temperature_anomalies,
         climate.station_trends,
+        grid.temperature_grid,
         climate.heat_waves,
         climate.country_temperature_index,
         climate.temperature_quantiles_approx,
@@ -96,6 +98,7 @@ QUERIES = {
         price_load.price_feed_formats,
         # The mapping table
         price_tables.mapping_upsert,
+        price_tables.mapping_versions,
         price_tables.mapping_compact,
         checks.mapping_validate,
         checks.mapping_overlaps,
@@ -105,6 +108,7 @@ QUERIES = {
         lineage.id_successor_chains,
         # The price table
         price_tables.sec_price_upsert,
+        price_tables.consolidated_closes,
         price_tables.price_export_external_ids,
         history.sec_price_wide,
         history.price_conflicts,

@@ -1,6 +1,7 @@
 """The command line: one command per job, derived from the job's own signature.
 
 A job's positional parameters are the command's arguments and its keyword parameters the options.
+A job that takes a ``style`` of files also gets the keyword parameters of ``read_records``.
 """
 
 import argparse
@@ -23,10 +24,10 @@ from isotick.jobs import (
     weather_upserts,
 )
 from isotick.session import session_builder
-from isotick.sources.formats import FILE_FORMATS, write_table
+from isotick.sources.formats import read_records, write_table
 from isotick.sources.storage import require_new
 from isotick.streaming import prices, readings, temperatures
-from isotick.streaming.runtime import StreamJob
+from isotick.streaming.runtime import INTERVAL_SECONDS, StreamJob
 
 
 def query(
@@ -49,11 +50,14 @@ JOBS = (
     weather_upserts.upsert_observations,
     weather_upserts.refresh_maxima,
     price_load.load_feed,
+    price_load.take_in_feed,
     price_load.quarantine_feed,
     price_load.convert_feed,
     price_tables.upsert_prices,
     price_tables.upsert_mappings,
+    price_tables.version_mappings,
     price_tables.compact_mappings,
+    price_tables.consolidate_closes,
     price_tables.export_closes,
     price_tables.summarise_feed,
     temperatures.stream_maxima,
@@ -69,35 +73,37 @@ JOBS = (
     query,
 )
 
-CHOICES = {"file_format": FILE_FORMATS, "output_format": FILE_FORMATS, "name": sorted(QUERIES)}
+CHOICES = {"name": sorted(QUERIES)}
 
 HELP = {
     "archive": "folder with each input table as <table>.parquet",
     "backslash_quotes": "quotes in CSV values follow a backslash, as Spark writes them by default",
     "camel_case": "the files name their columns in camel case",
     "delivery": "Parquet table of line and received_at",
-    "disorder_days": "how far out of order files may land (default: %(default)s)",
     "exchanges": "the exchange table",
     "feed": "the vendor's price feed",
     "feed_inbox": "folder in which feed files arrive",
-    "file_format": "one of %(choices)s",
+    "file_format": "csv, json, parquet, orc or any other format that Spark knows",
     "history": "price table to start a new table from",
     "inbox": "folder in which files arrive",
     "latest_only": "give a closed id back to its last holder only",
     "mappings": "the table of id mappings",
     "max_files": "most files to write, 0 for no limit (default: %(default)s)",
+    "multi_line_rows": "values in any CSV file may hold line breaks",
     "name": "one of %(choices)s",
     "observations": "observation files",
-    "one_line_rows": "no CSV value holds a line break, so large files can be split",
+    "one_line_rows": "no value in a CSV feed holds a line break, so large files can be split",
     "output": "folder to write to",
-    "output_format": "one of %(choices)s",
+    "output_format": "csv, json, parquet, orc or any other format that Spark knows",
     "prices": "the long price table",
     "quarantine": "folder of the merged table of refused rows",
     "received_lines": "Parquet table of line and received_at",
+    "securities": "the list of securities",
     "skip_missing": "ignore readings with the missing code 9999.9",
     "stations": "the fixed-width station list",
     "strict": "fail on the first bad line",
     "table": "folder of the merged table",
+    "tables_format": "format of the mappings and exchanges, if not that of the feed",
     "update_inbox": "folder in which mapping updates arrive",
     "updates": "the table of mapping updates",
 }
@@ -124,6 +130,9 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
     command.set_defaults(job=job)
     signature = inspect.signature(job)
     _session, *parameters = signature.parameters.values()
+    if parameters[-1].kind is inspect.Parameter.VAR_KEYWORD:
+        style = inspect.signature(read_records).parameters.values()
+        parameters[-1:] = [option for option in style if option.kind is option.KEYWORD_ONLY]
     for parameter in parameters:
         name, default = parameter.name, parameter.default
         option, choices = "--" + name.replace("_", "-"), CHOICES.get(name)
@@ -139,18 +148,25 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
         command.add_argument(
             "--drain", action="store_true", help="stop once the files present at the start are done"
         )
+        command.add_argument(
+            "--interval-seconds",
+            type=int,
+            default=INTERVAL_SECONDS,
+            help="least time between two batches (default: %(default)s)",
+        )
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 2 for wrong arguments and 1 for a failed job."""
     arguments = vars(build_parser().parse_args(argv))
     job, drain = arguments.pop("job"), arguments.pop("drain", False)
+    interval_seconds = arguments.pop("interval_seconds", INTERVAL_SECONDS)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("isotick").setLevel(logging.INFO)
     try:
         outcome = job(session_builder(f"isotick {job.__name__}").getOrCreate(), **arguments)
         if isinstance(outcome, StreamJob):
-            outcome.run(drain=drain)
+            outcome.run(drain=drain, interval_seconds=interval_seconds)
     except (OSError, ValueError, PySparkException, Py4JJavaError) as error:
         print(f"isotick: {error}", file=sys.stderr)
         return 1

@@ -25,8 +25,13 @@ def vector_length(parts: list[Column]) -> Column:
     return F.sqrt(sum(part * part for part in parts))
 
 
-def distance_m(one: Column, other: Column) -> Column:
-    """The distance along the surface in whole metres, accurate from neighbours to antipodes."""
+def arc_m(one: Column, other: Column) -> Column:
+    """The distance along the surface in metres, accurate from neighbours to antipodes."""
     apart = vector_length([one[axis] - other[axis] for axis in AXES])
     together = vector_length([one[axis] + other[axis] for axis in AXES])
-    return F.floor(2 * EARTH_RADIUS_M * F.atan2(apart, together) + 0.5)
+    return 2 * EARTH_RADIUS_M * F.atan2(apart, together)
+
+
+def distance_m(one: Column, other: Column) -> Column:
+    """``arc_m`` in whole metres."""
+    return F.floor(arc_m(one, other) + 0.5)

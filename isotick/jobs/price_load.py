@@ -1,18 +1,22 @@
-"""Jobs around the vendor price feed: loading it, quarantining its rejects, changing its format."""
+"""Jobs around the vendor price feed: loading it, quarantining its rejects, changing its format.
 
-from functools import partial, reduce
+The ``style`` of the input files is described at ``formats.read_records``.
+"""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotick.jobs.outcome import report_bad_lines
 from isotick.plans.identifiers.resolution import IdResolver
-from isotick.plans.prices.audit import find_rejects
+from isotick.plans.prices.audit import find_rejects, with_reasons
 from isotick.plans.prices.load import load_prices
 from isotick.sources import schemas
 from isotick.sources.archive import Archive
-from isotick.sources.formats import FILE_FORMATS, read_table, write_table
-from isotick.sources.storage import require_new, require_replaceable
-from isotick.sources.workspace import scratch_path
+from isotick.sources.formats import FILE_FORMATS, read_records, table_reader, write_table
+from isotick.sources.storage import exists, require_new, require_replaceable
+from isotick.sources.workspace import materialize_with_total, scratch_path
 
 MAX_PRICE_FILES = 50
 
@@ -27,44 +31,94 @@ def load_feed(
     *,
     latest_only: bool = False,
     max_files: int = MAX_PRICE_FILES,
-    camel_case: bool = False,
-    one_line_rows: bool = False,
-    backslash_quotes: bool = False,
+    **style: bool,
 ) -> DataFrame:
     """Load a wide vendor feed into the long price table, replacing earlier output.
 
-    Inputs and output share one format and one style of column names. With ``latest_only`` a closed
-    id goes back only to its last holder. A ``max_files`` of 0 lifts the limit; a large feed is then
-    loaded without any shuffle, as long as the mappings can be broadcast.
+    Inputs and output share one format and one style of column names. A damaged record fails the
+    load and leaves earlier output as it is. With ``latest_only`` a closed id goes back only to its
+    last holder. A ``max_files`` of 0 lifts the limit; a large feed is then loaded without any
+    shuffle, as long as the mappings can be broadcast.
     """
     require_replaceable(spark, output, feed, mappings, exchanges)
-    read = partial(
-        read_table,
-        spark.read,
-        file_format=file_format,
-        camel_case=camel_case,
-        one_line_rows=one_line_rows,
-        backslash_quotes=backslash_quotes,
-    )
+    read = table_reader(spark, file_format, check_first=exists(spark, output), **style)
     prices = load_prices(
         read(feed, schemas.QUOTES),
         read(exchanges, schemas.EXCHANGES),
         IdResolver(read(mappings, schemas.MAPPINGS), latest_only=latest_only),
     )
+    return _replace_prices(prices, output, file_format, max_files, style.get("camel_case", False))
+
+
+def _replace_prices(
+    prices: DataFrame, output: str, file_format: str, max_files: int, camel_case: bool
+) -> DataFrame:
     if camel_case:
         prices = prices.toDF(*schemas.column_names(schemas.in_camel_case(schemas.PRICES)))
     return write_table(prices, output, file_format, mode="overwrite", max_files=max_files)
 
 
+def take_in_feed(
+    spark: SparkSession,
+    file_format: str,
+    feed: str,
+    mappings: str,
+    exchanges: str,
+    output: str,
+    *,
+    strict: bool = False,
+    tables_format: str = "",
+    max_files: int = MAX_PRICE_FILES,
+    **style: bool,
+) -> DataFrame:
+    """Load the vendor's files as they come, and account for every record, damaged ones included.
+
+    Replaces ``output/prices``, ``output/rejected`` (whole rows with their reason) and
+    ``output/malformed`` (raw lines), and returns each record with its ``outcome``. A CSV record is
+    one line unless ``multi_line_rows`` is set, so that damage cannot spread. With ``strict`` any
+    malformed record fails the job before anything is replaced.
+    """
+    folders = {name: f"{output}/{name}" for name in ("prices", "rejected", "malformed")}
+    for folder in folders.values():
+        require_replaceable(spark, folder, feed, mappings, exchanges)
+    style["one_line_rows"] = True
+    is_malformed = F.col("malformed").isNotNull()
+    records = read_records(spark.read, feed, schemas.QUOTES, file_format, **style)
+    records, n_malformed = materialize_with_total(records, "records", is_malformed.cast("int"))
+    report_bad_lines(n_malformed, feed)
+    if strict and n_malformed:
+        raise ValueError(f"{n_malformed} malformed records in {feed}")
+
+    read = table_reader(spark, tables_format or file_format, **style)
+    quotes, malformed = records.where(~is_malformed).drop("malformed"), records.where(is_malformed)
+    markets, ids = read(exchanges, schemas.EXCHANGES), read(mappings, schemas.MAPPINGS)
+    judged = with_reasons(quotes, markets, ids)
+    prices = load_prices(quotes, markets, IdResolver(ids))
+
+    write_table(malformed.select("malformed").toDF("line"), folders["malformed"], mode="overwrite")
+    write_table(judged.dropna(subset="reason"), folders["rejected"], mode="overwrite")
+    _replace_prices(prices, folders["prices"], file_format, max_files, style.get("camel_case"))
+    read_rows = judged.fillna("loaded", "reason").withColumnRenamed("reason", "outcome")
+    unread_rows = malformed.select(F.lit("malformed").alias("outcome"))
+    return read_rows.unionByName(unread_rows, allowMissingColumns=True)
+
+
 def quarantine_feed(
-    spark: SparkSession, file_format: str, feed: str, mappings: str, exchanges: str, output: str
+    spark: SparkSession,
+    file_format: str,
+    feed: str,
+    mappings: str,
+    exchanges: str,
+    output: str,
+    **style: bool,
 ) -> DataFrame:
     """Write the feed rows that the load would drop, whole and with the reason."""
     require_new(spark, output)
+    read = table_reader(spark, file_format, **style)
     rejects = find_rejects(
-        read_table(spark.read, feed, schemas.PRICE_FEED, file_format),
-        read_table(spark.read, exchanges, schemas.EXCHANGES, file_format),
-        read_table(spark.read, mappings, schemas.MAPPINGS, file_format),
+        read(feed, schemas.PRICE_FEED),
+        read(exchanges, schemas.EXCHANGES),
+        read(mappings, schemas.MAPPINGS),
     )
     return write_table(rejects, output, file_format)
 
@@ -77,10 +131,12 @@ def convert_feed(
     output: str,
     *,
     max_files: int = 0,
+    **style: bool,
 ) -> DataFrame:
-    """Copy a feed into another format with every value intact, replacing earlier output."""
+    """Copy a feed's quotes to another format with every value intact, replacing earlier output."""
     require_replaceable(spark, output, feed)
-    quotes = read_table(spark.read, feed, schemas.QUOTES, file_format)
+    read = table_reader(spark, file_format, check_first=exists(spark, output), **style)
+    quotes = read(feed, schemas.QUOTES)
     return write_table(quotes, output, output_format, mode="overwrite", max_files=max_files)
 
 

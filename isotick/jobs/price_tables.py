@@ -1,4 +1,7 @@
-"""Jobs that maintain, condense and export the mapping table and the price table."""
+"""Jobs that maintain, condense and export the mapping table and the price table.
+
+The ``style`` of the input files is described at ``formats.read_records``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +16,16 @@ from isotick.plans.identifiers.updates import (
     has_null_key,
     merged_outcome,
 )
+from isotick.plans.identifiers.versions import VERSIONS, trace_versions
+from isotick.plans.prices.consolidation import main_market_closes
 from isotick.plans.prices.feed import match_exchanges, unpivot_newest
 from isotick.plans.prices.history import daily_closes, with_external_ids
 from isotick.plans.prices.load import LISTING_DAY
 from isotick.plans.prices.profile import roll_up_ids, summarise_ids
 from isotick.sources import schemas
 from isotick.sources.archive import Archive
-from isotick.sources.formats import read_table, write_table
+from isotick.sources.deliveries import delivery_periods
+from isotick.sources.formats import require_arrivals, table_reader, write_table
 from isotick.sources.merge_table import MergeTable
 from isotick.sources.storage import require_new
 from isotick.sources.workspace import scratch_path
@@ -53,23 +59,24 @@ def upsert_prices(
     table: str,
     *,
     history: str = "",
+    **style: bool,
 ) -> DataFrame:
     """Load a feed and merge it into the stored price table.
 
     The price received last wins its key, and a tie goes to the highest price. A new table starts
-    as a copy of ``history``, with the highest price of each key.
+    as a copy of ``history``, with the highest price of each key. A feed without arrivals is
+    refused.
     """
-    prices = price_table(spark, table)
+    prices, read = price_table(spark, table), table_reader(spark, file_format, **style)
     if history and not prices.partitions():
-        old = read_table(spark.read, history, schemas.PRICES, file_format)
+        old = read(history, schemas.PRICES)
         highest = old.groupBy(_PRICE_KEY_BY_DATE).agg(F.max("price").alias("price"))
         prices.append(as_untouched(highest))
 
     quotes = match_exchanges(
-        read_table(spark.read, feed, schemas.PRICE_FEED, file_format),
-        read_table(spark.read, exchanges, schemas.EXCHANGES, file_format),
+        require_arrivals(read(feed, schemas.PRICE_FEED)), read(exchanges, schemas.EXCHANGES)
     )
-    resolver = IdResolver(read_table(spark.read, mappings, schemas.MAPPINGS, file_format))
+    resolver = IdResolver(read(mappings, schemas.MAPPINGS))
     new = unpivot_newest(resolver.resolve(quotes), LISTING_DAY, ["received_at"])
     prices.merge(new.withColumn("outcome", F.lit("inserted")), _PRICE_KEY_BY_DATE, _current_prices)
     return prices.read()
@@ -91,13 +98,15 @@ def upsert_mappings(
     quarantine: str,
     *,
     mappings: str = "",
+    **style: bool,
 ) -> DataFrame:
     """Apply updates to the stored mapping table.
 
     A new table starts as a copy of ``mappings``. Updates with a null in their key are merged into
     the table ``quarantine`` instead.
     """
-    changes = read_table(spark.read, updates, schemas.MAPPING_UPDATES, file_format)
+    read = table_reader(spark, file_format, **style)
+    changes = require_arrivals(read(updates, schemas.MAPPING_UPDATES))
     refused = changes.where(has_null_key()).distinct()
     key = ["received_at", *MAPPING_KEY]
     refused_update_table(spark, quarantine).merge(refused, key, lambda rows: rows.distinct())
@@ -105,16 +114,41 @@ def upsert_mappings(
     stored = mapping_table(spark, table)
     standing = stored.read()
     if mappings and not stored.partitions():
-        standing = as_untouched(read_table(spark.read, mappings, schemas.MAPPINGS, file_format))
+        standing = as_untouched(read(mappings, schemas.MAPPINGS))
     stored.replace(stored.partitions(), apply_updates(standing, changes))
     return stored.read()
 
 
+def version_mappings(
+    spark: SparkSession,
+    file_format: str,
+    updates: str,
+    output: str,
+    *,
+    mappings: str = "",
+    **style: bool,
+) -> DataFrame:
+    """Merge updates into ``output/versions``: every version of each mapping and when it was known.
+
+    A new table starts from ``mappings``. All that was ever said is kept in ``output/log``, because
+    an update that changed nothing may matter once an older one is delivered late.
+    """
+    read = table_reader(spark, file_format, **style)
+    log = MergeTable(spark, f"{output}/log", schemas.MAPPING_UPDATES)
+    versions = MergeTable(spark, f"{output}/versions", VERSIONS)
+    if mappings and not log.partitions():
+        never = F.lit(None).cast("timestamp_ntz")
+        log.append(read(mappings, schemas.MAPPINGS).withColumn("received_at", never))
+    log.append(require_arrivals(read(updates, schemas.MAPPING_UPDATES)).where(~has_null_key()))
+    versions.replace(versions.partitions(), trace_versions(log.read()))
+    return versions.read()
+
+
 def compact_mappings(
-    spark: SparkSession, file_format: str, mappings: str, output: str
+    spark: SparkSession, file_format: str, mappings: str, output: str, **style: bool
 ) -> DataFrame:
     """Write the usable mappings with repeated, touching and overlapping ones merged."""
-    rows = read_table(spark.read, mappings, schemas.MAPPINGS, file_format)
+    rows = table_reader(spark, file_format, **style)(mappings, schemas.MAPPINGS)
     return write_table(compact(rows), output, file_format)
 
 
@@ -126,20 +160,44 @@ def export_closes(
     exchanges: str,
     output_format: str,
     output: str,
+    **style: bool,
 ) -> DataFrame:
     """Write stored closes under the external ids that were valid on their dates."""
     require_new(spark, output)
+    read = table_reader(spark, file_format, **style)
     export = with_external_ids(
-        daily_closes(read_table(spark.read, prices, schemas.PRICES, file_format)),
-        read_table(spark.read, exchanges, schemas.EXCHANGES, file_format),
-        read_table(spark.read, mappings, schemas.MAPPINGS, file_format),
+        daily_closes(read(prices, schemas.PRICES)),
+        read(exchanges, schemas.EXCHANGES),
+        read(mappings, schemas.MAPPINGS),
     )
     return write_table(export, output, output_format)
 
 
-def summarise_feed(spark: SparkSession, file_format: str, feed: str, output: str) -> DataFrame:
+def consolidate_closes(
+    spark: SparkSession,
+    file_format: str,
+    prices: str,
+    securities: str,
+    exchanges: str,
+    output: str,
+    **style: bool,
+) -> DataFrame:
+    """Write one close per security and day, from its main market, with the range over all."""
+    require_new(spark, output)
+    read = table_reader(spark, file_format, **style)
+    closes = main_market_closes(
+        daily_closes(read(prices, schemas.PRICES)),
+        read(securities, schemas.SECURITIES),
+        read(exchanges, schemas.EXCHANGES),
+    )
+    return write_table(closes, output, file_format)
+
+
+def summarise_feed(
+    spark: SparkSession, file_format: str, feed: str, output: str, **style: bool
+) -> DataFrame:
     """Store a mergeable sketch of the feed's ids per exchange name and month, as Parquet."""
-    rows = read_table(spark.read, feed, schemas.PRICE_FEED, file_format)
+    rows = table_reader(spark, file_format, **style)(feed, schemas.PRICE_FEED)
     return write_table(summarise_ids(rows), output)
 
 
@@ -165,6 +223,22 @@ def mapping_upsert(spark: SparkSession, archive_dir: str) -> DataFrame:
     return stored.drop("received_at")
 
 
+def mapping_versions(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Every version of each mapping and the time in which it was known, delivery by delivery."""
+    archive, output = Archive(spark, archive_dir), scratch_path(spark, "mapping-versions")
+    updates, mappings = archive["sec_id_updates"], archive.path("sec_id_external")
+    for period in delivery_periods(updates):
+        updates.where(period).write.parquet(delivery := scratch_path(spark, "delivery"))
+        versions = version_mappings(spark, "parquet", delivery, output, mappings=mappings)
+    return versions
+
+
+def consolidated_closes(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """One close per security and day, from its main market, with the range over all markets."""
+    inputs = map(Archive(spark, archive_dir).path, ("price_history", "securities", "exchanges"))
+    return consolidate_closes(spark, "parquet", *inputs, scratch_path(spark, "consolidated"))
+
+
 def mapping_compact(spark: SparkSession, archive_dir: str) -> DataFrame:
     """One mapping per unbroken period in which an id meant a security."""
     mappings = Archive(spark, archive_dir).path("sec_id_external")

@@ -12,8 +12,14 @@ from isotick.sources.archive import Archive
 
 def find_rejects(feed: DataFrame, exchanges: DataFrame, mappings: DataFrame) -> DataFrame:
     """The feed rows that give no price row, as written, with the first ``reason`` that applies."""
+    return with_reasons(feed, exchanges, mappings).where(F.col("reason").isNotNull())
+
+
+def with_reasons(feed: DataFrame, exchanges: DataFrame, mappings: DataFrame) -> DataFrame:
+    """Each feed row as written, with the ``reason`` why it gives no price row, or null."""
     reason = (
-        F.when(F.col("exchanges").isNull(), "no_exchange")
+        F.when(F.col("output_rows") > 0, F.lit(None).cast("string"))
+        .when(F.col("exchanges").isNull(), "no_exchange")
         .when(F.col("price_date").isNull(), "bad_date")
         .when(F.col("securities").isNull(), "unknown_id")
         .when(F.col("securities") > 0, "no_price")
@@ -22,7 +28,6 @@ def find_rejects(feed: DataFrame, exchanges: DataFrame, mappings: DataFrame) ->
     )
     return (
         _trace(feed.withColumn("date_text", F.col("price_date")), exchanges, id_phases(mappings))
-        .where(F.col("output_rows") == 0)
         .withColumns({"reason": reason, "price_date": F.col("date_text")})
         .select(*feed.columns, "reason")
     )
