@@ -1,7 +1,8 @@
 """Comparing results as bags of rows, with each other and with their SQL statements."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -68,6 +69,17 @@ def assert_as_stated(actual: DataFrame, name: str, archive_dir: str) -> int:
     return len(expected)
 
 
+def side_by_side(request, work: Callable[[str], object]) -> dict[str, Future]:
+    """Do ``work`` for the query of each selected test that asks for the calling fixture.
+
+    On small tables a query mostly waits for Spark's scheduler, so several run at a time.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(work, name) for name in names}
+
+
 def _same(one, other) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         both_nan = math.isnan(one) and math.isnan(other)

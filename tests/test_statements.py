@@ -1,28 +1,16 @@
 """Every query that has an SQL statement returns what the statement says."""
 
-from collections.abc import Callable
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 
 import pytest
 
 from isotick.catalog import QUERIES
 from isotick.statements import has_statement
-from tests.comparing import assert_as_stated
+from tests.comparing import assert_as_stated, side_by_side
 
 STATED = [name for name in QUERIES if has_statement(name)]
 
 
-def side_by_side(request, work: Callable[[str], object]) -> dict[str, Future]:
-    """Do ``work`` for the query of each selected test that asks for the calling fixture.
-
-    On small tables a query mostly waits for Spark's scheduler, so several run at a time.
-    """
-    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
-    names = [test.callspec.params["name"] for test in tests]
-    with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(work, name) for name in names}
-
-
 def compare_all(request, spark, archive: str) -> dict[str, Future]:
     return side_by_side(
         request, lambda name: assert_as_stated(QUERIES[name](spark, archive), name, archive)
