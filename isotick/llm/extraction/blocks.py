@@ -2,8 +2,9 @@
 
 import re
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html import unescape
+from operator import itemgetter
 from typing import NamedTuple
 
 # Kinds of HTML elements: those within a line, those without content, those whose content is not
@@ -41,12 +42,12 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element with the tags and class names on its ``path``, innermost first."""
+    """``path`` has the tags and class names of it and its ancestors, each with its last depth."""
 
     tag: str = ""
     depth: int = 0
     block_depth: int = 0
-    path: tuple[str, ...] = ()
+    path: dict[str, int] = field(default_factory=dict)
     is_hidden: bool = False
     is_link: bool = False
 
@@ -56,11 +57,9 @@ class Block(NamedTuple):
 
     text: str
     element: Element
-    # The element in which the block stands beside its siblings.
-    container: Element
     link_share: float
-    # How deep the tree stayed between the block before and this one.
-    shared_depth: int
+    # The innermost element that holds both this block and the one before.
+    shared: Element
 
 
 def split_blocks(html: str) -> list[Block]:
@@ -112,8 +111,8 @@ class _Page:
         if self._holder:
             text = " ".join("".join(self._texts).split())
             link_share = min(self._link_chars / len(text), 1.0)
-            container = self._stack[max(self._holder.block_depth - 1, 0)]
-            self.blocks.append(Block(text, self._holder, container, link_share, self._shared_depth))
+            shared = self._stack[self._shared_depth]
+            self.blocks.append(Block(text, self._holder, link_share, shared))
             self._shared_depth = self._holder.block_depth
         self._texts, self._holder, self._link_chars = [], None, 0
 
@@ -129,16 +128,18 @@ class _Page:
         parent, depth = self._stack[-1], len(self._stack)
         names, is_hidden = _describe(attributes) if attributes else ([], False)
         if tag in ("html", "body"):
-            path, is_hidden = (), False
+            path, is_hidden = {}, False
         else:
-            path = tuple(dict.fromkeys((tag, f"{parent.tag}>{tag}", *names, *parent.path)))
+            path = parent.path | dict.fromkeys((*names, tag, f"{parent.tag}>{tag}"), depth)
+        if len(path) > PATH_NAMES:
+            path = dict(sorted(path.items(), key=itemgetter(1))[-PATH_NAMES:])
         self._depths[tag].append(depth)
         self._stack.append(
             Element(
                 tag,
                 depth,
                 parent.block_depth if tag in INLINE or parent.is_hidden else depth,
-                path[:PATH_NAMES],
+                path,
                 parent.is_hidden or is_hidden or tag in UNSEEN,
                 parent.is_link or (tag == "a" and "href" in attributes.lower()),
             )

@@ -2,8 +2,9 @@
 
 from collections import Counter
 from collections.abc import Sequence
-from itertools import chain
+from itertools import chain, pairwise
 from math import log1p
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -31,8 +32,15 @@ def stack_pages(pages: Sequence[Features]) -> Features:
 
 
 def describe_blocks(blocks: Sequence[Block]) -> Features:
-    """The features of one page, which has at least one block."""
-    paths = [(f"={block.element.tag}", *block.element.path) for block in blocks]
+    """The features of one page, which has at least one block.
+
+    Wrappers around all blocks are left out of the paths; their names can only mislead.
+    """
+    wrappers = min((block.shared.depth for block in blocks[1:]), default=0)
+    paths = [
+        [f"={element.tag}", *(name for name, depth in element.path.items() if depth > wrappers)]
+        for _, element, _, _ in blocks
+    ]
     words = [block.text.lower().split() for block in blocks]
     return Features(
         np.array([len(blocks)]),
@@ -48,23 +56,25 @@ def _hash_all(groups: Sequence[Sequence[str]], buckets: int) -> tuple[np.ndarray
 
 
 def _measures(blocks: Sequence[Block]) -> np.ndarray:
+    """A block's container is the innermost element that it shares with a neighbour."""
+    shared = [*(block.shared for block in blocks), blocks[0].shared]
+    containers = [max(pair, key=attrgetter("depth")) for pair in pairwise(shared)]
     prose: Counter[Element] = Counter()
-    for block in blocks:
-        prose[block.container] += len(block.text) * (1 - block.link_share)
+    for block, container in zip(blocks, containers):
+        prose[container] += len(block.text) * (1 - block.link_share)
     most_prose = max(*prose.values(), 1)
-    following = [*(block.shared_depth for block in blocks[1:]), 0]
     rows = [
         (
             log1p(len(block.text)) / 4 - 1,
-            block.link_share,
+            2 * block.link_share,
             block.text[-1] in ".!?。",
             at / len(blocks),
-            min(block.element.block_depth - block.shared_depth, 4) / 2,
-            min(block.element.block_depth - following[at], 4) / 2,
-            prose[block.container] / most_prose,
-            prose[block.container] == most_prose,
-            at > 0 and block.container is blocks[at - 1].container,
+            min(block.element.block_depth - shared[at].depth, 4) / 2,
+            min(block.element.block_depth - shared[at + 1].depth, 4) / 2,
+            prose[container] / most_prose,
+            prose[container] == most_prose,
+            at > 0 and container is containers[at - 1],
         )
-        for at, block in enumerate(blocks)
+        for at, (block, container) in enumerate(zip(blocks, containers))
     ]
     return np.array(rows, np.float32)

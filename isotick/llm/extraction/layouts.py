@@ -60,6 +60,8 @@ COMMENTS = Furniture(
 )
 MAIN_NAMES = "content main post entry story article text body prose article-body post-content"
 WRAPPER_NAMES = "page wrapper wrap container layout row col inner site grid box block section"
+# Wrappers that are named after the furniture which they hold beside the article.
+LAYOUT_NAMES = "has-sidebar with-sidebar content-sidebar-wrap no-ads has-comments comments-open"
 
 
 class Composer:
@@ -74,24 +76,45 @@ class Composer:
     def page(self) -> str:
         """A page in which every block of main text holds ``MAIN_MARK``."""
         self._has_tags, self._has_names = self._chance(0.6), self._chance(0.8)
+        if self._chance(0.04):
+            return self._article() if self._chance(0.5) else self._article_body()
+        if self._chance(0.08):
+            return self._table_page()
+        if self._chance(0.2):
+            return self._semantic_page()
         before = self._some({NOTICE: 0.3, HEADER: 0.5, MENU: 0.9, ADVERT: 0.5})
         middle = self._some({SIDEBAR: 0.2, MENU: 0.1})
-        middle += self._article() if self._chance(0.95) else ""
+        middle += self._article() if self._chance(0.96) else ""
         middle += self._some({COMMENTS: 0.5, SIDEBAR: 0.4, ADVERT: 0.2, FORM: 0.2})
         after = self._some({FORM: 0.1, FOOTER: 0.9, NOTICE: 0.2})
-        if self._chance(0.04):
-            return f"<body>{self._article() if self._chance(0.5) else self._article_body()}</body>"
-        if self._chance(0.05):
-            article = self._main("h1 h2", 12) + self._article_body()
-            cells = before, article, self._some({SIDEBAR: 0.5, MENU: 0.5})
-            return f"<table><tr><td>{'<td>'.join(cells)}</table>{after}"
         if self._chance(0.5):
-            middle = self._element("main div", f"{WRAPPER_NAMES} main content", middle)
-        body = before + middle + after
-        return f"<body>{self._wrapped(body, 0.3)}</body>"
+            names = LAYOUT_NAMES if self._chance(0.2) else f"{WRAPPER_NAMES} main content"
+            middle = self._element("main div", names, middle)
+        return before + middle + after
+
+    def _semantic_page(self) -> str:
+        """A page whose ``article`` element holds all main text, however little that is."""
+        self._has_tags = True
+        before = self._some({HEADER: 0.3, MENU: 0.9, ADVERT: 0.7})
+        after = self._some({SIDEBAR: 0.2, FOOTER: 0.9})
+        if self._chance(0.3):
+            after = self._element("div section", self._gibberish(), self._comments()) + after
+        body = self._main("p", 3) if self._chance(0.25) else self._article_body()
+        title = self._main("h1", self._random.choice((2, 12))) * self._chance(0.8)
+        return f"{before}<article>{title}{body}</article>{after}"
+
+    def _table_page(self) -> str:
+        """A page in the old manner, with its parts in the cells of a table."""
+
+        def cells(*kinds: Furniture) -> str:
+            return "".join(f"<td>{self._content(kind)}" for kind in kinds if self._chance(0.7))
+
+        article = self._main("h1 h2", 12) * self._chance(0.7) + self._article_body()
+        rows = cells(HEADER), f"{cells(MENU)}<td>{article}{cells(SIDEBAR)}", cells(FOOTER)
+        return f"<table><tr>{'<tr>'.join(rows)}</table>{self._some({FOOTER: 0.4})}"
 
     def _article(self) -> str:
-        title = self._main("h1 h1 h1 h2", 12) if self._chance(0.85) else ""
+        title = self._main("h1 h1 h1 h2", 12) if self._chance(0.75) else ""
         if self._chance(0.2):
             title = self._element("header div", "title headline entry-header post-header", title)
         body = self._article_body()
@@ -103,11 +126,11 @@ class Composer:
         return self._element("article article article main section", names, title + body)
 
     def _article_body(self) -> str:
-        tag = self._pick("p p p p p div br")
-        parts = []
+        tag, parts = self._pick("p p p p p div br"), []
+        frame = self._element("div section", WRAPPER_NAMES, "{}") if self._chance(0.15) else "{}"
         for _ in range(self._random.choice((1, 1, 2, 3, 4, 6, 8, 12, 24))):
             text = self._main("" if tag == "br" else tag, self._random.choice((3, 30, 60, 90)))
-            parts.append(text + "<br>" * (tag == "br"))
+            parts.append(frame.format(text + "<br>" * (tag == "br")))
             if self._chance(0.2):
                 parts.append(self._wrapped(self._insert(), 0.15))
             if self._has_names and self._chance(0.15):
@@ -149,6 +172,14 @@ class Composer:
         return "".join(map(self._furniture, kinds))
 
     def _furniture(self, kind: Furniture, is_inset: bool = False) -> str:
+        """Within an article it often looks like any paragraph, and only its name gives it away."""
+        if is_inset and self._chance(0.6):
+            content = self._prose(50) if self._chance(0.4) else self._tag("p", self._prose(70))
+        else:
+            content = self._content(kind)
+        return self._element(kind.tags, kind.names, content, is_named=is_inset or kind is COMMENTS)
+
+    def _content(self, kind: Furniture) -> str:
         def text(most_words: int) -> str:
             return self._phrase(kind) if self._chance(0.25) else self._prose(most_words)
 
@@ -159,31 +190,28 @@ class Composer:
             return self._tag("ul", "".join(self._tag("li", link) for link in found))
 
         heading = self._tag("h2 h3 h4", text(4)) if self._chance(0.5) else ""
-        if is_inset and self._chance(0.6):
-            content = text(50) if self._chance(0.4) else self._tag("p", text(70))
-        elif kind is MENU:
-            content = links(2)
-        elif kind is COMMENTS:
-            content = heading + self._comments()
-        elif kind is HEADER:
-            content = self._tag("h1 div p", text(6)) + (links(2) if self._chance(0.5) else "")
-        elif kind is SIDEBAR:
-            teasers = "".join(self._tag("p", text(60)) for _ in range(self._random.randint(0, 3)))
-            content = heading + teasers + (links(9) if not teasers or self._chance(0.5) else "")
-        else:
-            forms = text(40), self._tag("p", text(50)), self._link(text(12))
-            content = self._random.choice(forms)
-        return self._element(kind.tags, kind.names, content, is_named=is_inset or kind is COMMENTS)
+        if kind is MENU:
+            return links(2)
+        if kind is COMMENTS:
+            return heading + self._comments()
+        if kind is HEADER:
+            return self._tag("h1 div p", text(6)) + (links(2) if self._chance(0.5) else "")
+        if kind is SIDEBAR:
+            teasers = [self._tag("p", text(60)) for _ in range(self._random.randint(0, 3))]
+            if self._has_tags and self._chance(0.2):
+                teasers = [self._tag("article", teaser) for teaser in teasers]
+            return heading + "".join(teasers) + links(9) * (not teasers or self._chance(0.5))
+        return self._random.choice((text(40), self._tag("p", text(50)), self._link(text(12))))
 
     def _comments(self) -> str:
         tag, body_tag = self._pick("div div li article"), self._pick("p p div")
         has_authors = not self._has_names or self._chance(0.6)
         names = self._random.choice(("comment", "item", "post", ""))
-        comments = []
+        is_bare, comments = not has_authors and self._chance(0.5), []
         for _ in range(self._random.randint(1, 6)):
             author = self._tag("div h4 b span", self._prose(3)) if has_authors else ""
             remark = self._tag(body_tag, self._prose(80))
-            comments.append(self._element(tag, names, author + remark))
+            comments.append(remark if is_bare else self._element(tag, names, author + remark))
         return "".join(comments)
 
     def _element(self, tags: str, names: str, content: str, is_named: bool = False) -> str:

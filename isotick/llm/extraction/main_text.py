@@ -17,8 +17,8 @@ from isotick.llm.workers import per_batch
 
 SAMPLE_PAGES = 100
 SAMPLE_PAGE_BYTES = 2**17
-TRAINING_PAGES = 1500
-TRAINING_STEPS = 300
+TRAINING_PAGES = 2500
+TRAINING_STEPS = 450
 
 
 def train_labeller(
