@@ -27,6 +27,8 @@ TILE_BYTES = 8 * 2**20
 # Each text counts as this much longer, which bounds the number of texts in a tile as well.
 ROW_BYTES = 2**12
 
+_CLASS = ["class_id", "class_version"]
+
 
 class Measure(Protocol):
     """Texts are similar if the Jaccard similarity of their elements reaches ``threshold``."""
@@ -63,15 +65,15 @@ def duplicate_classes(
     bodies = keyed_texts(documents).groupBy(digest("text").alias("digest"))
     bodies = bodies.agg(F.first("text").alias("text"))
     suspects = write_out(_neighbourhoods(texts, tile_bytes).join(bodies, "digest"), "suspects")
-    firsts = _connect(suspects, measure, tile_bytes)
 
-    leader = F.coalesce("group", "member")
-    leaders = texts.join(firsts, "member", "left").select(
-        "digest", leader["doc_id"].alias("class_id"), leader["version"].alias("class_version")
+    leaders = texts.join(_connect(suspects, measure, tile_bytes), "digest", "left").select(
+        "digest",
+        F.coalesce("class_id", "member.doc_id").alias("class_id"),
+        F.coalesce("class_version", "member.version").alias("class_version"),
     )
     is_first = F.equal_null("doc_id", "class_id") & (F.col("version") == F.col("class_version"))
     return (
-        Lookup(write_out(leaders, "leaders"), ["digest"])
+        Lookup.stored(leaders, ["digest"], "leaders")
         .join(rows.select(*ROW_KEY, "digest"))
         .select(*ROW_KEY, "class_id", is_first.alias("is_first"))
     )
@@ -111,11 +113,11 @@ def _neighbourhoods(texts: DataFrame, tile_bytes: int) -> DataFrame:
     onward = suspects.select(F.col("node").alias("low"), F.col("low").alias("home"))
     homes = suspects.groupBy("low").agg(F.sum("bytes").alias("bytes")).join(onward, "low")
     sizes = homes.groupBy("home").agg(F.ceil(F.sum("bytes") / tile_bytes).alias("n_tiles"))
-    homes = write_out(homes.drop("bytes").join(sizes, "home"), "homes")
+    homes = Lookup.stored(homes.drop("bytes").join(sizes, "home"), ["low"], "homes")
 
     deals = [F.xxhash64("home", F.lit(deal), _deal(F.col("n_tiles"), deal)) for deal in (0, 1)]
     tiles = F.when(F.col("n_tiles") > 1, F.array(deals)).otherwise(F.array(deals[0]))
-    placed = Lookup(homes, ["low"]).join(suspects)
+    placed = homes.join(suspects)
     return placed.select("node", "member", "digest", "bytes", "buckets", tiles.alias("tiles"))
 
 
@@ -124,16 +126,36 @@ def _deal(n_parts: Column, seed: int) -> Column:
 
 
 def _connect(suspects: DataFrame, measure: Measure, tile_bytes: int) -> DataFrame:
-    """Each ``member`` among the suspects with the first member of its ``group``."""
+    """The ``digest`` of each suspect, with the ``class_id`` and ``class_version`` of its group."""
     first_tiles = suspects.withColumns({"bucket": F.lit(None).cast("long"), "group": F.col("node")})
     links = _link_tiles(first_tiles.withColumn("tile", F.explode("tiles")), measure)
-    groups = connected_groups(suspects.select(F.col("node").alias("member"), "node"), links)
-    groups = groups.select(F.col("member").alias("node"), "group")
-    grouped = write_out(suspects.drop("text").join(groups, "node"), "first-groups")
+
+    # A tile links its texts straight to the lowest of their group, so only where tiles overlap is
+    # there a graph left to search.
+    lowest = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("group"))
+    grouped = suspects.drop("text").join(lowest, "node", "left")
+    grouped = write_out(grouped.withColumn("group", F.coalesce("group", "node")), "first-groups")
+    groups = grouped.select("node", "group")
+    bridges = links.join(groups.toDF("a", "one"), "a").join(groups.toDF("b", "other"), "b")
+    bridges = bridges.where("one != other").select("one", "other").distinct().toDF("a", "b")
+    grouped = _unite(grouped, write_out(bridges, "bridges"))
 
     last_tiles = _open_buckets(grouped, tile_bytes).join(suspects.select("node", "text"), "node")
-    members = grouped.select("member", F.col("group").alias("node"))
-    return connected_groups(members, _link_tiles(last_tiles, measure))
+    grouped = _unite(grouped, _link_tiles(last_tiles, measure))
+    first = F.min("member")
+    firsts = grouped.groupBy("group").agg(first.doc_id, first.version).toDF("group", *_CLASS)
+    return Lookup.stored(firsts, ["group"], "firsts").join(grouped).select("digest", *_CLASS)
+
+
+def _unite(grouped: DataFrame, links: DataFrame) -> DataFrame:
+    """Give all groups that ``links`` connect the lowest of their numbers."""
+    if links.isEmpty():
+        return grouped
+    ends = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    moves = connected_groups(ends.withColumn("member", F.col("node")), links)
+    moves = Lookup.stored(moves.drop("size").toDF("group", "united"), ["group"], "united-groups")
+    united = moves.join(grouped, "left").withColumn("group", F.coalesce("united", "group"))
+    return write_out(united.drop("united"), "groups")
 
 
 def _open_buckets(grouped: DataFrame, tile_bytes: int) -> DataFrame:
@@ -165,7 +187,7 @@ def _open_buckets(grouped: DataFrame, tile_bytes: int) -> DataFrame:
     last_partner = n_others + F.when(in_largest, 0).otherwise(n_largest) - 1
     pair = F.least(block, "partner"), F.greatest(block, "partner")
     return (
-        Lookup(write_out(buckets.where("is_open"), "open-buckets"), ["bucket"])
+        Lookup.stored(buckets.where("is_open"), ["bucket"], "open-buckets")
         .join(entries.select("node", "group", "bucket"))
         .withColumn("block", own_block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
