@@ -2,8 +2,13 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the archive's folder.
 All but the last return the columns they were given.
+
+As a script, ``corpus_pipeline.py ARCHIVE OUTPUT`` writes the token ids of the sequences as Parquet.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +16,12 @@ from isotick.llm.corpus import read_documents, write_out
 from isotick.llm.duplicates import drop_duplicates
 from isotick.llm.line_dedup import drop_shared_lines
 from isotick.llm.minhash import DartMinHash
+from isotick.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from isotick.llm.personal_data import find_spans, mask_spans
 from isotick.llm.quality import keep_quality
-from isotick.llm.queries import packing_manifest
+from isotick.llm.queries import BYTE_TOKENIZER, packing_manifest
+from isotick.llm.vocabulary import tokenizer_path
+from isotick.session import session_builder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +67,25 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to an archive's documents, through Parquet tables in the shared folder."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Write the packed sequences themselves, of which ``run`` gives only the layout."""
+    pieces = cut_pieces(_apply(STAGES[:-1], spark, sf_dir), tokenizer_path(BYTE_TOKENIZER))
+    assemble_sequences(pack_pieces(pieces)).write.parquet(output)
+
+
+def _apply(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = write_out(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("archive", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder to write to")
+    paths = parser.parse_args()
+    write_sequences(session_builder("corpus pipeline").getOrCreate(), paths.archive, paths.output)
