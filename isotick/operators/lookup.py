@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotick.session import byte_setting, shuffle_partitions
-from isotick.sources.workspace import materialize, materialize_with_total
+from isotick.sources.workspace import materialize, materialize_with_total, total
 
 # The most bytes, measured without compression, that a lookup table may have to be broadcast. A
 # session that has lowered Spark's own threshold gets that instead, but at least the cautious size.
@@ -31,7 +31,7 @@ class Lookup:
         self.rows = rows
         self.keys = list(keys)
         if total_bytes is None:
-            total_bytes = rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
+            total_bytes = total(rows, row_bytes(rows))
         self._is_small = total_bytes <= _broadcast_limit(rows.sparkSession)
 
     @classmethod

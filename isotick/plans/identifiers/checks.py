@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from isotick.functions.dates import parse_iso_date
 from isotick.functions.labels import names_where
+from isotick.operators.lookup import Lookup
 from isotick.operators.spans import merge_runs, overlapping_pairs
 from isotick.plans.identifiers.mappings import ID, usable_mappings
 from isotick.sources.archive import Archive
@@ -22,9 +23,8 @@ def find_problems(mappings: DataFrame, securities: DataFrame) -> DataFrame:
         "repeated": F.col("copies") > 1,
     }
     return (
-        mappings.groupBy(mappings.columns)
-        .agg(F.count("*").alias("copies"))
-        .join(securities.select("sec_id", F.lit(True).alias("is_listed")), "sec_id", "left")
+        Lookup(securities.select("sec_id", F.lit(True).alias("is_listed")), ["sec_id"])
+        .join(mappings.groupBy(mappings.columns).agg(F.count("*").alias("copies")), "left")
         .select(*mappings.columns, F.explode(names_where(checks)).alias("problem"), "copies")
     )
 

@@ -113,17 +113,9 @@ class IdResolver:
                 (F.count("*").over(Window.partitionBy(*ID)) > CROWDED_SPANS).alias("deferred"),
             )
         )
-        # A deferred gap meets this one answer without a security in place of all the real ones.
-        stand_ins = lapsed_ids.distinct().withColumns(
-            {
-                "start_date": date_literal(FIRST_DAY),
-                "end_date": date_literal(OPEN_END),
-                "copies": F.lit(1),
-            }
-        )
-        answers = self._former_holders().unionByName(stand_ins, allowMissingColumns=True)
-        answers = answers.withColumn("deferred", F.isnull("sec_id"))
-        reopened = join_covering(gaps, answers, [*ID, "deferred"], "gap_start").select(
+        paired = join_covering(gaps.where("NOT deferred"), self._former_holders(), ID, "gap_start")
+        deferred = gaps.where("deferred").withColumn("copies", F.lit(1))
+        reopened = paired.unionByName(deferred, allowMissingColumns=True).select(
             *ID,
             F.col("gap_start").alias("start_date"),
             F.col("gap_end").alias("end_date"),

@@ -26,7 +26,10 @@ def measure_completeness(feed: DataFrame) -> DataFrame:
     """
     ids = with_parsed_date(feed.select(*SERIES, "price_date")).dropna().distinct()
     ids = materialize(ids, "quoted-ids")
-    days = Lookup.stored(_rate_days(ids.groupBy(DAY).count()), DAY, "feed-days")
+    is_debut = F.col("price_date") == F.min("price_date").over(Window.partitionBy(*SERIES))
+    counts = F.count("*").alias("quoted_ids"), F.count_if("is_debut").alias("debuts")
+    days = _rate_days(ids.withColumn("is_debut", is_debut).groupBy(DAY).agg(*counts))
+    days = Lookup.stored(days, DAY, "feed-days")
     earlier = ids.withColumnRenamed("price_date", "baseline_date")
     stayed = days.join(ids).join(earlier, earlier.columns, "semi").groupBy(DAY).count()
     n_stayed = F.when(F.col("baseline_date").isNotNull(), F.zeroifnull("count"))
@@ -55,7 +58,7 @@ def _rate_days(days: DataFrame) -> DataFrame:
     full_day = F.when(F.col("status") == "full", F.struct(day, size))
     baseline = F.max(full_day).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        _mark_strays(days.withColumnRenamed("count", "quoted_ids"))
+        _mark_strays(days)
         .withColumns({"status": status.otherwise("full"), "skipped": skipped})
         .withColumn("step", F.explode(F.sequence(F.lit(0), "skipped")))
         .withColumn("price_date", F.date_add(day, "step"))
@@ -68,7 +71,10 @@ def _rate_days(days: DataFrame) -> DataFrame:
 
 
 def _mark_strays(days: DataFrame) -> DataFrame:
-    """A day ``is_stray`` if it is a thin weekend day, a trickle before the start, or alone."""
+    """A day ``is_stray`` if it is a thin weekend day, a trickle before the start, or alone.
+
+    So are all days of a name whose ids hardly ever recur, which is a misspelling of another.
+    """
     day, size = F.col("price_date"), F.col("quoted_ids")
     exchange = Window.partitionBy("exchange_name")
     so_far = exchange.orderBy(F.unix_date(day))
@@ -76,8 +82,11 @@ def _mark_strays(days: DataFrame) -> DataFrame:
     is_thin_weekend = (F.weekday(day) >= SATURDAY) & (2 * size < F.max(size).over(nearby))
     coming = so_far.rangeBetween(0, MAX_PAUSE_DAYS)
     is_trickle = F.max(size).over(so_far) < TRICKLE_SHARE * F.max(size).over(coming)
-    is_alone = (F.count("*").over(nearby) == 1) & (F.count("*").over(exchange) > 1)
-    return days.withColumn("is_stray", is_thin_weekend | is_trickle | is_alone)
+    other_days = F.count("*").over(exchange) - 1
+    is_alone = (F.count("*").over(nearby) == 1) & (other_days > 0)
+    returns_per_id = F.sum(size).over(exchange) / F.sum("debuts").over(exchange) - 1
+    is_misspelt = returns_per_id < F.least(other_days / RECENT_DAYS, F.lit(1))
+    return days.withColumn("is_stray", is_thin_weekend | is_trickle | is_alone | is_misspelt)
 
 
 def find_closures(prices: DataFrame) -> DataFrame:

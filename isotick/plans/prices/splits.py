@@ -65,7 +65,7 @@ def mark_splits(closes: DataFrame) -> DataFrame:
     """The closes without wrong ticks, with a ``split_ratio`` on the first close after each split.
 
     The ratio is the number of new shares per old share, so it is below 1 for a reverse split. A
-    split needs two closes on either side, and neither undoes a jump just before it nor is undone
+    split needs a second close to confirm it, and neither undoes a jump just before it nor is undone
     just after. The longer a listing has gone without a close, the more its price may have drifted.
     """
     jump, size, drift = F.col("jump"), F.abs("jump"), F.col("drift")
@@ -77,7 +77,7 @@ def mark_splits(closes: DataFrame) -> DataFrame:
     steps = range(1, TICK_CLOSES + 1)
     spans = [(-1 - step, 0) for step in steps] + [(-1, step) for step in steps]
     net_moves = (F.abs(F.log(_close(last)) - F.log(_close(first))) for first, last in spans)
-    lasts = _close(-2).isNotNull() & _close(1).isNotNull() & (F.least(*net_moves) > size / 3)
+    lasts = _close(1).isNotNull() & (F.least(*net_moves) > size / 3)
 
     ratio = _simple_ratio(F.exp(size), MARKET_MOVE * drift)
     is_split = lasts & (size >= MIN_JUMP * drift)

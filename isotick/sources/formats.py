@@ -11,6 +11,7 @@ from isotick.operators.once import with_columns_once
 from isotick.session import parallel_tasks
 from isotick.sources import csv_records
 from isotick.sources.schemas import FEEDS, column_names, in_camel_case
+from isotick.sources.workspace import evaluate
 
 # The formats that every installation of Spark has. In the text formats a record can be damaged.
 TEXT_FORMATS = ("csv", "json")
@@ -102,7 +103,7 @@ def table_reader(
     def read(path: str, schema: str) -> DataFrame:
         rows = read_table(spark.read, path, schema, file_format, **style)
         if check_first and file_format.lower() in TEXT_FORMATS:
-            rows.write.save(format="noop", mode="overwrite")
+            evaluate(rows)
         return rows
 
     return read

@@ -44,6 +44,18 @@ def materialize_with_total(rows: DataFrame, label: str, amount: Column) -> tuple
     return stored, observation.get["total"] or 0
 
 
+def total(rows: DataFrame, amount: Column) -> int:
+    """The sum of ``amount`` over all rows, in a single stage."""
+    observation = Observation()
+    evaluate(rows.observe(observation, F.sum(amount).alias("total")))
+    return observation.get["total"] or 0
+
+
+def evaluate(rows: DataFrame) -> None:
+    """Compute every value of ``rows`` and keep none."""
+    rows.write.save(format="noop", mode="overwrite")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached within a block. Their lineage stays, so lost parts are recomputed."""

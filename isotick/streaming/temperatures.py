@@ -21,7 +21,7 @@ from isotick.sources import schemas
 from isotick.sources.archive import Archive
 from isotick.sources.formats import read_lines, read_table
 from isotick.sources.merge_table import MergeTable
-from isotick.sources.workspace import cached, materialize
+from isotick.sources.workspace import cached, evaluate, materialize
 from isotick.streaming.runtime import StreamJob, backfill, in_batches, read_batches, write_batch
 
 MAXIMA = "obs_year int, country string, max_temp double"
@@ -52,7 +52,7 @@ def stream_maxima(
     def add_batch(peaks: DataFrame, batch_id: int) -> None:
         with cached(peaks):
             # Spark commits the state only if all of it is read, which a join need not do.
-            peaks.write.save(format="noop", mode="overwrite")
+            evaluate(peaks)
             rows = peaks.join(countries, "station_name")
             if batch_id > 0:
                 rows = rows.unionByName(standing(batch_id - 1), allowMissingColumns=True)

@@ -21,6 +21,7 @@ def test_cut_lost_and_stray_days_are_held_against_the_last_full_delivery(spark,
         OPEN: range(3),
     }
     feed = [quote(str(number), day) for day, ids in ids_by_day.items() for number in ids] * 2
+    feed += [quote(str(day), f"2024-01-{day}", exchange="us:n") for day in (15, 18)]
     assert_same_rows(
         feed_completeness(spark, write_archive(tmp_path, price_feed=feed)).drop("exchange_name"),
         [
@@ -32,6 +33,8 @@ def test_cut_lost_and_stray_days_are_held_against_the_last_full_delivery(spark,
             (january(6), "stray", 1, None, None, None),
             (january(8), "cut", 40, january(5), 0, 61),
             (january(9), "full", 101, january(5), 0, 0),
+            (january(15), "stray", 1, None, None, None),
+            (january(18), "stray", 1, None, None, None),
             (date(2299, 12, 31), "stray", 3, None, None, None),
         ],
     )

@@ -16,7 +16,7 @@ CASES = {
     "five for two": ([100, 100, 40, 40], [], [2.5]),
     "seven for two": ([70, 70, 20, 20], [], [3.5]),
     "one for two hundred": ([1, 1, 200, 200], [], [0.005]),
-    "a split on a bad day": ([37.1, 37.78, 17.96, 18.04, 17.30], [], [2]),
+    "a split on a bad day": ([37.78, 17.96, 18.04, 17.30], [], [2]),
     "a plain loss": ([100, 100, 57, 57], [], []),
     "drift over a long gap": ([100, 102, 100, *[None] * 90, 50, 51, 50], [], []),
     "a tick of two days": ([100, 100, 1000, 1000, 100, 100], [1000, 1000], []),
