@@ -17,6 +17,8 @@ from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 CACHED_WORDS = 250_000
+# Longer words are neither cached nor given to the fast encoder, which is slow on them.
+SHORT_WORD_CHARS = 48
 _PROBE = "It's 2024,  isn't\n it? Naïve words: tokenization (x1)."
 
 
@@ -60,6 +62,8 @@ class Vocabulary:
         return _from_buffers(pa.binary(), id_starts[np.searchsorted(word_starts, text_starts)], ids)
 
     def _encode_word(self, word: str) -> bytes:
+        if len(word) > SHORT_WORD_CHARS:
+            return self.encode(word).tobytes()
         is_plain = self._encode_ascii and word.isascii() and "<" not in word
         ids = np.array(self._encode_ascii(word), ID_TYPE) if is_plain else self.encode(word)
         if len(self._cache) < CACHED_WORDS:
@@ -88,10 +92,14 @@ def load_vocabulary(path: str) -> Vocabulary:
 
 
 def _rank_encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]] | None:
-    """A much faster encoder of ASCII words, if the tokenizer is byte-level BPE and nothing more."""
+    """A much faster encoder of ASCII words, if the tokenizer is byte-level BPE and nothing more.
+
+    It knows no special tokens, and so suits only words without the ``<`` that each of them holds.
+    """
     spec = json.loads(tokenizer.to_str())
     splitter, model = spec["pre_tokenizer"] or {}, spec["model"]
-    if spec["normalizer"] or splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"]:
+    plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    if spec["normalizer"] or not plain.items() <= splitter.items():
         return None
     merged = [model["vocab"][left + right] for left, right in model["merges"]]
     if merged != sorted(merged) or any("<" not in one["content"] for one in spec["added_tokens"]):
@@ -102,7 +110,7 @@ def _rank_encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]] | None:
     ranks = {token.encode(): rank for token, rank in tokens if token.isascii()}
     pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"
     encoding = tiktoken.Encoding("ascii", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary if splitter["use_regex"] else None
+    return encoding.encode_ordinary
 
 
 def _buffers(values: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
