@@ -4,6 +4,7 @@ Points are rows of a unique ``name`` and a ``position``. Any number may share a
 """
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from isotick.sources.workspace import materialize
 
 # Cube sides in metres, from 16 m up to more than the Earth's diameter.
 CUBE_SIDES = [4**power for power in range(2, 13)]
+# The least side at which the cubes of the whole Earth can be numbered.
+FINEST_SIDE = 8
 
 # Distances are rounded to whole metres, so searches look this much further.
 SLACK_M = 1
@@ -101,42 +104,55 @@ def proximity_groups(points: DataFrame, radius_m: int) -> DataFrame:
     side = 2 ** math.floor(math.log2(radius_m / math.sqrt(3)))
     placed = points.withColumn("node", _cube(F.col("position"), F.lit(side)))
     placed = materialize(placed, "points")
-    links = _linked_nodes(placed.select("node", "position").distinct(), radius_m, 8 * side)
+    links = _linked_nodes(placed.select("node", "position").distinct(), radius_m, side)
     return connected_groups(placed.select(F.col("name").alias("member"), "node"), links)
 
 
-def _linked_nodes(spots: DataFrame, radius_m: int, block_side: int) -> DataFrame:
+def _linked_nodes(spots: DataFrame, radius_m: int, side: int) -> DataFrame:
     """The nodes ``a`` and ``b`` that have two positions within the radius of each other.
 
     Positions meet the outlines of the nodes in nearby blocks. Most pairs are ruled out by the
-    outline's box or settled by its one sample position; only the rest compare position by position.
+    outline's box or settled by its one sample position. The rest go on to the outlines of ever
+    finer parts of ``b``, so that two dense nodes are not compared position by position.
     """
-    position, block = F.col("position"), F.lit(block_side)
-    outlines = spots.groupBy(F.col("node").alias("b")).agg(
-        F.min(position).alias("there"),
-        F.struct(*(F.min(position[axis]).alias(axis) for axis in AXES)).alias("low"),
-        F.struct(*(F.max(position[axis]).alias(axis) for axis in AXES)).alias("high"),
-    )
+    position, block, pair = F.col("position"), F.lit(8 * side), ["a", "b"]
     low, high = F.col("low"), F.col("high")
     beyond_box = [
         F.greatest(low[axis] - position[axis], position[axis] - high[axis], F.lit(0))
         for axis in AXES
     ]
     is_linked = distance_m(position, F.col("there")) <= radius_m
-    near = (
-        _probe_cubes(spots.withColumnRenamed("node", "a"), F.lit(radius_m + SLACK_M), block)
-        .join(outlines.withColumn("cube", _cube(F.col("there"), block)), "cube")
-        .where((F.col("a") < F.col("b")) & (vector_length(beyond_box) <= radius_m + SLACK_M))
-        .select("a", "b", "position", is_linked.alias("settled"))
-    )
-    near = materialize(near, "near-nodes")
-    settled = near.where("settled").select("a", "b").distinct()
-    compared = (
-        join_summary(near, settled, ["a", "b"], "anti")
-        .join(spots.toDF("b", "there"), "b")
-        .where(is_linked)
+    probes = _probe_cubes(spots.withColumnRenamed("node", "a"), F.lit(radius_m + SLACK_M), block)
+    met = probes.join(_outlines(spots, side, 8 * side), "cube").where(F.col("a") < F.col("b"))
+    links = []
+    while True:
+        near = met.where(vector_length(beyond_box) <= radius_m + SLACK_M).select(
+            *pair, "position", F.col("part").alias("cube"), is_linked.alias("settled")
+        )
+        near = materialize(near, "near-nodes")
+        links.append(near.where("settled").select(pair).distinct())
+        undecided = join_summary(near, links[-1], pair, "anti").drop("settled")
+        if side == FINEST_SIDE or undecided.isEmpty():
+            break
+        side, parent_side = max(side // 8, FINEST_SIDE), side
+        met = undecided.join(_outlines(spots, side, parent_side), ["b", "cube"])
+    singles = spots.toDF("b", "there").withColumn("cube", _cube(F.col("there"), F.lit(side)))
+    compared = undecided.join(singles, ["b", "cube"]).where(is_linked)
+    return reduce(DataFrame.unionByName, links, compared.select(pair))
+
+
+def _outlines(spots: DataFrame, side: int, parent_side: int) -> DataFrame:
+    """The box and one position of each ``part`` of each node, and the larger ``cube`` around it."""
+    position = F.col("position")
+    return (
+        spots.groupBy(F.col("node").alias("b"), _cube(position, F.lit(side)).alias("part"))
+        .agg(
+            F.min(position).alias("there"),
+            F.struct(*(F.min(position[axis]).alias(axis) for axis in AXES)).alias("low"),
+            F.struct(*(F.max(position[axis]).alias(axis) for axis in AXES)).alias("high"),
+        )
+        .withColumn("cube", _cube(F.col("there"), F.lit(parent_side)))
     )
-    return settled.unionByName(compared.select("a", "b"))
 
 
 def _cube(position: Column, side: Column) -> Column:

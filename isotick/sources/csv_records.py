@@ -96,7 +96,7 @@ def _is_whole(widths: list[int]) -> Column:
 
 
 def _is_readable(at: int, value: Column) -> Column:
-    return value.isNotNull() | (F.coalesce(F.get("_fields", at), F.lit("")) == "")
+    return value.isNotNull() | F.coalesce(F.get("_fields", at), F.lit("")).isin("", '""')
 
 
 def _value(at: int, column: StructField, escape: str) -> Column:

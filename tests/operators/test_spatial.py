@@ -63,6 +63,18 @@ def test_groups_are_those_found_by_trying_all_pairs(spark, places):
     assert_same_rows(found, brute_force.groups(places, links))
 
 
+def test_two_dense_rows_of_places_are_linked_by_one_pair_or_by_none(spark):
+    """Slanting rows, a little over the radius apart, so that no box can tell them apart."""
+    places = {}
+    for site, east in enumerate((30.0, 31.0)):
+        for step in range(100):
+            for row, offset in enumerate((0.0, 0.00638)):
+                places[f"{site}-{row}-{step}"] = (step * 3e-5 + offset, east + step * 3e-5 - offset)
+    places["bridge"] = (50 * 3e-5 + 3e-5, 30.0 + 50 * 3e-5 - 3e-5)
+    sizes = proximity_groups(as_points(spark, places), 1000).select("group", "size").distinct()
+    assert_same_rows(sizes.select("size"), [(201,), (100,), (100,)])
+
+
 def test_a_radius_below_the_finest_grid_is_refused(spark, places):
     with pytest.raises(ValueError, match="at least 16 metres"):
         proximity_groups(as_points(spark, places), 5)

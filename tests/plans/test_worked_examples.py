@@ -128,7 +128,7 @@ EXAMPLES = {
             *((grain, None, 2, 3, 10.0, 30.0, 60.0) for grain in ("year", "country", "total")),
         ],
     ),
-    # The hot station B joins in February. After k rounds that month stands at 2 - 2 / 4**k.
+    # The hot station B joins in February. After k passes that month stands at 2 - 2 / 4**k.
     "country_temperature_index": Example(
         weather(month(A, 2020, 1, 10), month(A, 2020, 2, 16), month(B, 2020, 2, 80)),
         "month_start stations temp_index",

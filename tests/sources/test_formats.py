@@ -77,7 +77,7 @@ def test_a_damaged_line_affects_no_other(spark, tmp_path):
 @pytest.mark.parametrize("one_line_rows", [False, True])
 @pytest.mark.parametrize("schema", schemas.FEEDS)
 def test_a_feed_may_come_with_or_without_arrivals(spark, tmp_path, schema, one_line_rows):
-    lines = [SOUND, "", f"{SOUND},2024-01-10T12:00:00\r", SOUND.replace(",4", ",\r")]
+    lines = [SOUND, "", f"{SOUND},2024-01-10T12:00:00\r", SOUND.replace("3,4", '"",\r')]
     folder = deliver_text(tmp_path, lines)
     table = read_table(spark.read, folder, schema, "csv", one_line_rows=one_line_rows)
     assert_same_rows(table.select("offer_price"), [(4.0,), (4.0,), (None,)])
