@@ -67,8 +67,9 @@ def attach(
 
 
 def unpack(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """The fields of the struct ``row``, then ``columns``, which replace fields of their name."""
-    names = [name for name in rows.schema["row"].dataType.names if name.lower() not in columns]
+    """The fields of ``row`` with ``columns`` added, or in place of their namesakes."""
+    names = rows.schema["row"].dataType.names
+    names = (name.lower() if name.lower() in columns else name for name in names)
     fields = {name: F.col("row")[name] for name in names} | columns
     # Named only afterwards, or an expression could take a field for the column of the same name.
     numbered = (column.alias(f"_{at}") for at, column in enumerate(fields.values()))

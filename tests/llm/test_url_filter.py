@@ -41,7 +41,8 @@ def test_the_longest_rule_wins(spark):
     pages = frame(spark, enumerate(expected), PAGES)
     pages = pages.select("*", *(F.lit(name).alias(name) for name in [*CLASHING, "host", "rule"]))
     judged = judge_urls(pages, spark.sql(URL_RULES))
-    assert {row.url: row[-4:] for row in judged.collect()} == expected
+    found = judged.select("url", "host", "path", "rule", "verdict").collect()
+    assert {row.url: row[1:] for row in found} == expected
     assert keeps_extra_columns(judged)
 
 
