@@ -357,6 +357,12 @@ EXAMPLES = {
             (day(3), 1, 10.0, True, 3, 10.0, 30.0),
         ],
     ),
+    # The first day is a Wednesday.
+    "exchange_closures": Example(
+        history(closes([1, 1, None, None, None, None, 1, 1]), closes([1] * 8, exchange_id=2)),
+        "exchange_id closed_on reopened_on",
+        [(1, day(2), day(6)), (1, day(5), day(6))],
+    ),
     "security_coverage": Example(
         history(closes([1, 2]), closes([1], 9))
         | {
