@@ -3,34 +3,49 @@
 Ids travel as binary values of little-endian unsigned 32-bit integers, as training shards hold them.
 """
 
-import json
 import os
-from collections.abc import Callable
+import string
 from functools import cached_property, lru_cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import tiktoken
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 250_000
-# Longer words are neither cached nor given to the fast encoder, which is slow on them.
-SHORT_WORD_CHARS = 48
+CACHED_WORDS = 300_000
+CACHED_WORD_BYTES = 48
+WORDS_PER_CALL = 256
+
+# Words without digits or trailing space are encoded many at a time, each followed by a digit.
+_PLAIN_WORD = r"^\PN*[\pL\pP\pS]$"
+_SEPARATOR = "0"
 _PROBE = "It's 2024,  isn't\n it? Naïve words: tokenization (x1)."
 
 
+def _byte_flags(*groups: str) -> np.ndarray:
+    """For each byte, a bit for each group of ASCII characters that holds it."""
+    members = (np.isin(np.arange(256), list(group.encode())) for group in groups)
+    return sum(is_member << bit for bit, is_member in enumerate(members)).astype(np.uint8)
+
+
+# A word starts at a space or line feed after a visible character, and at a mark after a letter.
+_ENDS_WORD = _byte_flags(string.printable.strip(), string.ascii_letters)
+_STARTS_WORD = _byte_flags(" \n", '!"#$%&()*,.:;?')
+# The first bytes of the two-byte characters from U+00C0 on, of which none is white space.
+_LEADS_VISIBLE = np.isin(np.arange(256), range(0xC3, 0xE0)).astype(np.uint8)
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in ``folder`` or ``$TOKENIZER_DIR``, where every executor must have it."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 class Vocabulary:
-    """A BPE tokenizer for which a space after a visible character always starts a new word.
+    """A BPE tokenizer that encodes words, marks and numbers apart, as most do.
 
-    Texts are cut at such spaces, and each distinct word of a batch is encoded once.
+    Texts are cut into words, and only those that the worker has not yet seen reach the tokenizer.
     """
 
     def __init__(self, path: str):
@@ -38,8 +53,7 @@ class Vocabulary:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._encode_ascii = _rank_encoder(self._tokenizer)
-        self._cache: dict[str, bytes] = {}
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
         if self.encode_batch(pa.array([_PROBE]))[0].as_py() != self.encode(_PROBE).tobytes():
             raise ValueError(f"the tokenizer {path} does not encode words independently")
 
@@ -50,25 +64,45 @@ class Vocabulary:
     def encode_batch(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, of which none may be null."""
         text_starts, data = _buffers(texts.cast(pa.binary()))
-        after_visible = (data[:-1] > 0x20) & (data[:-1] < 0x7F)
-        starts_word = np.concatenate([[False], after_visible & (data[1:] == 0x20), [False]])
+        starts_word = np.zeros(len(data) + 1, bool)
+        ends_word = _ENDS_WORD[data[:-1]]
+        ends_word[1:] |= _LEADS_VISIBLE[data[:-2]]
+        starts_word[1:-1] = ends_word & _STARTS_WORD[data[1:]]
         starts_word[text_starts] = True
         word_starts = np.flatnonzero(starts_word)
-
-        words = pc.dictionary_encode(_from_buffers(pa.string(), word_starts, data))
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        encoded = [self._cache.get(word) or self._encode_word(word) for word in distinct]
-        id_starts, ids = _buffers(pa.array(encoded, pa.binary()).take(words.indices))
+        id_starts, ids = _buffers(self._look_up(_from_buffers(pa.string(), word_starts, data)))
         return _from_buffers(pa.binary(), id_starts[np.searchsorted(word_starts, text_starts)], ids)
 
-    def _encode_word(self, word: str) -> bytes:
-        if len(word) > SHORT_WORD_CHARS:
-            return self.encode(word).tobytes()
-        is_plain = self._encode_ascii and word.isascii() and "<" not in word
-        ids = np.array(self._encode_ascii(word), ID_TYPE) if is_plain else self.encode(word)
-        if len(self._cache) < CACHED_WORDS:
-            return self._cache.setdefault(word, ids.tobytes())
-        return ids.tobytes()
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """Numbering the distinct words, with the known ones first, shows which are new."""
+        n_known = len(self._known_words)
+        numbered = pc.dictionary_encode(pa.concat_arrays([self._known_words, words]))
+        distinct = numbered.dictionary
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(distinct[n_known:])])
+        if n_known < CACHED_WORDS:
+            is_short = pc.less_equal(pc.binary_length(distinct), CACHED_WORD_BYTES)
+            self._known_words = distinct.filter(is_short)[:CACHED_WORDS]
+            self._known_ids = ids.filter(is_short)[:CACHED_WORDS]
+        return ids.take(numbered.indices[n_known:])
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain = words.filter(is_plain).to_numpy(zero_copy_only=False).tolist()
+        calls = (plain[at : at + WORDS_PER_CALL] for at in range(0, len(plain), WORDS_PER_CALL))
+        others = self._encode_each(words.filter(~is_plain).to_pylist())
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([*map(self._encode_joined, calls), others]).take(places)
+
+    def _encode_joined(self, words: list[str]) -> pa.Array:
+        ids = self.encode(_SEPARATOR.join([*words, ""]))
+        is_separator = ids == ids[-1]
+        if is_separator.sum() != len(words):
+            return self._encode_each(words)
+        starts = np.append(0, np.flatnonzero(is_separator) - np.arange(len(words)))
+        return _from_buffers(pa.binary(), ID_TYPE.itemsize * starts, ids[~is_separator])
+
+    def _encode_each(self, words: list[str]) -> pa.Array:
+        return pa.array([self.encode(word).tobytes() for word in words], pa.binary())
 
     def decode_batch(self, encoded: pa.Array) -> pa.Array:
         """The text of each value of ids, special tokens included; none may be null."""
@@ -91,28 +125,6 @@ def load_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
-def _rank_encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]] | None:
-    """A much faster encoder of ASCII words, if the tokenizer is byte-level BPE and nothing more.
-
-    It knows no special tokens, and so suits only words without the ``<`` that each of them holds.
-    """
-    spec = json.loads(tokenizer.to_str())
-    splitter, model = spec["pre_tokenizer"] or {}, spec["model"]
-    plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    if spec["normalizer"] or not plain.items() <= splitter.items():
-        return None
-    merged = [model["vocab"][left + right] for left, right in model["merges"]]
-    if merged != sorted(merged) or any("<" not in one["content"] for one in spec["added_tokens"]):
-        return None
-    # Byte-level vocabularies spell the bytes up to the space from U+0100 on, and then DEL.
-    spelling = {0x100 + at: byte for at, byte in enumerate([*range(0x21), 0x7F])}
-    tokens = ((token.translate(spelling), rank) for token, rank in model["vocab"].items())
-    ranks = {token.encode(): rank for token, rank in tokens if token.isascii()}
-    pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"
-    encoding = tiktoken.Encoding("ascii", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
-
-
 def _buffers(values: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
     """Where each value starts and the last one ends, and the bytes of all values."""
     _, offsets, data = values.buffers()

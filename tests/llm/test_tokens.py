@@ -15,6 +15,7 @@ from tests.llm.corpora import ODD_ROWS, bag, documents, sample_rows
 PARTS = [
     *map(chr, range(128)),
     *"        \n\n\xa0\x85\u2003\u0301\u0316\u0323éΣİ東\u1100\u1161\u11a8\U0001f600",
+    *"éé²½  ,.\u0338\u037e",
     *"'s 'll 'RE the ing 2024 ... <|endoftext|> <|startoftext|>".split(),
 ]
 UNSPLIT = [
@@ -53,7 +54,7 @@ def round_trip(library: Tokenizer, text: str | None) -> tuple[bytes, str]:
     return np.array(ids, "<u4").tobytes(), library.decode(ids, skip_special_tokens=False)
 
 
-@pytest.mark.parametrize("texts", [noise(2000, 40) + UNSPLIT, ["", ""], []])
+@pytest.mark.parametrize("texts", [noise(6000, 40) + UNSPLIT, ["", ""], []])
 def test_batches_equal_the_library(vocabulary, library, texts):
     ids = vocabulary.encode_batch(pa.array(["skipped", *texts])[1:])
     found = zip(ids.to_pylist(), vocabulary.decode_batch(ids).to_pylist(), strict=True)
