@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from isotick.session import byte_setting, shuffle_partitions
 from isotick.sources.workspace import materialize, materialize_with_total, total
@@ -19,7 +20,7 @@ HOT_KEY_SAMPLE_FRACTION = 0.01
 
 
 class Lookup:
-    """A table of flat rows that much larger tables, the facts, are joined to by ``keys``.
+    """A table that much larger tables, the facts, are joined to by ``keys``.
 
     The table is measured once, unless the caller has summed its ``row_bytes`` already. If it is
     within ``BROADCAST_SETTING`` it is broadcast and the facts are not shuffled at all. Otherwise
@@ -67,12 +68,22 @@ class Lookup:
 
 
 def row_bytes(rows: DataFrame) -> Column:
-    """A row's size in memory: its texts, and a word per column, array element and null mask."""
-    texts = [name for name, data_type in rows.dtypes if data_type in ("string", "binary")]
-    lengths = (F.zeroifnull(F.octet_length(name)) for name in texts)
-    arrays = [name for name, data_type in rows.dtypes if data_type.startswith("array")]
-    elements = (F.zeroifnull(F.array_size(name)) for name in arrays)
-    return sum(lengths, 8 * sum(elements, F.lit(len(rows.columns) + 1)))
+    """A row's size in memory: its texts, and a word per value and null mask, at any depth."""
+    return sum((_value_bytes(F.col(field.name), field.dataType) for field in rows.schema), F.lit(8))
+
+
+def _value_bytes(value: Column, data_type: DataType) -> Column | int:
+    match data_type:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case StructType(fields=fields):
+            content = sum((_value_bytes(value[one.name], one.dataType) for one in fields), F.lit(8))
+        case ArrayType(elementType=element):
+            none = F.lit(0).cast("long")
+            content = F.aggregate(value, none, lambda size, one: size + _value_bytes(one, element))
+        case _:
+            return 8
+    return 8 + F.coalesce(content, F.lit(0)).cast("long")
 
 
 def join_summary(

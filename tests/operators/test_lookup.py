@@ -40,6 +40,15 @@ def test_a_table_is_measured_before_it_is_broadcast(spark, facts, configure):
     assert "_salt" in plan_of(Lookup(few_but_long, ["key"]).join(facts))
 
 
+@pytest.mark.parametrize("value", ["struct(name)", "array(name, NULL)", "array(struct(name))"])
+def test_nested_values_are_measured_too(spark, facts, configure, value):
+    configure(BROADCAST_SETTING, "10000")
+    for length, is_salted in ((20, False), (20_000, True)):
+        rows = frame(spark, [(0, "x" * length)], "key bigint, name string")
+        lookup = Lookup(rows.selectExpr("key", f"{value} AS nested"), ["key"])
+        assert ("_salt" in plan_of(lookup.join(facts))) == is_salted
+
+
 def test_a_session_without_automatic_broadcasts_gets_only_tiny_ones(spark, facts, names, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert "_salt" not in plan_of(Lookup(names, ["key"]).join(facts))
