@@ -1,6 +1,7 @@
 """Connected groups and chains, in a number of passes that grows with the log of their length.
 
-Each pass is written to the shared folder, so a lost executor costs at most one pass.
+Each pass is written to the shared folder, so a lost executor costs at most one pass. Every join
+is a ``Lookup``, since one hub, group or chain end may draw a large share of all rows.
 """
 
 from functools import reduce
@@ -8,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotick.operators.lookup import join_summary
+from isotick.operators.lookup import Lookup
 from isotick.sources.workspace import materialize
 
 JUMPS_PER_PASS = 3
@@ -20,13 +21,15 @@ def connected_groups(members: DataFrame, links: DataFrame) -> DataFrame:
     ``members`` has one row per ``member``, with the ``node`` it sits on. ``links`` joins nodes
     ``a`` and ``b``. A group is all members whose nodes are connected by any number of links.
     """
-    placed = materialize(_move(members, "node", _collapse(links)), "placed-members")
+    if passes := _collapse(links):
+        members = _move(members, "node", reduce(_precede, reversed(passes)))
+    placed = materialize(members, "placed-members")
     groups = placed.groupBy("node").agg(F.min("member").alias("group"), F.count("*").alias("size"))
-    return join_summary(placed, groups, ["node"]).select("member", "group", "size")
+    return Lookup.stored(groups, ["node"], "groups").join(placed).select("member", "group", "size")
 
 
-def _collapse(links: DataFrame) -> DataFrame:
-    """Moves from ``source`` to ``target`` that bring all nodes of a component onto one of them.
+def _collapse(links: DataFrame) -> list[Lookup]:
+    """The moves of each pass, which in the end bring all nodes of a component onto one of them.
 
     In each pass every node moves to the first of itself and its neighbours in a fresh random
     order, and links within a node vanish. The graph shrinks by a constant factor each time (after
@@ -42,29 +45,34 @@ def _collapse(links: DataFrame) -> DataFrame:
     def rank(node: Column) -> Column:
         return F.xxhash64(F.lit(len(passes)), node)
 
-    passes: list[DataFrame] = []
+    passes: list[Lookup] = []
     links = tidy(links)
     while not links.isEmpty():
         first = F.when(rank(a) <= rank(b), a).otherwise(b)
         offers = links.select(F.explode(F.array(a, b)).alias("source"), first.alias("target"))
         best = F.min_by("target", rank(F.col("target"))).alias("target")
-        moves = choices = materialize(offers.groupBy("source").agg(best), "choices")
+        choices = _as_moves(offers.groupBy("source").agg(best))
+        jumps = choices.rows.toDF("source", "target")
         for _ in range(JUMPS_PER_PASS - 1):
-            moves = _move(moves, "target", choices)
-        passes.append(moves)
+            jumps = _move(jumps, "target", choices)
+        passes.append(moves := _as_moves(jumps))
         links = tidy(_move(_move(links, "a", moves), "b", moves))
+    return passes
 
-    combined = links.toDF("source", "target")
-    for moves in reversed(passes):
-        combined = _move(moves, "target", combined)
-    return combined
 
+def _as_moves(pairs: DataFrame) -> Lookup:
+    return Lookup.stored(pairs.toDF("_source", "_target"), ["_source"], "moves")
 
-def _move(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
+
+def _precede(later: Lookup, earlier: Lookup) -> Lookup:
+    """The moves of a pass, carried on by those of the passes after it."""
+    return _as_moves(_move(earlier.rows.toDF("source", "target"), "target", later))
+
+
+def _move(rows: DataFrame, column: str, moves: Lookup) -> DataFrame:
     """Replace the node in ``column`` by its target, if it has one."""
-    targets = moves.select(F.col("source").alias(column), F.col("target").alias("_target"))
-    moved = rows.join(targets, column, "left").withColumn(column, F.coalesce("_target", column))
-    return moved.select(rows.columns)
+    moved = moves.join(rows.withColumn("_source", F.col(column)), "left")
+    return moved.withColumn(column, F.coalesce("_target", column)).select(rows.columns)
 
 
 def follow_chains(steps: DataFrame) -> DataFrame:
@@ -82,16 +90,15 @@ def follow_chains(steps: DataFrame) -> DataFrame:
         if growing.isEmpty():
             return known.drop("finished")
         finished.append(paths.where("finished"))
+        rest = F.struct("target", "label", "hops", "finished").alias("on")
+        onward = Lookup(known.select(F.col("source").alias("target"), rest), ["target"])
         for _ in range(JUMPS_PER_PASS):
-            growing = _extend(growing, known)
+            growing = _extend(growing, onward)
         paths = materialize(growing, "paths")
 
 
-def _extend(paths: DataFrame, known: DataFrame) -> DataFrame:
-    onward = known.select(
-        F.col("source").alias("target"), F.struct("target", "label", "hops", "finished").alias("on")
-    )
-    return paths.join(onward, "target", "left").select(
+def _extend(paths: DataFrame, onward: Lookup) -> DataFrame:
+    return onward.join(paths, "left").select(
         "source",
         F.coalesce("on.target", "target").alias("target"),
         F.coalesce("on.label", "label").alias("label"),

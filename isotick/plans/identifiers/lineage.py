@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotick.operators.graph import connected_groups, follow_chains
-from isotick.operators.lookup import join_summary
+from isotick.operators.lookup import Lookup
 from isotick.plans.identifiers.mappings import ID, ID_LINE, usable_mappings
 from isotick.sources.archive import Archive
 
@@ -20,7 +20,7 @@ def group_by_shared_ids(mappings: DataFrame) -> DataFrame:
         .agg(F.min("a").alias("b"), F.max("a").alias("highest"))
         .where("b < highest")
     )
-    links = join_summary(holders, shared, ID).select("a", "b")
+    links = Lookup.stored(shared.drop("highest"), ID, "shared-ids").join(holders).select("a", "b")
     securities = mappings.select(F.col("sec_id").alias("member")).dropna().distinct()
     groups = connected_groups(securities.withColumn("node", F.col("member")), links)
     return groups.toDF("sec_id", "group_id", "group_size")
@@ -58,9 +58,8 @@ def follow_renamings(mappings: DataFrame) -> DataFrame:
         )
     )
     return (
-        usable.distinct()
-        .withColumn("source", ending("end_date"))
-        .join(follow_chains(steps), "source", "left")
+        Lookup(follow_chains(steps), ["source"])
+        .join(usable.distinct().withColumn("source", ending("end_date")), "left")
         .select(
             *usable.columns,
             F.coalesce("label", "external_id").alias("final_id"),

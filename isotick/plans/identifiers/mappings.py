@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotick.functions.dates import parse_iso_date
+from isotick.operators.lookup import Lookup
 from isotick.operators.once import with_columns_once
 from isotick.sources.archive import Archive
 
@@ -49,8 +50,8 @@ def find_superseded(mappings: DataFrame) -> DataFrame:
         *ID_LINE, F.col("day").alias("end_date"), next_start.alias("successor_start")
     ).where(F.col("successor_start").isNotNull())
     return (
-        parsed.where(F.col("external_id").isNotNull())
-        .join(successions, [*ID_LINE, "end_date"])
+        Lookup.stored(successions, [*ID_LINE, "end_date"], "successions")
+        .join(parsed.where(F.col("external_id").isNotNull()))
         .select("sec_id", *ID, "end_date", "successor_start")
     )
 

@@ -8,7 +8,7 @@ update that set its end, so that an older update delivered late cannot undo a ne
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotick.operators.lookup import join_summary
+from isotick.operators.lookup import Lookup
 
 # The columns that name a mapping; an update sets its end_date.
 MAPPING_KEY = ["sec_id", "external_id", "id_type_id", "country", "start_date"]
@@ -37,12 +37,12 @@ def apply_updates(maintained: DataFrame, updates: DataFrame) -> DataFrame:
     Among updates of one instant the greatest end wins. Updates with a null in the key are ignored.
     """
     valid = updates.where(~has_null_key()).withColumn("outcome", F.lit("inserted"))
-    named = valid.select(MAPPING_KEY).distinct()
+    named = Lookup.stored(valid.select(MAPPING_KEY).distinct(), MAPPING_KEY, "updated-keys")
     winners = (
-        join_summary(maintained, named, MAPPING_KEY, "semi")
+        named.join(maintained, "semi")
         .unionByName(valid)
         .groupBy(MAPPING_KEY)
         .agg(F.max(F.struct("received_at", "end_date")).alias("latest"), merged_outcome())
         .select(*MAPPING_KEY, "latest.end_date", "outcome", "latest.received_at")
     )
-    return winners.unionByName(join_summary(maintained, named, MAPPING_KEY, "anti"))
+    return winners.unionByName(named.join(maintained, "anti"))

@@ -2,11 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-COUNTRY_OBSERVATIONS_VIEW = """
-    CREATE OR REPLACE TEMPORARY VIEW country_observations AS
-    SELECT station_observations.*, stations.country
-    FROM station_observations JOIN stations USING (station_name)
-"""
+from isotick.operators.lookup import Lookup
 
 # Equal to grouping country_observations, but only one row per station and year is joined.
 YEARLY_MAXIMA_QUERY = """
@@ -25,4 +21,5 @@ def publish_views(stations: DataFrame, readings: DataFrame) -> None:
     """Create the views ``stations``, ``station_observations`` and ``country_observations``."""
     stations.createOrReplaceTempView("stations")
     readings.createOrReplaceTempView("station_observations")
-    stations.sparkSession.sql(COUNTRY_OBSERVATIONS_VIEW)
+    countries = Lookup(stations.select("station_name", "country"), ["station_name"])
+    countries.join(readings).createOrReplaceTempView("country_observations")
