@@ -16,7 +16,7 @@ from isotick.sources import schemas
 from isotick.sources.archive import Archive
 from isotick.sources.formats import as_one_file, read_lines, read_table
 from isotick.sources.storage import require_new
-from isotick.sources.workspace import materialize, scratch_path
+from isotick.sources.workspace import materialize, materialize_with_total, scratch_path
 
 
 def maxima_from_text(
@@ -74,10 +74,11 @@ def maxima_in_sql(
     """
     require_new(spark, output)
     checked = check_lines(read_lines(spark, observations), strict=strict)
-    parsed = materialize(
-        checked.select("station_name", "obs_year", "temperature", "reason"), "parsed-lines"
+    parsed, bad_count = materialize_with_total(
+        checked.select("station_name", "obs_year", "temperature", "reason"),
+        "parsed-lines",
+        F.isnotnull("reason").cast("int"),
     )
-    bad_count = bad_lines(parsed).count()
     report_bad_lines(bad_count, observations)
     readings = good_lines(parsed)
     publish_views(
