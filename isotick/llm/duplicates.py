@@ -6,7 +6,8 @@ those that are not connected yet:
 
 1. Exact copies are folded into one text.
 2. Texts that share buckets are gathered in neighbourhoods, so that each is shipped about once.
-3. The few buckets that still span several classes and tiles are searched in full.
+3. The few buckets that still span several classes and tiles are searched in full. In a crowded
+   one, texts that have too much of their own to match each other are first told apart by counting.
 """
 
 from collections.abc import Iterator, Sequence
@@ -26,8 +27,11 @@ from isotick.operators.lookup import Lookup
 TILE_BYTES = 8 * 2**20
 # Each text counts as this much longer, which bounds the number of texts in a tile as well.
 ROW_BYTES = 2**12
+# With more blocks than this to pair up, counting a bucket's elements is cheaper than its tiles.
+CROWDED_BLOCKS = 4
 
 _CLASS = ["class_id", "class_version"]
+_ROUNDING = 1e-9
 
 
 class Measure(Protocol):
@@ -140,7 +144,7 @@ def _connect(suspects: DataFrame, measure: Measure, tile_bytes: int) -> DataFram
     bridges = bridges.where("one != other").select("one", "other").distinct().toDF("a", "b")
     grouped = _unite(grouped, write_out(bridges, "bridges"))
 
-    last_tiles = _open_buckets(grouped, tile_bytes).join(suspects.select("node", "text"), "node")
+    last_tiles = _last_tiles(grouped, suspects.select("node", "text"), measure, tile_bytes)
     grouped = _unite(grouped, _link_tiles(last_tiles, measure))
     first = F.min("member")
     firsts = grouped.groupBy("group").agg(first.doc_id, first.version).toDF("group", *_CLASS)
@@ -158,16 +162,56 @@ def _unite(grouped: DataFrame, links: DataFrame) -> DataFrame:
     return write_out(united.drop("united"), "groups")
 
 
-def _open_buckets(grouped: DataFrame, tile_bytes: int) -> DataFrame:
-    """Tiles in which all texts of a bucket meet that are in different groups and have not met.
+def _last_tiles(
+    grouped: DataFrame, texts: DataFrame, measure: Measure, tile_bytes: int
+) -> DataFrame:
+    """Tiles in which all texts of a bucket meet that are in different parties and have not met.
 
-    A bucket is cut into blocks, with its largest group in the last ones, and a tile is two blocks.
-    The last blocks need not meet each other, so a huge group of copies costs linear work.
+    A ``party`` is texts that need not be compared with each other. That is one group or, in a
+    crowded bucket, all groups that are not ``_linkable``, such as the pages of one template.
+    """
+    tile, bucket = F.col("tiles")[0].alias("tile"), F.explode("buckets").alias("bucket")
+    entries = grouped.select("node", "group", "bytes", tile, bucket)
+    parties = entries.withColumn("party", F.col("group"))
+    buckets = _open_buckets(parties, tile_bytes)
+    placed, is_crowded = buckets.join(parties), F.col("n_others") > CROWDED_BLOCKS
+    if not buckets.rows.where(is_crowded).isEmpty():
+        crowd = write_out(placed.where(is_crowded).select(entries.columns), "crowd")
+        linkable = _linkable(crowd.select("node", "group").distinct().join(texts, "node"), measure)
+        parties = linkable.join(crowd, "left").fillna(-1, "party")
+        screened = _open_buckets(parties, tile_bytes).join(parties)
+        placed = placed.where(~is_crowded).unionByName(screened)
+    return _pair_blocks(placed).join(grouped.select("node", "buckets"), "node").join(texts, "node")
+
+
+def _linkable(texts: DataFrame, measure: Measure) -> Lookup:
+    """The groups, each as a ``party``, of which every link between groups has at least one.
+
+    Two sets of similarity ``t`` have ``2t / (1 + t)`` of the smaller in common, so at least that
+    share of its elements occurs in more than one group.
     """
-    entries = grouped.withColumns({"bucket": F.explode("buckets"), "tile": F.col("tiles")[0]})
+    elements = per_row(lambda text: measure.elements(text).view(np.int64), "array<long>")
+    sets = write_out(texts.select("node", "group", elements("text").alias("set")), "element-sets")
+    size, element = F.size("set").alias("size"), F.explode("set").alias("element")
+    held = sets.select("*", size).select("node", "group", "size", element)
+    holders = held.groupBy("element").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    needed = 2 * measure.threshold / (1 + measure.threshold) - _ROUNDING
+    groups = (
+        Lookup.stored(holders.where("low < high").select("element"), ["element"], "common-elements")
+        .join(held, "semi")
+        .groupBy("node", "group", "size")
+        .count()
+        .where(F.col("count") >= needed * F.col("size"))
+        .select("group", F.col("group").alias("party"))
+    )
+    return Lookup.stored(groups.distinct(), ["group"], "linkable-groups")
+
+
+def _open_buckets(entries: DataFrame, tile_bytes: int) -> Lookup:
+    """The buckets of several parties and tiles, with the blocks that their parties fill."""
     is_open = (F.count("*") > 1) & (F.min("low_tile") != F.max("high_tile"))
     buckets = (
-        entries.groupBy("bucket", "group")
+        entries.groupBy("bucket", "party")
         .agg(
             F.sum("bytes").alias("bytes"),
             F.min("tile").alias("low_tile"),
@@ -175,25 +219,31 @@ def _open_buckets(grouped: DataFrame, tile_bytes: int) -> DataFrame:
         )
         .groupBy("bucket")
         .agg(
-            F.max_by("group", "bytes").alias("largest"),
+            F.max_by("party", "bytes").alias("largest"),
             F.ceil(F.max("bytes") / tile_bytes).alias("n_largest"),
             F.ceil((F.sum("bytes") - F.max("bytes")) / tile_bytes).alias("n_others"),
             is_open.alias("is_open"),
         )
     )
+    return Lookup.stored(buckets.where("is_open"), ["bucket"], "open-buckets")
+
+
+def _pair_blocks(placed: DataFrame) -> DataFrame:
+    """Each entry of an open bucket, once for every ``tile`` it takes part in.
+
+    A bucket is cut into blocks, with its largest party in the last ones, and a tile is two blocks.
+    The last blocks need not meet each other, so a huge party costs linear work.
+    """
     n_largest, n_others, block = F.col("n_largest"), F.col("n_others"), F.col("block")
-    in_largest = F.col("group") == F.col("largest")
+    in_largest = F.col("party") == F.col("largest")
     own_block = F.when(in_largest, n_others + _deal(n_largest, 2)).otherwise(_deal(n_others, 2))
     last_partner = n_others + F.when(in_largest, 0).otherwise(n_largest) - 1
     pair = F.least(block, "partner"), F.greatest(block, "partner")
     return (
-        Lookup.stored(buckets.where("is_open"), ["bucket"], "open-buckets")
-        .join(entries.select("node", "group", "bucket"))
-        .withColumn("block", own_block)
+        placed.withColumn("block", own_block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
         .where(block != F.col("partner"))
         .select("node", "group", "bucket", F.xxhash64("bucket", *pair).alias("tile"))
-        .join(grouped.select("node", "buckets"), "node")
     )
 
 
