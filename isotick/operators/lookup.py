@@ -42,11 +42,17 @@ class Lookup:
         return cls(table, keys, total_bytes)
 
     def join(
-        self, facts: DataFrame, how: str = "inner", condition: Column | None = None
+        self,
+        facts: DataFrame,
+        how: str = "inner",
+        condition: Column | None = None,
+        spread_by: Sequence[str] = (),
     ) -> DataFrame:
         """Join ``facts``, as the left side, on equal keys and on ``condition``.
 
-        ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+        ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. A hot key is spread by the partitions
+        its rows come from and, since those may be few, by the columns ``spread_by``. Their values
+        must be the same whenever the facts are computed.
         """
         if self._is_small:
             return _join(facts, F.broadcast(self.rows), self.keys, how, condition)
@@ -54,7 +60,8 @@ class Lookup:
         hot_keys = _find_hot_keys(facts, self.keys)
         # A row's partition number spreads even identical rows, and unlike a random salt it is
         # the same when a lost task is run again.
-        salted = self._salt(facts, hot_keys, F.spark_partition_id() % F.col("_salts"))
+        origin = sum((F.hash(name).cast("long") for name in spread_by), F.spark_partition_id())
+        salted = self._salt(facts, hot_keys, F.pmod(origin, "_salts").cast("int"))
         copies = self._salt(self.rows, hot_keys, F.explode(F.expr("sequence(0, _salts - 1)")))
         return _join(salted, copies, [*self.keys, "_salt"], how, condition).drop("_salt")
 

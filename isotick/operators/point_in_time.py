@@ -39,7 +39,7 @@ class SpanLookup:
         """One row per fact and covering span; a ``left`` join keeps uncovered facts once."""
         if self.has_crowded_keys:
             facts = self._cuts.join(facts, "left").withColumn("_slot", _slot(F.col(day)))
-        joined = self._spans.join(facts.drop("_cuts"), how, covers(day))
+        joined = self._spans.join(facts.drop("_cuts"), how, covers(day), spread_by=[day])
         return joined.drop("start_date", "end_date", "_slot")
 
 

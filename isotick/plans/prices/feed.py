@@ -86,7 +86,8 @@ def kept_prices() -> Column:
 def _join_by_name(feed: DataFrame, exchanges: Lookup, how: str) -> DataFrame:
     """Whatever follows a second colon in a name is ignored."""
     keyed = feed.withColumn("listed_as", F.substring_index("exchange_name", ":", 2))
-    return exchanges.join(keyed, how).drop("listed_as")
+    series = [name for name in SERIES if name in feed.columns]
+    return exchanges.join(keyed, how, spread_by=series).drop("listed_as")
 
 
 def archived_quotes(archive: Archive) -> DataFrame:

@@ -178,6 +178,7 @@ def _new_pairs(
     reach = F.explode(F.sequence(_day("mapped_at") - MAX_WAIT.days, _day("mapped_at")))
     offers = beside(updates, mapped.read(later), "is_new_update").withColumn("day", reach)
     asks = beside(quotes, waiting.read(earlier), "is_new_quote")
+    asks = asks.withColumn("day", _day("received_at"))
     rescues = (
         (F.col("is_new_quote") | F.col("is_new_update"))
         & covers("price_date")
@@ -185,7 +186,7 @@ def _new_pairs(
     )
     return (
         Lookup(offers, [*ID, "day"])
-        .join(asks.withColumn("day", _day("received_at")), condition=rescues)
+        .join(asks, condition=rescues, spread_by=["received_at"])
         .select(schemas.column_names(RESCUED))
     )
 

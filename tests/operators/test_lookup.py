@@ -63,3 +63,14 @@ def test_hot_keys_are_spread_over_tasks(facts, names, configure):
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == FACT_ROWS
     assert max(sizes) < FACT_ROWS / 5
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_hot_key_from_one_partition_is_spread_by_another_column(spark, names, configure):
+    configure("spark.sql.shuffle.partitions", "16")
+    configure("spark.sql.adaptive.enabled", "false")
+    facts = spark.range(FACT_ROWS, numPartitions=1).selectExpr("if(id % 3 = 0, 1, id) AS key", "id")
+    joined = Lookup(names, ["key"]).join(facts, "left", spread_by=["id"])
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == FACT_ROWS
+    assert max(sizes) < FACT_ROWS / 5
