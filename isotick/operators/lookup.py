@@ -57,7 +57,7 @@ class Lookup:
         if self._is_small:
             return _join(facts, F.broadcast(self.rows), self.keys, how, condition)
 
-        hot_keys = _find_hot_keys(facts, self.keys)
+        hot_keys = find_hot_keys(facts, self.keys, shuffle_partitions(facts.sparkSession))
         # A row's partition number spreads even identical rows, and unlike a random salt it is
         # the same when a lost task is run again.
         origin = sum((F.hash(name).cast("long") for name in spread_by), F.spark_partition_id())
@@ -114,14 +114,14 @@ def _join(
     return left.join(right.withColumnsRenamed(aliases), terms, how).drop(*aliases.values())
 
 
-def _find_hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
+def find_hot_keys(facts: DataFrame, keys: list[str], tasks: int) -> DataFrame:
     """The hashes of the keys that would fill over a quarter of a task, and the salts they need.
 
-    Shares add up to one, so the result has fewer than four rows per shuffle partition however
+    Shares add up to one, so the result has fewer than four rows for each of the ``tasks`` however
     large the facts are. It is written out so that both sides of a join see the same rows. The
     sample steers the salting only: a key that it misses is still joined in full.
     """
-    slots = 4 * shuffle_partitions(facts.sparkSession)
+    slots = 4 * tasks
     sample = facts.select(keys).sample(HOT_KEY_SAMPLE_FRACTION, seed=0)
     counts = materialize(sample.groupBy(F.xxhash64(*keys).alias("_key_hash")).count(), "key-sample")
     total = counts.agg(F.sum("count")).scalar()

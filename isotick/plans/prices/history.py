@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from isotick.functions.numbers import is_finite
 from isotick.operators.daily import daily_maxima
 from isotick.operators.lookup import Lookup
+from isotick.operators.partitioning import partition_by_key
 from isotick.operators.point_in_time import SpanLookup
 from isotick.operators.spans import merge_runs
 from isotick.plans.identifiers.mappings import ID, usable_mappings
@@ -55,16 +56,39 @@ def widen(prices: DataFrame, securities: DataFrame, exchanges: DataFrame) -> Dat
 
 
 def find_conflicts(prices: DataFrame) -> DataFrame:
-    """The keys with two or more different prices."""
-    return (
-        prices.groupBy(PRICE_KEY)
-        .agg(
-            F.count("*").alias("price_rows"),
-            F.count_distinct("price").alias("distinct_prices"),
-            F.min("price").alias("low_price"),
-            F.max("price").alias("high_price"),
-        )
-        .where(F.col("distinct_prices") > 1)
+    """The keys with two or more different prices.
+
+    Most keys have a row or two, so grouping them would fill hash tables as large as the input and
+    combine nothing. They are sorted in tasks of bounded size instead; only hot keys are grouped.
+    """
+    ordinary, hot = partition_by_key(prices.select(*PRICE_KEY, "price"), PRICE_KEY)
+    counts = _count_by_sorting(ordinary).unionByName(_count_by_grouping(hot))
+    return counts.where(F.col("distinct_prices") > 1)
+
+
+def _count_by_sorting(prices: DataFrame) -> DataFrame:
+    """The counts and range of each key's prices. The highest one's rank is how many differ."""
+    by_price = Window.partitionBy(*PRICE_KEY).orderBy(F.asc_nulls_last("price"))
+    whole_key = by_price.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_highest = F.row_number().over(by_price) == F.count("price").over(whole_key)
+    ranked = prices.select(
+        *PRICE_KEY,
+        F.count("*").over(whole_key).alias("price_rows"),
+        F.dense_rank().over(by_price).cast("long").alias("distinct_prices"),
+        F.min("price").over(whole_key).alias("low_price"),
+        F.col("price").alias("high_price"),
+        is_highest.alias("is_highest"),
+    )
+    return ranked.where("is_highest").drop("is_highest")
+
+
+def _count_by_grouping(prices: DataFrame) -> DataFrame:
+    """The counts and range of each key's prices, combined within tasks and spread by price."""
+    return prices.groupBy(PRICE_KEY).agg(
+        F.count("*").alias("price_rows"),
+        F.count_distinct("price").alias("distinct_prices"),
+        F.min("price").alias("low_price"),
+        F.max("price").alias("high_price"),
     )
 
 

@@ -23,6 +23,7 @@ class Task(NamedTuple):
     file_rows: int
     shuffled_rows: int
     failed: bool
+    peak_bytes: int
 
 
 class Measured(NamedTuple):
@@ -77,5 +78,6 @@ def _read_tasks(folder: Path) -> Iterator[tuple[str, Task]]:
                     event["Task Metrics"]["Input Metrics"]["Records Read"],
                     event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"],
                     event["Task Info"]["Failed"],
+                    event["Task Metrics"]["Peak Execution Memory"],
                 )
                 yield work_of_stage[event["Stage ID"]], task
